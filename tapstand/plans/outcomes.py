@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapstand.functions import cut, flag, lowercase
 from tapstand.models.odds import odds_ratios
-from tapstand.operators import association, joins, segments
+from tapstand.operators import association, joins, reshape, segments
 from tapstand.operators.cleaning import fill_categorical, sentinel_to_null
 from tapstand.operators.selection import nan_to_null
 from tapstand.operators.weights import tally
@@ -53,7 +53,7 @@ def age_profile(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     ages = checkpoint(tally(merged, "extraction_type_group", STATUS, pump_age().alias("age")))
     matrix = segments.pivot_mean(ages, "extraction_type_group", STATUS, "age", headings=STATUSES)
     tables = {
-        "age_profile": matrix.withColumnsRenamed({s: f"age_{name}" for name, s in CLASSES.items()}),
+        "age_profile": _name_class_columns(matrix, "age"),
         "age_by_status": segments.group_mean(ages, [STATUS], "age"),
     }
     with Output.of_job(spark, "age_profile", output_dir).publish() as draft:
@@ -94,6 +94,38 @@ def filter_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_to_null(joins.join_labels(forms, labels, KEY))
 
 
+def count_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water points by status in each of the five largest regions."""
+    counts = checkpoint(tally(WaterPoints(spark, data_dir).by_status(), "region", STATUS))
+    return segments.count_by(segments.filter_top(counts, "region"), "region", STATUS)
+
+
+def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean known pump age for each status."""
+    aged = WaterPoints(spark, data_dir).by_status().withColumn("pump_age", pump_age())
+    return segments.group_mean(aged, [STATUS], "pump_age")
+
+
+def pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean known pump age, to one decimal, for each installer and class."""
+    aged = WaterPoints(spark, data_dir).by_status().withColumn("age", pump_age())
+    matrix = segments.pivot_mean(aged, "installer", STATUS, "age", decimals=1, headings=STATUSES)
+    return _name_class_columns(matrix, "age")
+
+
+def share_of_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status as a percentage of the labelled water points under each management."""
+    counts = segments.count_by(_managed(spark, data_dir), "management", STATUS)
+    return joins.share_of_group(counts, ["management"], "n", name="pct")
+
+
+def pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of water points in each class, side by side, for each kind of source."""
+    counts = segments.count_by(WaterPoints(spark, data_dir).by_status(), "source", STATUS)
+    matrix = reshape.pivot_table(counts, ["source"], STATUS, "n", headings=STATUSES)
+    return _name_class_columns(matrix, "n")
+
+
 def crosstab_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status percentages for every value of nine category columns, least functional first."""
     merged = WaterPoints(spark, data_dir).by_status()
@@ -131,6 +163,12 @@ def interaction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.interaction_rates(merged, "quantity", "extraction_type_group", STATUS, CLASSES)
 
 
+def outcome_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure rate of every combination of management and payment, highest first."""
+    rates = segments.outcome_rate(_managed(spark, data_dir), _SEGMENT, STATUS, FAILED)
+    return rates.withColumnsRenamed(_AS_FAILURES)
+
+
 def outcome_rate_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate of each extraction group with its 95% Wilson interval, highest first."""
     merged = WaterPoints(spark, data_dir).by_status()
@@ -188,3 +226,7 @@ def failure_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def _managed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table by status, with a missing management as ``unknown``."""
     return fill_categorical(WaterPoints(spark, data_dir).by_status(), ["management"])
+
+
+def _name_class_columns(matrix: DataFrame, prefix: str) -> DataFrame:
+    return matrix.withColumnsRenamed({label: f"{prefix}_{name}" for name, label in CLASSES.items()})

@@ -87,6 +87,27 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_to_null(ordering.preview(WaterPoints(spark, data_dir).counted(), KEY))
 
 
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type and number of present values for each column of the merged table."""
+    points = WaterPoints(spark, data_dir, as_stored=True)
+    return profiling.column_info(points.counted())
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, deviation, range and exact quartiles of each numeric feature in the merged table."""
+    return profiling.describe_numeric(WaterPoints(spark, data_dir).counted(), NUMERIC_FEATURES)
+
+
+def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct count and most frequent value of each category column in the merged table."""
+    return profiling.describe_categorical(WaterPoints(spark, data_dir).counted())
+
+
+def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of the test forms, to hold against ``dataset_profile`` of the training forms."""
+    return profiling.describe_all(WaterPoints(spark, data_dir).test_values, KEY)
+
+
 def cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct values in each column of the merged table, largest first."""
     return profiling.cardinality(WaterPoints(spark, data_dir).counted())

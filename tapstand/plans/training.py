@@ -51,9 +51,9 @@ def fit_rebalanced(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fit_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a decision tree. Each example gets its ``leaf_no``, which ``splits`` explains."""
+    examples = status_examples(WaterPoints(spark, data_dir))
     with Output.of_job(spark, "fit_tree", output_dir).publish() as draft:
-        estimator = classifiers.tree(leafCol="leaf_no")
-        tree, predictions = fit_and_assess(status_examples(spark, data_dir), estimator, draft)
+        tree, predictions = fit_and_assess(examples, classifiers.tree(leafCol="leaf_no"), draft)
         draft.write("splits", inspection.tree_splits(spark, tree).coalesce(1))
     # Examples of a single class need no tree, and all lie in one leaf.
     leaf = F.col("leaf_no") if tree.models else F.lit(0)
@@ -67,7 +67,7 @@ def boosting_loss_curve(
 
     Also publishes the curve as the tab-separated ``loss_log``.
     """
-    examples = status_examples(spark, data_dir)
+    examples = status_examples(WaterPoints(spark, data_dir))
     encoder = ShareEncoder.fit(examples, STATUS_TASK)
     n_examples = sum(encoder.class_sizes)
     baseline = sum(n / n_examples * math.log(n_examples / n) for n in encoder.class_sizes if n)
@@ -87,14 +87,14 @@ def boosting_loss_curve(
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form's fields, ranked by how much a random forest relies on them."""
-    examples = status_examples(spark, data_dir)
+    examples = status_examples(WaterPoints(spark, data_dir))
     forest = fit_classifier(examples, Task(FEATURES, STATUS, STATUSES), classifiers.forest())
     return inspection.feature_importance(forest, examples)
 
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """The logistic baseline's accuracy and macro F1 on each of five folds."""
-    examples = status_examples(spark, data_dir)
+    examples = status_examples(WaterPoints(spark, data_dir))
     candidates = {"logistic": classifiers.logistic()}
     return validation.cross_validate(examples, STATUS_TASK, candidates, KEY, folds).select(
         "fold_no",
@@ -118,7 +118,7 @@ def grid_search(
 
     The best has the highest mean macro F1, and among equals is the simplest.
     """
-    examples = status_examples(spark, data_dir)
+    examples = status_examples(WaterPoints(spark, data_dir))
     grid = {f"depth {d}, leaf {n}": (d, n) for d, n in product(depths, leaf_sizes)}
     trees = {k: classifiers.tree(maxDepth=d, minInstancesPerNode=n) for k, (d, n) in grid.items()}
     means = (
@@ -143,14 +143,14 @@ def grid_search(
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank every model family, and always guessing the majority, by macro F1 on one holdout."""
     candidates = {name: family() for name, family in FAMILIES.items()} | {"majority": None}
-    examples = status_examples(spark, data_dir)
+    examples = status_examples(WaterPoints(spark, data_dir))
     with Output.of_job(spark, "compare_models", output_dir).publish() as draft:
         return draft.write("ranking", rank_candidates(examples, candidates, draft))
 
 
-def status_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_examples(points: WaterPoints) -> DataFrame:
     """The labelled water points with all of ``STATUS_TASK``'s features, computed once."""
-    return checkpoint(with_derived_features(WaterPoints(spark, data_dir).examples()))
+    return checkpoint(with_derived_features(points.examples()))
 
 
 def with_derived_features(forms: DataFrame) -> DataFrame:
@@ -219,5 +219,7 @@ def _fit_job(
     estimator: Estimator,
     balanced: bool = False,
 ) -> DataFrame:
+    examples = status_examples(WaterPoints(spark, data_dir))
     with Output.of_job(spark, job, output_dir).publish() as draft:
-        return fit_and_assess(status_examples(spark, data_dir), estimator, draft, balanced)[1]
+        _, predictions = fit_and_assess(examples, estimator, draft, balanced)
+    return predictions
