@@ -1,6 +1,13 @@
 """Column expressions. Each takes columns or column names and returns a column."""
 
-from tapstand.functions.columns import column, literal_array, quote, quoted
+from tapstand.functions.columns import (
+    column,
+    literal_array,
+    look_up_each,
+    quote,
+    quoted,
+    text_array,
+)
 from tapstand.functions.dates import (
     age_at_event,
     age_at_year,
@@ -40,6 +47,7 @@ __all__ = [
     "floor_divide",
     "literal_array",
     "log_scale",
+    "look_up_each",
     "lowercase",
     "null_outside",
     "parse_boolean",
@@ -50,6 +58,7 @@ __all__ = [
     "plain_name",
     "quote",
     "quoted",
+    "text_array",
     "to_numeric",
     "utc_day",
     "valid_age",

@@ -1,7 +1,8 @@
 """Name columns and write literals safely, whatever characters they hold."""
 
 import json
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +28,31 @@ def column(source: ColumnOrName) -> Column:
 def literal_array(values: Iterable, element_type: str = "string") -> Column:
     """A constant array, handed to the JVM in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def text_array(names: Iterable[str]) -> Column:
+    """Any number of columns, each cast to text, as one array."""
+    texts = ", ".join(f"string({quote(name)})" for name in names)
+    return F.expr(f"CAST(array({texts}) AS ARRAY<STRING>)")
+
+
+def look_up_each(tables: Mapping[str, Mapping[str, object]], value_type: str) -> Column:
+    """Look each named column's text up in its own small table: an array with null for a miss.
+
+    Spark searches a constant map entry by entry, so tables are split into hash buckets. Looping
+    over the columns, rather than writing a lookup for each, keeps the generated code of a wide row
+    small enough for the JVM to compile.
+    """
+    hashed = []
+    for table in tables.values():
+        buckets = [{} for _ in range(len(table) // 4 + 1)]
+        for text, value in table.items():
+            buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
+        hashed.append(buckets)
+
+    def find(text: Column, buckets: Column) -> Column:
+        bucket = F.crc32(text.cast("binary")) % F.size(buckets)
+        return F.try_element_at(F.get(buckets, bucket.cast("int")), text)
+
+    per_column = literal_array(hashed, f"array<map<string, {value_type}>>")
+    return F.zip_with(text_array(tables), per_column, find)

@@ -9,16 +9,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapstand.functions import column, finite, literal_array, quoted
+from tapstand.functions import column, finite, literal_array, look_up_each, quoted
 from tapstand.operators.cleaning import stringify
 from tapstand.operators.ordering import top_rows
-from tapstand.operators.reshape import stack_text
-from tapstand.operators.segments import class_counts
+from tapstand.operators.reshape import split_frequencies
 from tapstand.operators.selection import columns_of_kind, require_columns
 from tapstand.session import run_together
 
 MIN_CATEGORY_ROWS = 30
-MAX_CATEGORIES = 150
+MAX_CATEGORIES = 250
 
 _PRIOR_ROWS = 20
 
@@ -58,16 +57,15 @@ class ShareEncoder:
         require_columns(train, [*task.features, task.target])
         numeric = [name for name in columns_of_kind(train, "numeric") if name in task.features]
         categorical = [name for name in task.features if name not in numeric]
-        classes = {str(number): label for number, label in enumerate(task.labels)}
+        classes = {f"_n{i}": column(task.target) == label for i, label in enumerate(task.labels)}
 
         totals = train.select(
-            F.array(*[F.count_if(column(task.target) == label) for label in task.labels]),
+            F.array(*map(F.count_if, classes.values())),
             F.array(*[F.avg(finite(name)) for name in numeric]),
         )
-        stacked = stack_text(stringify(train, categorical), categorical, [task.target])
-        counts = class_counts(stacked, ["column_name", "value"], task.target, classes)
+        counts = split_frequencies(stringify(train, categorical), categorical, classes)
         frequent = top_rows(
-            counts.filter(F.col("n") >= min_rows),
+            counts.withColumn("n", F.expr(" + ".join(classes))).filter(F.col("n") >= min_rows),
             [F.desc("n"), "value"],
             max_categories,
             by=["column_name"],
@@ -83,8 +81,8 @@ class ShareEncoder:
         )
         for row in sorted(found["top"], key=lambda row: row.place):
             shrunk = [
-                (row[f"n_{number}"] + _PRIOR_ROWS * prior) / (row.n + _PRIOR_ROWS)
-                for number, prior in zip(classes, encoder.class_shares)
+                (row[count] + _PRIOR_ROWS * prior) / (row.n + _PRIOR_ROWS)
+                for count, prior in zip(classes, encoder.class_shares)
             ]
             # The shares sum to 1, so the first adds nothing.
             encoder.shares[row.column_name][row.value] = shrunk[1:]
@@ -118,8 +116,6 @@ class ShareEncoder:
     def _vector(self) -> Column:
         numbers = F.array(*[F.coalesce(finite(c), F.lit(mean)) for c, mean in self.means.items()])
         overall = literal_array(self.class_shares[1:], "double")
-        categories = []
-        for name, shares in self.shares.items():
-            table = F.from_json(F.lit(json.dumps(shares)), "map<string, array<double>>")
-            categories.append(F.coalesce(F.try_element_at(table, column(name)), overall))
-        return array_to_vector(F.concat(numbers, *categories)).alias("features")
+        found = look_up_each(self.shares, "array<double>")
+        categories = F.flatten(F.transform(found, lambda shares: F.coalesce(shares, overall)))
+        return array_to_vector(F.concat(numbers, categories)).alias("features")

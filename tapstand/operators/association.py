@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapstand.functions import column, finite, literal_array, quoted
+from tapstand.functions import column, finite, quoted
 from tapstand.operators.cleaning import as_text
 from tapstand.operators.joins import union_tagged, with_group_totals
-from tapstand.operators.reshape import stack_text, with_every_column
+from tapstand.operators.reshape import split_frequencies, with_every_column
 from tapstand.operators.segments import MIN_SUPPORT, class_counts
 from tapstand.operators.selection import drop_null_keys
 from tapstand.operators.weights import WEIGHT, count_rows, select_weighted, tally
@@ -72,18 +72,18 @@ def feature_association(
 
     Both are null for a feature with fewer than two values or classes among its non-null rows.
     """
-    stacked = stack_text(df.filter(column(target).isin(*labels)), cols, [target])
-    classes = {str(number): label for number, label in enumerate(labels)}
-    cells = class_counts(stacked, ["column_name", "value"], target, classes)
+    classes = range(len(labels))
+    parts = {f"_n{c}": column(target) == label for c, label in zip(classes, labels)}
+    counts = split_frequencies(df, cols, parts).withColumn("n", F.expr(" + ".join(parts)))
     # Values with the same class counts add the same amount, which collapses the many rare ones.
-    cells = checkpoint(tally(cells, "column_name", "n", *[f"n_{c}" for c in classes]))
+    cells = checkpoint(tally(counts.dropna().filter("n > 0"), "column_name", "n", *parts))
     margins = cells.groupBy("column_name").agg(
         F.expr(f"sum(n * {WEIGHT}) AS total"),
-        *[F.expr(f"sum(n_{c} * {WEIGHT}) AS total_{c}") for c in classes],
+        *[F.expr(f"sum(_n{c} * {WEIGHT}) AS total_{c}") for c in classes],
     )
-    expected = {c: F.col("n").cast("double") * F.col(f"total_{c}") / F.col("total") for c in classes}
+    expected = {c: F.expr(f"double(n) * total_{c} / total") for c in classes}
     deviation = sum(
-        F.when(e > 0, F.pow(F.col(f"n_{c}") - e, 2) / e).otherwise(0) for c, e in expected.items()
+        F.when(e > 0, F.pow(F.col(f"_n{c}") - e, 2) / e).otherwise(0) for c, e in expected.items()
     )
     n_classes = sum((F.col(f"total_{c}") > 0).cast("int") for c in classes)
     totals = (
@@ -107,26 +107,24 @@ def train_test_shift(df: DataFrame, test: DataFrame, cols: Sequence[str]) -> Dat
 
     ``distance`` is the total variation distance, null if a table is empty. Null is a value here.
     """
-    sides = {"train": select_weighted(df, *cols), "test": select_weighted(test, *cols)}
-    stacked = stack_text(union_tagged(sides, "_side"), cols, ["_side"])
-    counts = stacked.groupBy("column_name", "value").agg(
-        *[count_rows(stacked, F.col("_side") == side).alias(side) for side in sides]
-    )
+    sides = {"_train": select_weighted(df, *cols), "_test": select_weighted(test, *cols)}
+    parts = {side: F.col("_side") == side for side in sides}
+    counts = split_frequencies(union_tagged(sides, "_side"), cols, parts)
     train_share, test_share = (
         F.try_divide(F.col(side), table.agg(count_rows(table)).scalar())
         for side, table in sides.items()
     )
     counts = counts.withColumn("gap", F.abs(train_share - test_share))
-    unseen = (F.col("train") == 0) & (F.col("test") > 0)
+    unseen = (F.col("_train") == 0) & (F.col("_test") > 0)
     distance = F.sum("gap") / 2
     return (
         with_every_column(counts, cols)
         .groupBy("column_name")
         .agg(
-            F.count_if(F.col("train") > 0).alias("n_train_values"),
-            F.count_if(F.col("test") > 0).alias("n_test_values"),
+            F.count_if(F.col("_train") > 0).alias("n_train_values"),
+            F.count_if(F.col("_test") > 0).alias("n_test_values"),
             F.count_if(unseen).alias("n_unseen_values"),
-            F.sum(F.when(unseen, F.col("test")).otherwise(0)).alias("n_unseen_rows"),
+            F.sum(F.when(unseen, F.col("_test")).otherwise(0)).alias("n_unseen_rows"),
             F.when(distance > 1, 1.0).otherwise(distance).alias("distance"),
         )
     )

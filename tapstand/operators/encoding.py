@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tapstand.functions import column, finite, literal_array, quoted
+from tapstand.functions import column, finite, literal_array, look_up_each, quote, quoted
 from tapstand.operators.cleaning import fill_numeric, stringify
 from tapstand.operators.ordering import rank_rows, top_rows
 from tapstand.operators.reshape import text_frequencies
@@ -83,7 +83,9 @@ class Vocabulary:
         shuffled = [name for name in cols if name in self._shuffled]
         inline = [name for name in cols if name not in broadcast + shuffled]
         # Shuffles come last, when most of the text in a row has already shrunk to numbers.
-        result = df.withColumns({name: self._look_up(name, source, target) for name in inline})
+        found = df.withColumn("_found", self._look_up(inline, source, target)).drop(*inline)
+        unpacked = [f"_found[{i}] AS {quote(name)}" for i, name in enumerate(inline)]
+        result = found.selectExpr("*", *unpacked).drop("_found")
         for name in broadcast:
             entries = F.broadcast(self._entries(name, source, target))
             joined = result.join(entries, column(name) == F.col("_from"), "left")
@@ -96,7 +98,7 @@ class Vocabulary:
         needs_no_match = F.col("_found").isNotNull() | column(name).isNull()
         salt = F.when(needs_no_match, F.spark_partition_id() + 1).otherwise(0)
         kind = self.table.schema[source].dataType
-        rows = df.withColumn("_found", self._look_up(name, source, target)).withColumn(
+        rows = df.withColumn("_found", self._look_up([name], source, target)[0]).withColumn(
             "_key", F.struct(column(name).cast(kind).alias("_from"), salt.alias("salt"))
         )
         entries = self._entries(name, source, target).select(
@@ -109,13 +111,9 @@ class Vocabulary:
         of_column = self.table.filter(F.col("column_name") == name)
         return of_column.selectExpr(f"{source} AS _from", f"{target} AS _to")
 
-    def _look_up(self, name: str, source: str, target: str) -> Column:
-        types = {"value": "string", "code": "long"}
-        keys, results = (
-            literal_array([entry[side] for entry in self._inline[name]], types[side])
-            for side in (source, target)
-        )
-        return F.try_element_at(F.map_from_arrays(keys, results), column(name))
+    def _look_up(self, cols: Sequence[str], source: str, target: str) -> Column:
+        tables = {c: {str(row[source]): row[target] for row in self._inline[c]} for c in cols}
+        return look_up_each(tables, dict(self.table.dtypes)[target])
 
 
 def ordinal_encode(

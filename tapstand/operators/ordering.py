@@ -32,10 +32,17 @@ def sort_rows(
 
 
 def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in key order. A weighted row takes as many places as it has copies."""
+    """The first ``n`` rows in key order. A weighted row takes as many places as it has copies.
+
+    The keys are found first and then pushed down as a filter, so the other columns of a large
+    table or join are neither read in full nor shuffled.
+    """
+    order = column(key).asc_nulls_last()
+    first_keys = [row[0] for row in df.select(column(key)).orderBy(order).take(n)]
+    wanted = df if None in first_keys else df.filter(column(key).isin(first_keys))
     copies = F.array_repeat(F.lit(0), F.least(weight_of(df), F.lit(n)).cast("int"))
-    first = df.orderBy(column(key)).limit(n).withColumn(WEIGHT, F.explode(copies))
-    return first.drop(WEIGHT).orderBy(column(key)).limit(n)
+    first = wanted.orderBy(order).limit(n).withColumn(WEIGHT, F.explode(copies))
+    return first.drop(WEIGHT).orderBy(order).limit(n)
 
 
 def number_rows(

@@ -1,8 +1,8 @@
 """Exact quantiles and summaries of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here they are counted
-map-side and cut into range slices instead. Row counts per slice show which few slices hold the
-wanted ranks, and only those are sorted.
+Values are first counted map-side. Spark's ``percentile`` gathers all distinct values of a group in
+one task, so it is used only if those counts measure small. Otherwise they are cut into range
+slices. Row counts per slice show which few slices hold the wanted ranks, and only those are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +16,7 @@ from tapstand.functions import finite, quoted
 from tapstand.functions.columns import ColumnOrName
 from tapstand.operators.ordering import group_key
 from tapstand.operators.weights import WEIGHT, count_rows, tally
-from tapstand.sources.scratch import checkpoint, fits_broadcast, fits_one_task
+from tapstand.sources.scratch import checkpoint, fits_broadcast
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -33,7 +33,7 @@ def quantiles(
 
     The quantile p is interpolated linearly at the zero-based rank ``p * (n - 1)``.
     """
-    return _ungroup(_SlicedValues(df, value, by).quantiles(points), by)
+    return _ungroup(_count_values(df, value, by).quantiles(points), by)
 
 
 def summarize(
@@ -44,9 +44,9 @@ def summarize(
     Whiskers reach the furthest values within the ``fences``, but never into the box, and
     ``n_outliers`` counts the values strictly beyond the fences.
     """
-    sliced = _SlicedValues(df, value, by)
-    quartiles = sliced.quantiles(QUARTILES)
-    values = sliced.values_with(quartiles)
+    counted = _count_values(df, value, by)
+    quartiles = counted.quantiles(QUARTILES)
+    values = counted.values_with(quartiles)
     x = F.col("_value")
     inside = x.between(*fences(whis))
     squares = F.sum(F.col(WEIGHT) * F.pow(x - F.col("mean"), 2))
@@ -65,25 +65,32 @@ def fences(whis: float = 1.5) -> tuple[Column, Column]:
     return F.col("q1") - reach, F.col("q3") + reach
 
 
+class _FewValues:
+    """Distinct values that are few enough to broadcast, and so to meet in one task."""
+
+    def __init__(self, counts: DataFrame):
+        self._values = counts
+
+    def quantiles(self, points: Mapping[str, float]) -> DataFrame:
+        found = F.percentile("_value", [float(p) for p in points.values()], F.col(WEIGHT))
+        n, low, high = F.sum(WEIGHT), F.min("_value"), F.max("_value")
+        return self._values.groupBy("_group").agg(
+            *_extent(n, F.sum(F.col(WEIGHT) * F.col("_value")), low, high),
+            *[found[i].alias(name) for i, name in enumerate(points)],
+        )
+
+    def values_with(self, per_group: DataFrame) -> DataFrame:
+        return self._values.join(F.broadcast(per_group), "_group")
+
+
 class _SlicedValues:
     """Each group's distinct values in range slices, and the ranks that every slice spans."""
 
-    def __init__(self, df: DataFrame, value: ColumnOrName, by: Sequence[str]):
-        counts = tally(df, *by, finite(value).alias("_value")).filter("_value IS NOT NULL")
-        self._values = checkpoint(
-            counts.repartitionByRange(*quoted(by), "_value").select(
-                group_key(by).alias("_group"),
-                F.spark_partition_id().alias("_slice"),
-                "_value",
-                WEIGHT,
-            )
-        )
-        if fits_one_task(self._values):
-            self._values = self._values.coalesce(1)
-            self._spans, self._few_spans = self._measure_spans(), True
-        else:
-            self._spans = checkpoint(self._measure_spans())
-            self._few_spans = fits_broadcast(self._spans)
+    def __init__(self, counts: DataFrame):
+        sliced = counts.repartitionByRange("_group", "_value")
+        self._values = checkpoint(sliced.withColumn("_slice", F.spark_partition_id()))
+        self._spans = checkpoint(self._measure_spans())
+        self._few_spans = fits_broadcast(self._spans)
 
     def quantiles(self, points: Mapping[str, float]) -> DataFrame:
         ranks = {name: (F.col("n") - 1) * float(p) for name, p in points.items()}
@@ -113,9 +120,7 @@ class _SlicedValues:
     def _measure_spans(self) -> DataFrame:
         group = Window.partitionBy("_group")
         end = F.sum("rows").over(group.orderBy("_slice"))
-        n, low, high = F.sum("rows").over(group), F.min("low").over(group), F.max("high").over(group)
-        # Keeping the mean within the range makes it exact for a constant group.
-        mean = F.greatest(low, F.least(high, F.sum("total").over(group) / n))
+        totals = [F.sum("rows"), F.sum("total"), F.min("low"), F.max("high")]
         return (
             self._values.groupBy(_SLICE)
             .agg(
@@ -128,14 +133,25 @@ class _SlicedValues:
                 *_SLICE,
                 (end - F.col("rows")).alias("_start"),
                 end.alias("_end"),
-                n.alias("n"),
-                mean.alias("mean"),
-                low.alias("min_value"),
-                high.alias("max_value"),
+                *_extent(*[total.over(group) for total in totals]),
             )
         )
 
 
+def _count_values(
+    df: DataFrame, value: ColumnOrName, by: Sequence[str]
+) -> _FewValues | _SlicedValues:
+    counts = tally(df, *by, finite(value).alias("_value")).filter("_value IS NOT NULL")
+    stored = checkpoint(counts.select(group_key(by).alias("_group"), "_value", WEIGHT))
+    return _FewValues(stored) if fits_broadcast(stored) else _SlicedValues(stored)
+
+
+def _extent(n: Column, total: Column, low: Column, high: Column) -> list[Column]:
+    # Keeping the mean within the range makes it exact for a constant group.
+    mean = F.greatest(low, F.least(high, total / n))
+    return [n.alias("n"), mean.alias("mean"), low.alias("min_value"), high.alias("max_value")]
+
+
 def _interpolate(rank: Column) -> Column:
     below, above = (
         F.min(F.when(F.col("_through") > whole, F.col("_value")))

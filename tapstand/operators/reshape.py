@@ -9,10 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapstand.functions import column, finite, literal_array, quoted
+from tapstand.functions import column, finite, literal_array, quoted, text_array
 from tapstand.functions.columns import ColumnOrName
 from tapstand.operators.cleaning import as_text
-from tapstand.operators.weights import WEIGHT, count_rows, select_weighted, tally, weight_sql
+from tapstand.operators.weights import count_rows, select_weighted, tally, weight_of, weight_sql
 from tapstand.sources.tables import small_table
 
 MAX_PIVOT_COLUMNS = 1000
@@ -20,22 +20,32 @@ MAX_PIVOT_COLUMNS = 1000
 
 def stack_text(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack columns of any type as text."""
-    return _named(_text_cells(df, cols, keep), cols, keep)
+    return _named(_text_cells(df, cols, keep), cols)
 
 
 def stack_numbers(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack numeric columns as doubles, with null for NaN and infinities."""
-    return _named(_number_cells(df, cols, keep), cols, keep)
+    return _named(_number_cells(df, cols, keep), cols)
 
 
 def text_frequencies(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``stack_text`` with equal rows collapsed map-side into their weight."""
-    return _named(tally(_text_cells(df, cols, by), "_position", "_value", *by), cols, by)
+    return _named(tally(_text_cells(df, cols, by), "_position", "_value", *by), cols)
 
 
 def number_frequencies(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``stack_numbers`` with equal rows collapsed map-side into their weight."""
-    return _named(tally(_number_cells(df, cols, by), "_position", "_value", *by), cols, by)
+    return _named(tally(_number_cells(df, cols, by), "_position", "_value", *by), cols)
+
+
+def split_frequencies(
+    df: DataFrame, cols: Sequence[str], parts: Mapping[str, Column]
+) -> DataFrame:
+    """One row per column and text value, with a count of its rows for each named condition."""
+    weights = {name: F.when(rows, weight_of(df)).otherwise(0) for name, rows in parts.items()}
+    cells = _text_cells(df.withColumns(weights), cols, list(parts))
+    sums = cells.groupBy("_position", "_value").agg(*[F.sum(name).alias(name) for name in parts])
+    return _named(sums, cols)
 
 
 def with_every_column(stacked: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -97,8 +107,7 @@ def distinct_values(df: DataFrame, col: str, at_most: int) -> list:
 
 
 def _text_cells(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    cells = F.expr(f"CAST(array({', '.join(quoted(cols))}) AS ARRAY<STRING>)")
-    return _cells(as_text(df, cols), cells, keep)
+    return _cells(as_text(df, cols), text_array(cols), keep)
 
 
 def _number_cells(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -110,6 +119,6 @@ def _cells(df: DataFrame, cells: Column, keep: Sequence[str]) -> DataFrame:
     return select_weighted(df, F.posexplode(cells).alias("_position", "_value"), *keep)
 
 
-def _named(cells: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    name = literal_array(cols)[F.col("_position")].alias("column_name")
-    return cells.select(name, F.col("_value").alias("value"), *quoted(keep), WEIGHT)
+def _named(cells: DataFrame, cols: Sequence[str]) -> DataFrame:
+    named = cells.withColumn("_position", literal_array(cols)[F.col("_position")])
+    return named.withColumnsRenamed({"_position": "column_name", "_value": "value"})

@@ -7,7 +7,7 @@ from tapstand.operators import sampling
 from tapstand.plans.inputs import STATUS, WaterPoints
 from tapstand.schema import KEY, MEASURES
 from tapstand.sources.outputs import Output
-from tapstand.sources.scratch import checkpoint
+from tapstand.sources.scratch import checkpoint, staged
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +24,8 @@ def oversample_minority(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish a ``balanced`` table that repeats the smaller classes, and count each id's copies."""
-    examples = checkpoint(WaterPoints(spark, data_dir).examples())
-    with Output.of_job(spark, "oversample_minority", output_dir).publish() as draft:
+    output = Output.of_job(spark, "oversample_minority", output_dir)
+    with staged(WaterPoints(spark, data_dir).examples()) as examples, output.publish() as draft:
         balanced = draft.write("balanced", sampling.oversample(examples, KEY, STATUS))
     return balanced.groupBy(KEY, STATUS).agg(F.count("*").alias("n_copies"))
 

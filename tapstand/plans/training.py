@@ -6,6 +6,7 @@ example, and report the holdout's confusion matrix, precision, recall and F1.
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from itertools import product
 
 from pyspark.ml import Estimator
@@ -22,11 +23,13 @@ from tapstand.plans.inputs import STATUS, WaterPoints, pump_age
 from tapstand.schema import CLASSES, FEATURES, KEY, STATUSES
 from tapstand.session import run_together
 from tapstand.sources.outputs import Draft, Output
-from tapstand.sources.scratch import cached, checkpoint
+from tapstand.sources.scratch import cached, staged
 from tapstand.sources.tables import small_table
 
 STATUS_TASK = Task([*FEATURES, "pump_age"], STATUS, STATUSES)
 
+MODEL = "model"
+
 
 def fit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the baseline, a three-class logistic regression."""
@@ -51,8 +54,8 @@ def fit_rebalanced(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fit_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a decision tree. Each example gets its ``leaf_no``, which ``splits`` explains."""
-    examples = status_examples(WaterPoints(spark, data_dir))
-    with Output.of_job(spark, "fit_tree", output_dir).publish() as draft:
+    output = Output.of_job(spark, "fit_tree", output_dir)
+    with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
         tree, predictions = fit_and_assess(examples, classifiers.tree(leafCol="leaf_no"), draft)
         draft.write("splits", inspection.tree_splits(spark, tree).coalesce(1))
     # Examples of a single class need no tree, and all lie in one leaf.
@@ -67,36 +70,36 @@ def boosting_loss_curve(
 
     Also publishes the curve as the tab-separated ``loss_log``.
     """
-    examples = status_examples(WaterPoints(spark, data_dir))
-    encoder = ShareEncoder.fit(examples, STATUS_TASK)
-    n_examples = sum(encoder.class_sizes)
-    baseline = sum(n / n_examples * math.log(n_examples / n) for n in encoder.class_sizes if n)
-    losses = dict.fromkeys(range(iterations), float(baseline))
-    with cached(encoder.transform(examples, [STATUS])) as encoded:
-        estimator = classifiers.boosted(maxIter=iterations, maxDepth=3)
-        model = fit_encoded(encoded, STATUS, encoder, estimator)
-        if model.models:
-            losses.update(inspection.loss_curve(model, encoded, STATUS).collect())
-    curve = small_table(spark, losses.items(), "iteration int, train_loss double")
+    with status_examples(WaterPoints(spark, data_dir)) as examples:
+        encoder = ShareEncoder.fit(examples, STATUS_TASK)
+        with cached(encoder.transform(examples, [STATUS])) as encoded:
+            estimator = classifiers.boosted(maxIter=iterations, maxDepth=3)
+            model = fit_encoded(encoded, STATUS, encoder, estimator)
+            if model.models:
+                losses = sorted(inspection.loss_curve(model, encoded, STATUS).collect())
+            else:
+                losses = [(iteration, 0.0) for iteration in range(iterations)]
     with Output.of_job(spark, "boosting_loss_curve", output_dir).publish() as draft:
+        curve = small_table(spark, losses, "iteration int, train_loss double")
         logged = draft.write("loss_log", curve.coalesce(1), "tsv")
-    return logged.withColumns(
-        {"baseline_loss": F.lit(float(baseline)), "n_examples": F.lit(n_examples).cast("long")}
-    )
+    baseline = math.fsum(share * math.log(1 / share) for share in encoder.class_shares if share)
+    n_examples = F.lit(sum(encoder.class_sizes)).cast("long")
+    return logged.withColumns({"baseline_loss": F.lit(baseline), "n_examples": n_examples})
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form's fields, ranked by how much a random forest relies on them."""
-    examples = status_examples(WaterPoints(spark, data_dir))
-    forest = fit_classifier(examples, Task(FEATURES, STATUS, STATUSES), classifiers.forest())
-    return inspection.feature_importance(forest, examples)
+    with status_examples(WaterPoints(spark, data_dir)) as examples:
+        forest = fit_classifier(examples, Task(FEATURES, STATUS, STATUSES), classifiers.forest())
+        return inspection.feature_importance(forest, examples)
 
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """The logistic baseline's accuracy and macro F1 on each of five folds."""
-    examples = status_examples(WaterPoints(spark, data_dir))
     candidates = {"logistic": classifiers.logistic()}
-    return validation.cross_validate(examples, STATUS_TASK, candidates, KEY, folds).select(
+    with status_examples(WaterPoints(spark, data_dir)) as examples:
+        scores = validation.cross_validate(examples, STATUS_TASK, candidates, KEY, folds)
+    return scores.select(
         "fold_no",
         F.expr("sum(n) OVER (PARTITION BY model)").alias("n_examples"),
         F.col("n").alias("n_test"),
@@ -118,39 +121,39 @@ def grid_search(
 
     The best has the highest mean macro F1, and among equals is the simplest.
     """
-    examples = status_examples(WaterPoints(spark, data_dir))
     grid = {f"depth {d}, leaf {n}": (d, n) for d, n in product(depths, leaf_sizes)}
     trees = {k: classifiers.tree(maxDepth=d, minInstancesPerNode=n) for k, (d, n) in grid.items()}
-    means = (
-        validation.cross_validate(examples, STATUS_TASK, trees, KEY, folds)
-        .groupBy("model")
-        .agg(F.sum("n"), F.avg("accuracy"), F.avg("macro_f1").alias("f1"))
-        .collect()
-    )
-    best = min(means, key=lambda row: (-row.f1, grid[row.model][0], -grid[row.model][1])).model
-    scores = small_table(
-        spark,
-        [(*grid[name], *figures, name == best) for name, *figures in means],
-        "max_depth int, min_leaf int, n_examples long, "
-        "mean_accuracy double, mean_macro_f1 double, is_best boolean",
-    )
-    with Output.of_job(spark, "grid_search", output_dir).publish() as draft:
+    output = Output.of_job(spark, "grid_search", output_dir)
+    with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
+        means = (
+            validation.cross_validate(examples, STATUS_TASK, trees, KEY, folds)
+            .groupBy("model")
+            .agg(F.sum("n"), F.avg("accuracy"), F.avg("macro_f1").alias("f1"))
+            .collect()
+        )
+        best = min(means, key=lambda row: (-row.f1, grid[row.model][0], -grid[row.model][1])).model
         draft.report(best=best)
-        fit_classifier(examples, STATUS_TASK, trees[best]).save(spark, draft.path("model"))
+        fit_classifier(examples, STATUS_TASK, trees[best]).save(spark, draft.path(MODEL))
+        scores = small_table(
+            spark,
+            [(*grid[name], *figures, name == best) for name, *figures in means],
+            "max_depth int, min_leaf int, n_examples long, "
+            "mean_accuracy double, mean_macro_f1 double, is_best boolean",
+        )
         return draft.write("scores", scores.coalesce(1))
 
 
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank every model family, and always guessing the majority, by macro F1 on one holdout."""
     candidates = {name: family() for name, family in FAMILIES.items()} | {"majority": None}
-    examples = status_examples(WaterPoints(spark, data_dir))
-    with Output.of_job(spark, "compare_models", output_dir).publish() as draft:
+    output = Output.of_job(spark, "compare_models", output_dir)
+    with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
         return draft.write("ranking", rank_candidates(examples, candidates, draft))
 
 
-def status_examples(points: WaterPoints) -> DataFrame:
-    """The labelled water points with all of ``STATUS_TASK``'s features, computed once."""
-    return checkpoint(with_derived_features(points.examples()))
+def status_examples(points: WaterPoints) -> AbstractContextManager[DataFrame]:
+    """The labelled water points with ``STATUS_TASK``'s features, staged for a ``with`` block."""
+    return staged(with_derived_features(points.examples()))
 
 
 def with_derived_features(forms: DataFrame) -> DataFrame:
@@ -219,7 +222,7 @@ def _fit_job(
     estimator: Estimator,
     balanced: bool = False,
 ) -> DataFrame:
-    examples = status_examples(WaterPoints(spark, data_dir))
-    with Output.of_job(spark, job, output_dir).publish() as draft:
+    output = Output.of_job(spark, job, output_dir)
+    with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
         _, predictions = fit_and_assess(examples, estimator, draft, balanced)
     return predictions

@@ -47,3 +47,7 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def remove(self) -> None:
+        """Delete this folder with all that it holds."""
+        self._system.delete(self._path, True)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tapstand.functions import quote
+from tapstand.sources.files import Location
+from tapstand.sources.tables import read_table, write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.tapstand.broadcastBytes"
@@ -45,11 +47,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a wide table as Parquet for a ``with`` block, in a new folder that is then removed."""
+    folder = scratch_folder(df.sparkSession, "staged")
+    write_table(df, folder)
+    try:
+        yield read_table(df.sparkSession, folder, df.schema)
+    finally:
+        Location(df.sparkSession, folder).remove()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for a ``with`` block. It keeps its lineage, so lost blocks are rebuilt."""
-    df.persist()
     try:
+        df.persist().count()
         yield df
     finally:
         df.unpersist()

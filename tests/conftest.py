@@ -5,7 +5,7 @@ import pytest
 
 from tapstand.session import build_session, temporary_settings
 from tests import sample_tables
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, table
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +58,21 @@ def single_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return sample_tables.write_tables(tmp_path_factory.mktemp("empty"), sample_tables.empty())
+
+
+@pytest.fixture(scope="session")
+def pumps(spark):
+    """Eight made-up water points with a tie, gaps, placeholder zeros and values on bin edges."""
+    return table(
+        spark,
+        "id long, installer string, population long, construction_year long, "
+        "date_recorded string, permit boolean, status string",
+        (1, "b", 0, 0, "2011-03-14", True, "functional"),
+        (2, "b", 100, 2000, "2013-01-02", None, "non functional"),
+        (3, "a", 101, 2014, "2013-06-30", False, "functional"),
+        (4, "a", 500, 1912, "2012-02-29", True, "functional needs repair"),
+        (5, "Z", 2000, 1911, "2012-12-31", True, "non functional"),
+        (6, None, 10000, 2012, "2012-01-01", None, "functional"),
+        (7, "c", 10001, 1990, "not-a-date", False, None),
+        (8, None, None, None, "2011-07-07", True, "functional"),
+    )

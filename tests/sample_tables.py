@@ -17,20 +17,20 @@ from tapstand.schema import CATEGORICAL_FEATURES, DATASETS, STATUSES, TABLES, VA
 ODD_TEXTS = [
     *[None, "", " ", "nan", "NA", "none", "None", "missing", "unknown", "other", "0", "007", "True"],
     *["Z", "a", "A", " a ", "#tap", "a,b", 'say "hi"', '"', '""', "back\\slash", 'end\\"', "it's"],
-    *["tab\there", "two\nlines", "cr\rhere", "crlf\r\nhere", "\n", "${x}", "nul\x00", "﻿mark"],
-    *["café", "café", "Ｗell", "\U0001f6b0 tap", "long note " * 700],
+    *["tab\there", "two\nlines", "cr\rhere", "crlf\r\nhere", "\n", "${x}", "nul\x00", "\ufeffmark"],
+    *["caf\u00e9", "cafe\u0301", "\uff37ell", "\U0001f6b0 tap", "long note " * 700],
 ]
 
 ODD_INSTALLERS = [
     *["Wellco", "wellco ", " WELLCO", "Wellca", "Welca", "Wellcao", "Bellcao", "Wellco\t"],
-    *["Aqua", "aqub", "Åsel drill", "åsel drill", "sel drill", "Pump\U0001f6b0s", "Pumpas"],
+    *["Aqua", "aqub", "\u00c5sel drill", "\u00e5sel drill", "sel drill", "Pump\U0001f6b0s", "Pumpas"],
     *["x" * 90 + "a", "x" * 90 + "b", "x" * 90, "Pupmas", "", " ", None, "missing"],
 ]
 
 ODD_DATES = [
     *["2020-02-29", "2021-02-29", "2022-13-01", "14/03/2021", "2021-3-4", " 2021-03-04", "2021"],
     *["2021-03-04 ", "2021-03-04\n", "2021-03-04T10:00", "0000-01-01", "0202-05-06", "1582-10-10"],
-    *["9999-12-31", "２021-03-04", "soon", "", None],
+    *["9999-12-31", "\uff12021-03-04", "soon", "", None],
 ]
 
 ODD_STATUSES = [None, "Functional", "NON FUNCTIONAL", "functional ", "not visited", "", "missing"]
@@ -47,14 +47,14 @@ ODD_NUMBERS = {
 }
 
 ODD_FIELDS = {
-    "id": ["", "NA", '""', "x", "1.0", "+5", "-0", '"7"', "9223372036854775808", "١"],
+    "id": ["", "NA", '""', "x", "1.0", "+5", "-0", '"7"', "9223372036854775808", "\u0661"],
     "amount_tsh": ["1e3", "1E-2", ".5", "5.", "-.5e+1", "1e999", "inf", "Infinity", "NAN", "1d", "."],
     "gps_height": ["-9223372036854775808", "9223372036854775807", "0" * 30 + "1", "0x10", "1_0"],
     "population": [" 12", "12 ", "\t12", '"1,200"', "1998.0", "about 200", "#N/A N/A", '"None"'],
-    "permit": ["TRUE", "fAlSe", "yes", "1", " true", "falſe", "<NA>"],
+    "permit": ["TRUE", "fAlSe", "yes", "1", " true", "fal\u017fe", "<NA>"],
     "wpt_name": [
         *['"a ""q"", b"', '""""', '"open', 'in"side', '"a"b', ' "a"', '"a" ', "a\tb", "a\\"],
-        *['"a\\"', "井戸", "\U0001f6b0", "a\x01b", "a\rb", '"a\rb"', "a\x7f", "a b"],
+        *['"a\\"', "\u4e95\u6238", "\U0001f6b0", "a\x01b", "a\rb", '"a\rb"', "a\x7f", "a\u2028b"],
         *["one,more", '"' + 'x"",' * 3000 + '"', "none", "na"],
     ],
 }

@@ -8,6 +8,7 @@ import pytest
 
 from tapstand.schema import TABLES
 from tapstand.sources.scratch import BROADCAST_BYTES
+from tapstand.sources.tables import small_table
 
 # Settings under which a few rows take the routes meant for tables that fit no task or broadcast.
 AS_IF_LARGE = {
@@ -30,6 +31,10 @@ def duck(data_dir):
     return connection
 
 
+def table(spark, schema, *tuples):
+    return small_table(spark, tuples, schema)
+
+
 def rows(df):
     """A table's rows as tuples, in an order that does not depend on Spark's."""
     return ordered(df.collect())
