@@ -187,7 +187,7 @@ def risk_against_rest(
 
 
 def _column_pairs(df: DataFrame, cells: Column, diagonal: bool = False) -> DataFrame:
-    """Pair the non-null cells within each row: ``x`` at position ``i`` with ``y`` at a later ``j``."""
+    """Pair each row's non-null cells: ``x`` at position ``i`` with ``y`` at a later ``j``."""
     step = 0 if diagonal else 1
     later = f"posexplode(slice(cells, i + {step + 1}, size(cells))) AS (offset, y)"
     return (

@@ -40,8 +40,8 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     tickets = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("owner")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["owner"].alias("component"))
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(F.min(F.least(*tickets))["owner"].alias("component"))
 
 
 def _relabel(df: DataFrame, name: str, leaders: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstand.functions import column, finite, literal_array, quoted
-from tapstand.operators.quantiles import fences, quantiles, summarize
-from tapstand.operators.reshape import stack_numbers
+from tapstand.operators.quantiles import fences, quantiles, summarize, summarize_frequencies
+from tapstand.operators.reshape import number_frequencies, stack_numbers
 from tapstand.operators.selection import drop_null_keys
 from tapstand.operators.weights import WEIGHT, tally
 from tapstand.sources.scratch import broadcast_if_small, checkpoint
@@ -90,9 +90,16 @@ def box_stats(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whis: float = 1.5
 ) -> DataFrame:
     """Quartiles, whiskers and outlier count for each column and group that has values."""
-    keys = ["column_name", *by]
-    stacked = stack_numbers(drop_null_keys(df, by), cols, by)
-    return summarize(stacked, "value", keys, whis).select(*quoted(keys), *BOX_STATISTICS)
+    frequencies = number_frequencies(drop_null_keys(df, by), cols, by)
+    return box_stats_of_frequencies(frequencies, ["column_name", *by], whis)
+
+
+def box_stats_of_frequencies(
+    frequencies: DataFrame, keys: Sequence[str], whis: float = 1.5
+) -> DataFrame:
+    """``box_stats`` for each group of a table that has one weighted row per ``value``."""
+    summary = summarize_frequencies(frequencies, "value", keys, whis)
+    return summary.select(*quoted(keys), *BOX_STATISTICS)
 
 
 def box_stats_by(df: DataFrame, col: str, by: str, whis: float = 1.5) -> DataFrame:

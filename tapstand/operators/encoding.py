@@ -19,7 +19,7 @@ UNKNOWN_CODE = -1
 
 # How many values of a column, and how long at most, are written into the query plan itself.
 _INLINE_VALUES = 64
-_INLINE_VALUE_BYTES = 64 * 1024
+_INLINE_VALUE_BYTES = 4096
 
 
 def fit_ordinal(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -50,7 +50,7 @@ class Vocabulary:
     def __init__(self, table: DataFrame):
         self.table = table
         sizes = table.groupBy("column_name").agg(
-            F.count("*").alias("n_values"), F.expr(f"sum({row_bytes(table)})").alias("n_bytes")
+            F.count("*").alias("n_values"), F.expr(f"sum({row_bytes(table.schema)}) AS n_bytes")
         )
         short = table.filter(F.octet_length("value") <= _INLINE_VALUE_BYTES)
         frequent = top_rows(short, [F.desc("n_rows"), "code"], _INLINE_VALUES, ["column_name"])
@@ -95,17 +95,18 @@ class Vocabulary:
         return result.select(quoted(df.columns))
 
     def _salted_join(self, df: DataFrame, name: str, source: str, target: str) -> DataFrame:
-        needs_no_match = F.col("_found").isNotNull() | column(name).isNull()
-        salt = F.when(needs_no_match, F.spark_partition_id() + 1).otherwise(0)
-        kind = self.table.schema[source].dataType
-        rows = df.withColumn("_found", self._look_up([name], source, target)[0]).withColumn(
-            "_key", F.struct(column(name).cast(kind).alias("_from"), salt.alias("salt"))
+        wanted = column(name).cast(self.table.schema[source].dataType)
+        is_settled = F.col("_found").isNotNull() | wanted.isNull()
+        # Settled rows are routed by where they come from, and the others by the value they seek.
+        route = F.when(is_settled, F.spark_partition_id()).otherwise(F.xxhash64(wanted))
+        rows = df.withColumn("_found", self._look_up([name], source, target)[0])
+        entries = self._entries(name, source, target).withColumn("_route", F.xxhash64("_from"))
+        return (
+            rows.withColumns({"_route": route, "_from": wanted})
+            .join(entries, ["_route", "_from"], "left")
+            .withColumn(name, F.coalesce("_found", "_to"))
+            .drop("_route", "_from", "_found", "_to")
         )
-        entries = self._entries(name, source, target).select(
-            F.struct("_from", F.lit(0).alias("salt")).alias("_key"), "_to"
-        )
-        joined = rows.join(entries, "_key", "left")
-        return joined.withColumn(name, F.coalesce("_found", "_to")).drop("_key", "_found", "_to")
 
     def _entries(self, name: str, source: str, target: str) -> DataFrame:
         of_column = self.table.filter(F.col("column_name") == name)

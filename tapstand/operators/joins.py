@@ -2,44 +2,46 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstand.functions import column, quoted
 from tapstand.operators.ordering import group_key
+from tapstand.operators.skew import NO_HOT_KEYS, HotKeys, JoinKind, salted_join
 from tapstand.operators.weights import WEIGHT, data_columns, tally, weight_of
 from tapstand.sources.scratch import broadcast_if_small, checkpoint, fits_one_task
 
-JoinKind = Literal["inner", "left"]
 
-
-def join_labels(df: DataFrame, labels: DataFrame, key: str = "id") -> DataFrame:
+def join_labels(
+    df: DataFrame, labels: DataFrame, key: str = "id", hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """One row per pair of a feature row and a label row with the same key.
 
     Use this when the rows themselves are wanted, and ``join_labels_weighted`` to count them.
     """
-    return df.join(labels, key)
+    return salted_join(df, labels, key, "inner", hot)
 
 
-def join_labels_left(df: DataFrame, labels: DataFrame, key: str = "id") -> DataFrame:
+def join_labels_left(
+    df: DataFrame, labels: DataFrame, key: str = "id", hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """``join_labels`` that also keeps unlabelled rows."""
-    return df.join(labels, key, "left")
+    return salted_join(df, labels, key, "left", hot)
 
 
 def join_labels_weighted(
-    df: DataFrame, labels: DataFrame, key: str = "id", how: JoinKind = "inner"
+    df: DataFrame, labels: DataFrame, key: str = "id", how: JoinKind = "inner", hot: Sequence = ()
 ) -> DataFrame:
     """The same join with repeated labels as row weights, so that repeats don't multiply work.
 
     A key with a million copies on each side yields a million rows, not a million million. Labels
-    are collapsed on all their columns rather than on the key alone, so the join shuffles both
-    sides itself and adaptive execution can split a key that is hot among the feature rows.
+    collapse map-side, so ``hot`` needs to list only the keys that are hot among the feature rows.
     """
     counted = tally(labels, *data_columns(labels)).withColumnRenamed(WEIGHT, "_copies")
     weight = weight_of(df) * F.coalesce("_copies", F.lit(1))
-    return df.join(counted, key, how).withColumn(WEIGHT, weight).drop("_copies")
+    joined = salted_join(df, counted, key, how, HotKeys(left=hot))
+    return joined.withColumn(WEIGHT, weight).drop("_copies")
 
 
 def filter_by_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

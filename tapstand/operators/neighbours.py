@@ -24,16 +24,17 @@ from tapstand.functions import column, finite, quoted
 from tapstand.operators import kdtree
 from tapstand.operators.kdtree import KdTree
 from tapstand.operators.ordering import top_rows
+from tapstand.session import shuffle_partitions
 from tapstand.sources.scratch import checkpoint
 
 # Tasks receive the tree's code with their closure, so executors need not install this package.
 cloudpickle.register_pickle_by_value(kdtree)
 
-CELL_ROWS = 100_000
+CELL_ROWS = 30_000
 MAX_SAMPLE_ROWS = 1_000_000
 
 _MIN_CELL_ROWS = 5_000
-_SAMPLE_ROWS_PER_CELL = 2_000
+_SAMPLE_ROWS_PER_CELL = 500
 
 
 def nearest_neighbours(
@@ -158,7 +159,6 @@ def _search_cells(
 
     schema = StructType([queries.schema[key], *described, StructField("distance", DoubleType())])
     # Searching costs far more than the rows' size suggests, so partitions must not be merged.
-    spark = queries.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    asking, candidates = (side.repartition(n_tasks, *task).groupBy(task) for side in (queries, points))
+    n_tasks = shuffle_partitions(queries.sparkSession)
+    asking, candidates = (df.repartition(n_tasks, *task).groupBy(task) for df in (queries, points))
     return asking.cogroup(candidates).applyInArrow(search, schema)

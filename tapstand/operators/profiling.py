@@ -9,7 +9,7 @@ from tapstand.functions import literal_array
 from tapstand.operators.joins import union_tagged
 from tapstand.operators.ordering import number_rows
 from tapstand.operators.quality import missing_counts
-from tapstand.operators.quantiles import summarize
+from tapstand.operators.quantiles import summarize_frequencies
 from tapstand.operators.reshape import (
     number_frequencies,
     text_frequencies,
@@ -71,7 +71,7 @@ def cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each column's finite values."""
     cols = columns_of_kind(df, "numeric") if cols is None else cols
-    summary = summarize(number_frequencies(df, cols), "value", ["column_name"])
+    summary = summarize_frequencies(number_frequencies(df, cols), "value", ["column_name"])
     return (
         with_every_column(summary, cols)
         .groupBy("column_name")
@@ -103,9 +103,10 @@ def describe_frequencies(df: DataFrame, numbers: DataFrame, texts: DataFrame) ->
     counts = count_frequencies(texts, others).unionByName(
         count_frequencies(numbers, numeric).drop(*TEXT_STATISTICS), allowMissingColumns=True
     )
+    summary = summarize_frequencies(numbers, "value", ["column_name"])
     return (
         counts.join(F.broadcast(column_types(df)), "column_name")
-        .join(F.broadcast(summarize(numbers, "value", ["column_name"])), "column_name", "left")
+        .join(F.broadcast(summary), "column_name", "left")
         .select(
             "column_name",
             "column_no",
@@ -158,7 +159,8 @@ def compare_frequencies(
     columns = [("before", name) for name in before] + [("after", name) for name in after]
     parts = small_table(numbers.sparkSession, columns, "stage string, column_name string")
     parts = parts.coalesce(1).withColumns({"n_missing": F.lit(0), "n_distinct": F.lit(0)})
-    parts = parts.unionByName(summarize(numbers, "value", keys), allowMissingColumns=True)
+    summary = summarize_frequencies(numbers, "value", keys)
+    parts = parts.unionByName(summary, allowMissingColumns=True)
     for frequencies in (numbers, texts):
         counts = frequencies.groupBy(keys).agg(
             count_rows(frequencies, F.col("value").isNull()).alias("n_missing"),

@@ -12,15 +12,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapstand.functions import finite, quoted
+from tapstand.functions import finite
 from tapstand.functions.columns import ColumnOrName
 from tapstand.operators.ordering import group_key
 from tapstand.operators.weights import WEIGHT, count_rows, tally
+from tapstand.session import shuffle_partitions
 from tapstand.sources.scratch import checkpoint, fits_broadcast
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_SLICE = ["_group", "_slice"]
+_SLICE = ["_slice", "_group"]
+_MIN_SLICES = 256
 
 
 def quantiles(
@@ -33,7 +35,7 @@ def quantiles(
 
     The quantile p is interpolated linearly at the zero-based rank ``p * (n - 1)``.
     """
-    return _ungroup(_count_values(df, value, by).quantiles(points), by)
+    return _ungroup(_store(_frequencies(df, value, by), "_value", by).quantiles(points), by)
 
 
 def summarize(
@@ -44,7 +46,14 @@ def summarize(
     Whiskers reach the furthest values within the ``fences``, but never into the box, and
     ``n_outliers`` counts the values strictly beyond the fences.
     """
-    counted = _count_values(df, value, by)
+    return summarize_frequencies(_frequencies(df, value, by), "_value", by, whis)
+
+
+def summarize_frequencies(
+    frequencies: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1.5
+) -> DataFrame:
+    """``summarize`` for a weighted table in which a group's values repeat a few times at most."""
+    counted = _store(frequencies, value, by)
     quartiles = counted.quantiles(QUARTILES)
     values = counted.values_with(quartiles)
     x = F.col("_value")
@@ -87,8 +96,10 @@ class _SlicedValues:
     """Each group's distinct values in range slices, and the ranks that every slice spans."""
 
     def __init__(self, counts: DataFrame):
-        sliced = counts.repartitionByRange("_group", "_value")
-        self._values = checkpoint(sliced.withColumn("_slice", F.spark_partition_id()))
+        n_tasks = shuffle_partitions(counts.sparkSession)
+        sliced = counts.repartitionByRange(max(n_tasks, _MIN_SLICES), "_group", "_value")
+        numbered = sliced.withColumn("_slice", F.spark_partition_id())
+        self._values = checkpoint(numbered.coalesce(n_tasks))
         self._spans = checkpoint(self._measure_spans())
         self._few_spans = fits_broadcast(self._spans)
 
@@ -138,11 +149,13 @@ class _SlicedValues:
         )
 
 
-def _count_values(
-    df: DataFrame, value: ColumnOrName, by: Sequence[str]
-) -> _FewValues | _SlicedValues:
-    counts = tally(df, *by, finite(value).alias("_value")).filter("_value IS NOT NULL")
-    stored = checkpoint(counts.select(group_key(by).alias("_group"), "_value", WEIGHT))
+def _frequencies(df: DataFrame, value: ColumnOrName, by: Sequence[str]) -> DataFrame:
+    return tally(df, *by, finite(value).alias("_value"))
+
+
+def _store(frequencies: DataFrame, value: str, by: Sequence[str]) -> _FewValues | _SlicedValues:
+    keyed = frequencies.select(group_key(by).alias("_group"), finite(value).alias("_value"), WEIGHT)
+    stored = checkpoint(keyed.filter("_value IS NOT NULL"))
     return _FewValues(stored) if fits_broadcast(stored) else _SlicedValues(stored)
 
 

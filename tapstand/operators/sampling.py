@@ -16,7 +16,7 @@ from tapstand.functions import column, finite, quoted
 from tapstand.operators.encoding import fit_scales
 from tapstand.operators.neighbours import nearest_neighbours
 from tapstand.operators.ordering import rank_rows
-from tapstand.session import run_together
+from tapstand.session import run_together, shuffle_partitions
 from tapstand.sources.scratch import checkpoint
 
 TRAIN, HOLDOUT = "train", "holdout"
@@ -95,8 +95,8 @@ def repeat_rows(df: DataFrame, copies: Column, at_most: int, block: int = 1000)
     wanted = df.withColumn("_copies", copies).filter("_copies > 0")
     if at_most > block:
         starts = F.explode(F.expr(f"sequence(0L, _copies - 1, {block}L)"))
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = wanted.withColumn("_first", starts).repartition(partitions)
+        n_tasks = shuffle_partitions(df.sparkSession)
+        wanted = wanted.withColumn("_first", starts).repartition(n_tasks)
     else:
         wanted = wanted.withColumn("_first", F.lit(0).cast("long"))
     numbers = F.expr(f"sequence(_first, least(_first + {block}, _copies) - 1)")
@@ -207,8 +207,9 @@ class _Lottery:
                 if 0 < left <= n:
                     last_bucket[label], places_left[label] = number, left
                 left -= n
-        contenders = self._tickets.filter(F.col("bucket") == _by_class("label", last_bucket, "long"))
-        last_winners = rank_rows(checkpoint(contenders), ["draw"], by=["label"]).filter(
+        in_last_bucket = F.col("bucket") == _by_class("label", last_bucket, "long")
+        contenders = checkpoint(self._tickets.filter(in_last_bucket))
+        last_winners = rank_rows(contenders, ["draw"], by=["label"]).filter(
             F.col("place") == _by_class("label", places_left, "long")
         )
         limits = {row.label: row.draw for row in last_winners.collect()}

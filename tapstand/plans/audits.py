@@ -7,7 +7,7 @@ from tapstand.functions import age_at_event
 from tapstand.functions.dates import MAX_PLAUSIBLE_AGE
 from tapstand.operators import association, quality, segments
 from tapstand.operators.cleaning import fill_categorical
-from tapstand.operators.joins import join_labels_left, join_labels_weighted, union_tagged
+from tapstand.operators.joins import join_labels_left, union_tagged
 from tapstand.operators.ordering import one_per_key
 from tapstand.operators.selection import nan_to_null
 from tapstand.operators.weights import tally, tally_sets
@@ -103,7 +103,7 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
         "without_id": ["form", LABEL],
         "features": ["form"],
     }
-    merged = checkpoint(tally(join_labels_weighted(forms, points.labels, KEY), KEY, "form", LABEL))
+    merged = checkpoint(tally(points.counted(forms=forms), KEY, "form", LABEL))
     counts = {name: quality.duplicate_count(merged, cols) for name, cols in comparisons.items()}
     return union_tagged(counts, "compared")
 

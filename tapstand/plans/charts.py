@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tapstand.functions import age_at_event, age_at_year, finite, log_scale
 from tapstand.operators import association, distributions
 from tapstand.operators.cleaning import fill_numeric, sentinel_to_null
-from tapstand.operators.quantiles import summarize
 from tapstand.operators.reshape import number_frequencies
 from tapstand.operators.weights import WEIGHT, count_rows, tally
 from tapstand.plans.inputs import STATUS, WaterPoints, recorded_on
@@ -52,8 +51,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     values = frequencies.withColumns(variants).unpivot(
         ["column_name", WEIGHT], list(variants), "variant", "value"
     )
-    keys = ["variant", "column_name"]
-    return summarize(values, "value", keys).select(*keys, *distributions.BOX_STATISTICS)
+    return distributions.box_stats_of_frequencies(values, ["variant", "column_name"])
 
 
 def box_stats_by(spark: SparkSession, data_dir: str) -> DataFrame:

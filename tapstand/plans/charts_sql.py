@@ -10,8 +10,8 @@ def binned(value: str, bins: int, by: str = "NULL") -> str:
     lo, hi = (f"({f}({value}) OVER (PARTITION BY {by}))::DOUBLE" for f in ("min", "max"))
     return f"""
         {lo} - if({lo} = {hi}, 0.5, 0) AS {value}_lo, {hi} + if({lo} = {hi}, 0.5, 0) AS {value}_hi,
-        least(floor({bins} * ({value} - {value}_lo) / ({value}_hi - {value}_lo)), {bins - 1})::INTEGER
-            AS {value}_bin"""
+        least(floor({bins} * ({value} - {value}_lo) / ({value}_hi - {value}_lo)),
+              {bins - 1})::INTEGER AS {value}_bin"""
 
 
 def _histogram(rows: str, group: str, bins: int) -> str:

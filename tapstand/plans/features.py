@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tapstand.operators import encoding
 from tapstand.operators.cleaning import fill_numeric, stringify
 from tapstand.operators.encoding import Vocabulary, encode_features
-from tapstand.operators.joins import filter_by_keys, join_labels, union_tagged
+from tapstand.operators.joins import join_labels, union_tagged
 from tapstand.operators.profiling import compare_frequencies
 from tapstand.operators.quality import require_complete
 from tapstand.operators.reshape import number_frequencies, text_frequencies
 from tapstand.operators.selection import split_features
+from tapstand.operators.skew import HotKeys
 from tapstand.operators.weights import WEIGHT, tally
 from tapstand.plans.inputs import STATUS, WaterPoints, as_status
 from tapstand.schema import CATEGORICAL_FEATURES, FEATURES, KEY, LABEL, MEASURES, NUMERIC_FEATURES
@@ -51,7 +52,8 @@ def prepare_features(
         }
         written = run_together(spark, steps)
 
-    labelled = join_labels(written["train"], written["labels"].distinct(), KEY)
+    repeated = HotKeys(left=[*points.hot_ids.left, *points.hot_ids.right])
+    labelled = join_labels(written["train"], written["labels"].distinct(), KEY, repeated)
     return union_tagged({"train": labelled, "test": written["test"]}, "dataset")
 
 
@@ -70,8 +72,8 @@ def fit_ordinal(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def learn_vocabulary(points: WaterPoints) -> DataFrame:
     """Codes for the categories of all forms that have a label row; a gap is a category too."""
-    forms = filter_by_keys(points.values, points.labels, [KEY])
-    return encoding.fit_ordinal(stringify(forms, CATEGORICAL_FEATURES), CATEGORICAL_FEATURES)
+    texts = stringify(points.counted(), CATEGORICAL_FEATURES)
+    return encoding.fit_ordinal(texts, CATEGORICAL_FEATURES)
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ FROM {cells(MERGED, CATEGORICAL_FEATURES, TEXT_OR_NAN)} GROUP BY column_name, va
 """
 
 _JOIN_CODES = f"""
-LEFT JOIN (FROM vocabulary WHERE column_name = '{{c}}') AS of_{{c}} ON of_{{c}}.value = {TEXT_OR_NAN}"""
+LEFT JOIN (FROM vocabulary WHERE column_name = '{{c}}') AS of_{{c}}
+ON of_{{c}}.value = {TEXT_OR_NAN}"""
 
 PREPARE_FEATURES_SQL = f"""
 WITH vocabulary AS MATERIALIZED ({FIT_ORDINAL_SQL}),
@@ -61,7 +62,8 @@ FROM (SELECT id, lower(status_group) AS decoded FROM train_labels)
 
 _COLLAPSED = """
 if({c} IS NULL OR {c} IN (SELECT {c} FROM train_values WHERE {c} IS NOT NULL
-                          GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 10), {c}, 'other') AS {c}"""
+                          GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 10),
+   {c}, 'other') AS {c}"""
 
 COLLAPSE_RARE_SQL = f"SELECT dataset, id, {each(_COLLAPSED, MANY_VALUED)} FROM {_TRAIN_AND_TEST}"
 

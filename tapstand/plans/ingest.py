@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tapstand import functions
 from tapstand.operators.joins import join_labels, union_tagged
 from tapstand.operators.selection import nan_to_null
+from tapstand.operators.skew import HotKeys, find_hot_keys
+from tapstand.plans.inputs import is_large
 from tapstand.schema import DATASETS, KEY, LABEL, MEASURES, VALUES
 from tapstand.session import run_together
 from tapstand.sources.csv_lines import field_census, infer_types, records
@@ -52,6 +54,7 @@ def load_and_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
         loaded["train_values"].withColumnRenamed("line_id", "value_line_id"),
         loaded["train_labels"].withColumnRenamed("line_id", "label_line_id"),
         KEY,
+        _hot_ids(lines) if is_large(spark, data_dir, "csv_lines") else HotKeys(),
     ).select("value_line_id", "label_line_id", *VALUES.names, LABEL)
     with Output.of_job(spark, "load_and_merge", output_dir).publish() as draft:
         written = draft.write_all({"merged": merged, "test_values": loaded["test_values"]})
@@ -106,3 +109,10 @@ def write_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "csv_lines")
+
+
+def _hot_ids(lines: DataFrame) -> HotKeys:
+    """Much repeated ids, from the first field alone so that no line is parsed twice."""
+    first_field = F.btrim(F.substring_index("line", ",", 1), F.lit('"'))
+    sides = (lines.filter(F.col("dataset") == name) for name in ("train_values", "train_labels"))
+    return HotKeys(*(find_hot_keys(side, functions.parse_integer(first_field)) for side in sides))

@@ -33,7 +33,8 @@ records AS (SELECT * FROM split WHERE well_formed AND len(fields) = width),
 kinds AS (
     SELECT line_id, dataset, column_no, column_name, data_type, fields[column_no] AS field,
            CASE WHEN field IS NULL THEN 'missing'
-                WHEN regexp_full_match(field, '[Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee]') THEN 'boolean'
+                WHEN regexp_full_match(field, '[Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee]')
+                     THEN 'boolean'
                 WHEN regexp_full_match(field, '[+-]?[0-9]+')
                      AND TRY_CAST(field AS BIGINT) IS NOT NULL THEN 'integer'
                 WHEN {_IS_DECIMAL.format(c="field")} THEN 'float'
@@ -43,7 +44,8 @@ misfits AS (
     SELECT line_id, arg_min(column_name, column_no) AS misfit
     FROM kinds
     WHERE kind != 'missing' AND data_type != 'string' AND (data_type, kind) NOT IN
-          (('boolean', 'boolean'), ('bigint', 'integer'), ('double', 'integer'), ('double', 'float'))
+          (('boolean', 'boolean'), ('bigint', 'integer'),
+           ('double', 'integer'), ('double', 'float'))
     GROUP BY line_id),
 checked AS (
     SELECT *, CASE WHEN NOT well_formed THEN 'malformed'

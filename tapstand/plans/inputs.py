@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstand.functions import lowercase, parse_date, valid_age
-from tapstand.operators.joins import JoinKind, join_labels, join_labels_weighted
+from tapstand.operators.joins import join_labels, join_labels_left, join_labels_weighted
 from tapstand.operators.ordering import one_per_key
 from tapstand.operators.quality import pack_gaps, unpack_gaps
+from tapstand.operators.skew import HotKeys, JoinKind, find_hot_keys
 from tapstand.schema import KEY, LABEL, STATUSES
-from tapstand.sources.tables import read_input
+from tapstand.sources.files import Location
+from tapstand.sources.scratch import broadcast_limit
+from tapstand.sources.tables import input_path, read_input
 
 STATUS = "status"
 
@@ -24,6 +27,7 @@ class WaterPoints:
 
     def __init__(self, spark: SparkSession, data_dir: str, as_stored: bool = False):
         self._read = partial(read_input, spark, data_dir, as_stored=as_stored)
+        self._join_is_large = partial(is_large, spark, data_dir, "train_values", "train_labels")
 
     @cached_property
     def values(self) -> DataFrame:
@@ -37,23 +41,38 @@ class WaterPoints:
     def test_values(self) -> DataFrame:
         return self._read("test_values")
 
-    def merged(self) -> DataFrame:
+    @cached_property
+    def hot_form_ids(self) -> list[int]:
+        """The ids with very many copies among the forms."""
+        return find_hot_keys(self.values, KEY) if self._join_is_large() else []
+
+    @cached_property
+    def hot_ids(self) -> HotKeys:
+        """The ids with very many copies among the forms, and those among the labels."""
+        in_labels = find_hot_keys(self.labels, KEY) if self._join_is_large() else []
+        return HotKeys(self.hot_form_ids, in_labels)
+
+    def merged(self, how: JoinKind = "inner") -> DataFrame:
         """Forms with their labels as delivered. Repeats on either side multiply."""
-        return join_labels(self.values, self.labels, KEY)
+        join = join_labels_left if how == "left" else join_labels
+        return join(self.values, self.labels, KEY, self.hot_ids)
 
-    def counted(self, how: JoinKind = "inner") -> DataFrame:
-        """The merged table for counting, with repeated labels as row weights."""
-        return join_labels_weighted(self.values, self.labels, KEY, how)
+    def counted(self, how: JoinKind = "inner", forms: DataFrame | None = None) -> DataFrame:
+        """The merged table for counting, with repeated labels as row weights.
 
-    def by_status(self, how: JoinKind = "inner") -> DataFrame:
+        ``forms`` may stand in for the forms, to make their rows narrow before they are joined.
+        """
+        forms = self.values if forms is None else forms
+        return join_labels_weighted(forms, self.labels, KEY, how, self.hot_form_ids)
+
+    def by_status(self) -> DataFrame:
         """``counted`` with the label in lower case, as ``status``."""
-        return join_labels_weighted(self.values, as_status(self.labels), KEY, how)
+        return self.counted().withColumn(STATUS, lowercase(LABEL)).drop(LABEL)
 
     def gaps(self, how: JoinKind) -> DataFrame:
         """``counted`` with each feature reduced to missing or not, which is far cheaper to join."""
         features = self.values.drop(KEY).columns
-        packed = pack_gaps(self.values, features)
-        return unpack_gaps(join_labels_weighted(packed, self.labels, KEY, how), features)
+        return unpack_gaps(self.counted(how, pack_gaps(self.values, features)), features)
 
     def examples(self) -> DataFrame:
         """One row per water point whose ``status`` is one of the three classes."""
@@ -61,6 +80,12 @@ class WaterPoints:
         return join_labels(one_per_key(self.values, KEY), one_per_key(known, KEY), KEY)
 
 
+def is_large(spark: SparkSession, data_dir: str, *tables: str) -> bool:
+    """Whether input tables exceed the broadcast limit, and so could overload a task."""
+    size = sum(Location(spark, input_path(data_dir, name)).size() for name in tables)
+    return size > broadcast_limit(spark)
+
+
 def as_status(labels: DataFrame) -> DataFrame:
     """Ids with their label in lower case, as ``status``."""
     return labels.select(KEY, lowercase(LABEL).alias(STATUS))

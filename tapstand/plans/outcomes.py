@@ -40,9 +40,8 @@ def status_scorecard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rank management types with 50 or more water points by the share that work, and publish it."""
-    scorecard = segments.status_scorecard(
-        _managed(spark, data_dir), "management", STATUS, CLASSES, sort_class="functional"
-    )
+    merged = _managed(WaterPoints(spark, data_dir))
+    scorecard = segments.status_scorecard(merged, "management", STATUS, CLASSES, "functional")
     with Output.of_job(spark, "status_scorecard", output_dir).publish() as draft:
         return draft.write("scorecard", scorecard)
 
@@ -81,17 +80,17 @@ def filter_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten combinations of management and payment with the highest failure rate."""
-    worst = segments.top_segments(_managed(spark, data_dir), _SEGMENT, STATUS, FAILED)
+    worst = segments.top_segments(_managed(WaterPoints(spark, data_dir)), _SEGMENT, STATUS, FAILED)
     return worst.withColumnsRenamed(_AS_FAILURES)
 
 
 def filter_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled water points in the ``top_segments``, as a list to follow up."""
     points = WaterPoints(spark, data_dir)
-    worst = F.broadcast(top_segments(spark, data_dir).select(_SEGMENT))
+    worst = F.broadcast(segments.top_segments(_managed(points), _SEGMENT, STATUS, FAILED))
     forms = joins.filter_by_keys(fill_categorical(points.values, ["management"]), worst, _SEGMENT)
     labels = points.labels.withColumn(LABEL, lowercase(LABEL))
-    return nan_to_null(joins.join_labels(forms, labels, KEY))
+    return nan_to_null(joins.join_labels(forms, labels, KEY, points.hot_ids))
 
 
 def count_by(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_of_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status as a percentage of the labelled water points under each management."""
-    counts = segments.count_by(_managed(spark, data_dir), "management", STATUS)
+    counts = segments.count_by(_managed(WaterPoints(spark, data_dir)), "management", STATUS)
     return joins.share_of_group(counts, ["management"], "n", name="pct")
 
 
@@ -135,7 +134,7 @@ def crosstab_many(spark: SparkSession, data_dir: str) -> DataFrame:
 def crosstab_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete status crosstabs: by region and management as shares, by quantity in percent."""
     features = ["region", "management", "quantity"]
-    cells = segments.crosstab_share(_managed(spark, data_dir), features, STATUS)
+    cells = segments.crosstab_share(_managed(WaterPoints(spark, data_dir)), features, STATUS)
     scale = F.when(F.col("feature") == "quantity", 100).otherwise(1)
     return cells.withColumn("share", F.col("share") * scale)
 
@@ -165,7 +164,7 @@ def interaction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate of every combination of management and payment, highest first."""
-    rates = segments.outcome_rate(_managed(spark, data_dir), _SEGMENT, STATUS, FAILED)
+    rates = segments.outcome_rate(_managed(WaterPoints(spark, data_dir)), _SEGMENT, STATUS, FAILED)
     return rates.withColumnsRenamed(_AS_FAILURES)
 
 
@@ -223,9 +222,9 @@ def failure_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds_ratios(examples, "failed", list(terms), ["quantity", "extraction_type_class"])
 
 
-def _managed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _managed(points: WaterPoints) -> DataFrame:
     """The merged table by status, with a missing management as ``unknown``."""
-    return fill_categorical(WaterPoints(spark, data_dir).by_status(), ["management"])
+    return fill_categorical(points.by_status(), ["management"])
 
 
 def _name_class_columns(matrix: DataFrame, prefix: str) -> DataFrame:

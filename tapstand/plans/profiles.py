@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tapstand.functions import lowercase
 from tapstand.operators import ordering, profiling, quality, sketches
-from tapstand.operators.distributions import BOX_STATISTICS, histogram_stacked
+from tapstand.operators.distributions import box_stats_of_frequencies, histogram_stacked
 from tapstand.operators.joins import union_tagged
-from tapstand.operators.quantiles import summarize
 from tapstand.operators.reshape import number_frequencies, text_frequencies
 from tapstand.operators.segments import crosstab_stacked, value_counts
 from tapstand.operators.selection import columns_of_kind, nan_to_null
-from tapstand.operators.weights import count_rows, select_weighted, tally
+from tapstand.operators.weights import count_rows, data_columns, select_weighted, tally
 from tapstand.plans.audits import ID_BUCKET_SIZE, OFTEN_ZERO
 from tapstand.plans.charts import CHARTED_MEASURES
 from tapstand.plans.inputs import STATUS, WaterPoints
@@ -60,11 +59,10 @@ def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
         profile = run_together(spark, {name: partial(write, name) for name in builders})["profile"]
         sized = profile.withColumn("n_rows", F.col("n_present") + F.col("n_missing"))
         draft.write("missing_counts", quality.rank_missing(sized))
-        columns = sized.select("data_type", "n_rows").collect()
         draft.report(
-            joined={"n_rows": columns[0].n_rows, "n_columns": len(columns)},
+            joined={"n_rows": sized.first().n_rows, "n_columns": len(data_columns(joined))},
             test=profiling.shape(points.test_values.drop(KEY)).first().asDict(),
-            columns_per_type=Counter(row.data_type for row in columns),
+            columns_per_type=dict(profiling.dtype_counts(joined).collect()),
         )
     return profile
 
@@ -141,13 +139,12 @@ def _chart_builders(numbers: DataFrame, texts: DataFrame) -> dict[str, Callable[
     zeros = count_rows(numbers, F.col("value") == 0).alias("n_zero")
     measures = only(numbers, CHARTED_MEASURES).filter("value != 0")
     classified = measures.filter(F.col(STATUS).isin(STATUSES))
-    box = ["column_name", STATUS]
     categories = only(texts, CHARTED_CATEGORIES)
     return {
         "class_balance": lambda: value_counts(labels, LABEL),
         "zero_counts": lambda: only(numbers, OFTEN_ZERO).groupBy("column_name").agg(zeros),
         "histograms": lambda: histogram_stacked(measures),
-        "box_stats": lambda: summarize(classified, "value", box).select(*box, *BOX_STATISTICS),
+        "box_stats": lambda: box_stats_of_frequencies(classified, ["column_name", STATUS]),
         "status_by_category": lambda: crosstab_stacked(categories, STATUS, CLASSES, "functional"),
     }
 

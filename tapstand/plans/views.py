@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapstand.operators import cleaning, encoding, joins, ordering, segments, selection
+from tapstand.operators import cleaning, encoding, ordering, segments, selection
 from tapstand.operators.selection import nan_to_null
 from tapstand.plans.features import learn_vocabulary
 from tapstand.plans.inputs import WaterPoints
@@ -21,8 +21,7 @@ def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_labels_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form beside each of its label rows, keeping the forms that have none."""
-    points = WaterPoints(spark, data_dir)
-    return nan_to_null(joins.join_labels_left(points.values, points.labels, KEY))
+    return nan_to_null(WaterPoints(spark, data_dir).merged("left"))
 
 
 def drop_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:

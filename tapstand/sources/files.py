@@ -23,6 +23,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def signature(self) -> str:
         """Text that changes when files at this location are added, removed or rewritten."""
         summary = self._system.getContentSummary(self._path)

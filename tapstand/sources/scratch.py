@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from tapstand.functions import quote
 from tapstand.sources.files import Location
@@ -78,19 +78,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def row_bytes(df: DataFrame) -> str:
+def row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for the approximate uncompressed size of a row."""
-    lengths = [
-        f"coalesce(octet_length(CAST({quote(field.name)} AS STRING)), 0)"
-        for field in df.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    return " + ".join([f"{_BYTES_PER_FIELD * len(df.columns)}L", *lengths])
+    terms = [f"{_BYTES_PER_FIELD * len(schema)}L"]
+    for field in schema:
+        path = prefix + quote(field.name)
+        if isinstance(field.dataType, StructType):
+            terms.append(row_bytes(field.dataType, f"{path}."))
+        elif not isinstance(field.dataType, NumericType):
+            terms.append(f"coalesce(octet_length(string({path})), 0)")
+    return " + ".join(terms)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a checkpointed table against the broadcast limit."""
-    (size,) = stored.selectExpr(f"coalesce(sum({row_bytes(stored)}), 0)").first()
+    """Measure a checkpointed or written table against the broadcast limit."""
+    (size,) = stored.selectExpr(f"coalesce(sum({row_bytes(stored.schema)}), 0)").first()
     return size <= broadcast_limit(stored.sparkSession)
 
 

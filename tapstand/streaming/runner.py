@@ -54,27 +54,33 @@ def publish_batches(
 ) -> None:
     """Drain a stream, publishing what ``write`` makes of each batch's new or changed rows.
 
-    A batch is published under its own number. When Spark replays one after a stop, it is thus
-    either written afresh or recognised as done.
+    A batch is published under its own number, counted from 1. When Spark replays one after a stop,
+    it is thus either written afresh or recognised as done. If no file has arrived yet, an empty
+    batch 0 gives readers their tables.
     """
 
-    def handle(batch: DataFrame, number: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         current = output.current()
-        if current and current.number >= number:
+        if current and current.number > batch_id:
             # The batch still has to run, or a stateful stream would not save its state.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish(number) as draft:
+        with output.publish(batch_id + 1) as draft:
             write(batch, draft)
 
     _drain(stream.writeStream.outputMode("update").foreachBatch(handle), output)
+    if output.current() is None:
+        handle(output.spark.createDataFrame([], stream.schema), -1)
 
 
 def _drain(writer: DataStreamWriter, output: Output) -> None:
-    writer = writer.option("checkpointLocation", f"{output.folder}/_progress")
-    with temporary_settings(output.spark, _STATE_ON_DISK):
-        query = writer.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    spark = output.spark
+    unset = {k: v for k, v in _STATE_ON_DISK.items() if spark.conf.get(k, None) is None}
+    # A stream keeps a copy of the settings that it was started with.
+    with temporary_settings(spark, unset):
+        progress = f"{output.folder}/_progress"
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

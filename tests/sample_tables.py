@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tapstand.schema import CATEGORICAL_FEATURES, DATASETS, STATUSES, TABLES, VALUES
 
 ODD_TEXTS = [
-    *[None, "", " ", "nan", "NA", "none", "None", "missing", "unknown", "other", "0", "007", "True"],
+    *[None, "", " ", "nan", "NA", "none", "None", "missing", "unknown", "other"],
+    *["0", "007", "True"],
     *["Z", "a", "A", " a ", "#tap", "a,b", 'say "hi"', '"', '""', "back\\slash", 'end\\"', "it's"],
     *["tab\there", "two\nlines", "cr\rhere", "crlf\r\nhere", "\n", "${x}", "nul\x00", "\ufeffmark"],
     *["caf\u00e9", "cafe\u0301", "\uff37ell", "\U0001f6b0 tap", "long note " * 700],
@@ -23,7 +24,8 @@ ODD_TEXTS = [
 
 ODD_INSTALLERS = [
     *["Wellco", "wellco ", " WELLCO", "Wellca", "Welca", "Wellcao", "Bellcao", "Wellco\t"],
-    *["Aqua", "aqub", "\u00c5sel drill", "\u00e5sel drill", "sel drill", "Pump\U0001f6b0s", "Pumpas"],
+    *["Aqua", "aqub", "\u00c5sel drill", "\u00e5sel drill", "sel drill"],
+    *["Pump\U0001f6b0s", "Pumpas"],
     *["x" * 90 + "a", "x" * 90 + "b", "x" * 90, "Pupmas", "", " ", None, "missing"],
 ]
 
@@ -48,7 +50,10 @@ ODD_NUMBERS = {
 
 ODD_FIELDS = {
     "id": ["", "NA", '""', "x", "1.0", "+5", "-0", '"7"', "9223372036854775808", "\u0661"],
-    "amount_tsh": ["1e3", "1E-2", ".5", "5.", "-.5e+1", "1e999", "inf", "Infinity", "NAN", "1d", "."],
+    "amount_tsh": [
+        *["1e3", "1E-2", ".5", "5.", "-.5e+1"],
+        *["1e999", "inf", "Infinity", "NAN", "1d", "."],
+    ],
     "gps_height": ["-9223372036854775808", "9223372036854775807", "0" * 30 + "1", "0x10", "1_0"],
     "population": [" 12", "12 ", "\t12", '"1,200"', "1998.0", "about 200", "#N/A N/A", '"None"'],
     "permit": ["TRUE", "fAlSe", "yes", "1", " true", "fal\u017fe", "<NA>"],

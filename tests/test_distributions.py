@@ -40,8 +40,9 @@ def test_quantiles_of_skewed_groups_agree_with_numpy(spark, any_size):
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(-5, 5), st.integers(1, 40)), min_size=1, max_size=12))
 def test_sliced_quantiles_honour_weights(spark, weighted):
+    df = table(spark, f"x long, {WEIGHT} long", *weighted)
     with temporary_settings(spark, AS_IF_LARGE):
-        found = quantiles(table(spark, f"x long, {WEIGHT} long", *weighted), "x", [], POINTS).first()
+        found = quantiles(df, "x", [], POINTS).first()
     expected = np.quantile(np.repeat(*zip(*weighted)), list(POINTS.values()))
     assert [found[point] for point in POINTS] == pytest.approx(expected)
 

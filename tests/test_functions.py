@@ -50,7 +50,8 @@ def test_only_real_days_in_iso_form_are_dates(spark):
 
 
 def test_strict_date_parsing_names_the_bad_text_but_allows_null(spark):
-    assert applied(spark, fn.parse_date, "string", ["2011-03-14", None]) == [date(2011, 3, 14), None]
+    days = applied(spark, fn.parse_date, "string", ["2011-03-14", None])
+    assert days == [date(2011, 3, 14), None]
     with pytest.raises(PySparkException, match="date: soon"):
         applied(spark, fn.parse_date, "string", ["soon"])
 

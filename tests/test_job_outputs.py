@@ -153,7 +153,8 @@ def test_later_merges_keep_newer_visits_and_survive_a_stop(spark, tiny_dir, outp
     first = rows(revisits.upsert_resurveys(spark, tiny_dir, output.folder))
     assert rows(revisits.upsert_resurveys(spark, tiny_dir, output.folder)) == first
 
-    late = write_tables(f"{tiny_dir}/late", {"resurveys": [visit(9, 1, 1, "x"), visit(8, 11, 7, "y")]})
+    older, newer = visit(9, 1, 1, "x"), visit(8, 11, 7, "y")
+    late = write_tables(f"{tiny_dir}/late", {"resurveys": [older, newer]})
     visits = spark.read.parquet(f"{late}/resurveys.parquet")
     with pytest.raises(Exception, match="power cut"):
         revisits.merge_visits(output, visits.filter("assert_true(id != 7, 'power cut') IS NULL"))

@@ -68,15 +68,15 @@ def test_features_of_one_kind_and_a_class_without_rows(examples, features):
     assert fitted.predict(train, ["label"]).filter("label != predicted").count() == 0
 
 
-@pytest.mark.parametrize("rows_used, expected", [("label = 'b'", [0, 1, 0]), ("false", [1 / 3] * 3)])
-def test_with_nothing_to_tell_apart_the_class_shares_are_the_model(examples, rows_used, expected):
-    fitted = fit_classifier(examples.filter(rows_used), TASK, classifiers.boosted())
+@pytest.mark.parametrize("used, expected", [("label = 'b'", [0, 1, 0]), ("false", [1 / 3] * 3)])
+def test_with_nothing_to_tell_apart_the_class_shares_are_the_model(examples, used, expected):
+    fitted = fit_classifier(examples.filter(used), TASK, classifiers.boosted())
     assert fitted.predict(examples, []).first().probabilities == expected
 
 
 def test_held_out_rows_teach_the_model_nothing(examples):
-    only_in_holdout = F.col("label") == "c"
-    answers = validation.holdout_outcomes(examples, TASK, {"t": classifiers.tree()}, only_in_holdout)
+    held_out = F.col("label") == "c"
+    answers = validation.holdout_outcomes(examples, TASK, {"t": classifiers.tree()}, held_out)
     assert sum(n for _, _, predicted, n in answers.collect() if predicted != "c") == 200
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from tapstand.operators.components import connected_components
 from tapstand.operators.names import merge_name_variants, one_edit_links
-from tests.support import rows, table
+from tests.support import rows, table, values
 
 
 def groups_of(pairs):
@@ -70,4 +70,4 @@ def test_names_that_are_all_one_edit_apart_get_one_link_each(spark):
 def test_an_edit_at_the_end_of_a_long_name_counts(spark):
     stem = "".join(random.Random(1).choices("abcdef", k=3000))
     names = table(spark, "name string", (stem,), (stem + "x",), (stem + "yz",))
-    assert sorted(row.group_names for row in merge_name_variants(names, "name").collect()) == [1, 2, 2]
+    assert values(merge_name_variants(names, "name"), "group_names", "name") == [2, 2, 1]

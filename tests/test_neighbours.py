@@ -16,7 +16,8 @@ def nearest_by_brute_force(queries, points, k):
 
 
 def located(spark, positions):
-    return table(spark, "id long, x double, y double", *[(i, *xy) for i, xy in enumerate(positions)])
+    numbered = [(i, *position) for i, position in enumerate(positions)]
+    return table(spark, "id long, x double, y double", *numbered)
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)

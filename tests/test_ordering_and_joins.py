@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tapstand.operators import distributions, joins, ordering, profiling, quality, segments
 from tapstand.operators.merging import upsert
+from tapstand.operators.skew import HotKeys, find_hot_keys, salted_join
 from tapstand.operators.weights import WEIGHT, tally, tally_sets
+from tapstand.session import temporary_settings
 from tests.support import assert_same_rows, ordered, rows, table, values
 
 
@@ -73,6 +75,30 @@ def test_a_null_key_matches_nothing(spark):
     assert rows(joins.filter_by_keys(forms, labels, ["id"])) == [(1, "a")]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_hot_keys_on_either_side_changes_no_row(spark, how):
+    left = spark.range(300, numPartitions=6).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 1 WHEN id < 60 THEN 2 WHEN id < 290 THEN id END AS k", "id AS a"
+    )
+    right = spark.range(200, numPartitions=2).selectExpr(
+        "CASE WHEN id < 40 THEN 2 WHEN id < 80 THEN 100 ELSE id - 79 END AS k", "id AS b"
+    )
+    hot = HotKeys(find_hot_keys(left, "k", min_rows=30), find_hot_keys(right, "k", min_rows=30))
+    assert hot == ([1, 2], [2, 100])
+    assert rows(salted_join(left, right, "k", how, hot)) == rows(left.join(right, "k", how))
+
+
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_large, hot_side):
+    sides = [spark.range(450_000, numPartitions=16)] * 2
+    sides[hot_side] = sides[hot_side].selectExpr("if(id % 3 = 0, 7, id) AS id")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = salted_join(*sides, "id", hot=HotKeys(*(find_hot_keys(s, "id") for s in sides)))
+        per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in per_task) == 450_000
+    assert max(n for _, n in per_task) < 450_000 / 6
+
+
 def test_copies_on_both_sides_are_counted_without_being_paired(spark, as_if_large):
     forms = spark.range(300_000).selectExpr("7L AS id", "'a' AS x")
     labels = spark.range(300_000).selectExpr("7L AS id", "'p' AS y")

@@ -65,7 +65,7 @@ def test_no_python_no_cross_join_and_no_gathering_of_groups(spark, as_if_large,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|percentile", plan)
 
 
-def test_a_hot_id_is_split_over_several_join_tasks(spark, as_if_large):
+def test_adaptive_execution_can_split_a_hot_id_that_nobody_named(spark, as_if_large):
     forms = spark.range(300_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 1, id) AS id", "sha2(string(id), 256) AS name"
     )

@@ -98,4 +98,5 @@ def test_synthetic_examples_from_identical_points_repeat_on_every_run(spark):
     made = sampling.synthetic_oversample(df, "id", "label", ["x"])
     assert Counter(row.label for row in made.collect()) == {"alike": 28, "pair": 38}
     assert made.filter("base_id = neighbour_id OR x != 4").count() == 0
-    assert rows(made) == rows(sampling.synthetic_oversample(df.repartition(3), "id", "label", ["x"]))
+    again = sampling.synthetic_oversample(df.repartition(3), "id", "label", ["x"])
+    assert rows(made) == rows(again)

@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input arrives and wherever they are stopped."""
 
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from tapstand.sources.tables import read_input
 from tapstand.streaming import jobs, jobs_sql
 from tapstand.streaming.runner import BATCH_BYTES
 from tapstand.streaming.state import track_latest
-from tests.sample_tables import awkward, form, label, write_tables
+from tests.sample_tables import awkward, form, label, visit, write_tables
 from tests.support import assert_matches_sql, rows, table, values
 
 STATEFUL_JOBS = {
@@ -56,6 +57,15 @@ def test_three_deliveries_and_two_stops(spark, tmp_path, monkeypatch, name):
         assert_matches_sql(result, getattr(jobs_sql, f"{name.upper()}_SQL"), data_dir)
 
 
+def test_a_stream_may_start_before_any_file_has_arrived(spark, tmp_path):
+    (tmp_path / "resurveys.parquet").mkdir()
+    run = partial(jobs.stream_quality_monitor, spark, str(tmp_path), str(tmp_path / "output"))
+    assert run().count() == 0
+    write_tables(tmp_path, {"resurveys": [visit(1, 0, 1, None)]})
+    assert values(run(), "n_visits", "saved_on") == [1]
+    assert list(tmp_path.glob("output/_progress/state/**/*.changelog"))
+
+
 def test_loaded_and_quarantined_lines_add_up_over_batches(spark, tmp_path):
     lines, data_dir = awkward()["csv_lines"], str(tmp_path / "data")
     for half in range(2):
@@ -87,8 +97,8 @@ def test_codes_keep_their_meaning_when_training_data_changes(spark, tmp_path):
     data_dir, output_dir = tmp_path / "data", str(tmp_path / "output")
     for point_id, basin in enumerate(["b", "a"]):
         forms = [form(point_id, basin=basin)]
-        labels = [label(point_id, None)]
-        write_tables(data_dir, {"train_values": forms, "train_labels": labels, "test_values": forms})
+        write_tables(data_dir, {"train_values": forms, "train_labels": [label(point_id, None)]})
+        write_tables(data_dir, {"test_values": forms})
         encoded = jobs.stream_encode(spark, str(data_dir), output_dir)
     assert values(encoded, "basin") == [0, -1]
 

@@ -36,7 +36,8 @@ def assert_consistent(predictions, answer):
 )
 def test_models_beat_the_majority_on_the_holdout(spark, medium_dir, tmp_path, job, lead):
     predictions = job(spark, medium_dir, str(tmp_path)).toPandas()
-    assert sorted(zip(predictions.id, predictions.status)) == sorted(statuses_of(medium_dir).items())
+    examples = sorted(statuses_of(medium_dir).items())
+    assert sorted(zip(predictions.id, predictions.status)) == examples
     assert_consistent(predictions, "predicted")
     holdout = predictions[predictions.subset == "holdout"]
     accuracy = (holdout.status == holdout.predicted).mean()
