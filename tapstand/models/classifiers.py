@@ -19,10 +19,13 @@ from tapstand.functions import column, literal_array
 from tapstand.models.encoder import ShareEncoder, Task
 from tapstand.session import run_together
 from tapstand.sources.files import Location
-from tapstand.sources.scratch import cached, shared_folder
+from tapstand.sources.scratch import shared_folder, staged
 
 _SEED = 7
 
+# Fitting takes many short passes, in which a task with fewer rows costs more to start than to run.
+_MIN_TASK_ROWS = 20_000
+
 
 def logistic(**params) -> LogisticRegression:
     """Multinomial logistic regression with a light ridge penalty; ``params`` are MLlib's."""
@@ -109,7 +112,7 @@ def fit_classifier(
 ) -> Classifier:
     """Learn the encoding and the model from ``train`` alone."""
     encoder = ShareEncoder.fit(train, task)
-    with cached(encoder.transform(train, [task.target])) as encoded:
+    with staged(encoder.transform(train, [task.target])) as encoded:
         return fit_encoded(encoded, task.target, encoder, estimator, balanced)
 
 
@@ -135,13 +138,14 @@ def fit_encoded(
     number = (F.array_position(literal_array(encoder.labels), column(target)) - 1).cast("int")
     weights = [sum(sizes) / (n_classes * n) if balanced and n else 1.0 for n in sizes]
     weight = literal_array(weights, "double")[number].alias("weight")
+    most_tasks = sum(sizes) // _MIN_TASK_ROWS + 1
 
     def fit(label: Column, n_values: int, output: str) -> Model:
         # Declaring the number of classes saves MLlib a pass, and keeps a class without rows.
         declared = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
         label = label.cast("double").alias("label", metadata=declared)
         rows = encoded.filter(number >= 0).select(label, "features", weight)
-        model = estimator.copy().setWeightCol("weight").fit(rows)
+        model = estimator.copy().setWeightCol("weight").fit(rows.coalesce(most_tasks))
         return model.setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")
 
     if not isinstance(estimator, GBTClassifier):

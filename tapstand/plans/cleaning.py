@@ -41,7 +41,7 @@ def analysis_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     It gains ``is_failed``, the population band ``pop_group`` and ``pump_age``. The report has the
     zeros found, and each column's distinct count and missing percentage afterwards.
     """
-    points = WaterPoints(spark, data_dir, as_stored=True)
+    points = WaterPoints(spark, data_dir, as_stored=True, spread=True)
     table = (
         drop_columns(points.merged(), REDUNDANT)
         .transform(nan_to_null)

@@ -32,8 +32,8 @@ def prepare_features(
     Also publishes the ``vocabulary`` for reuse and the features' ``profile`` before and after.
     Returns both feature tables, with the label beside each training row.
     """
-    points = WaterPoints(spark, data_dir)
-    numbers, texts = _feature_frequencies(points)
+    numbers, texts = _feature_frequencies(WaterPoints(spark, data_dir))
+    points = WaterPoints(spark, data_dir, spread=True)
     train, labels = split_features(points.merged(), LABEL, KEY)
 
     with Output.of_job(spark, "prepare_features", output_dir).publish() as draft:

@@ -54,7 +54,7 @@ def load_and_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
         loaded["train_values"].withColumnRenamed("line_id", "value_line_id"),
         loaded["train_labels"].withColumnRenamed("line_id", "label_line_id"),
         KEY,
-        _hot_ids(lines) if is_large(spark, data_dir, "csv_lines") else HotKeys(),
+        _hot_ids(spark, data_dir),
     ).select("value_line_id", "label_line_id", *VALUES.names, LABEL)
     with Output.of_job(spark, "load_and_merge", output_dir).publish() as draft:
         written = draft.write_all({"merged": merged, "test_values": loaded["test_values"]})
@@ -96,7 +96,7 @@ def write_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     NaN and empty text are stored as null, so that the two formats agree for any reader.
     """
-    forms = nan_to_null(read_input(spark, data_dir, "train_values")).replace("", None)
+    forms = nan_to_null(read_input(spark, data_dir, "train_values", spread=True)).replace("", None)
     # Rebalancing gives a small region one file, and shares a large one among several tasks.
     by_region = forms.hint("rebalance", "region_code")
     with Output.of_job(spark, "write_table", output_dir).publish() as draft:
@@ -108,11 +108,14 @@ def write_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "csv_lines")
+    return read_input(spark, data_dir, "csv_lines", spread=True)
 
 
-def _hot_ids(lines: DataFrame) -> HotKeys:
+def _hot_ids(spark: SparkSession, data_dir: str) -> HotKeys:
     """Much repeated ids, from the first field alone so that no line is parsed twice."""
+    if not is_large(spark, data_dir, "csv_lines"):
+        return HotKeys()
+    lines = read_input(spark, data_dir, "csv_lines")
     first_field = F.btrim(F.substring_index("line", ",", 1), F.lit('"'))
     sides = (lines.filter(F.col("dataset") == name) for name in ("train_values", "train_labels"))
     return HotKeys(*(find_hot_keys(side, functions.parse_integer(first_field)) for side in sides))

@@ -23,10 +23,10 @@ POPULATION_BANDS = ["Very Low", "Low", "Medium", "High"]
 
 
 class WaterPoints:
-    """The tables in one folder. ``as_stored`` takes their columns from the files."""
+    """The tables in one folder. ``options`` are those of ``read_input``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_stored: bool = False):
-        self._read = partial(read_input, spark, data_dir, as_stored=as_stored)
+    def __init__(self, spark: SparkSession, data_dir: str, **options: bool):
+        self._read = partial(read_input, spark, data_dir, **options)
         self._join_is_large = partial(is_large, spark, data_dir, "train_values", "train_labels")
 
     @cached_property
@@ -35,7 +35,7 @@ class WaterPoints:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return self._read("train_labels")
+        return self._read("train_labels", spread=False)
 
     @cached_property
     def test_values(self) -> DataFrame:

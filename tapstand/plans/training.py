@@ -23,7 +23,7 @@ from tapstand.plans.inputs import STATUS, WaterPoints, pump_age
 from tapstand.schema import CLASSES, FEATURES, KEY, STATUSES
 from tapstand.session import run_together
 from tapstand.sources.outputs import Draft, Output
-from tapstand.sources.scratch import cached, staged
+from tapstand.sources.scratch import staged
 from tapstand.sources.tables import small_table
 
 STATUS_TASK = Task([*FEATURES, "pump_age"], STATUS, STATUSES)
@@ -72,7 +72,7 @@ def boosting_loss_curve(
     """
     with status_examples(WaterPoints(spark, data_dir)) as examples:
         encoder = ShareEncoder.fit(examples, STATUS_TASK)
-        with cached(encoder.transform(examples, [STATUS])) as encoded:
+        with staged(encoder.transform(examples, [STATUS])) as encoded:
             estimator = classifiers.boosted(maxIter=iterations, maxDepth=3)
             model = fit_encoded(encoded, STATUS, encoder, estimator)
             if model.models:
@@ -174,7 +174,7 @@ def fit_and_assess(
     in_training = F.col("subset") == TRAIN
     encoder = ShareEncoder.fit(split.filter(in_training), STATUS_TASK)
     identity = [KEY, STATUS, "subset"]
-    with cached(encoder.transform(split, identity)) as encoded:
+    with staged(encoder.transform(split, identity)) as encoded:
         classifier = fit_encoded(encoded.filter(in_training), STATUS, encoder, estimator, balanced)
         scored = classifier.predict_encoded(encoded)
         extras = scored.drop(*identity, "probabilities", "predicted").columns

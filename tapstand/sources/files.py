@@ -27,6 +27,9 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def signature(self) -> str:
         """Text that changes when files at this location are added, removed or rewritten."""
         summary = self._system.getContentSummary(self._path)

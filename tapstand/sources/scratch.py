@@ -58,16 +58,6 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
         Location(df.sparkSession, folder).remove()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table for a ``with`` block. It keeps its lineage, so lost blocks are rebuilt."""
-    try:
-        df.persist().count()
-        yield df
-    finally:
-        df.unpersist()
-
-
 def fits_one_task(stored: DataFrame) -> bool:
     """Whether Spark, having measured a checkpointed table, left it in a single partition."""
     return stored.rdd.getNumPartitions() <= 1

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from tapstand.functions import quoted
 from tapstand.schema import TABLES
+from tapstand.sources.files import Location
+
+_MEBIBYTE = 1024 * 1024
 
 # RFC 4180 quoting, with nothing trimmed and line breaks allowed inside quotes.
 _LOSSLESS_CSV = {
@@ -31,9 +34,27 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
-    """Read an input table with its declared columns, or ``as_stored`` with those in its files."""
-    return read_table(spark, input_path(data_dir, name), None if as_stored else TABLES[name])
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, as_stored: bool = False, spread: bool = False
+) -> DataFrame:
+    """Read an input table with its declared columns, or ``as_stored`` with those in its files.
+
+    Ask for ``spread`` if each row is about to cost much more than shuffling it would.
+    """
+    path = input_path(data_dir, name)
+    table = read_table(spark, path, None if as_stored else TABLES[name])
+    return spread_over_cores(table, path) if spread else table
+
+
+def spread_over_cores(df: DataFrame, path: str) -> DataFrame:
+    """Repartition a table if its files are too few and too small to occupy all cores.
+
+    Parquet splits only between row groups, and a file of modest size is often a single one.
+    """
+    files, cores = Location(df.sparkSession, path), df.sparkSession.sparkContext.defaultParallelism
+    if _MEBIBYTE < files.size() < cores * 16 * _MEBIBYTE and files.file_count() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table(

@@ -35,7 +35,7 @@ def stream_ingest_csv(
         ledger = load_deliveries(lines, DATASETS, draft)
         add_to_totals(ledger, ["file_name"], "ledger_to_date", output, draft)
 
-    publish_batches(read_stream(spark, data_dir, "csv_lines"), output, write)
+    publish_batches(read_stream(spark, data_dir, "csv_lines", spread=True), output, write)
     return output.read("ledger_to_date")
 
 
@@ -112,8 +112,8 @@ def stream_encode(spark: SparkSession, data_dir: str, output_dir: str | None = N
         with training.publish() as draft:
             draft.write("vocabulary", learn_vocabulary(WaterPoints(spark, data_dir)))
     vocabulary = Vocabulary(training.read("vocabulary"))
-    encoded = encode_features(read_stream(spark, data_dir, "test_values"), vocabulary, keep=[KEY])
-    return append_to_table(encoded, output, "encoded")
+    forms = read_stream(spark, data_dir, "test_values", spread=True)
+    return append_to_table(encode_features(forms, vocabulary, keep=[KEY]), output, "encoded")
 
 
 def stream_predict(
@@ -129,5 +129,5 @@ def stream_predict(
         with training.publish() as draft:
             train_status_model(data_dir, family, draft)
     classifier = load_status_model(training.current())
-    scored = score_forms(classifier, read_stream(spark, data_dir, "test_values"))
-    return append_to_table(scored, output, "predictions")
+    forms = read_stream(spark, data_dir, "test_values", spread=True)
+    return append_to_table(score_forms(classifier, forms), output, "predictions")

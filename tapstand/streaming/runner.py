@@ -14,7 +14,7 @@ from tapstand.schema import TABLES
 from tapstand.session import temporary_settings
 from tapstand.sources.files import Location
 from tapstand.sources.outputs import Draft, Output
-from tapstand.sources.tables import input_path, read_table
+from tapstand.sources.tables import input_path, read_table, spread_over_cores
 
 BATCH_BYTES = "spark.tapstand.streamBatchBytes"
 
@@ -30,16 +30,15 @@ _STATE_ON_DISK = {
 }
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table's files as a stream with its declared schema, in batches of bounded size."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """``read_input`` as a stream of the table's files, in batches of bounded size."""
     path = input_path(data_dir, name)
-    if Location(spark, path).is_file():
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        folder, file_name = path.rsplit("/", 1)
-        path = f"{folder}/{{{file_name}}}"
+    # The file source takes a folder or a pattern, so a single file is named by a pattern.
+    source = input_path(data_dir, f"{{{name}}}") if Location(spark, path).is_file() else path
     batch_bytes = spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    stream = reader.parquet(source)
+    return spread_over_cores(stream, path) if spread else stream
 
 
 def append_to_table(stream: DataFrame, output: Output, name: str) -> DataFrame:
