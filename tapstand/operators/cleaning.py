@@ -10,6 +10,8 @@ from tapstand.functions.columns import ColumnOrName
 from tapstand.operators.selection import columns_of_kind, nan_to_null, require_columns
 from tapstand.operators.weights import count_rows, data_columns
 
+NULL_TOKEN = "nan"
+
 
 def as_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Turn columns into text. Booleans read ``True`` or ``False``; null and NaN become null."""
@@ -34,7 +36,7 @@ def fill_categorical(df: DataFrame, cols: Sequence[str], token: str = "unknown")
     return as_text(df, cols).fillna(token, quoted(cols))
 
 
-def stringify(df: DataFrame, cols: Sequence[str], null_token: str = "nan") -> DataFrame:
+def stringify(df: DataFrame, cols: Sequence[str], null_token: str = NULL_TOKEN) -> DataFrame:
     """Make columns uniform text without gaps, ready for encoding."""
     return fill_categorical(df, cols, null_token)
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapstand.functions import column
+from tapstand.functions import column, quoted
 from tapstand.operators.ordering import one_per_key
+from tapstand.sources.scratch import broadcast_if_small, checkpoint
 
 
 def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -20,13 +21,19 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, version: Sequence[st
     ``stored`` has one row per key and a ``change_kind``; ``changes`` has its other columns and may
     repeat keys. A replaced row becomes ``updated`` and a new one ``inserted``, which it stays. The
     result is the same however the changes are ordered, repeated or split over several merges.
+
+    Winners are decided on keys and versions alone. If their keys fit a broadcast, the other columns
+    of the stored table are not shuffled.
     """
-    incoming = latest_per_key(changes, key, version)
-    candidates = stored.unionByName(incoming.withColumn("change_kind", F.lit(None).cast("string")))
-    # At most two rows meet per key. On equal versions the stored one, which has a kind, goes first.
-    newest_first = [column(name).desc() for name in [*version, "change_kind"]]
-    rivals = Window.partitionBy(column(key)).orderBy(newest_first)
-    replaces = F.lead("change_kind").over(rivals)
-    kind = F.coalesce("change_kind", F.when(replaces != "inserted", "updated"), F.lit("inserted"))
-    ranked = candidates.withColumns({"change_kind": kind, "_place": F.row_number().over(rivals)})
-    return ranked.filter("_place = 1").drop("_place")
+    stamp = F.struct(*quoted(version))
+    known = stored.select(column(key), stamp.alias("_stamp"), F.col("change_kind").alias("_kind"))
+    kind = F.when(F.col("_kind") != "inserted", "updated").otherwise("inserted")
+    winners = checkpoint(
+        latest_per_key(changes, key, version)
+        .join(known, key, "left")
+        .filter(F.col("_stamp").isNull() | (stamp > F.col("_stamp")))
+        .withColumn("change_kind", kind)
+        .drop("_stamp", "_kind")
+    )
+    untouched = stored.join(broadcast_if_small(winners.select(column(key))), key, "left_anti")
+    return untouched.unionByName(winners).select(quoted(stored.columns))

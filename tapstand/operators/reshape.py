@@ -48,6 +48,13 @@ def split_frequencies(
     return _named(sums, cols)
 
 
+def fill_frequencies(frequencies: DataFrame, filler: object) -> DataFrame:
+    """The frequencies that a table would have with ``filler`` in its gaps."""
+    is_filler = F.coalesce(F.col("value") == filler, F.lit(True))
+    merged = tally(frequencies.filter(is_filler), "column_name").withColumn("value", F.lit(filler))
+    return frequencies.filter(~is_filler).unionByName(merged)
+
+
 def with_every_column(stacked: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Add a row of nulls per column, so that grouping reports columns without rows too."""
     names = small_table(stacked.sparkSession, [(name,) for name in cols], "column_name string")

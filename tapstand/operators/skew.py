@@ -15,10 +15,7 @@ from tapstand.session import shuffle_partitions
 
 JoinKind = Literal["inner", "left"]
 
-HOT_KEY_ROWS = 100_000
-
 _MAX_HOT_KEYS = 1000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 class HotKeys(NamedTuple):
@@ -31,13 +28,14 @@ class HotKeys(NamedTuple):
 NO_HOT_KEYS = HotKeys()
 
 
-def find_hot_keys(df: DataFrame, key: Column | str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The keys with about ``min_rows`` rows or more, going by a sample.
+def find_hot_keys(
+    df: DataFrame, key: Column | str, min_rows: int = 100_000, fraction: float = 0.001
+) -> list:
+    """The keys with about ``min_rows`` rows or more, going by a sample of ``fraction``.
 
     At most a thousand are listed; any other holds under a thousandth of the table. The list only
     steers work, and a join gives the same rows with or without a key on it.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     counts = df.sample(fraction, seed=0).groupBy(column(key).alias("key")).count().dropna()
     hottest = counts.filter(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"), "key")
     return [row.key for row in hottest.take(_MAX_HOT_KEYS)]

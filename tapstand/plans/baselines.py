@@ -30,7 +30,7 @@ def nearest_neighbour_status(spark: SparkSession, data_dir: str, k: int = 5) ->
     """
     points = WaterPoints(spark, data_dir)
     known = points.examples().filter(_IS_LOCATED).select(KEY, STATUS, *_POSITION)
-    asked = points.test_values.filter(_IS_LOCATED)
+    asked = WaterPoints(spark, data_dir, spread=True).test_values.filter(_IS_LOCATED)
     votes = majority_of_neighbours(nearest_neighbours(asked, known, _POSITION, k, KEY), KEY, STATUS)
     return points.test_values.select(KEY).join(votes, KEY, "left")
 

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstand.operators import encoding
-from tapstand.operators.cleaning import fill_numeric, stringify
+from tapstand.operators.cleaning import NULL_TOKEN, stringify
 from tapstand.operators.encoding import Vocabulary, encode_features
 from tapstand.operators.joins import join_labels, union_tagged
 from tapstand.operators.profiling import compare_frequencies
 from tapstand.operators.quality import require_complete
-from tapstand.operators.reshape import number_frequencies, text_frequencies
+from tapstand.operators.reshape import fill_frequencies, number_frequencies, text_frequencies
 from tapstand.operators.selection import split_features
 from tapstand.operators.skew import HotKeys
-from tapstand.operators.weights import WEIGHT, tally
+from tapstand.operators.weights import WEIGHT
 from tapstand.plans.inputs import STATUS, WaterPoints, as_status
 from tapstand.schema import CATEGORICAL_FEATURES, FEATURES, KEY, LABEL, MEASURES, NUMERIC_FEATURES
 from tapstand.session import run_together
@@ -115,12 +115,12 @@ def _feature_frequencies(points: WaterPoints) -> list[DataFrame]:
 
 
 def _learn_codes(texts: DataFrame) -> DataFrame:
-    return encoding.assign_codes(tally(stringify(texts, ["value"]), "column_name", "value"))
+    return encoding.assign_codes(fill_frequencies(texts, NULL_TOKEN))
 
 
 def _compare(numbers: DataFrame, texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Filling and encoding map value to value, so their effect follows from the frequencies."""
-    filled = tally(fill_numeric(numbers, ["value"]), "column_name", "value")
+    filled = fill_frequencies(numbers, 0.0)
     codes = vocabulary.selectExpr("column_name", "double(code) AS value", f"n_rows AS {WEIGHT}")
     return compare_frequencies(
         numbers=union_tagged({"before": numbers, "after": filled.unionByName(codes)}, "stage"),

@@ -21,7 +21,7 @@ from tapstand.sources.deliveries import (
     rejected_lines,
 )
 from tapstand.sources.outputs import Output
-from tapstand.sources.tables import read_input
+from tapstand.sources.tables import input_path, read_input, spread_over_cores
 
 FORM_DATASETS = {name: schema for name, schema in DATASETS.items() if schema == VALUES}
 
@@ -96,13 +96,14 @@ def write_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     NaN and empty text are stored as null, so that the two formats agree for any reader.
     """
-    forms = nan_to_null(read_input(spark, data_dir, "train_values", spread=True)).replace("", None)
+    forms = nan_to_null(read_input(spark, data_dir, "train_values")).replace("", None)
     # Rebalancing gives a small region one file, and shares a large one among several tasks.
     by_region = forms.hint("rebalance", "region_code")
+    spread = spread_over_cores(forms, input_path(data_dir, "train_values"))
     with Output.of_job(spark, "write_table", output_dir).publish() as draft:
         exports = {
             "parquet": partial(draft.write, "parquet", by_region, partition_by=["region_code"]),
-            "csv": partial(draft.write, "csv", forms, "csv"),
+            "csv": partial(draft.write, "csv", spread, "csv"),
         }
         return union_tagged(run_together(spark, exports), "file_format")
 

@@ -21,13 +21,15 @@ STATUS = "status"
 POPULATION_EDGES = [0, 100, 500, 2000, 10000]
 POPULATION_BANDS = ["Very Low", "Low", "Medium", "High"]
 
+_JOINED_TABLES = ["train_values", "train_labels"]
+
 
 class WaterPoints:
     """The tables in one folder. ``options`` are those of ``read_input``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, **options: bool):
         self._read = partial(read_input, spark, data_dir, **options)
-        self._join_is_large = partial(is_large, spark, data_dir, "train_values", "train_labels")
+        self._join_is_large = partial(is_large, spark, data_dir, *_JOINED_TABLES)
 
     @cached_property
     def values(self) -> DataFrame:
@@ -41,16 +43,12 @@ class WaterPoints:
     def test_values(self) -> DataFrame:
         return self._read("test_values")
 
-    @cached_property
-    def hot_form_ids(self) -> list[int]:
-        """The ids with very many copies among the forms."""
-        return find_hot_keys(self.values, KEY) if self._join_is_large() else []
-
     @cached_property
     def hot_ids(self) -> HotKeys:
         """The ids with very many copies among the forms, and those among the labels."""
-        in_labels = find_hot_keys(self.labels, KEY) if self._join_is_large() else []
-        return HotKeys(self.hot_form_ids, in_labels)
+        if not self._join_is_large():
+            return HotKeys()
+        return HotKeys(*(find_hot_keys(ids, KEY) for ids in self._id_columns()))
 
     def merged(self, how: JoinKind = "inner") -> DataFrame:
         """Forms with their labels as delivered. Repeats on either side multiply."""
@@ -58,12 +56,14 @@ class WaterPoints:
         return join(self.values, self.labels, KEY, self.hot_ids)
 
     def counted(self, how: JoinKind = "inner", forms: DataFrame | None = None) -> DataFrame:
-        """The merged table for counting, with repeated labels as row weights.
+        """The merged table for counting, in which repeated labels may be row weights.
 
         ``forms`` may stand in for the forms, to make their rows narrow before they are joined.
         """
         forms = self.values if forms is None else forms
-        return join_labels_weighted(forms, self.labels, KEY, how, self.hot_form_ids)
+        if self._repeats_are_few:
+            return forms.join(self.labels, KEY, how)
+        return join_labels_weighted(forms, self.labels, KEY, how, self.hot_ids.left)
 
     def by_status(self) -> DataFrame:
         """``counted`` with the label in lower case, as ``status``."""
@@ -79,6 +79,21 @@ class WaterPoints:
         known = as_status(self.labels).filter(F.col(STATUS).isin(STATUSES))
         return join_labels(one_per_key(self.values, KEY), one_per_key(known, KEY), KEY)
 
+    @cached_property
+    def _repeats_are_few(self) -> bool:
+        """Whether a sample shows no id with hundreds of copies.
+
+        Collapsing the labels would then cost large tables a shuffle and save nothing. Small tables
+        are collapsed regardless, which is as quick as sampling them.
+        """
+        if not self._join_is_large():
+            return False
+        in_forms, in_labels = self._id_columns()
+        return not find_hot_keys(in_forms.union(in_labels), KEY, min_rows=500, fraction=0.01)
+
+    def _id_columns(self) -> list[DataFrame]:
+        return [self._read(name, spread=False).select(KEY) for name in _JOINED_TABLES]
+
 
 def is_large(spark: SparkSession, data_dir: str, *tables: str) -> bool:
     """Whether input tables exceed the broadcast limit, and so could overload a task."""

@@ -11,7 +11,6 @@ from pyspark.sql.types import NumericType, StructType
 
 from tapstand.functions import quote
 from tapstand.sources.files import Location
-from tapstand.sources.tables import read_table, write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.tapstand.broadcastBytes"
@@ -49,13 +48,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a wide table as Parquet for a ``with`` block, in a new folder that is then removed."""
-    folder = scratch_folder(df.sparkSession, "staged")
-    write_table(df, folder)
+    """``checkpoint`` for a large table that is needed only within a ``with`` block.
+
+    The files of this checkpoint are removed when the block ends.
+    """
+    stored = checkpoint(df)
+    own_folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
     try:
-        yield read_table(df.sparkSession, folder, df.schema)
+        yield stored
     finally:
-        Location(df.sparkSession, folder).remove()
+        Location(df.sparkSession, own_folder).remove()
 
 
 def fits_one_task(stored: DataFrame) -> bool:

@@ -6,6 +6,10 @@ import importlib.util
 import pytest
 
 from tapstand import catalog
+from tapstand.plans.inputs import WaterPoints
+from tapstand.plans.inputs_sql import LEFT_MERGED
+from tapstand.schema import STATUSES
+from tests.sample_tables import form, label, write_tables
 from tests.support import assert_matches_sql
 
 JOBS = catalog.jobs()
@@ -48,6 +52,30 @@ def test_on_awkward_rows_by_the_large_table_routes(spark, as_if_large, awkward_d
     assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """One id fills most of the forms, and another most of the labels."""
+    forms = [form(i, management=f"kind {i % 3}") for i in range(200)]
+    labels = [label(i, STATUSES[i % 3]) for i in range(1, 200)]
+    tables = {
+        "train_values": forms + [forms[1]] * 150_000,
+        "train_labels": labels + [labels[7]] * 150_000,
+    }
+    return write_tables(tmp_path_factory.mktemp("hot"), tables)
+
+
+@pytest.mark.parametrize("name", ["status_scorecard", "missing_report", "preview"])
+def test_with_hot_ids(spark, as_if_large, hot_dir, name):
+    assert_matches_sql(JOBS[name](spark, hot_dir), SQL[name], hot_dir)
+
+
+def test_hot_ids_are_found_and_keep_all_their_rows(spark, as_if_large, hot_dir):
+    points = WaterPoints(spark, hot_dir)
+    assert points.hot_ids == ([1], [8])
+    copies = f"SELECT id, count(*) AS count FROM {LEFT_MERGED} GROUP BY id"
+    assert_matches_sql(points.merged("left").groupBy("id").count(), copies, hot_dir)
+
+
 @pytest.mark.parametrize("name", SENSITIVE_TO_SIZE)
 @pytest.mark.parametrize("tables", ["single_dir", "empty_dir"])
 def test_on_one_row_and_on_none(spark, request, tables, name):

@@ -83,7 +83,7 @@ def test_salting_hot_keys_on_either_side_changes_no_row(spark, how):
     right = spark.range(200, numPartitions=2).selectExpr(
         "CASE WHEN id < 40 THEN 2 WHEN id < 80 THEN 100 ELSE id - 79 END AS k", "id AS b"
     )
-    hot = HotKeys(find_hot_keys(left, "k", min_rows=30), find_hot_keys(right, "k", min_rows=30))
+    hot = HotKeys(*(find_hot_keys(side, "k", min_rows=30, fraction=1.0) for side in (left, right)))
     assert hot == ([1, 2], [2, 100])
     assert rows(salted_join(left, right, "k", how, hot)) == rows(left.join(right, "k", how))
 

@@ -44,20 +44,17 @@ def test_a_stage_is_redone_only_for_other_input_or_settings(spark, tmp_path):
     assert output.publish_once([str(source)], runs.append, "b").number == 3
 
 
-def test_staged_tables_live_in_the_shared_folder_and_only_for_their_block(spark):
-    shared = Path(urlparse(scratch.shared_folder(spark)).path)
-    with scratch.staged(spark.range(3)) as numbers:
+def test_checkpoints_cut_the_lineage_and_staged_ones_last_only_for_their_block(spark):
+    kept = scratch.checkpoint(spark.range(5).distinct())
+    assert "Aggregate" not in executed_plan(kept)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert folder.is_relative_to(urlparse(scratch.shared_folder(spark)).path)
+
+    before = set(folder.iterdir())
+    with scratch.staged(kept.filter("id < 3")) as numbers:
+        (own_folder,) = set(folder.iterdir()) - before
         assert values(numbers, "id") == [0, 1, 2]
-        file = Path(urlparse(numbers.inputFiles()[0]).path)
-        assert file.exists() and file.is_relative_to(shared)
-    assert shared.exists() and not file.parent.exists()
-
-
-def test_a_checkpoint_is_on_shared_storage_and_cuts_the_lineage(spark):
-    stored = scratch.checkpoint(spark.range(5).distinct())
-    assert "Aggregate" not in executed_plan(stored)
-    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    assert list(folder.rglob("part-*"))
+    assert not own_folder.exists() and kept.count() == 5
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
