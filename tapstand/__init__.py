@@ -1,4 +1,4 @@
-"""Profile, clean, analyse and model water point surveys on Apache Spark.
+"""Profile, clean, analyse and model water point data on Apache Spark.
 
 ``functions`` and ``operators`` work on any labelled table, ``models`` wraps MLlib for it, and
 ``sources`` reads and writes it. ``plans`` and ``streaming`` are the ready-made water point jobs.

@@ -26,8 +26,21 @@ from tapstand.streaming import jobs as streams
 Job = Callable[..., DataFrame]
 
 _MODULES = [
-    *(ingest, revisits, audits, profiles, cleaning, views, features),
-    *(outcomes, charts, hypotheses, balancing, baselines, training, prediction, streams),
+    ingest,
+    revisits,
+    audits,
+    profiles,
+    cleaning,
+    views,
+    features,
+    outcomes,
+    charts,
+    hypotheses,
+    balancing,
+    baselines,
+    training,
+    prediction,
+    streams,
 ]
 
 

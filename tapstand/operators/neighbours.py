@@ -5,7 +5,8 @@
    get small cells, so no cluster overloads a task.
 3. A query's k-th nearest sample point bounds its true k-th distance. The query goes to every cell
    within that distance, which is usually one or two.
-4. Each task searches one cell for a limited number of queries; a cell with more is copied.
+4. A task searches one cell. If the cell has too many queries or points, that side is dealt out over
+   several tasks and the other is copied to each.
 5. The best k of each query's candidates are kept.
 
 The sample only steers the work. The result is the same whichever rows it holds.
@@ -30,11 +31,14 @@ from tapstand.sources.scratch import checkpoint
 # Tasks receive the tree's code with their closure, so executors need not install this package.
 cloudpickle.register_pickle_by_value(kdtree)
 
-CELL_ROWS = 30_000
+MAX_TASK_ROWS = 2_000_000
 MAX_SAMPLE_ROWS = 1_000_000
 
-_MIN_CELL_ROWS = 5_000
-_SAMPLE_ROWS_PER_CELL = 500
+# Cells aim for these sizes, and grow beyond them only once the sample has reached its limit.
+_MIN_CELL_ROWS, _MAX_CELL_ROWS = 5_000, 30_000
+_MIN_SAMPLE_PER_CELL, _MAX_SAMPLE_PER_CELL = 32, 500
+
+_TASK = ["_cell", "_query_part", "_point_part"]
 
 
 def nearest_neighbours(
@@ -43,7 +47,7 @@ def nearest_neighbours(
     coordinates: Sequence[str],
     k: int,
     key: str = "id",
-    cell_rows: int = CELL_ROWS,
+    max_task_rows: int = MAX_TASK_ROWS,
     max_sample_rows: int = MAX_SAMPLE_ROWS,
 ) -> DataFrame:
     """The ``k`` nearest ``points`` of each row by Euclidean distance; ties go to the lower key.
@@ -59,20 +63,20 @@ def nearest_neighbours(
     points = points.select(column(key).alias("neighbour"), *quoted(carried), *position)
     points = checkpoint(top_rows(points.dropna(subset=axes), ["neighbour"], k, axes).drop("place"))
 
-    n_points = points.count()
-    per_core = n_points // df.sparkSession.sparkContext.defaultParallelism
-    cell_rows = min(cell_rows, max(per_core, _MIN_CELL_ROWS))
-    sample = _sample(points.select(axes), n_points, cell_rows, max_sample_rows)
-    cells = KdTree(sample, max(k, cell_rows * len(sample) // max(n_points, 1)))
-
+    cells, cell_rows = _cut_space(points.select(axes), k, max_task_rows, max_sample_rows)
     points = _route_points(points, axes, cells)
     queries = checkpoint(_route_queries(queries, axes, cells, k))
-    return top_rows(
-        _search_cells(*_share_out(queries, points, key, cell_rows), axes, key, k),
-        ["distance", "neighbour"],
-        k,
-        by=[key],
+
+    task_rows = min(cell_rows, max_task_rows)
+    # One row per cell, and there are far fewer cells than sample rows.
+    parts = queries.groupBy("_cell").agg(
+        F.ceil(F.count("*") / task_rows).alias("_query_part"),
+        F.ceil(F.lit(cell_rows / task_rows)).alias("_point_part"),
     )
+    queries = _share_out(queries, key, parts, dealt="_query_part", copied="_point_part")
+    points = _share_out(points, "neighbour", parts, dealt="_point_part", copied="_query_part")
+    candidates = _search_cells(queries, points, axes, key, k)
+    return top_rows(candidates, ["distance", "neighbour"], k, by=[key])
 
 
 def majority_of_neighbours(neighbours: DataFrame, key: str, target: str) -> DataFrame:
@@ -88,12 +92,18 @@ def majority_of_neighbours(neighbours: DataFrame, key: str, target: str) -> Data
     )
 
 
-def _sample(positions: DataFrame, n_points: int, cell_rows: int, max_rows: int) -> np.ndarray:
-    fraction = min(1.0, _SAMPLE_ROWS_PER_CELL / cell_rows, max_rows / max(n_points, 1))
+def _cut_space(
+    positions: DataFrame, k: int, max_task_rows: int, max_sample_rows: int
+) -> tuple[KdTree, int]:
+    """A tree over a sample whose leaves are the cells, and the points to expect in a full cell."""
+    n_points = max(positions.count(), 1)
+    per_core = n_points // positions.sparkSession.sparkContext.defaultParallelism
+    wanted_rows = min(max(per_core, _MIN_CELL_ROWS), _MAX_CELL_ROWS, max_task_rows)
+    fraction = min(1.0, _MAX_SAMPLE_PER_CELL / wanted_rows, max_sample_rows / n_points)
     drawn = positions.sample(fraction, seed=0).toArrow()
-    if drawn.num_rows == 0:
-        return np.zeros((1, drawn.num_columns))
-    return np.column_stack(drawn.columns)
+    sample = np.column_stack(drawn.columns) if drawn.num_rows else np.zeros((1, drawn.num_columns))
+    leaf_size = max(int(wanted_rows * fraction), _MIN_SAMPLE_PER_CELL, k)
+    return KdTree(sample, leaf_size), min(n_points, int(leaf_size / fraction))
 
 
 def _route_points(points: DataFrame, axes: list[str], cells: KdTree) -> DataFrame:
@@ -123,27 +133,19 @@ def _with_cell(df: DataFrame) -> StructType:
     return StructType([*df.schema, StructField("_cell", LongType())])
 
 
-def _share_out(
-    queries: DataFrame, points: DataFrame, key: str, task_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Salt each cell's queries into shares of about ``task_rows``, and copy its points to each."""
-    # One row per cell, and there are fewer cells than sample rows.
-    shares = F.broadcast(
-        queries.groupBy("_cell").agg(F.ceil(F.count("*") / task_rows).alias("_shares"))
-    )
-    salt = F.pmod(F.xxhash64(column(key)), F.col("_shares"))
-    every_share = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shares") - 1))
+def _share_out(df: DataFrame, key: str, parts: DataFrame, dealt: str, copied: str) -> DataFrame:
+    """Turn a cell's two numbers of parts into one part of this side and every part of the other."""
     return (
-        queries.join(shares, "_cell").withColumn("_share", salt).drop("_shares"),
-        points.join(shares, "_cell").withColumn("_share", every_share).drop("_shares"),
+        df.join(F.broadcast(parts), "_cell")
+        .withColumn(dealt, F.pmod(F.xxhash64(column(key)), F.col(dealt)))
+        .withColumn(copied, F.explode(F.expr(f"sequence(0L, {copied} - 1)")))
     )
 
 
 def _search_cells(
     queries: DataFrame, points: DataFrame, axes: list[str], key: str, k: int
 ) -> DataFrame:
-    task = ["_cell", "_share"]
-    described = points.drop(*task, *axes).schema
+    described = points.drop(*_TASK, *axes).schema
     names = described.names
 
     def search(asking: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -160,5 +162,5 @@ def _search_cells(
     schema = StructType([queries.schema[key], *described, StructField("distance", DoubleType())])
     # Searching costs far more than the rows' size suggests, so partitions must not be merged.
     n_tasks = shuffle_partitions(queries.sparkSession)
-    asking, candidates = (df.repartition(n_tasks, *task).groupBy(task) for df in (queries, points))
-    return asking.cogroup(candidates).applyInArrow(search, schema)
+    left, right = (df.repartition(n_tasks, *_TASK).groupBy(_TASK) for df in (queries, points))
+    return left.cogroup(right).applyInArrow(search, schema)

@@ -158,7 +158,7 @@ def compare_frequencies(
     keys = ["stage", "column_name"]
     columns = [("before", name) for name in before] + [("after", name) for name in after]
     parts = small_table(numbers.sparkSession, columns, "stage string, column_name string")
-    parts = parts.coalesce(1).withColumns({"n_missing": F.lit(0), "n_distinct": F.lit(0)})
+    parts = parts.withColumns({"n_missing": F.lit(0), "n_distinct": F.lit(0)})
     summary = summarize_frequencies(numbers, "value", keys)
     parts = parts.unionByName(summary, allowMissingColumns=True)
     for frequencies in (numbers, texts):

@@ -58,7 +58,7 @@ def fill_frequencies(frequencies: DataFrame, filler: object) -> DataFrame:
 def with_every_column(stacked: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Add a row of nulls per column, so that grouping reports columns without rows too."""
     names = small_table(stacked.sparkSession, [(name,) for name in cols], "column_name string")
-    return stacked.unionByName(names.coalesce(1), allowMissingColumns=True)
+    return stacked.unionByName(names, allowMissingColumns=True)
 
 
 def count_matches(

@@ -116,10 +116,10 @@ def synthetic_oversample(
     examples = checkpoint(df.select(*quoted([key, target]), *values))
     sizes = class_sizes(examples, target)
     largest = max(sizes.values(), default=0)
-    scales = fit_scales(examples, measures)
+    # Distances need no centring. Twelve digits keep the order of summation from breaking ties.
     z_scores = {
-        f"_z{i}": (column(name) - F.lit(mean)) / deviation
-        for i, (name, (mean, deviation)) in enumerate(scales.items())
+        f"_z{i}": column(name) / float(f"{deviation:.12g}")
+        for i, (name, (_, deviation)) in enumerate(fit_scales(examples, measures).items())
     }
     members = examples.withColumns(z_scores).select(
         column(key).alias("base_id"),

@@ -134,14 +134,16 @@ def hypothesis_report(
     data_dir: str,
     output_dir: str | None = None,
     hypotheses: Mapping[str, Analysis] = HYPOTHESES,
+    zero_is_unknown: bool = True,
 ) -> DataFrame:
     """Run the analyses of pump type, installer, place, age, use and water, and publish them.
 
-    Missing text is a category, a construction year or population of 0 is unknown, and ``age`` is
-    the pump's age in 2026.
+    Missing text is a category, and ``age`` is the pump's age in 2026. A construction year or
+    population that is missing or 0 is left out, or without ``zero_is_unknown`` counted as 0.
     """
     merged = WaterPoints(spark, data_dir).by_status().withColumn("amount_tsh", finite("amount_tsh"))
-    cleaned = sentinel_to_null(clean_data(merged), ["construction_year", "population"])
+    placeholders = ["construction_year", "population"] if zero_is_unknown else []
+    cleaned = sentinel_to_null(clean_data(merged), placeholders)
     report = run_analyses(cleaned.withColumn("age", age_at_year("construction_year")), hypotheses)
     with Output.of_job(spark, "hypothesis_report", output_dir).publish() as draft:
         return draft.write("hypotheses", report.hint("rebalance"))

@@ -57,7 +57,7 @@ def fit_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     output = Output.of_job(spark, "fit_tree", output_dir)
     with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
         tree, predictions = fit_and_assess(examples, classifiers.tree(leafCol="leaf_no"), draft)
-        draft.write("splits", inspection.tree_splits(spark, tree).coalesce(1))
+        draft.write("splits", inspection.tree_splits(spark, tree))
     # Examples of a single class need no tree, and all lie in one leaf.
     leaf = F.col("leaf_no") if tree.models else F.lit(0)
     return predictions.withColumn("leaf_no", leaf.cast("long"))
@@ -81,7 +81,7 @@ def boosting_loss_curve(
                 losses = [(iteration, 0.0) for iteration in range(iterations)]
     with Output.of_job(spark, "boosting_loss_curve", output_dir).publish() as draft:
         curve = small_table(spark, losses, "iteration int, train_loss double")
-        logged = draft.write("loss_log", curve.coalesce(1), "tsv")
+        logged = draft.write("loss_log", curve, "tsv")
     baseline = math.fsum(share * math.log(1 / share) for share in encoder.class_shares if share)
     n_examples = F.lit(sum(encoder.class_sizes)).cast("long")
     return logged.withColumns({"baseline_loss": F.lit(baseline), "n_examples": n_examples})
@@ -140,7 +140,7 @@ def grid_search(
             "max_depth int, min_leaf int, n_examples long, "
             "mean_accuracy double, mean_macro_f1 double, is_best boolean",
         )
-        return draft.write("scores", scores.coalesce(1))
+        return draft.write("scores", scores)
 
 
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from tapstand.functions import column, literal_array, quote, quoted, value_kind
 from tapstand.schema import DATASETS
 from tapstand.sources.csv_lines import blank_missing, narrowest_type, parse_as
 from tapstand.sources.deliveries import accepted_rows, check_dataset
-from tapstand.sources.scratch import broadcast_if_small
+from tapstand.sources.scratch import broadcast_if_small, checkpoint
 from tapstand.sources.tables import input_path, read_input, write_table
 
 # The first of these words that a file's name contains tells which dataset it holds.
@@ -50,15 +50,17 @@ def infer_schema(texts: DataFrame) -> StructType:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``csv_lines`` table for all CSV files under a folder, numbered in file name order.
 
-    Large files are read in parallel blocks. A first pass counts each block's lines, which gives
-    every line its number without moving it.
+    Large files are read in parallel blocks. Counting each block's lines gives every line its number
+    without a shuffle.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+    scanned = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
     )
+    # A second scan might cut the files differently, for instance if executors have been added.
+    lines = checkpoint(scanned)
     # These windows see one row per block, a list that Spark itself holds to plan the scan.
     in_file = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
     overall = F.sum("n").over(Window.orderBy("file_name", "block"))

@@ -87,4 +87,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """
     struct = StructType.fromDDL(schema)
     columns = list(zip(*rows)) or [()] * len(struct)
-    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), struct.names), struct)
+    arrow_table = pa.table([pa.array(values) for values in columns], struct.names)
+    return spark.createDataFrame(arrow_table, struct).coalesce(1)

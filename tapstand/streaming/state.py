@@ -24,7 +24,7 @@ def emit_once(streams: Sequence[DataFrame], key: str) -> DataFrame:
     Rows of one stream with the same key must be copies. With one stream this drops repeats, and
     with two it is a join. ``dropDuplicates`` and stream joins shuffle every copy to its key's task;
     this is an aggregation, so copies collapse before the shuffle and a key is one row of state. The
-    result must be written in update mode.
+    result must be written in update mode, and the clock must not be set back between batches.
     """
     sides = range(len(streams))
     arrivals = [

@@ -32,7 +32,8 @@ def duck(data_dir):
 
 
 def table(spark, schema, *tuples):
-    return small_table(spark, tuples, schema)
+    """A table of the given rows, scattered over several partitions."""
+    return small_table(spark, tuples, schema).repartition(3)
 
 
 def rows(df):
@@ -59,6 +60,7 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(df, sql, data_dir):
+    """The same columns, types and rows as DuckDB gives for the SQL."""
     expected = duck(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert df.dtypes == list(zip(expected.columns, types))

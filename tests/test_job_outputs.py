@@ -14,6 +14,7 @@ from tapstand.plans import (
     charts_sql,
     cleaning,
     features,
+    hypotheses,
     ingest,
     ingest_sql,
     outcomes,
@@ -114,6 +115,16 @@ def test_small_reports(spark, tiny_dir, output):
     assert rows(output.read("age_by_status")) == [("functional", 5, 22)]
 
 
+@pytest.mark.parametrize("zero_is_unknown, mean", [(True, 150), (False, 30)])
+def test_the_hypothesis_report_takes_other_analyses(spark, tiny_dir, output, zero_is_unknown, mean):
+    analyses = {"use by basin": hypotheses.Means("population", "basin", top=1)}
+    hypotheses.hypothesis_report(spark, tiny_dir, output.folder, analyses, zero_is_unknown)
+    assert rows(output.read("hypotheses").drop("hypothesis", "metric")) == [
+        ("plain", "functional", mean),
+        ("plain", "missing", 150),
+    ]
+
+
 def test_the_feature_profile_describes_the_tables_that_were_written(spark, small_dir, output):
     features.prepare_features(spark, small_dir, output.folder)
     merged = WaterPoints(spark, small_dir).merged()

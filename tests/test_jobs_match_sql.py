@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,8 +10,9 @@ from tapstand import catalog
 from tapstand.plans.inputs import WaterPoints
 from tapstand.plans.inputs_sql import LEFT_MERGED
 from tapstand.schema import STATUSES
+from tapstand.session import temporary_settings
 from tests.sample_tables import form, label, write_tables
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 JOBS = catalog.jobs()
 
@@ -24,32 +26,33 @@ def _sql_of(name):
 
 SQL = {name: sql for name in JOBS if (sql := _sql_of(name))}
 
-# Jobs that divide by a range, a spread or a count, or that must list every column or class.
-SENSITIVE_TO_SIZE = [
-    "box_stats",
-    "cardinality",
-    "classification_report",
-    "correlation_matrix",
-    "dataset_profile",
-    "density_grid",
-    "feature_association",
-    "histogram",
-    "infer_csv_schema",
-    "nearest_neighbour_status",
-    "profile_compare",
-    "standardize",
-    "train_test_shift",
-]
+CASES = {
+    "sample_tables": ("medium_dir", {}),
+    "awkward_rows": ("awkward_dir", {}),
+    "awkward_rows_as_if_large": ("awkward_dir", AS_IF_LARGE),
+    "one_row": ("single_dir", {}),
+    "no_rows": ("empty_dir", {}),
+}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), SQL[name], small_dir)
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark):
+    """The finished comparison of each selected job. They run side by side to save time."""
+    tables, settings = CASES[request.param]
+    data_dir = request.getfixturevalue(tables)
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
+
+    with temporary_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        selected = {item.callspec.params["name"] for item in tests}
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows_by_the_large_table_routes(spark, as_if_large, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.fixture(scope="module")
@@ -74,10 +77,3 @@ def test_hot_ids_are_found_and_keep_all_their_rows(spark, as_if_large, hot_dir):
     assert points.hot_ids == ([1], [8])
     copies = f"SELECT id, count(*) AS count FROM {LEFT_MERGED} GROUP BY id"
     assert_matches_sql(points.merged("left").groupBy("id").count(), copies, hot_dir)
-
-
-@pytest.mark.parametrize("name", SENSITIVE_TO_SIZE)
-@pytest.mark.parametrize("tables", ["single_dir", "empty_dir"])
-def test_on_one_row_and_on_none(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)

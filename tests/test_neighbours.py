@@ -30,15 +30,15 @@ def test_the_tree_is_exact_also_on_coarse_grids_full_of_ties(n, dimensions, k, g
     assert (found == nearest_by_brute_force(queries, points, k)).all()
 
 
-@pytest.mark.parametrize("cell_rows, sample_rows", [(100_000, 10_000), (100, 200), (50, 3)])
-def test_the_join_is_exact_however_space_is_cut(spark, cell_rows, sample_rows):
+@pytest.mark.parametrize("task_rows, sample_rows", [(9000, 9000), (50, 9000), (99, 200), (400, 3)])
+def test_the_join_is_exact_however_space_is_cut(spark, task_rows, sample_rows):
     chance = np.random.default_rng(9)
     one_spot, crowd = np.full((500, 2), 3.0), chance.normal(3, 1e-6, (400, 2))
     lattice, strays = chance.integers(12, size=(600, 2)), chance.uniform(-500, 500, (8, 2))
     points = chance.permutation(np.concatenate([one_spot, crowd, lattice, strays]))
     queries = np.concatenate([one_spot[:300], crowd[:50], lattice[:100] + 0.5, strays * 7])
     found = nearest_neighbours(
-        located(spark, queries), located(spark, points), ["x", "y"], 5, "id", cell_rows, sample_rows
+        located(spark, queries), located(spark, points), ["x", "y"], 5, "id", task_rows, sample_rows
     )
     neighbours = [row.neighbour for row in found.orderBy("id", "place").collect()]
     assert neighbours == nearest_by_brute_force(queries, points, 5).ravel().tolist()
