@@ -5,8 +5,8 @@ import logging
 from collections.abc import Sequence
 
 from tapstand import catalog
+from tapstand.plans.importing import import_csv
 from tapstand.session import build_session
-from tapstand.sources.csv_files import import_csv
 from tapstand.sources.outputs import Output
 
 

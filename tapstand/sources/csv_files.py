@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tapstand.functions import column, literal_array, quote, quoted, value_kind
-from tapstand.schema import DATASETS
 from tapstand.sources.csv_lines import blank_missing, narrowest_type, parse_as
-from tapstand.sources.deliveries import accepted_rows, check_dataset
 from tapstand.sources.scratch import broadcast_if_small, checkpoint
-from tapstand.sources.tables import input_path, read_input, write_table
 
 # The first of these words that a file's name contains tells which dataset it holds.
 _DATASET_WORDS = {"label": "train_labels", "test": "test_values", "train": "train_values"}
@@ -80,20 +77,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def import_csv(spark: SparkSession, csv_dir: str, data_dir: str) -> dict[str, int]:
-    """Make a new folder of input tables from a folder of CSV files, and count their rows.
-
-    The typed tables get the acceptable lines. All lines are kept in ``csv_lines``, where the
-    ``csv_rejects`` job finds the others.
-    """
-    write_table(read_lines(spark, csv_dir), input_path(data_dir, "csv_lines"))
-    lines = read_input(spark, data_dir, "csv_lines")
-    for name, schema in DATASETS.items():
-        accepted = accepted_rows(check_dataset(lines, name, schema), schema)
-        write_table(accepted.drop("line_id"), input_path(data_dir, name))
-    return {name: read_input(spark, data_dir, name).count() for name in ["csv_lines", *DATASETS]}
-
-
 def _parse_strictly(field: StructField) -> Column:
     text = column(field.name)
     complaint = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), text)

@@ -2,8 +2,9 @@ from tapstand import catalog
 from tapstand.cli import main
 from tapstand.schema import VALUES
 from tapstand.sources.outputs import Output
+from tapstand.sources.tables import read_input
 from tests.sample_tables import csv_line, form
-from tests.support import rows
+from tests.support import rows, values
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -19,6 +20,8 @@ def test_from_csv_files_to_published_results(spark, tmp_path, capsys):
     lines = [",".join(VALUES.names), csv_line(form(1)), csv_line(form(2)), "3,0.0"]
     (csv_dir / "train_values.csv").write_text("\n".join(lines))
     (csv_dir / "train_labels.csv").write_text("id,status_group\n1,functional\n2,functional\n")
+    resent = [lines[0], csv_line(form(9, basin="first")), csv_line(form(9, basin="corrected"))]
+    (csv_dir / "test_values.csv").write_text("\n".join(resent))
 
     main(["import-csv", str(csv_dir), str(data_dir)])
     assert "train_values: 2 rows" in capsys.readouterr().out
@@ -26,3 +29,7 @@ def test_from_csv_files_to_published_results(spark, tmp_path, capsys):
     assert "field_count" in capsys.readouterr().out
     main(["run", "value_counts", str(data_dir), "--output", str(output_dir)])
     assert rows(Output(spark, str(output_dir)).read("value_counts")) == [("functional", 2, 100, 1)]
+
+    assert values(read_input(spark, str(data_dir), "test_values"), "basin") == ["corrected"]
+    main(["run", "predict_test_set", str(data_dir), "--output", str(output_dir)])
+    assert values(Output(spark, str(output_dir / "delivery")).read("predictions"), "id") == [9]
