@@ -1,14 +1,16 @@
-"""The command line: list the jobs, import CSV files, and run a job."""
+"""The command line: list the jobs, make the input tables, and run a job."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
 from tapstand import catalog
-from tapstand.plans.importing import import_csv
+from tapstand.plans.importing import bucket_inputs, import_csv
 from tapstand.session import build_session
 from tapstand.sources.outputs import Output
 
+_BUCKETS_HELP = "store forms and labels in this many buckets; aim for a few million forms in each"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -26,8 +28,15 @@ def _parser() -> argparse.ArgumentParser:
     importer = commands.add_parser("import-csv", help="turn CSV files into input tables")
     importer.add_argument("csv_dir", help="folder that holds the CSV files, at any depth")
     importer.add_argument("data_dir", help="new folder for the input tables")
+    importer.add_argument("--buckets", type=int, help=_BUCKETS_HELP)
     importer.set_defaults(command=_import)
 
+    copier = commands.add_parser("bucket", help="copy input tables so that joins need no shuffle")
+    copier.add_argument("source_dir", help="folder of input tables")
+    copier.add_argument("data_dir", help="new folder for the copies")
+    copier.add_argument("--buckets", type=int, required=True, help=_BUCKETS_HELP)
+    copier.set_defaults(command=_bucket)
+
     runner = commands.add_parser("run", help="run one job")
     runner.add_argument("job", choices=catalog.jobs(), metavar="job", help="a name from 'list'")
     runner.add_argument("data_dir", help="folder of input tables")
@@ -43,8 +52,12 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _import(options: argparse.Namespace) -> None:
-    for name, n_rows in import_csv(build_session(), options.csv_dir, options.data_dir).items():
-        print(f"{name}: {n_rows} rows")
+    _print_sizes(import_csv(build_session(), options.csv_dir, options.data_dir, options.buckets))
+
+
+def _bucket(options: argparse.Namespace) -> None:
+    spark = build_session()
+    _print_sizes(bucket_inputs(spark, options.source_dir, options.data_dir, options.buckets))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -59,3 +72,8 @@ def _run(options: argparse.Namespace) -> None:
                 result = draft.write(options.job, result)
     if options.show:
         result.show(options.show, truncate=40)
+
+
+def _print_sizes(n_rows: dict[str, int]) -> None:
+    for name, n in n_rows.items():
+        print(f"{name}: {n} rows")

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstand.functions import column, finite, literal_array, quoted
+from tapstand.operators.joins import join_lookup
 from tapstand.operators.quantiles import fences, quantiles, summarize, summarize_frequencies
 from tapstand.operators.reshape import number_frequencies, stack_numbers
 from tapstand.operators.selection import drop_null_keys
 from tapstand.operators.weights import WEIGHT, tally
-from tapstand.sources.scratch import broadcast_if_small, checkpoint
+from tapstand.sources.scratch import checkpoint
 
 Ranges = Mapping[str, tuple[float, float]]
 
@@ -119,7 +120,7 @@ def outlier_rows(
         *quoted(keys), low.alias("fence_low"), high.alias("fence_high")
     )
     return (
-        stacked.join(broadcast_if_small(limits) if by else F.broadcast(limits), keys)
+        join_lookup(stacked, limits, keys)
         .filter("value < fence_low OR value > fence_high")
         .select(*quoted([key, *keys]), "value", "fence_low", "fence_high")
         .distinct()

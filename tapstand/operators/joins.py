@@ -1,4 +1,4 @@
-"""Join features to labels, filter one table by another, and attach group totals."""
+"""Join features to labels, filter one table by another, and attach lookups and group totals."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tapstand.functions import column, quoted
 from tapstand.operators.ordering import group_key
-from tapstand.operators.skew import NO_HOT_KEYS, HotKeys, JoinKind, salted_join
+from tapstand.operators.skew import NO_HOT_KEYS, HotKeys, JoinKind, find_hot_keys, salted_join
 from tapstand.operators.weights import WEIGHT, data_columns, tally, weight_of
-from tapstand.sources.scratch import broadcast_if_small, checkpoint, fits_one_task
+from tapstand.sources.scratch import checkpoint, fits_broadcast, fits_one_task
 
 
 def join_labels(
@@ -44,6 +44,23 @@ def join_labels_weighted(
     return joined.withColumn(WEIGHT, weight).drop("_copies")
 
 
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinKind = "inner"
+) -> DataFrame:
+    """Add the columns of a table that has one row per key, however large it is.
+
+    A lookup that measures small is broadcast. Otherwise ``df`` is sampled, and the keys on which
+    its rows crowd are salted.
+    """
+    stored = checkpoint(lookup)
+    if fits_broadcast(stored):
+        return df.join(F.broadcast(stored), list(on), how)
+    digest = F.xxhash64(*quoted(on))
+    hot = HotKeys(left=find_hot_keys(df, digest))
+    left, right = df.withColumn("_digest", digest), stored.withColumn("_digest", digest)
+    return salted_join(left, right, ["_digest", *on], how, hot).drop("_digest")
+
+
 def filter_by_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose values of ``on`` occur together in ``keys``."""
     return df.join(keys, list(on), "left_semi").select(quoted(df.columns))
@@ -69,7 +86,7 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> D
         return stored.withColumns({n: stored.agg(total).scalar() for n, total in totals.items()})
     keyed = stored.withColumn("_group", group_key(keys))
     per_group = keyed.groupBy("_group").agg(*[total.alias(n) for n, total in totals.items()])
-    return keyed.join(broadcast_if_small(per_group), "_group").drop("_group")
+    return join_lookup(keyed, per_group, ["_group"]).drop("_group")
 
 
 def share_of_group(

@@ -1,4 +1,4 @@
-"""Sort, take the top of, and number rows."""
+"""Sort, take the top of, and number rows, and relate each row to those before it."""
 
 from collections.abc import Sequence
 
@@ -84,11 +84,7 @@ def rank_rows(
     The table is sorted into range partitions and checkpointed. A row's number is its position in
     its partition plus the rows that its group has in earlier ones, so only counts meet in a task.
     """
-    ordered = checkpoint(
-        df.orderBy(*quoted(by), *map(column, order)).withColumns(
-            {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        )
-    )
+    ordered = _sort_into_slices(df, order, by)
     if not fits_one_task(ordered):
         ranked = _rank_across_slices(ordered.withColumn("_group", group_key(by)), name)
     elif by:
@@ -103,11 +99,53 @@ def with_place(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame
     return rank_rows(df, order, by).withColumn("place", F.col("place").cast("int"))
 
 
+def with_previous(
+    df: DataFrame, col: str, order: Order, by: Sequence[str], name: str = "previous"
+) -> DataFrame:
+    """Add the value that ``col`` has in the group's preceding row, or null in its first.
+
+    This is ``lag`` without a task per group. ``order`` must have no ties within a group.
+    """
+    numbered = rank_rows(df, [*by, *order], name="_turn").withColumn("_group", group_key(by))
+    earlier = numbered.select("_group", F.expr("_turn + 1 AS _turn"), column(col).alias(name))
+    return numbered.join(earlier, ["_group", "_turn"], "left").select(quoted([*df.columns, name]))
+
+
+def running_totals(
+    df: DataFrame, order: Order, by: Sequence[str] = (), **summed: ColumnOrName
+) -> DataFrame:
+    """Add sums over each group's rows up to and including this one. ``order`` must have no ties.
+
+    Sums run within range partitions, and each partition adds the totals of those before it.
+    """
+    ordered = _sort_into_slices(df, order, by).withColumn("_group", group_key(by))
+    ordered = ordered.withColumns({name: column(source) for name, source in summed.items()})
+    earlier_slices = (
+        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = ordered.groupBy("_group", "_slice").agg(
+        *[F.sum(F.sum(name)).over(earlier_slices).alias(f"_carried_{name}") for name in summed]
+    )
+    in_slice = Window.partitionBy("_group", "_slice").orderBy("_row")
+    totals = {
+        name: F.sum(name).over(in_slice) + F.coalesce(f"_carried_{name}", F.lit(0))
+        for name in summed
+    }
+    joined = ordered.join(broadcast_if_small(carried), ["_group", "_slice"])
+    return joined.withColumns(totals).select(*quoted(df.columns), *summed)
+
+
 def group_key(by: Sequence[str]) -> Column:
     """Grouping columns, possibly none, as one join key in which null equals null."""
     return F.struct(*quoted(by)) if by else F.struct(F.lit(0))
 
 
+def _sort_into_slices(df: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    """Store the sorted table with each row's partition ``_slice`` and an increasing ``_row``."""
+    position = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return checkpoint(df.orderBy(*quoted(by), *map(column, order)).withColumns(position))
+
+
 def _rank_across_slices(ordered: DataFrame, name: str) -> DataFrame:
     so_far = Window.partitionBy("_group").orderBy("_slice")
     shifts = (

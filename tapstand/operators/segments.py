@@ -18,7 +18,7 @@ from tapstand.functions import (
     quoted,
     wilson_interval,
 )
-from tapstand.operators.joins import filter_by_keys, with_group_totals
+from tapstand.operators.joins import filter_by_keys, join_lookup, with_group_totals
 from tapstand.operators.ordering import top_rows, with_place
 from tapstand.operators.reshape import pivot_table, text_frequencies
 from tapstand.operators.selection import drop_null_keys, nan_to_null
@@ -63,7 +63,7 @@ def filter_top(df: DataFrame, col: str, top_n: int = 5) -> DataFrame:
 def min_support(df: DataFrame, keys: Sequence[str], min_count: int = MIN_SUPPORT) -> DataFrame:
     """Keep the rows of groups that are large enough for their rates to mean something."""
     supported = combination_counts(df, keys).filter(F.col("n") >= min_count).drop("n")
-    return filter_by_keys(df, broadcast_if_small(supported), keys)
+    return join_lookup(df, supported, keys).select(quoted(df.columns))
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

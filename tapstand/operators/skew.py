@@ -42,13 +42,21 @@ def find_hot_keys(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: JoinKind = "inner", hot: HotKeys = NO_HOT_KEYS
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: JoinKind = "inner",
+    hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
-    """An equi-join that deals a hot key's rows out over all tasks, and copies their partners."""
+    """An equi-join that deals a hot key's rows out over all tasks, and copies their partners.
+
+    If ``on`` names several columns, ``hot`` lists values of the first.
+    """
+    on = [on] if isinstance(on, str) else list(on)
     if not hot.left and not hot.right:
-        return left.join(right, key, how)
+        return left.join(right, on, how)
 
-    ways = shuffle_partitions(left.sparkSession)
+    key, ways = on[0], shuffle_partitions(left.sparkSession)
 
     def dealt(keys: Sequence) -> Column:
         # Unlike a random salt, the partition number is the same when a lost task is rerun.
@@ -61,7 +69,7 @@ def salted_join(
     left = left.withColumn("_salt", dealt(hot.left)).withColumn("_pepper", copied(hot.right))
     right = right.withColumn("_pepper", dealt(hot.right)).withColumn("_salt", copied(hot.left))
     right = right.withColumn("_matched", F.lit(True)).hint("merge")
-    joined = left.join(right, [key, "_salt", "_pepper"], how)
+    joined = left.join(right, [*on, "_salt", "_pepper"], how)
     # A copy sent to a task that was dealt none of its partners is not an unmatched row.
     is_spare_copy = F.col("_matched").isNull() & column(key).isin(*hot.right)
     return joined.filter(~is_spare_copy.eqNullSafe(True)).drop("_salt", "_pepper", "_matched")

@@ -1,28 +1,65 @@
-"""Make the input tables that the jobs read from a folder of CSV files."""
+"""Make the folder of input tables that the jobs read.
+
+Most jobs start by joining forms to labels on ``id``, and on large tables that shuffle is their main
+cost. Storing both tables in buckets pays for it once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapstand.errors import DataCheckError
 from tapstand.operators.merging import latest_per_key
-from tapstand.schema import DATASETS, KEY
+from tapstand.plans.inputs import JOINED_TABLES, WaterPoints
+from tapstand.schema import DATASETS, KEY, TABLES
+from tapstand.sources.buckets import write_bucketed
 from tapstand.sources.csv_files import read_lines
 from tapstand.sources.deliveries import accepted_rows, check_dataset
+from tapstand.sources.files import Location
 from tapstand.sources.tables import input_path, read_input, write_table
 
 
-def import_csv(spark: SparkSession, csv_dir: str, data_dir: str) -> dict[str, int]:
+def import_csv(
+    spark: SparkSession, csv_dir: str, data_dir: str, n_buckets: int | None = None
+) -> dict[str, int]:
     """Write ``csv_lines`` and the three typed tables into a new folder, and count their rows.
 
     The typed tables get each water point's last acceptable line. Repeated and bad lines remain in
     ``csv_lines``, where the ``ingest`` jobs find them.
     """
-    write_table(read_lines(spark, csv_dir), input_path(data_dir, "csv_lines"))
+    n_rows = {"csv_lines": _store(read_lines(spark, csv_dir), data_dir, "csv_lines", n_buckets)}
     lines = read_input(spark, data_dir, "csv_lines", spread=True)
     for name, schema in DATASETS.items():
         accepted = accepted_rows(check_dataset(lines, name, schema), schema)
-        write_table(last_delivered(accepted), input_path(data_dir, name))
-    return {name: read_input(spark, data_dir, name).count() for name in ["csv_lines", *DATASETS]}
+        n_rows[name] = _store(last_delivered(accepted), data_dir, name, n_buckets)
+    return n_rows
+
+
+def bucket_inputs(
+    spark: SparkSession, source_dir: str, data_dir: str, n_buckets: int
+) -> dict[str, int]:
+    """Copy the input tables to a new folder with forms and labels in buckets, and count their rows.
+
+    Tables in which an id has very many copies are refused, because its bucket would crowd one task
+    in every later job. Without buckets, the jobs spread such an id over all tasks.
+    """
+    hot = WaterPoints(spark, source_dir).hot_ids
+    if hot.left or hot.right:
+        raise DataCheckError(f"ids with too many copies for a bucket: {[*hot.left, *hot.right]}")
+    return {
+        name: _store(read_input(spark, source_dir, name), data_dir, name, n_buckets)
+        for name in TABLES
+        if Location(spark, input_path(source_dir, name)).exists()
+    }
 
 
 def last_delivered(accepted: DataFrame) -> DataFrame:
     """One row per water point, taking a later line as a correction of an earlier one."""
     return latest_per_key(accepted, KEY, ["line_id"]).drop("line_id")
+
+
+def _store(table: DataFrame, data_dir: str, name: str, n_buckets: int | None) -> int:
+    path = input_path(data_dir, name)
+    if n_buckets and name in JOINED_TABLES:
+        write_bucketed(table, path, KEY, n_buckets)
+    else:
+        write_table(table, path)
+    return read_input(table.sparkSession, data_dir, name).count()

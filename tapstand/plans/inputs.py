@@ -21,7 +21,7 @@ STATUS = "status"
 POPULATION_EDGES = [0, 100, 500, 2000, 10000]
 POPULATION_BANDS = ["Very Low", "Low", "Medium", "High"]
 
-_JOINED_TABLES = ["train_values", "train_labels"]
+JOINED_TABLES = ["train_values", "train_labels"]
 
 
 class WaterPoints:
@@ -29,7 +29,7 @@ class WaterPoints:
 
     def __init__(self, spark: SparkSession, data_dir: str, **options: bool):
         self._read = partial(read_input, spark, data_dir, **options)
-        self._join_is_large = partial(is_large, spark, data_dir, *_JOINED_TABLES)
+        self._join_is_large = partial(is_large, spark, data_dir, *JOINED_TABLES)
 
     @cached_property
     def values(self) -> DataFrame:
@@ -50,6 +50,14 @@ class WaterPoints:
             return HotKeys()
         return HotKeys(*(find_hot_keys(ids, KEY) for ids in self._id_columns()))
 
+    def distinct_forms(self) -> DataFrame:
+        """One form per water point."""
+        return one_per_key(self.values, KEY)
+
+    def distinct_labels(self) -> DataFrame:
+        """One label row per water point."""
+        return one_per_key(self.labels, KEY)
+
     def merged(self, how: JoinKind = "inner") -> DataFrame:
         """Forms with their labels as delivered. Repeats on either side multiply."""
         join = join_labels_left if how == "left" else join_labels
@@ -76,8 +84,8 @@ class WaterPoints:
 
     def examples(self) -> DataFrame:
         """One row per water point whose ``status`` is one of the three classes."""
-        known = as_status(self.labels).filter(F.col(STATUS).isin(STATUSES))
-        return join_labels(one_per_key(self.values, KEY), one_per_key(known, KEY), KEY)
+        known = as_status(self.distinct_labels()).filter(F.col(STATUS).isin(STATUSES))
+        return join_labels(self.distinct_forms(), known, KEY)
 
     @cached_property
     def _repeats_are_few(self) -> bool:
@@ -92,7 +100,7 @@ class WaterPoints:
         return not find_hot_keys(in_forms.union(in_labels), KEY, min_rows=500, fraction=0.01)
 
     def _id_columns(self) -> list[DataFrame]:
-        return [self._read(name, spread=False).select(KEY) for name in _JOINED_TABLES]
+        return [self._read(name, spread=False).select(KEY) for name in JOINED_TABLES]
 
 
 def is_large(spark: SparkSession, data_dir: str, *tables: str) -> bool:

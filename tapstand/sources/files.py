@@ -11,6 +11,10 @@ class Location:
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The absolute path, with the scheme and host of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -27,15 +31,12 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def file_count(self) -> int:
-        return self._system.getContentSummary(self._path).getFileCount()
-
     def signature(self) -> str:
         """Text that changes when files at this location are added, removed or rewritten."""
         summary = self._system.getContentSummary(self._path)
         status = self._system.getFileStatus(self._path)
         return (
-            f"{status.getPath().toString()}: {summary.getFileCount()} files, "
+            f"{self.full_path()}: {summary.getFileCount()} files, "
             f"{summary.getLength()} bytes, changed at {status.getModificationTime()}"
         )
 

@@ -4,13 +4,17 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapstand.functions import quoted
 from tapstand.schema import TABLES
+from tapstand.sources.buckets import is_bucketed, read_bucketed
 from tapstand.sources.files import Location
 
 _MEBIBYTE = 1024 * 1024
+_FEW_SPLITS_BYTES = 8 * _MEBIBYTE
+_USUAL_ROW_GROUP_BYTES = 64 * _MEBIBYTE
 
 # RFC 4180 quoting, with nothing trimmed and line breaks allowed inside quotes.
 _LOSSLESS_CSV = {
@@ -42,19 +46,23 @@ def read_input(
     Ask for ``spread`` if each row is about to cost much more than shuffling it would.
     """
     path = input_path(data_dir, name)
+    if is_bucketed(spark, path):
+        return read_bucketed(spark, path)
     table = read_table(spark, path, None if as_stored else TABLES[name])
     return spread_over_cores(table, path) if spread else table
 
 
 def spread_over_cores(df: DataFrame, path: str) -> DataFrame:
-    """Repartition a table if its files are too few and too small to occupy all cores.
+    """Repartition a table if reading its files leaves at least half of the cores idle.
 
     Parquet splits only between row groups, and a file of modest size is often a single one.
     """
-    files, cores = Location(df.sparkSession, path), df.sparkSession.sparkContext.defaultParallelism
-    if _MEBIBYTE < files.size() < cores * 16 * _MEBIBYTE and files.file_count() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
+    if not _MEBIBYTE < size < cores * _USUAL_ROW_GROUP_BYTES:
+        return df
+    n_readers = 1 if size < _FEW_SPLITS_BYTES else _tasks_with_rows(spark, path)
+    return df.repartition(cores) if n_readers <= cores // 2 else df
 
 
 def read_table(
@@ -89,3 +97,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     columns = list(zip(*rows)) or [()] * len(struct)
     arrow_table = pa.table([pa.array(values) for values in columns], struct.names)
     return spark.createDataFrame(arrow_table, struct).coalesce(1)
+
+
+def _tasks_with_rows(spark: SparkSession, path: str) -> int:
+    """How many tasks of a Parquet scan get any rows. No column is read to find out."""
+    return spark.read.parquet(path).select(F.spark_partition_id()).distinct().count()
