@@ -11,9 +11,11 @@ from tapstand.plans import (
     baselines,
     charts,
     cleaning,
+    diagnostics,
     features,
     hypotheses,
     ingest,
+    maintenance,
     outcomes,
     prediction,
     profiles,
@@ -36,9 +38,11 @@ _MODULES = [
     outcomes,
     charts,
     hypotheses,
+    maintenance,
     balancing,
     baselines,
     training,
+    diagnostics,
     prediction,
     streams,
 ]

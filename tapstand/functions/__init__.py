@@ -25,6 +25,7 @@ from tapstand.functions.numbers import (
     null_outside,
     percent,
 )
+from tapstand.functions.positions import distance_km, earth_axes, is_located, surface_km
 from tapstand.functions.text import (
     flag,
     lowercase,
@@ -42,9 +43,12 @@ __all__ = [
     "bootstrap_interval",
     "column",
     "cut",
+    "distance_km",
+    "earth_axes",
     "finite",
     "flag",
     "floor_divide",
+    "is_located",
     "literal_array",
     "log_scale",
     "look_up_each",
@@ -58,6 +62,7 @@ __all__ = [
     "plain_name",
     "quote",
     "quoted",
+    "surface_km",
     "text_array",
     "to_numeric",
     "utc_day",

@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from tapstand.functions import age_at_event
 from tapstand.functions.dates import MAX_PLAUSIBLE_AGE
-from tapstand.operators import association, quality, segments
+from tapstand.operators import association, consistency, quality, segments
 from tapstand.operators.cleaning import fill_categorical
 from tapstand.operators.joins import join_labels_left, union_tagged
-from tapstand.operators.ordering import one_per_key
 from tapstand.operators.selection import nan_to_null
 from tapstand.operators.weights import tally, tally_sets
 from tapstand.plans.inputs import STATUS, WaterPoints, as_status, recorded_on
-from tapstand.schema import CATEGORICAL_FEATURES, FEATURES, KEY, LABEL, STATUSES
+from tapstand.schema import (
+    CATEGORICAL_FEATURES,
+    FEATURES,
+    KEY,
+    LABEL,
+    PLACE_LEVELS,
+    POSITION,
+    STATUSES,
+)
 from tapstand.sources.outputs import Draft, Output
 from tapstand.sources.scratch import checkpoint
 
@@ -26,15 +33,27 @@ OFTEN_ZERO = [
     "amount_tsh",
 ]
 
+# Columns that sum up or reword another, and the column that each should follow from.
+FOLLOWS_FROM = {
+    "region": "lga",
+    "extraction_type_group": "extraction_type",
+    "extraction_type_class": "extraction_type",
+    "management_group": "management",
+    "payment_type": "payment",
+    "quality_group": "water_quality",
+    "quantity_group": "quantity",
+    "source_type": "source",
+    "source_class": "source",
+    "waterpoint_type_group": "waterpoint_type",
+}
+
 ID_BUCKET_SIZE = 1000
 
 
 def validate_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per water point and rule that it breaks. The report counts violations per rule."""
     points = WaterPoints(spark, data_dir)
-    labelled = join_labels_left(
-        one_per_key(points.values, KEY), one_per_key(as_status(points.labels), KEY), KEY
-    )
+    labelled = join_labels_left(points.distinct_forms(), as_status(points.distinct_labels()), KEY)
     with Output.of_job(spark, "validate_survey", output_dir).publish() as draft:
         return record_violations(labelled, draft)
 
@@ -57,6 +76,24 @@ def record_violations(labelled: DataFrame, draft: Draft) -> DataFrame:
     return found
 
 
+def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms on which a coarse category contradicts its fine one, with the value to expect."""
+    forms = WaterPoints(spark, data_dir).distinct_forms()
+    compared = sorted({*FOLLOWS_FROM, *FOLLOWS_FROM.values()})
+    categories = checkpoint(forms.select(KEY, *compared))
+    return consistency.dependency_conflicts(categories, KEY, FOLLOWS_FROM)
+
+
+def misplaced_points(spark: SparkSession, data_dir: str, max_km: float = 50) -> DataFrame:
+    """The water points over 50 km from the middle of their ward, as when a sign was dropped.
+
+    Their coordinates are possible in themselves, so ``validate_survey`` lets them pass.
+    """
+    forms = WaterPoints(spark, data_dir).distinct_forms()
+    places = checkpoint(forms.select(KEY, *PLACE_LEVELS, *POSITION))
+    return consistency.far_from_group(places, POSITION, PLACE_LEVELS, max_km)
+
+
 def label_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging forms with labels loses or multiplies, and whether test ids overlap them."""
     points = WaterPoints(spark, data_dir)

@@ -1,15 +1,18 @@
 """The results of the ``audits`` jobs, stated in DuckDB SQL."""
 
-from tapstand.plans.audits import OFTEN_ZERO
+from tapstand.plans.audits import FOLLOWS_FROM, OFTEN_ZERO
 from tapstand.plans.inputs_sql import (
     AGE_AT_VISIT,
     AS_TEXT,
     IS_MISSING,
     LEFT_MERGED,
+    LOCATED,
     MERGED,
     NAN_AS_NULL,
+    POINTS,
     RECORDED_ON,
     cells,
+    haversine_km,
     place,
 )
 from tapstand.schema import CATEGORICAL_FEATURES, FEATURES, LABEL, STATUSES
@@ -26,6 +29,31 @@ UNION SELECT id, 'no_label' FROM forms WHERE status_group IS NULL
 UNION SELECT id, 'bad_label' FROM forms WHERE lower(status_group) NOT IN {tuple(STATUSES)}
 """
 
+_DEPENDENT_CELLS = " UNION ALL ".join(
+    f"SELECT id, '{coarse}' AS column_name, {fine} AS determinant, {coarse} AS found FROM points"
+    for coarse, fine in FOLLOWS_FROM.items()
+)
+
+CATEGORY_CONFLICTS_SQL = f"""
+WITH points AS {POINTS},
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY column_name, determinant, found) AS n
+    FROM ({_DEPENDENT_CELLS}) WHERE determinant IS NOT NULL AND found IS NOT NULL)
+SELECT * EXCLUDE (n),
+       first(found) OVER (PARTITION BY column_name, determinant ORDER BY n DESC, found) AS expected
+FROM counted QUALIFY found != expected
+"""
+
+MISPLACED_POINTS_SQL = f"""
+WITH located AS (SELECT id, region, lga, ward, longitude, latitude FROM {POINTS} WHERE {LOCATED}),
+centres AS (
+    SELECT region, lga, ward, median(longitude) AS longitude, median(latitude) AS latitude
+    FROM located GROUP BY region, lga, ward HAVING count(*) >= 5)
+SELECT located.*, centres.longitude AS centre_longitude, centres.latitude AS centre_latitude,
+       {haversine_km("located", "centres")} AS distance_km
+FROM located JOIN centres USING (region, lga, ward) WHERE distance_km > 50
+"""
+
 LABEL_JOIN_AUDIT_SQL = f"""
 SELECT (SELECT count(*) FROM train_values) AS value_rows,
        (SELECT count(*) FROM train_labels) AS label_rows,

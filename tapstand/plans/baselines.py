@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapstand.functions import is_located
 from tapstand.operators import evaluation
 from tapstand.operators.neighbours import majority_of_neighbours, nearest_neighbours
 from tapstand.plans.inputs import STATUS, WaterPoints
-from tapstand.schema import FUNCTIONAL, KEY, STATUSES
-
-_POSITION = ["longitude", "latitude"]
-_IS_LOCATED = "longitude != 0 AND abs(longitude) <= 180 AND abs(latitude) <= 90"
+from tapstand.schema import FUNCTIONAL, KEY, POSITION, STATUSES
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +27,9 @@ def nearest_neighbour_status(spark: SparkSession, data_dir: str, k: int = 5) ->
     A point without a usable position gets no prediction.
     """
     points = WaterPoints(spark, data_dir)
-    known = points.examples().filter(_IS_LOCATED).select(KEY, STATUS, *_POSITION)
-    asked = WaterPoints(spark, data_dir, spread=True).test_values.filter(_IS_LOCATED)
-    votes = majority_of_neighbours(nearest_neighbours(asked, known, _POSITION, k, KEY), KEY, STATUS)
+    known = points.examples().filter(is_located(POSITION)).select(KEY, STATUS, *POSITION)
+    asked = WaterPoints(spark, data_dir, spread=True).test_values.filter(is_located(POSITION))
+    votes = majority_of_neighbours(nearest_neighbours(asked, known, POSITION, k, KEY), KEY, STATUS)
     return points.test_values.select(KEY).join(votes, KEY, "left")
 
 

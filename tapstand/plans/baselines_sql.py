@@ -1,12 +1,9 @@
 """The results of the ``baselines`` jobs, stated in DuckDB SQL."""
 
-from tapstand.plans.inputs_sql import EXAMPLES, each
+from tapstand.plans.inputs_sql import EXAMPLES, LOCATED, each
 from tapstand.schema import STATUSES
 
 _SCORES = ["precision", "recall", "f1"]
-_LOCATED = """
-    NOT isnan(longitude + latitude) AND longitude != 0
-    AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"""
 
 CONFUSION_MATRIX_SQL = f"""
 WITH examples AS {EXAMPLES},
@@ -48,7 +45,7 @@ NEAREST_NEIGHBOUR_STATUS_SQL = f"""
 WITH distances AS (
     SELECT t.id, e.id AS neighbour, e.status, t.longitude - e.longitude AS dx,
            t.latitude - e.latitude AS dy, sqrt(dx * dx + dy * dy) AS distance
-    FROM (FROM test_values WHERE {_LOCATED}) t, (FROM {EXAMPLES} WHERE {_LOCATED}) e),
+    FROM (FROM test_values WHERE {LOCATED}) t, (FROM {EXAMPLES} WHERE {LOCATED}) e),
 nearest AS (
     SELECT id, unnest(min((distance, neighbour, status), 5)) AS found FROM distances GROUP BY id),
 votes AS (

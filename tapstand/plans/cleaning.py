@@ -7,7 +7,6 @@ from tapstand.errors import DataCheckError
 from tapstand.functions import age_at_event, age_at_year, cut, flag, lowercase, percent, valid_age
 from tapstand.operators import cleaning, names, quality
 from tapstand.operators.joins import join_labels, union_tagged
-from tapstand.operators.ordering import one_per_key
 from tapstand.operators.profiling import count_frequencies
 from tapstand.operators.reshape import text_frequencies
 from tapstand.operators.selection import drop_columns, drop_unlabelled, nan_to_null
@@ -78,9 +77,9 @@ def publish_clean_dataset(
     The report counts the merged rows dropped as unlabelled and as duplicates.
     """
     points = WaterPoints(spark, data_dir)
-    labels = one_per_key(drop_unlabelled(points.labels, LABEL), KEY)
     dataset = (
-        join_labels(one_per_key(points.values, KEY), labels, KEY)
+        join_labels(points.distinct_forms(), points.distinct_labels(), KEY)
+        .transform(drop_unlabelled, LABEL)
         .transform(cleaning.date_parts, recorded_on())
         .transform(drop_columns, UNPUBLISHED)
         .transform(cleaning.clean_data)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstand.operators import encoding
-from tapstand.operators.cleaning import NULL_TOKEN, stringify
+from tapstand.operators.cleaning import NULL_TOKEN, sentinel_to_null, stringify
 from tapstand.operators.encoding import Vocabulary, encode_features
+from tapstand.operators.imputation import fill_with_medians, fit_medians
 from tapstand.operators.joins import join_labels, union_tagged
 from tapstand.operators.profiling import compare_frequencies
 from tapstand.operators.quality import require_complete
@@ -16,12 +17,21 @@ from tapstand.operators.selection import split_features
 from tapstand.operators.skew import HotKeys
 from tapstand.operators.weights import WEIGHT
 from tapstand.plans.inputs import STATUS, WaterPoints, as_status
-from tapstand.schema import CATEGORICAL_FEATURES, FEATURES, KEY, LABEL, MEASURES, NUMERIC_FEATURES
+from tapstand.schema import (
+    CATEGORICAL_FEATURES,
+    FEATURES,
+    KEY,
+    LABEL,
+    MEASURES,
+    NUMERIC_FEATURES,
+    PLACE_LEVELS,
+)
 from tapstand.session import run_together
 from tapstand.sources.outputs import Output
 from tapstand.sources.scratch import checkpoint
 
 MANY_VALUED = ["funder", "installer", "wpt_name", "subvillage", "ward", "scheme_name"]
+IMPUTED = ["construction_year", "population", "gps_height"]
 
 
 def prepare_features(
@@ -99,6 +109,20 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.standardize(_train_and_test(points, MEASURES), scales)
 
 
+def impute_by_place(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill unknown years, populations and heights with the median of the training points nearby.
+
+    The ward's median is used if it has one, else the district's, the region's or the country's.
+    Returns every training and test form, and publishes the ``medians`` for reuse.
+    """
+    points = WaterPoints(spark, data_dir)
+    known = sentinel_to_null(points.distinct_forms(), IMPUTED)
+    with Output.of_job(spark, "impute_by_place", output_dir).publish() as draft:
+        medians = draft.write("medians", fit_medians(known, IMPUTED, PLACE_LEVELS))
+    forms = sentinel_to_null(_train_and_test(points, [*IMPUTED, *PLACE_LEVELS]), IMPUTED)
+    return fill_with_medians(forms, medians, IMPUTED, PLACE_LEVELS).drop(*PLACE_LEVELS)
+
+
 def _train_and_test(points: WaterPoints, cols: list[str]) -> DataFrame:
     forms = union_tagged({"train": points.values, "test": points.test_values}, "dataset")
     return forms.select("dataset", KEY, *cols)

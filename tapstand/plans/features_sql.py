@@ -1,7 +1,7 @@
 """The results of the ``features`` jobs, stated in DuckDB SQL."""
 
-from tapstand.plans.features import MANY_VALUED
-from tapstand.plans.inputs_sql import AS_TEXT, FILLED, FINITE, MERGED, cells, each
+from tapstand.plans.features import IMPUTED, MANY_VALUED
+from tapstand.plans.inputs_sql import AS_TEXT, FILLED, FINITE, MERGED, POINTS, cells, each
 from tapstand.schema import CATEGORICAL_FEATURES, FEATURES, MEASURES, NUMERIC_FEATURES
 
 TEXT_OR_NAN = f"coalesce({AS_TEXT}, 'nan')"
@@ -76,3 +76,18 @@ WITH forms AS (SELECT dataset, id, {each(FINITE + " AS {c}", MEASURES)} FROM {_T
 train AS (SELECT * FROM forms WHERE dataset = 'train')
 SELECT dataset, id, {each(_Z_SCORE, MEASURES)} FROM forms
 """
+
+_MEDIANS = each("median(nullif({c}, 0)::DOUBLE) AS {c}", IMPUTED)
+_OWN_OR_MEDIAN = "coalesce(nullif(forms.{c}, 0), wards.{c}, lgas.{c}, regions.{c}, country.{c})"
+
+IMPUTE_BY_PLACE_SQL = f"""
+WITH points AS {POINTS},
+forms AS {_TRAIN_AND_TEST},
+wards AS (SELECT region, lga, ward, {_MEDIANS} FROM points GROUP BY ALL),
+lgas AS (SELECT region, lga, {_MEDIANS} FROM points GROUP BY ALL),
+regions AS (SELECT region, {_MEDIANS} FROM points GROUP BY ALL),
+country AS (SELECT {_MEDIANS} FROM points)
+SELECT dataset, id, {each(_OWN_OR_MEDIAN + " AS {c}", IMPUTED)}
+FROM forms LEFT JOIN wards USING (region, lga, ward) LEFT JOIN lgas USING (region, lga)
+LEFT JOIN regions USING (region), country
+"""

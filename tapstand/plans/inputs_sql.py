@@ -36,6 +36,14 @@ def class_percentages(of: str) -> str:
     )
 
 
+def haversine_km(a: str, b: str) -> str:
+    """The distance, to the metre, between the positions in two tables."""
+    return f"""round(2 * 6371 * asin(least(1, sqrt(
+        sin(radians({a}.latitude - {b}.latitude) / 2) ** 2
+        + cos(radians({a}.latitude)) * cos(radians({b}.latitude))
+          * sin(radians({a}.longitude - {b}.longitude) / 2) ** 2))), 3)"""
+
+
 DOUBLES = ["amount_tsh", "longitude", "latitude"]
 
 NAN_AS_NULL = each("if(isnan({c}), NULL, {c}) AS {c}", DOUBLES)
@@ -59,8 +67,13 @@ POPULATION_BAND = (
     "WHEN population <= 10000 THEN 4 END"
 )
 POPULATION_GROUP = f"['Very Low', 'Low', 'Medium', 'High'][{POPULATION_BAND}]"
+LOCATED = (
+    "NOT isnan(longitude + latitude) AND longitude != 0 "
+    "AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"
+)
 N_FAILED = "count(*) FILTER (status = 'non functional')"
 
+POINTS = "(SELECT DISTINCT ON (id) * FROM train_values)"
 MERGED = "(SELECT * FROM train_values JOIN train_labels USING (id))"
 LEFT_MERGED = "(SELECT * FROM train_values LEFT JOIN train_labels USING (id))"
 BY_STATUS = f"(SELECT *, lower(status_group) AS status FROM {MERGED})"

@@ -10,7 +10,15 @@ from tapstand.operators.cleaning import fill_categorical, sentinel_to_null
 from tapstand.operators.selection import nan_to_null
 from tapstand.operators.weights import tally
 from tapstand.plans.inputs import POPULATION_BANDS, POPULATION_EDGES, STATUS, WaterPoints, pump_age
-from tapstand.schema import CATEGORICAL_FEATURES, CLASSES, FAILED, KEY, LABEL, STATUSES
+from tapstand.schema import (
+    CATEGORICAL_FEATURES,
+    CLASSES,
+    FAILED,
+    KEY,
+    LABEL,
+    PLACE_LEVELS,
+    STATUSES,
+)
 from tapstand.sources.outputs import Output
 from tapstand.sources.scratch import checkpoint
 
@@ -198,12 +206,11 @@ def regional_pump_type_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geography_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status counts and failure rate for the country and every region, district and ward."""
-    levels = ["region", "lga", "ward"]
-    examples = fill_categorical(WaterPoints(spark, data_dir).examples(), levels, "missing")
+    examples = fill_categorical(WaterPoints(spark, data_dir).examples(), PLACE_LEVELS, "missing")
     return (
-        segments.class_rollup(examples, levels, STATUS, CLASSES, top="country")
+        segments.class_rollup(examples, PLACE_LEVELS, STATUS, CLASSES, top="country")
         .withColumnRenamed("level", "geo_level")
-        .fillna("", levels)
+        .fillna("", PLACE_LEVELS)
         .withColumn("failure_rate", F.col("n_non_functional") / F.col("n"))
     )
 

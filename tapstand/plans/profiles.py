@@ -52,11 +52,7 @@ def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
     }
 
     with Output.of_job(spark, "dataset_profile", output_dir).publish() as draft:
-
-        def write(name: str) -> DataFrame:
-            return draft.write(name, builders[name]())
-
-        profile = run_together(spark, {name: partial(write, name) for name in builders})["profile"]
+        profile = draft.build_all(builders)["profile"]
         sized = profile.withColumn("n_rows", F.col("n_present") + F.col("n_missing"))
         draft.write("missing_counts", quality.rank_missing(sized))
         draft.report(

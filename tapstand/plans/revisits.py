@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tapstand.operators.joins import join_labels_left
 from tapstand.operators.merging import upsert
-from tapstand.operators.ordering import one_per_key
 from tapstand.operators.selection import nan_to_null
 from tapstand.plans.inputs import WaterPoints
 from tapstand.schema import KEY
@@ -34,8 +33,8 @@ def upsert_resurveys(
 
 def starting_table(points: WaterPoints) -> DataFrame:
     """One row per known water point, with its label if it has one, before any revisit."""
-    forms, labels = one_per_key(points.values, KEY), one_per_key(points.labels, KEY)
-    return nan_to_null(join_labels_left(forms, labels, KEY)).withColumns(
+    labelled = join_labels_left(points.distinct_forms(), points.distinct_labels(), KEY)
+    return nan_to_null(labelled).withColumns(
         {
             "saved_at": F.lit(None).cast("timestamp"),
             "visit_id": F.lit(None).cast("long"),

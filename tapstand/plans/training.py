@@ -1,12 +1,13 @@
 """Jobs that train status models and score them on water points they have not seen.
 
-The ``fit_*`` jobs hold out a repeatable fifth of the examples, publish a prediction for every
-example, and report the holdout's confusion matrix, precision, recall and F1.
+The ``fit_*`` jobs hold out a repeatable fifth of the examples, publish the model and a prediction
+for every example, and report the holdout's confusion matrix, precision, recall and F1.
 """
 
 import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 from itertools import product
 
 from pyspark.ml import Estimator
@@ -30,6 +31,11 @@ STATUS_TASK = Task([*FEATURES, "pump_age"], STATUS, STATUSES)
 
 MODEL = "model"
 
+# The column that holds each class's predicted probability.
+PROBABILITIES = {label: f"p_{name}" for name, label in CLASSES.items()}
+
+_IDENTITY = [KEY, STATUS, "subset"]
+
 
 def fit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the baseline, a three-class logistic regression."""
@@ -163,25 +169,23 @@ def with_derived_features(forms: DataFrame) -> DataFrame:
 
 def probability_columns() -> list[Column]:
     """A classifier's ``probabilities`` as one ``p_<class>`` column each."""
-    return [F.col("probabilities")[i].alias(f"p_{name}") for i, name in enumerate(CLASSES)]
+    return [F.col("probabilities")[i].alias(name) for i, name in enumerate(PROBABILITIES.values())]
 
 
 def fit_and_assess(
     examples: DataFrame, estimator: Estimator, draft: Draft, balanced: bool = False
 ) -> tuple[Classifier, DataFrame]:
-    """Fit on four fifths of the examples, write ``predictions`` for all, and report the holdout."""
+    """Fit on four fifths, save the model, write ``predictions`` for all and report the holdout."""
     split = train_test_split(examples, KEY)
     in_training = F.col("subset") == TRAIN
     encoder = ShareEncoder.fit(split.filter(in_training), STATUS_TASK)
-    identity = [KEY, STATUS, "subset"]
-    with staged(encoder.transform(split, identity)) as encoded:
+    with staged(encoder.transform(split, _IDENTITY)) as encoded:
         classifier = fit_encoded(encoded.filter(in_training), STATUS, encoder, estimator, balanced)
-        scored = classifier.predict_encoded(encoded)
-        extras = scored.drop(*identity, "probabilities", "predicted").columns
-        predictions = scored.select(*identity, *probability_columns(), "predicted", *extras)
-        predictions = draft.write("predictions", predictions)
-    report_scores(predictions.filter(~in_training).withColumnRenamed(STATUS, "actual"), draft)
-    return classifier, predictions
+        steps = {
+            "predictions": partial(_record_predictions, classifier.predict_encoded(encoded), draft),
+            "model": partial(classifier.save, draft.spark, draft.path(MODEL)),
+        }
+        return classifier, run_together(draft.spark, steps)["predictions"]
 
 
 def rank_candidates(
@@ -214,6 +218,15 @@ def report_scores(outcomes: DataFrame, draft: Draft, by: Sequence[str] = ()) ->
     draft.report(**{name: [row.asDict() for row in rows] for name, rows in found.items()})
 
 
+def _record_predictions(scored: DataFrame, draft: Draft) -> DataFrame:
+    extras = scored.drop(*_IDENTITY, "probabilities", "predicted").columns
+    columns = [*_IDENTITY, *probability_columns(), "predicted", *extras]
+    predictions = draft.write("predictions", scored.select(columns))
+    holdout = predictions.filter(F.col("subset") == HOLDOUT)
+    report_scores(holdout.withColumnRenamed(STATUS, "actual"), draft)
+    return predictions
+
+
 def _fit_job(
     spark: SparkSession,
     data_dir: str,

@@ -77,6 +77,11 @@ MEASURES = [name for name in NUMERIC_FEATURES if not name.endswith("_code")]
 # Measures in which 0 can only mean "not recorded".
 ZERO_MEANS_UNKNOWN = ["construction_year", "population", "gps_height", "longitude"]
 
+POSITION = ("longitude", "latitude")
+
+# Administrative areas from coarse to fine: region, district and ward.
+PLACE_LEVELS = ["region", "lga", "ward"]
+
 
 def _struct(columns: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

@@ -80,6 +80,14 @@ class Draft(Version):
         writes = {name: partial(self.write, name, df) for name, df in tables.items()}
         return run_together(self.spark, writes)
 
+    def build_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """``write_all`` for tables that run Spark jobs while they are being built."""
+
+        def build(name: str) -> DataFrame:
+            return self.write(name, builders[name]())
+
+        return run_together(self.spark, {name: partial(build, name) for name in builders})
+
     def report(self, **facts: object) -> None:
         """Log figures about the run and add them to its ``report.json``."""
         self.facts.update(facts)

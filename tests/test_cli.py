@@ -1,3 +1,5 @@
+import pytest
+
 from tapstand import catalog
 from tapstand.cli import main
 from tapstand.schema import VALUES
@@ -13,7 +15,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == catalog.jobs().keys()
 
 
-def test_from_csv_files_to_published_results(spark, tmp_path, capsys):
+@pytest.mark.parametrize("layout", [[], ["--buckets", "2"]], ids=["plain", "bucketed"])
+def test_from_csv_files_to_published_results(spark, tmp_path, capsys, layout):
     csv_dir, data_dir, output_dir = (tmp_path / name for name in ("csv", "data", "output"))
     csv_dir.mkdir()
     # Made-up forms; the last line is cut off on purpose.
@@ -23,7 +26,7 @@ def test_from_csv_files_to_published_results(spark, tmp_path, capsys):
     resent = [lines[0], csv_line(form(9, basin="first")), csv_line(form(9, basin="corrected"))]
     (csv_dir / "test_values.csv").write_text("\n".join(resent))
 
-    main(["import-csv", str(csv_dir), str(data_dir)])
+    main(["import-csv", str(csv_dir), str(data_dir), *layout])
     assert "train_values: 2 rows" in capsys.readouterr().out
     main(["run", "csv_rejects", str(data_dir)])
     assert "field_count" in capsys.readouterr().out

@@ -4,6 +4,7 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapstand.operators import distributions, joins, ordering, profiling, quality, segments
@@ -44,6 +45,16 @@ def test_top_rows(scores, by, n):
     assert rows(top) == [row for row in places_by_brute_force(scores, bool(by)) if row[-1] <= n]
 
 
+@pytest.mark.parametrize("by", [[], ["the group"]])
+def test_previous_values_and_running_totals_equal_those_of_a_window(scores, any_size, by):
+    order = [F.desc("score"), "id"]
+    window = Window.partitionBy(*by).orderBy(*order)
+    previous = scores.withColumn("previous", F.lag("id").over(window))
+    assert rows(ordering.with_previous(scores, "id", order, by)) == rows(previous)
+    totals = scores.withColumn("total", F.sum("score").over(window))
+    assert rows(ordering.running_totals(scores, order, by, total="score")) == rows(totals)
+
+
 @pytest.mark.parametrize("ascending, expected", [(True, [3, 1, 2, 4]), (False, [1, 3, 2, 4])])
 def test_missing_values_sort_last(spark, ascending, expected):
     df = table(spark, "id int, x double", (1, 5.0), (2, math.nan), (3, -1.0), (4, None))
@@ -99,6 +110,19 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_lar
     assert max(n for _, n in per_task) < 450_000 / 6
 
 
+@pytest.mark.parametrize("crowded", ["'hot'", "NULL"])
+def test_a_lookup_too_large_to_broadcast_spreads_a_crowded_key(spark, as_if_large, crowded):
+    df = spark.range(450_000, numPartitions=16).selectExpr(
+        "'r' AS region", f"if(id % 3 = 0, {crowded}, string(id % 500)) AS ward"
+    )
+    lookup = df.dropna().distinct().withColumn("found", F.col("ward"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = joins.join_lookup(df, lookup, ["region", "ward"], "left")
+        per_task = joined.filter("found <=> ward").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in per_task) == 450_000
+    assert max(n for _, n in per_task) < 450_000 / 6
+
+
 def test_copies_on_both_sides_are_counted_without_being_paired(spark, as_if_large):
     forms = spark.range(300_000).selectExpr("7L AS id", "'a' AS x")
     labels = spark.range(300_000).selectExpr("7L AS id", "'p' AS y")

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tapstand.plans import prediction, training
+from tapstand.plans import diagnostics, prediction, training
 from tapstand.plans.ingest_sql import INGEST_SURVEY_CSV_SQL
 from tapstand.plans.inputs import WaterPoints
 from tapstand.plans.inputs_sql import EXAMPLES
@@ -115,6 +115,30 @@ def test_every_family_beats_guessing_the_majority(spark, medium_dir):
     assert ranking.n_holdout.nunique() == 1
 
 
+def test_a_training_job_saves_the_model_behind_its_predictions(spark, awkward_dir, tmp_path):
+    published = training.fit_logistic(spark, awkward_dir, str(tmp_path))
+    saved = prediction.load_status_model(Output(spark, str(tmp_path)).current())
+    rescored = prediction.score_forms(saved, WaterPoints(spark, awkward_dir).examples())
+    assert rows(rescored) == rows(published.select("id", "predicted", *PROBABILITIES))
+
+
+def test_a_tuned_threshold_finds_more_pumps_to_repair(spark, medium_dir, tmp_path):
+    scores = diagnostics.model_diagnostics(spark, medium_dir, str(tmp_path))
+    scores = scores.toPandas().set_index("label")
+    published = Output(spark, str(tmp_path)).current()
+    untuned = pd.DataFrame(published.read_report()["scores"]).set_index("label")
+    assert scores.support.to_dict() == untuned.support[STATUSES].to_dict()
+    assert scores.roc_auc.min() > 0.65
+    assert scores.f1[NEEDS_REPAIR] > untuned.f1[NEEDS_REPAIR]
+
+    n_holdout = scores.support.sum()
+    assert set(published.read("calibration").toPandas().groupby("label").n.sum()) == {n_holdout}
+    regions = published.read("segment_scores").filter("column_name = 'region'").toPandas()
+    assert 0.95 * n_holdout < regions.n.sum() <= n_holdout
+    accuracy = np.average(regions.accuracy, weights=regions.n)
+    assert accuracy == pytest.approx(untuned.f1["accuracy"], abs=0.01)
+
+
 def stop(*_):
     raise InterruptedError
 
