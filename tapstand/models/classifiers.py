@@ -24,6 +24,7 @@ from tapstand.sources.scratch import shared_folder, staged
 _SEED = 7
 
 # Fitting takes many short passes, in which a task with fewer rows costs more to start than to run.
+# A forest visits each row once per tree.
 _MIN_TASK_ROWS = 20_000
 
 
@@ -138,7 +139,8 @@ def fit_encoded(
     number = (F.array_position(literal_array(encoder.labels), column(target)) - 1).cast("int")
     weights = [sum(sizes) / (n_classes * n) if balanced and n else 1.0 for n in sizes]
     weight = literal_array(weights, "double")[number].alias("weight")
-    most_tasks = sum(sizes) // _MIN_TASK_ROWS + 1
+    n_trees = estimator.getNumTrees() if isinstance(estimator, RandomForestClassifier) else 1
+    most_tasks = sum(sizes) * n_trees // _MIN_TASK_ROWS + 1
 
     def fit(label: Column, n_values: int, output: str) -> Model:
         # Declaring the number of classes saves MLlib a pass, and keeps a class without rows.

@@ -91,14 +91,14 @@ def box_stats(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whis: float = 1.5
 ) -> DataFrame:
     """Quartiles, whiskers and outlier count for each column and group that has values."""
-    frequencies = number_frequencies(drop_null_keys(df, by), cols, by)
+    frequencies = checkpoint(number_frequencies(drop_null_keys(df, by), cols, by))
     return box_stats_of_frequencies(frequencies, ["column_name", *by], whis)
 
 
 def box_stats_of_frequencies(
     frequencies: DataFrame, keys: Sequence[str], whis: float = 1.5
 ) -> DataFrame:
-    """``box_stats`` for each group of a table that has one weighted row per ``value``."""
+    """``box_stats`` for each group of a stored table with one weighted row per ``value``."""
     summary = summarize_frequencies(frequencies, "value", keys, whis)
     return summary.select(*quoted(keys), *BOX_STATISTICS)
 

@@ -13,6 +13,7 @@ from tapstand.operators.reshape import text_frequencies
 from tapstand.operators.segments import top_values
 from tapstand.operators.selection import columns_of_kind
 from tapstand.operators.weights import WEIGHT
+from tapstand.session import run_together
 from tapstand.sources.scratch import broadcast_limit, row_bytes
 
 UNKNOWN_CODE = -1
@@ -54,15 +55,16 @@ class Vocabulary:
         )
         short = table.filter(F.octet_length("value") <= _INLINE_VALUE_BYTES)
         frequent = top_rows(short, [F.desc("n_rows"), "code"], _INLINE_VALUES, ["column_name"])
+        found = run_together(table.sparkSession, {"sizes": sizes.collect, "top": frequent.collect})
 
         self._inline: dict[str, list[Row]] = defaultdict(list)
-        for entry in sorted(frequent.collect(), key=lambda row: row.place):
+        for entry in sorted(found["top"], key=lambda row: row.place):
             self._inline[entry.column_name].append(entry)
 
         self._broadcast: set[str] = set()
         self._shuffled: set[str] = set()
         budget = broadcast_limit(table.sparkSession)
-        for name, n_values, n_bytes in sorted(sizes.collect(), key=lambda row: row.n_bytes):
+        for name, n_values, n_bytes in sorted(found["sizes"], key=lambda row: row.n_bytes):
             if n_values > len(self._inline[name]):
                 budget -= n_bytes
                 (self._broadcast if budget >= 0 else self._shuffled).add(name)

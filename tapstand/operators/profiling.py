@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tapstand.functions import literal_array
@@ -64,14 +64,15 @@ def dtype_counts(df: DataFrame) -> DataFrame:
 def cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """The exact number of distinct values per column, without null and NaN, largest first."""
     cols = data_columns(df) if cols is None else cols
-    counts = count_frequencies(text_frequencies(df, cols), cols).select("column_name", "n_distinct")
+    counts = count_values(df, cols).select("column_name", "n_distinct")
     return number_rows(counts, [F.desc("n_distinct"), "column_name"])
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each column's finite values."""
     cols = columns_of_kind(df, "numeric") if cols is None else cols
-    summary = summarize_frequencies(number_frequencies(df, cols), "value", ["column_name"])
+    frequencies = checkpoint(number_frequencies(df, cols))
+    summary = summarize_frequencies(frequencies, "value", ["column_name"])
     return (
         with_every_column(summary, cols)
         .groupBy("column_name")
@@ -85,24 +86,24 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
 def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, distinct count and most frequent value per column. Ties go to the smallest value."""
     cols = columns_of_kind(df, "categorical") if cols is None else cols
-    counts = count_frequencies(text_frequencies(df, cols), cols)
-    return counts.select("column_name", "n_present", *TEXT_STATISTICS)
+    return count_texts(df, cols).select("column_name", "n_present", *TEXT_STATISTICS)
 
 
 def describe_all(df: DataFrame, key: str | None = None) -> DataFrame:
     """Profile every column but ``key``. Statistics of the other kind of column are null."""
     described = df.drop(key) if key else df
-    numbers, texts = _frequencies(described)
-    return describe_frequencies(described, checkpoint(numbers), texts)
+    numeric, others = _numeric_and_others(described)
+    numbers = checkpoint(number_frequencies(described, numeric))
+    return describe_counted(described, numbers, count_texts(described, others))
 
 
-def describe_frequencies(df: DataFrame, numbers: DataFrame, texts: DataFrame) -> DataFrame:
-    """``describe_all`` from frequency tables already counted; only the schema of ``df`` is read."""
-    numeric = columns_of_kind(df, "numeric")
-    others = [name for name in data_columns(df) if name not in numeric]
-    counts = count_frequencies(texts, others).unionByName(
-        count_frequencies(numbers, numeric).drop(*TEXT_STATISTICS), allowMissingColumns=True
-    )
+def describe_counted(df: DataFrame, numbers: DataFrame, text_counts: DataFrame) -> DataFrame:
+    """``describe_all`` from stored ``number_frequencies`` and the other columns' ``count_texts``.
+
+    Only the schema of ``df`` is read.
+    """
+    number_counts = _per_column(numbers, columns_of_kind(df, "numeric")).agg(*_presence(numbers))
+    counts = text_counts.unionByName(number_counts, allowMissingColumns=True)
     summary = summarize_frequencies(numbers, "value", ["column_name"])
     return (
         counts.join(F.broadcast(column_types(df)), "column_name")
@@ -119,20 +120,27 @@ def describe_frequencies(df: DataFrame, numbers: DataFrame, texts: DataFrame) ->
     )
 
 
+def count_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``n_present``, ``n_missing`` and the exact ``n_distinct`` of columns of any type."""
+    frequencies = text_frequencies(df, cols)
+    distinct = F.count("value").alias("n_distinct")
+    return _per_column(frequencies, cols).agg(*_presence(frequencies), distinct)
+
+
+def count_texts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``count_values`` with each column's most frequent ``top_value`` and its ``top_count``."""
+    return count_frequencies(text_frequencies(df, cols), cols)
+
+
 def count_frequencies(frequencies: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Counts and the top value of each of ``cols``, from one weighted row per column and value."""
-    present = F.col("value").isNotNull()
-    top = F.min(F.when(present, F.struct((-F.col(WEIGHT)).alias("rarity"), "value")))
-    return (
-        with_every_column(frequencies, cols)
-        .groupBy("column_name")
-        .agg(
-            count_rows(frequencies, present).alias("n_present"),
-            count_rows(frequencies, ~present).alias("n_missing"),
-            F.count("value").alias("n_distinct"),
-            top["value"].alias("top_value"),
-            (-top["rarity"]).alias("top_count"),
-        )
+    """``count_texts`` from one weighted row per column and value."""
+    ranked = F.struct((-F.col(WEIGHT)).alias("rarity"), "value")
+    top = F.min(F.when(F.col("value").isNotNull(), ranked))
+    return _per_column(frequencies, cols).agg(
+        *_presence(frequencies),
+        F.count("value").alias("n_distinct"),
+        top["value"].alias("top_value"),
+        (-top["rarity"]).alias("top_count"),
     )
 
 
@@ -176,6 +184,22 @@ def compare_frequencies(
 
 
 def _frequencies(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    numeric = columns_of_kind(df, "numeric")
-    others = [name for name in data_columns(df) if name not in numeric]
+    numeric, others = _numeric_and_others(df)
     return number_frequencies(df, numeric), text_frequencies(df, others)
+
+
+def _numeric_and_others(df: DataFrame) -> tuple[list[str], list[str]]:
+    numeric = columns_of_kind(df, "numeric")
+    return numeric, [name for name in data_columns(df) if name not in numeric]
+
+
+def _per_column(frequencies: DataFrame, cols: Sequence[str]) -> GroupedData:
+    return with_every_column(frequencies, cols).groupBy("column_name")
+
+
+def _presence(frequencies: DataFrame) -> list[Column]:
+    present = F.col("value").isNotNull()
+    return [
+        count_rows(frequencies, present).alias("n_present"),
+        count_rows(frequencies, ~present).alias("n_missing"),
+    ]

@@ -1,28 +1,29 @@
 """Exact quantiles and summaries of groups of any size.
 
 Values are first counted map-side. Spark's ``percentile`` gathers all distinct values of a group in
-one task, so it is used only if those counts measure small. Otherwise they are cut into range
-slices. Row counts per slice show which few slices hold the wanted ranks, and only those are sorted.
+one task, so it is used only if every group measures small. Otherwise each wanted rank is searched
+for without sorting or moving the values: a pass counts them in equal parts of a range, and narrows
+the range to the part that holds the rank. A trillion values take about four passes.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstand.functions import finite
 from tapstand.functions.columns import ColumnOrName
+from tapstand.operators.joins import join_lookup
 from tapstand.operators.ordering import group_key
 from tapstand.operators.weights import WEIGHT, count_rows, tally
-from tapstand.session import shuffle_partitions
-from tapstand.sources.scratch import checkpoint, fits_broadcast
+from tapstand.sources.scratch import broadcast_limit, checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_SLICE = ["_slice", "_group"]
-_MIN_SLICES = 256
+_PARTS_PER_PASS = 4096
+_TASK_BYTES_PER_VALUE = 256
+
+_EXTENT = ["_group", "n", "mean", "min_value", "max_value"]
 
 
 def quantiles(
@@ -35,7 +36,8 @@ def quantiles(
 
     The quantile p is interpolated linearly at the zero-based rank ``p * (n - 1)``.
     """
-    return _ungroup(_store(_frequencies(df, value, by), "_value", by).quantiles(points), by)
+    values = _grouped_values(_frequencies(df, value, by), "_value", by)
+    return _ungroup(_quantiles_per_group(values, points), by)
 
 
 def summarize(
@@ -52,18 +54,21 @@ def summarize(
 def summarize_frequencies(
     frequencies: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1.5
 ) -> DataFrame:
-    """``summarize`` for a weighted table in which a group's values repeat a few times at most."""
-    counted = _store(frequencies, value, by)
-    quartiles = counted.quantiles(QUARTILES)
-    values = counted.values_with(quartiles)
+    """``summarize`` for a weighted table of values. It is read several times, so store it first."""
+    values = _grouped_values(frequencies, value, by)
+    quartiles = _quantiles_per_group(values, QUARTILES)
     x = F.col("_value")
     inside = x.between(*fences(whis))
     squares = F.sum(F.col(WEIGHT) * F.pow(x - F.col("mean"), 2))
-    summary = values.groupBy(quartiles.columns).agg(
-        F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
-        F.least(F.min(F.when(inside, x)), "q1").alias("whisker_low"),
-        F.greatest(F.max(F.when(inside, x)), "q3").alias("whisker_high"),
-        count_rows(values, ~inside).alias("n_outliers"),
+    summary = (
+        join_lookup(values, quartiles, ["_group"])
+        .groupBy(quartiles.columns)
+        .agg(
+            F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
+            F.least(F.min(F.when(inside, x)), "q1").alias("whisker_low"),
+            F.greatest(F.max(F.when(inside, x)), "q3").alias("whisker_high"),
+            count_rows(values, ~inside).alias("n_outliers"),
+        )
     )
     return _ungroup(summary, by)
 
@@ -74,105 +79,97 @@ def fences(whis: float = 1.5) -> tuple[Column, Column]:
     return F.col("q1") - reach, F.col("q3") + reach
 
 
-class _FewValues:
-    """Distinct values that are few enough to broadcast, and so to meet in one task."""
-
-    def __init__(self, counts: DataFrame):
-        self._values = counts
-
-    def quantiles(self, points: Mapping[str, float]) -> DataFrame:
-        found = F.percentile("_value", [float(p) for p in points.values()], F.col(WEIGHT))
-        n, low, high = F.sum(WEIGHT), F.min("_value"), F.max("_value")
-        return self._values.groupBy("_group").agg(
-            *_extent(n, F.sum(F.col(WEIGHT) * F.col("_value")), low, high),
-            *[found[i].alias(name) for i, name in enumerate(points)],
-        )
+def _frequencies(df: DataFrame, value: ColumnOrName, by: Sequence[str]) -> DataFrame:
+    return checkpoint(tally(df, *by, finite(value).alias("_value")))
 
-    def values_with(self, per_group: DataFrame) -> DataFrame:
-        return self._values.join(F.broadcast(per_group), "_group")
-
-
-class _SlicedValues:
-    """Each group's distinct values in range slices, and the ranks that every slice spans."""
-
-    def __init__(self, counts: DataFrame):
-        n_tasks = shuffle_partitions(counts.sparkSession)
-        sliced = counts.repartitionByRange(max(n_tasks, _MIN_SLICES), "_group", "_value")
-        numbered = sliced.withColumn("_slice", F.spark_partition_id())
-        self._values = checkpoint(numbered.coalesce(n_tasks))
-        self._spans = checkpoint(self._measure_spans())
-        self._few_spans = fits_broadcast(self._spans)
-
-    def quantiles(self, points: Mapping[str, float]) -> DataFrame:
-        ranks = {name: (F.col("n") - 1) * float(p) for name, p in points.items()}
-        holds_a_rank = [
-            (F.ceil(rank) >= F.col("_start")) & (F.floor(rank) < F.col("_end"))
-            for rank in ranks.values()
-        ]
-        in_order = Window.partitionBy(*_SLICE).orderBy("_value")
-        running = F.sum(WEIGHT).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        return (
-            self._join_by_slice(self._spans.filter(reduce(or_, holds_a_rank)))
-            .withColumn("_through", F.col("_start") + running)
-            .groupBy("_group", "n", "mean", "min_value", "max_value")
-            .agg(*[_interpolate(rank).alias(name) for name, rank in ranks.items()])
-        )
 
-    def values_with(self, per_group: DataFrame) -> DataFrame:
-        """All values beside a row of their group. Joining by slice keeps large groups split."""
-        return self._join_by_slice(self._hint(self._spans.select(_SLICE)).join(per_group, "_group"))
-
-    def _join_by_slice(self, per_slice: DataFrame) -> DataFrame:
-        return self._values.join(self._hint(per_slice), _SLICE)
-
-    def _hint(self, per_slice: DataFrame) -> DataFrame:
-        return F.broadcast(per_slice) if self._few_spans else per_slice
-
-    def _measure_spans(self) -> DataFrame:
-        group = Window.partitionBy("_group")
-        end = F.sum("rows").over(group.orderBy("_slice"))
-        totals = [F.sum("rows"), F.sum("total"), F.min("low"), F.max("high")]
-        return (
-            self._values.groupBy(_SLICE)
-            .agg(
-                F.sum(WEIGHT).alias("rows"),
-                F.sum(F.col(WEIGHT) * F.col("_value")).alias("total"),
-                F.min("_value").alias("low"),
-                F.max("_value").alias("high"),
-            )
-            .select(
-                *_SLICE,
-                (end - F.col("rows")).alias("_start"),
-                end.alias("_end"),
-                *_extent(*[total.over(group) for total in totals]),
-            )
-        )
+def _grouped_values(frequencies: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    keyed = frequencies.select(group_key(by).alias("_group"), finite(value).alias("_value"), WEIGHT)
+    return keyed.filter(F.col("_value").isNotNull())
 
 
-def _frequencies(df: DataFrame, value: ColumnOrName, by: Sequence[str]) -> DataFrame:
-    return tally(df, *by, finite(value).alias("_value"))
+def _ungroup(per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    keys = [F.col("_group")[name].alias(name) for name in by]
+    return per_group.select(*keys, "*").drop("_group")
 
 
-def _store(frequencies: DataFrame, value: str, by: Sequence[str]) -> _FewValues | _SlicedValues:
-    keyed = frequencies.select(group_key(by).alias("_group"), finite(value).alias("_value"), WEIGHT)
-    stored = checkpoint(keyed.filter("_value IS NOT NULL"))
-    return _FewValues(stored) if fits_broadcast(stored) else _SlicedValues(stored)
+def _quantiles_per_group(values: DataFrame, points: Mapping[str, float]) -> DataFrame:
+    values_per_task = broadcast_limit(values.sparkSession) // _TASK_BYTES_PER_VALUE
+    groups = values.groupBy("_group")
+    extents = checkpoint(groups.agg(*_extent(), F.count("*").alias("_n_values")))
+    if extents.filter(F.col("_n_values") > values_per_task).isEmpty():
+        found = F.percentile("_value", [float(p) for p in points.values()], F.col(WEIGHT))
+        return groups.agg(*_extent(), *[found[i].alias(name) for i, name in enumerate(points)])
+
+    ranks = {name: (F.col("n") - 1) * float(p) for name, p in points.items()}
+    whole_ranks = [rounded(rank) for rank in ranks.values() for rounded in (F.floor, F.ceil)]
+    wanted = extents.withColumn("_rank", F.explode(F.array_distinct(F.array(*whole_ranks))))
+    return (
+        _find_ranks(values, wanted, values_per_task)
+        .groupBy(_EXTENT)
+        .agg(*[_interpolate(rank).alias(name) for name, rank in ranks.items()])
+    )
 
 
-def _extent(n: Column, total: Column, low: Column, high: Column) -> list[Column]:
+def _extent() -> list[Column]:
+    n, low, high = F.sum(WEIGHT), F.min("_value"), F.max("_value")
     # Keeping the mean within the range makes it exact for a constant group.
-    mean = F.greatest(low, F.least(high, total / n))
+    mean = F.greatest(low, F.least(high, F.sum(F.col(WEIGHT) * F.col("_value")) / n))
     return [n.alias("n"), mean.alias("mean"), low.alias("min_value"), high.alias("max_value")]
 
 
+def _find_ranks(values: DataFrame, wanted: DataFrame, values_per_task: int) -> DataFrame:
+    """Add the ``_value`` at each wanted ``_rank`` of a group.
+
+    A search knows the range from ``_low`` to ``_high`` that holds its rank, the ``_n_values`` in
+    that range, and the rows ``_below`` it. It has ended when the range is a single value.
+    """
+    searches = wanted.withColumns(
+        {"_low": F.col("min_value"), "_high": F.col("max_value"), "_below": F.lit(0)}
+    )
+    is_open = F.col("_low") < F.col("_high")
+    while not searches.filter(is_open).isEmpty():
+        narrowed = _narrow(values, searches.filter(is_open), values_per_task)
+        searches = checkpoint(narrowed.unionByName(searches.filter(~is_open)))
+    return searches.withColumnRenamed("_low", "_value")
+
+
+def _narrow(values: DataFrame, searches: DataFrame, values_per_task: int) -> DataFrame:
+    """Move each search on to the part of its range that holds its rank."""
+    ranges = searches.groupBy("_group").agg(
+        F.collect_set(F.struct("_low", "_high", "_n_values")).alias("_ranges")
+    )
+    x, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    # Halving keeps the widest range finite. In a range with few values, each is a part of its own.
+    position = F.floor(F.try_divide(x / 2 - low / 2, high / 2 - low / 2) * _PARTS_PER_PASS)
+    part = F.coalesce(F.when(F.col("_n_values") > values_per_task, position), x)
+    in_order = Window.partitionBy("_group", "_low").orderBy("first")
+    parts = (
+        join_lookup(values, ranges, ["_group"])
+        .select("_group", x, WEIGHT, F.inline("_ranges"))
+        .filter(x.between(low, high))
+        .groupBy("_group", low, part)
+        .agg(
+            F.min(x).alias("first"),
+            F.max(x).alias("last"),
+            F.count("*").alias("n_values"),
+            F.sum(WEIGHT).alias("n_rows"),
+        )
+        .withColumn("earlier_rows", F.sum("n_rows").over(in_order) - F.col("n_rows"))
+    )
+    below = F.col("_below") + F.col("earlier_rows")
+    part_as_range = {"_low": F.col("first"), "_high": F.col("last"), "_n_values": F.col("n_values")}
+    return (
+        searches.join(parts, ["_group", "_low"])
+        .filter(F.col("_rank").between(below, below + F.col("n_rows") - 1))
+        .withColumns({**part_as_range, "_below": below})
+        .select(searches.columns)
+    )
+
+
 def _interpolate(rank: Column) -> Column:
     below, above = (
-        F.min(F.when(F.col("_through") > whole, F.col("_value")))
+        F.min(F.when(F.col("_rank") == whole, F.col("_value")))
         for whole in (F.floor(rank), F.ceil(rank))
     )
     return below + (above - below) * (rank - F.floor(rank))
-
-
-def _ungroup(per_group: DataFrame, by: Sequence[str]) -> DataFrame:
-    keys = [F.col("_group")[name].alias(name) for name in by]
-    return per_group.select(*keys, "*").drop("_group")

@@ -48,8 +48,10 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "filled": filled,
         "log": F.when(F.col("column_name") == "amount_tsh", log_scale(filled)),
     }
-    values = frequencies.withColumns(variants).unpivot(
-        ["column_name", WEIGHT], list(variants), "variant", "value"
+    values = (
+        checkpoint(frequencies)
+        .withColumns(variants)
+        .unpivot(["column_name", WEIGHT], list(variants), "variant", "value")
     )
     return distributions.box_stats_of_frequencies(values, ["variant", "column_name"])
 

@@ -7,8 +7,7 @@ from tapstand.errors import DataCheckError
 from tapstand.functions import age_at_event, age_at_year, cut, flag, lowercase, percent, valid_age
 from tapstand.operators import cleaning, names, quality
 from tapstand.operators.joins import join_labels, union_tagged
-from tapstand.operators.profiling import count_frequencies
-from tapstand.operators.reshape import text_frequencies
+from tapstand.operators.profiling import count_values
 from tapstand.operators.selection import drop_columns, drop_unlabelled, nan_to_null
 from tapstand.operators.weights import count_rows
 from tapstand.plans.inputs import POPULATION_BANDS, POPULATION_EDGES, WaterPoints, recorded_on
@@ -135,6 +134,5 @@ def _count_zeros(df: DataFrame) -> dict[str, int]:
 
 def _distinct_and_missing(df: DataFrame) -> dict[str, dict]:
     share = percent("n_missing", F.col("n_present") + F.col("n_missing"), decimals=2)
-    counts = count_frequencies(text_frequencies(df, df.columns), df.columns)
-    rows = counts.select("column_name", "n_distinct", share).collect()
+    rows = count_values(df, df.columns).select("column_name", "n_distinct", share).collect()
     return {name: {"n_distinct": n, "pct_missing": pct} for name, n, pct in rows}

@@ -13,7 +13,7 @@ from tapstand.operators.distributions import box_stats_of_frequencies, histogram
 from tapstand.operators.joins import union_tagged
 from tapstand.operators.reshape import number_frequencies, text_frequencies
 from tapstand.operators.segments import crosstab_stacked, value_counts
-from tapstand.operators.selection import columns_of_kind, nan_to_null
+from tapstand.operators.selection import columns_of_kind, existing_columns, nan_to_null
 from tapstand.operators.weights import count_rows, data_columns, select_weighted, tally
 from tapstand.plans.audits import ID_BUCKET_SIZE, OFTEN_ZERO
 from tapstand.plans.charts import CHARTED_MEASURES
@@ -30,35 +30,42 @@ FREE_TEXT = ["funder", "installer", "wpt_name", "subvillage", "scheme_name"]
 def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every column of the labelled forms, and publish the tables behind the usual charts.
 
-    The forms are boiled down once to value frequencies per status. The ``profile`` and all other
-    tables but the missing-value matrix are derived from those. Columns that the input lacks are
-    skipped.
+    The charted columns are boiled down once to value frequencies per status, which serve both the
+    ``profile`` and the charts. Columns that the input lacks are skipped.
     """
     points = WaterPoints(spark, data_dir, as_stored=True)
     joined = points.counted("left").drop(KEY)
     numeric = columns_of_kind(joined, "numeric")
-    categorical = columns_of_kind(joined, "categorical")
+    charted = existing_columns(joined, [*CHARTED_CATEGORIES, LABEL])
+    others = [name for name in data_columns(joined) if name not in numeric + charted]
     by_status = joined.withColumn(STATUS, lowercase(LABEL))
-    frequencies = {
-        "numbers": partial(checkpoint, number_frequencies(by_status, numeric, [STATUS])),
-        "texts": partial(checkpoint, text_frequencies(by_status, categorical, [STATUS])),
-    }
-    numbers, texts = run_together(spark, frequencies).values()
-    overall = [tally(table, "column_name", "value") for table in (numbers, texts)]
-    builders = {
-        "profile": lambda: profiling.describe_frequencies(joined, *overall),
-        "missing_matrix": lambda: quality.missing_matrix(points.gaps("left"), KEY, ID_BUCKET_SIZE),
-        **_chart_builders(numbers, texts),
-    }
+    gaps = quality.missing_matrix(points.gaps("left"), KEY, ID_BUCKET_SIZE)
 
     with Output.of_job(spark, "dataset_profile", output_dir).publish() as draft:
+        scans = {
+            "numbers": partial(checkpoint, number_frequencies(by_status, numeric, [STATUS])),
+            "texts": partial(checkpoint, text_frequencies(by_status, charted, [STATUS])),
+            "other_counts": partial(checkpoint, profiling.count_texts(joined, others)),
+            "gaps": partial(draft.write, "missing_matrix", gaps),
+            "test_shape": profiling.shape(points.test_values.drop(KEY)).first,
+        }
+        found = run_together(spark, scans)
+        numbers, texts = found["numbers"], found["texts"]
+        charted_counts = profiling.count_frequencies(tally(texts, "column_name", "value"), charted)
+        text_counts = charted_counts.unionByName(found["other_counts"])
+        builders = {
+            "profile": partial(profiling.describe_counted, joined, numbers, text_counts),
+            **_chart_builders(numbers, texts),
+        }
         profile = draft.build_all(builders)["profile"]
+
         sized = profile.withColumn("n_rows", F.col("n_present") + F.col("n_missing"))
         draft.write("missing_counts", quality.rank_missing(sized))
+        columns = sized.collect()
         draft.report(
-            joined={"n_rows": sized.first().n_rows, "n_columns": len(data_columns(joined))},
-            test=profiling.shape(points.test_values.drop(KEY)).first().asDict(),
-            columns_per_type=dict(profiling.dtype_counts(joined).collect()),
+            joined={"n_rows": columns[0].n_rows, "n_columns": len(columns)},
+            test=found["test_shape"].asDict(),
+            columns_per_type=Counter(column.data_type for column in columns),
         )
     return profile
 

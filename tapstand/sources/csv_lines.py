@@ -46,6 +46,9 @@ MISSING_TOKENS = (
     "null",
 )
 
+# Printable ASCII without quotes. Most lines are like this, and can simply be cut at their commas.
+_PLAIN_LINE = r"\A[ !#-~]*+\z"
+
 # A bare or quoted RFC 4180 field and its comma. Possessive quantifiers keep matching linear.
 _NEXT_FIELD = r'\G([^",\r\n]*+|(?:"[^"]*+")++),'
 
@@ -74,12 +77,13 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``: the unquoted texts with null for gaps, or null if the line is malformed."""
-    raw = F.col("_raw")
-    matches = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_NEXT_FIELD))
+    line, raw = F.col("line"), F.col("_raw")
+    matches = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    matched = _compute_once(lines, "_raw", F.when(~line.rlike(_PLAIN_LINE), matches))
     # Matching stops at the first flaw, so only a well-formed line is covered in full.
-    well_formed = (F.array_join(raw, ",") == F.col("line")) & ~F.col("line").rlike(_CONTROL)
-    fields = F.when(well_formed, F.transform(F.transform(raw, _unquote), blank_missing))
-    return _compute_once(_compute_once(lines, "_raw", matches), "fields", fields).drop("_raw")
+    well_formed = (F.array_join(raw, ",") == line) & ~line.rlike(_CONTROL)
+    texts = F.when(raw.isNull(), F.split(line, ",")).when(well_formed, F.transform(raw, _unquote))
+    return _compute_once(matched, "fields", F.transform(texts, blank_missing)).drop("_raw")
 
 
 def check_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:

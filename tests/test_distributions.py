@@ -1,4 +1,5 @@
 import math
+import sys
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from tapstand.operators import distributions
 from tapstand.operators.quantiles import quantiles, summarize
 from tapstand.operators.weights import WEIGHT
 from tapstand.session import temporary_settings
+from tapstand.sources.scratch import BROADCAST_BYTES
 from tests.support import AS_IF_LARGE, rows, table, values
 
 POINTS = {"least": 0, "tenth": 0.1, "half": 0.5, "nearly_all": 0.999, "most": 1}
@@ -39,7 +41,7 @@ def test_quantiles_of_skewed_groups_agree_with_numpy(spark, any_size):
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(-5, 5), st.integers(1, 40)), min_size=1, max_size=12))
-def test_sliced_quantiles_honour_weights(spark, weighted):
+def test_searched_quantiles_honour_weights(spark, weighted):
     df = table(spark, f"x long, {WEIGHT} long", *weighted)
     with temporary_settings(spark, AS_IF_LARGE):
         found = quantiles(df, "x", [], POINTS).first()
@@ -47,6 +49,18 @@ def test_sliced_quantiles_honour_weights(spark, weighted):
     assert [found[point] for point in POINTS] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("limit", [0, 20_000])
+def test_the_rank_search_copes_with_extremes_and_neighbouring_doubles(spark, limit):
+    tiniest, largest = math.ulp(0), sys.float_info.max
+    crowd = [1 + step * math.ulp(1) for step in range(196)]
+    data = sorted([-largest, 0.0, tiniest, *crowd, 1e150, largest])
+    ranks = [0, 1, 2, 100, 199, 200]
+    points = {f"rank_{rank}": rank / 200 for rank in ranks}
+    with temporary_settings(spark, {BROADCAST_BYTES: str(limit)}):
+        found = quantiles(numbers(spark, data), "x", [], points).first()
+    assert [found[name] for name in points] == [data[rank] for rank in ranks]
+
+
 @pytest.mark.parametrize("data", [[0, 1, 2, 2.5, 7.9, 8], [3, 3]])
 def test_histogram_agrees_with_numpy(spark, data):
     bars = distributions.histogram(numbers(spark, [*data, None, math.nan, -math.inf]), ["x"], 4)
