@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
@@ -21,6 +22,8 @@ from tapstand.session import run_together
 from tapstand.sources.files import Location
 from tapstand.sources.scratch import shared_folder, staged
 
+SAMPLE_WEIGHT = "_sample_weight"
+
 _SEED = 7
 
 # Fitting takes many short passes, in which a task with fewer rows costs more to start than to run.
@@ -49,7 +52,7 @@ def forest(**params) -> RandomForestClassifier:
 
 
 def boosted(**params) -> GBTClassifier:
-    """Gradient-boosted trees. MLlib's are binary, so each class is fitted against the rest."""
+    """Gradient-boosted trees. MLlib's are binary, so classes are told apart one at a time."""
     estimator = GBTClassifier(
         maxIter=10, maxDepth=4, stepSize=0.5, minInstancesPerNode=10, seed=_SEED
     )
@@ -63,8 +66,8 @@ FAMILIES = {"logistic": logistic, "tree": tree, "forest": forest, "boosted": boo
 class Classifier:
     """An encoder and the MLlib models behind it.
 
-    ``models`` holds one multiclass model, or one binary model per class. Without any, every row
-    gets the class shares of the training rows, which is the majority baseline.
+    ``models`` holds one multiclass model, or one binary model per question of ``class_chain``.
+    Without any, every row gets the class shares of the training rows: the majority baseline.
     """
 
     encoder: ShareEncoder
@@ -101,11 +104,35 @@ class Classifier:
     def _combine(self, outputs: list[str]) -> Column:
         if not outputs:
             return literal_array(self.encoder.class_shares, "double")
-        if len(outputs) == 1:
+        if not isinstance(self.models[0], GBTClassificationModel):
             return vector_to_array(F.col(outputs[0]))
-        scores = [vector_to_array(F.col(name))[1] for name in outputs]
-        total = sum(scores)
-        return F.array(*[score / total for score in scores])
+        chances = dict.fromkeys(self.encoder.labels, F.lit(0.0))
+        *asked, last = class_chain(self.encoder)
+        undecided = F.lit(1.0)
+        for label, name in zip(asked, outputs, strict=True):
+            answer = vector_to_array(F.col(name))
+            chances[label], undecided = undecided * answer[1], undecided * answer[0]
+        chances[last] = undecided
+        return F.array(*chances.values())
+
+
+def class_chain(encoder: ShareEncoder) -> list[str]:
+    """The training classes, largest first, as binary models ask: this class, or a later one?
+
+    Each question is learned from fewer rows than the one before, which is half the work of fitting
+    every class against the rest, and the answers multiply to probabilities that sum to 1.
+    """
+    sizes = dict(zip(encoder.labels, encoder.class_sizes))
+    return sorted(filter(sizes.get, sizes), key=sizes.get, reverse=True)
+
+
+def chain_questions(encoded: DataFrame, target: str, encoder: ShareEncoder) -> list[DataFrame]:
+    """The rows that reach each question of ``class_chain``, with their answer as ``label``."""
+    chain, truth = class_chain(encoder), column(target)
+    return [
+        _labelled(encoded.filter(truth.isin(chain[step:])), truth == asked, 2)
+        for step, asked in enumerate(chain[:-1])
+    ]
 
 
 def fit_classifier(
@@ -138,19 +165,24 @@ def fit_encoded(
     shared_folder(encoded.sparkSession)
     number = (F.array_position(literal_array(encoder.labels), column(target)) - 1).cast("int")
     weights = [sum(sizes) / (n_classes * n) if balanced and n else 1.0 for n in sizes]
-    weight = literal_array(weights, "double")[number].alias("weight")
+    weighted = encoded.withColumn(SAMPLE_WEIGHT, F.get(literal_array(weights, "double"), number))
     n_trees = estimator.getNumTrees() if isinstance(estimator, RandomForestClassifier) else 1
     most_tasks = sum(sizes) * n_trees // _MIN_TASK_ROWS + 1
 
-    def fit(label: Column, n_values: int, output: str) -> Model:
-        # Declaring the number of classes saves MLlib a pass, and keeps a class without rows.
-        declared = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
-        label = label.cast("double").alias("label", metadata=declared)
-        rows = encoded.filter(number >= 0).select(label, "features", weight)
-        model = estimator.copy().setWeightCol("weight").fit(rows.coalesce(most_tasks))
+    def fit(rows: DataFrame, output: str) -> Model:
+        model = estimator.copy().setWeightCol(SAMPLE_WEIGHT).fit(rows.coalesce(most_tasks))
         return model.setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")
 
-    if not isinstance(estimator, GBTClassifier):
-        return Classifier(encoder, [fit(number, len(sizes), "_probability")])
-    fits = {k: partial(fit, number == k, 2, f"_probability{k}") for k in range(len(sizes))}
+    if isinstance(estimator, GBTClassifier):
+        problems = chain_questions(weighted, target, encoder)
+    else:
+        problems = [_labelled(weighted.filter(number >= 0), number, len(sizes))]
+    fits = {k: partial(fit, rows, f"_probability{k}") for k, rows in enumerate(problems)}
     return Classifier(encoder, list(run_together(encoded.sparkSession, fits).values()))
+
+
+def _labelled(weighted: DataFrame, label: Column, n_values: int) -> DataFrame:
+    # Declaring the number of classes saves MLlib a pass, and keeps a class without rows.
+    declared = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+    label = label.cast("double").alias("label", metadata=declared)
+    return weighted.select(label, "features", SAMPLE_WEIGHT)

@@ -4,6 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import chain
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -47,46 +48,58 @@ class ShareEncoder:
     shares: dict[str, dict[str, list[float]]]
 
     @classmethod
-    def fit(
+    def fit(cls, train: DataFrame, task: Task, **limits: int) -> "ShareEncoder":
+        """Learn from all rows of ``train``. ``limits`` are those of ``fit_each``."""
+        return cls.fit_each(train, task, [F.lit(True)], **limits)[0]
+
+    @classmethod
+    def fit_each(
         cls,
-        train: DataFrame,
+        examples: DataFrame,
         task: Task,
+        subsets: Sequence[Column],
         min_rows: int = MIN_CATEGORY_ROWS,
         max_categories: int = MAX_CATEGORIES,
-    ) -> "ShareEncoder":
-        require_columns(train, [*task.features, task.target])
-        numeric = [name for name in columns_of_kind(train, "numeric") if name in task.features]
+    ) -> list["ShareEncoder"]:
+        """One encoder per condition, each learned from its own rows only, in shared passes."""
+        require_columns(examples, [*task.features, task.target])
+        numeric = [name for name in columns_of_kind(examples, "numeric") if name in task.features]
         categorical = [name for name in task.features if name not in numeric]
-        classes = {f"_n{i}": column(task.target) == label for i, label in enumerate(task.labels)}
-
-        totals = train.select(
-            F.array(*map(F.count_if, classes.values())),
-            F.array(*[F.avg(finite(name)) for name in numeric]),
-        )
-        counts = split_frequencies(stringify(train, categorical), categorical, classes)
-        frequent = top_rows(
-            counts.withColumn("n", F.expr(" + ".join(classes))).filter(F.col("n") >= min_rows),
-            [F.desc("n"), "value"],
-            max_categories,
-            by=["column_name"],
-        )
-        found = run_together(train.sparkSession, {"totals": totals.first, "top": frequent.collect})
-
-        sizes, means = found["totals"]
-        encoder = cls(
-            labels=list(task.labels),
-            class_sizes=sizes,
-            means={name: mean or 0.0 for name, mean in zip(numeric, means)},
-            shares={name: {} for name in categorical},
+        classes = [[rows & (column(task.target) == c) for c in task.labels] for rows in subsets]
+
+        totals = examples.select(
+            [
+                F.struct(
+                    F.array(*map(F.count_if, in_class)),
+                    F.array(*[F.avg(F.when(rows, finite(name))) for name in numeric]),
+                )
+                for rows, in_class in zip(subsets, classes)
+            ]
         )
-        for row in sorted(found["top"], key=lambda row: row.place):
+        counts = _count_categories(examples, categorical, classes).filter(F.col("n") >= min_rows)
+        order, group = [F.desc("n"), "value"], ["subset", "column_name"]
+        frequent = top_rows(counts, order, max_categories, group)
+        passes = {"totals": totals.first, "frequent": frequent.collect}
+        found = run_together(examples.sparkSession, passes)
+
+        encoders = [
+            cls(
+                labels=list(task.labels),
+                class_sizes=sizes,
+                means={name: mean or 0.0 for name, mean in zip(numeric, means)},
+                shares={name: {} for name in categorical},
+            )
+            for sizes, means in found["totals"]
+        ]
+        for row in sorted(found["frequent"], key=lambda row: row.place):
+            encoder = encoders[row.subset]
             shrunk = [
-                (row[count] + _PRIOR_ROWS * prior) / (row.n + _PRIOR_ROWS)
-                for count, prior in zip(classes, encoder.class_shares)
+                (count + _PRIOR_ROWS * prior) / (row.n + _PRIOR_ROWS)
+                for count, prior in zip(row.counts, encoder.class_shares)
             ]
             # The shares sum to 1, so the first adds nothing.
             encoder.shares[row.column_name][row.value] = shrunk[1:]
-        return encoder
+        return encoders
 
     @property
     def class_shares(self) -> list[float]:
@@ -119,3 +132,17 @@ class ShareEncoder:
         found = look_up_each(self.shares, "array<double>")
         categories = F.flatten(F.transform(found, lambda shares: F.coalesce(shares, overall)))
         return array_to_vector(F.concat(numbers, categories)).alias("features")
+
+
+def _count_categories(
+    examples: DataFrame, cols: Sequence[str], classes: Sequence[Sequence[Column]]
+) -> DataFrame:
+    """Per ``subset``, column and value: the ``counts`` of its classes and their sum ``n``."""
+    names = [[f"_n{s}_{c}" for c in range(len(in_class))] for s, in_class in enumerate(classes)]
+    parts = dict(zip(chain(*names), chain(*classes)))
+    per_subset = ", ".join(
+        f"struct({s} AS subset, array({', '.join(counts)}) AS counts, {' + '.join(counts)} AS n)"
+        for s, counts in enumerate(names)
+    )
+    frequencies = split_frequencies(stringify(examples, cols), cols, parts)
+    return frequencies.selectExpr("column_name", "value", f"inline(array({per_subset}))")

@@ -48,7 +48,7 @@ def fit_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def fit_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train gradient-boosted trees, each class against the rest."""
+    """Train gradient-boosted trees for the three classes."""
     return _fit_job(spark, data_dir, output_dir, "fit_boosted", classifiers.boosted())
 
 

@@ -42,6 +42,12 @@ def test_rare_categories_cannot_leak_their_labels(examples):
     assert (encoder.class_sizes, encoder.means) == ([200] * 3, {"the size": 5, "constant": 1})
 
 
+def test_encoders_fitted_together_equal_those_fitted_apart(examples):
+    subsets = [F.col("id") < 200, F.col("label") != "a", F.col("id") < 0]
+    apart = [ShareEncoder.fit(examples.filter(subset), TASK) for subset in subsets]
+    assert ShareEncoder.fit_each(examples, TASK, subsets) == apart
+
+
 @pytest.mark.parametrize("family", SMALL_MODELS)
 def test_a_saved_model_predicts_as_before_and_drops_no_row(spark, examples, tmp_path, family):
     fitted = fit_classifier(examples, TASK, SMALL_MODELS[family]())
@@ -68,6 +74,14 @@ def test_features_of_one_kind_and_a_class_without_rows(examples, features):
     assert fitted.predict(train, ["label"]).filter("label != predicted").count() == 0
 
 
+def test_boosted_trees_give_a_class_without_rows_no_chance(examples):
+    train = examples.filter("label = 'c' OR (label = 'b' AND id < 300)")
+    fitted = fit_classifier(train, TASK, SMALL_MODELS["boosted"]())
+    assert classifiers.class_chain(fitted.encoder) == ["c", "b"]
+    for label, chances, predicted in fitted.predict(train, ["label"]).collect():
+        assert (predicted, chances[0], sum(chances)) == (label, 0, pytest.approx(1))
+
+
 @pytest.mark.parametrize("used, expected", [("label = 'b'", [0, 1, 0]), ("false", [1 / 3] * 3)])
 def test_with_nothing_to_tell_apart_the_class_shares_are_the_model(examples, used, expected):
     fitted = fit_classifier(examples.filter(used), TASK, classifiers.boosted())
