@@ -12,7 +12,7 @@ from tapstand.operators.quantiles import fences, quantiles, summarize, summarize
 from tapstand.operators.reshape import number_frequencies, stack_numbers
 from tapstand.operators.selection import drop_null_keys
 from tapstand.operators.weights import WEIGHT, tally
-from tapstand.sources.scratch import checkpoint
+from tapstand.sources.scratch import checkpoint, scratch_table
 
 Ranges = Mapping[str, tuple[float, float]]
 
@@ -91,7 +91,7 @@ def box_stats(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whis: float = 1.5
 ) -> DataFrame:
     """Quartiles, whiskers and outlier count for each column and group that has values."""
-    frequencies = checkpoint(number_frequencies(drop_null_keys(df, by), cols, by))
+    frequencies = scratch_table(number_frequencies(drop_null_keys(df, by), cols, by))
     return box_stats_of_frequencies(frequencies, ["column_name", *by], whis)
 
 

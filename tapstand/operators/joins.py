@@ -81,7 +81,7 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> D
     stored = checkpoint(df)
     if fits_one_task(stored):
         group = Window.partitionBy(*quoted(keys))
-        return stored.coalesce(1).withColumns({n: total.over(group) for n, total in totals.items()})
+        return stored.withColumns({name: total.over(group) for name, total in totals.items()})
     if not keys:
         return stored.withColumns({n: stored.agg(total).scalar() for n, total in totals.items()})
     keyed = stored.withColumn("_group", group_key(keys))

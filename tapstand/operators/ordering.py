@@ -88,7 +88,7 @@ def rank_rows(
     if not fits_one_task(ordered):
         ranked = _rank_across_slices(ordered.withColumn("_group", group_key(by)), name)
     elif by:
-        ranked = number_rows(ordered.coalesce(1), ["_row"], by, name)
+        ranked = number_rows(ordered, ["_row"], by, name)
     else:
         ranked = ordered.withColumn(name, F.col("_row") + 1)
     return ranked.select(*quoted(df.columns), F.col(name).cast("long"))

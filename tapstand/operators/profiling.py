@@ -1,11 +1,11 @@
 """Describe a table column by column, in a number of scans that does not grow with its width."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tapstand.functions import literal_array
 from tapstand.operators.joins import union_tagged
 from tapstand.operators.ordering import number_rows
 from tapstand.operators.quality import missing_counts
@@ -17,7 +17,8 @@ from tapstand.operators.reshape import (
 )
 from tapstand.operators.selection import columns_of_kind
 from tapstand.operators.weights import WEIGHT, count_rows, data_columns
-from tapstand.sources.scratch import checkpoint
+from tapstand.session import run_together
+from tapstand.sources.scratch import scratch_table
 from tapstand.sources.tables import small_table
 
 NUMBER_STATISTICS = ["mean", "std", "min_value", "q1", "median", "q3", "max_value"]
@@ -40,12 +41,10 @@ def shape(df: DataFrame) -> DataFrame:
 
 def column_info(df: DataFrame) -> DataFrame:
     """Each column's position from 1, name, type and number of values that are not missing."""
-    types = literal_array(kind for name, kind in df.dtypes if name != WEIGHT)
-    return missing_counts(df).select(
-        (F.col("position") + 1).alias("column_no"),
-        "column_name",
-        types[F.col("position")].alias("data_type"),
-        (F.col("n_rows") - F.col("n_missing")).alias("n_present"),
+    return (
+        missing_counts(df)
+        .join(F.broadcast(column_types(df)), "column_name")
+        .selectExpr("column_no", "column_name", "data_type", "n_rows - n_missing AS n_present")
     )
 
 
@@ -71,7 +70,7 @@ def cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each column's finite values."""
     cols = columns_of_kind(df, "numeric") if cols is None else cols
-    frequencies = checkpoint(number_frequencies(df, cols))
+    frequencies = scratch_table(number_frequencies(df, cols))
     summary = summarize_frequencies(frequencies, "value", ["column_name"])
     return (
         with_every_column(summary, cols)
@@ -93,7 +92,7 @@ def describe_all(df: DataFrame, key: str | None = None) -> DataFrame:
     """Profile every column but ``key``. Statistics of the other kind of column are null."""
     described = df.drop(key) if key else df
     numeric, others = _numeric_and_others(described)
-    numbers = checkpoint(number_frequencies(described, numeric))
+    numbers = scratch_table(number_frequencies(described, numeric))
     return describe_counted(described, numbers, count_texts(described, others))
 
 
@@ -147,7 +146,7 @@ def count_frequencies(frequencies: DataFrame, cols: Sequence[str]) -> DataFrame:
 def profile_compare(df: DataFrame, after: DataFrame) -> DataFrame:
     """Each column's gaps, distinct values, mean, deviation, median and maximum, side by side."""
     stages = {"before": df, "after": after}
-    counted = {stage: [checkpoint(f) for f in _frequencies(t)] for stage, t in stages.items()}
+    counted = {stage: stored_frequencies(table) for stage, table in stages.items()}
     return compare_frequencies(
         numbers=union_tagged({stage: numbers for stage, (numbers, _) in counted.items()}, "stage"),
         texts=union_tagged({stage: texts for stage, (_, texts) in counted.items()}, "stage"),
@@ -183,9 +182,15 @@ def compare_frequencies(
     return parts.groupBy("column_name").agg(*side_by_side)
 
 
-def _frequencies(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stored_frequencies(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Value frequencies, gaps included, of a table's numeric columns and of its others."""
     numeric, others = _numeric_and_others(df)
-    return number_frequencies(df, numeric), text_frequencies(df, others)
+    counts = {
+        "numbers": partial(scratch_table, number_frequencies(df, numeric)),
+        "texts": partial(scratch_table, text_frequencies(df, others)),
+    }
+    stored = run_together(df.sparkSession, counts)
+    return stored["numbers"], stored["texts"]
 
 
 def _numeric_and_others(df: DataFrame) -> tuple[list[str], list[str]]:

@@ -1,18 +1,20 @@
 """Audit a table: gaps, placeholder zeros, duplicates, broken rules and lossy joins."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstand.errors import DataCheckError
-from tapstand.functions import column, floor_divide, percent, quote, quoted
-from tapstand.functions.columns import ColumnOrName
+from tapstand.functions import column, floor_divide, literal_array, percent, quote, quoted
 from tapstand.operators.joins import union_tagged
 from tapstand.operators.ordering import number_rows, top_rows
-from tapstand.operators.reshape import count_matches
+from tapstand.operators.reshape import count_matches, with_every_column
 from tapstand.operators.selection import columns_of_kind, drop_null_keys, nan_to_null
-from tapstand.operators.weights import WEIGHT, count_rows, data_columns, tally
+from tapstand.operators.weights import WEIGHT, count_rows, data_columns, tally, weight_of
 
 _BITS_PER_WORD = 63
 
@@ -35,17 +37,34 @@ def missing_cells(df: DataFrame, cols: Sequence[str]) -> Column:
 
 def require_complete(df: DataFrame) -> None:
     """Raise ``DataCheckError`` if any value is missing."""
-    if not df.filter(" OR ".join(missing_tests(df, df.columns).values())).isEmpty():
+    # Asked on its own, the question of nulls is answered by the footers of Parquet files.
+    searches = [" OR ".join(f"{name} IS NULL" for name in quoted(df.columns))]
+    if floating := columns_of_kind(df, "floating"):
+        searches.append(" OR ".join(f"isnan({name})" for name in quoted(floating)))
+    if reduce(DataFrame.union, map(df.filter, searches)).count():
         (columns,) = missing_totals(df).select("columns_with_missing").first()
         raise DataCheckError(f"values are missing in {columns}")
 
 
 def missing_counts(
-    df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[ColumnOrName] = ()
+    df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``n_missing`` and ``n_rows`` per group and column. Zeros and empty text are not missing."""
-    tests = missing_tests(df, data_columns(df) if cols is None else cols)
-    return count_matches(df, tests, "column_name", by).withColumnRenamed("n", "n_missing")
+    """``n_missing`` and ``n_rows`` per group and column. Zeros and empty text are not missing.
+
+    Rows are counted by their pattern of gaps, and only the patterns are taken apart by column.
+    """
+    cols = [name for name in data_columns(df) if name not in by] if cols is None else cols
+    words = _gap_words(df, cols)
+    word, bit = f"int(pos / {_BITS_PER_WORD})", f"pos % {_BITS_PER_WORD}"
+    is_gap = F.expr(f"bit_get(array({', '.join(words)})[{word}], {bit}) = 1")
+    cells = tally(df.withColumns(words), *by, *words).select(
+        "*", F.posexplode(literal_array(cols)).alias("pos", "column_name")
+    )
+    return (
+        (cells if by else with_every_column(cells, cols))
+        .groupBy(*quoted(by), "column_name")
+        .agg(count_rows(cells).alias("n_rows"), count_rows(cells, is_gap).alias("n_missing"))
+    )
 
 
 def missing_report(df: DataFrame, only_missing: bool = True) -> DataFrame:
@@ -75,14 +94,9 @@ def missing_totals(df: DataFrame) -> DataFrame:
 def missing_matrix(df: DataFrame, key: str, bucket_size: int = 1000) -> DataFrame:
     """Where the gaps lie: each column's missing share per range of ``bucket_size`` keys."""
     bucket = f"{key}_bucket"
-    cols = [name for name in data_columns(df) if name != key]
-    return missing_counts(df, cols, [floor_divide(key, bucket_size).alias(bucket)]).select(
-        quote(bucket),
-        "column_name",
-        "n_rows",
-        "n_missing",
-        (F.col("n_missing") / F.col("n_rows")).alias("share_missing"),
-    )
+    bucketed = df.withColumn(bucket, floor_divide(key, bucket_size)).drop(key)
+    counts = missing_counts(bucketed, by=[bucket])
+    return counts.withColumn("share_missing", F.col("n_missing") / F.col("n_rows"))
 
 
 def pack_gaps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -90,15 +104,7 @@ def pack_gaps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     A report on gaps needs nothing more, so a join before it can shuffle a few bytes per row.
     """
-    tests = list(missing_tests(df, cols).values())
-    words = [
-        " + ".join(
-            f"if({test}, {1 << bit}L, 0L)"
-            for bit, test in enumerate(tests[start : start + _BITS_PER_WORD])
-        )
-        for start in range(0, len(tests), _BITS_PER_WORD)
-    ]
-    return df.withColumns({f"_gaps{i}": F.expr(word) for i, word in enumerate(words)}).drop(*cols)
+    return df.withColumns(_gap_words(df, cols)).drop(*cols)
 
 
 def unpack_gaps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -152,9 +158,26 @@ def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     Rows are compared on ``subset``, by default on everything. NaN counts as null, and null equals
     null.
     """
-    sets = tally(nan_to_null(df), *(data_columns(df) if subset is None else subset))
-    counts = sets.agg(count_rows(sets).alias("n_rows"), F.count("*").alias("n_distinct"))
-    return counts.withColumn("n_duplicates", F.col("n_rows") - F.col("n_distinct"))
+    compared = data_columns(df) if subset is None else subset
+    return nested_duplicate_counts(df, {"subset": compared}).drop("compared")
+
+
+def nested_duplicate_counts(df: DataFrame, subsets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``duplicate_count`` for each ``compared`` set of columns, which lies within the one before.
+
+    Each comparison starts from the different rows that the one before has left.
+    """
+    rows = nan_to_null(df).withColumn(WEIGHT, weight_of(df))
+    counters = [f"_distinct{i}" for i in range(len(subsets))]
+    for i, cols in enumerate(subsets.values()):
+        sums = [F.sum(name).alias(name) for name in [WEIGHT, *counters[:i]]]
+        rows = rows.groupBy(quoted(cols)).agg(*sums, F.lit(1).alias(counters[i]))
+    distinct = F.array(*[F.coalesce(F.sum(name), F.lit(0)) for name in counters])
+    totals = rows.agg(count_rows(rows).alias("n_rows"), distinct.alias("distinct"))
+    per_subset = F.explode(F.map_from_arrays(literal_array(subsets), "distinct"))
+    return totals.select("n_rows", per_subset.alias("compared", "n_distinct")).selectExpr(
+        "compared", "n_rows", "n_distinct", "n_rows - n_distinct AS n_duplicates"
+    )
 
 
 def rule_violations(df: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
@@ -191,5 +214,11 @@ def join_audit(df: DataFrame, labels: DataFrame, test: DataFrame, key: str = "id
     return per_key.selectExpr(*[f"coalesce({sql}, 0) AS {name}" for name, sql in totals.items()])
 
 
-def _all_equal(cols: Sequence[str], number: float) -> str:
-    return " AND ".join(f"{quote(name)} = {number}" for name in cols)
+def _gap_words(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
+    words = batched(missing_tests(df, cols).values(), _BITS_PER_WORD)
+    bits = [[f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(word)] for word in words]
+    return {f"_gaps{number}": F.expr(" | ".join(word)) for number, word in enumerate(bits)}
+
+
+def _all_equal(cols: Sequence[str], number: float) -> Column:
+    return reduce(and_, [column(name) == number for name in cols])

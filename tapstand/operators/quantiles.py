@@ -1,14 +1,14 @@
 """Exact quantiles and summaries of groups of any size.
 
-Values are first counted map-side. Spark's ``percentile`` gathers all distinct values of a group in
-one task, so it is used only if every group measures small. Otherwise each wanted rank is searched
-for without sorting or moving the values: a pass counts them in equal parts of a range, and narrows
-the range to the part that holds the rank. A trillion values take about four passes.
+Values are first counted map-side. If every group then measures small, each is sorted by one task.
+Otherwise each wanted rank is searched for without sorting or moving the values: a pass counts them
+in equal parts of a range, and narrows the range to the part that holds the rank. A trillion values
+take about four passes.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapstand.functions import finite
@@ -16,7 +16,7 @@ from tapstand.functions.columns import ColumnOrName
 from tapstand.operators.joins import join_lookup
 from tapstand.operators.ordering import group_key
 from tapstand.operators.weights import WEIGHT, count_rows, tally
-from tapstand.sources.scratch import broadcast_limit, checkpoint
+from tapstand.sources.scratch import broadcast_limit, checkpoint, scratch_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -37,7 +37,11 @@ def quantiles(
     The quantile p is interpolated linearly at the zero-based rank ``p * (n - 1)``.
     """
     values = _grouped_values(_frequencies(df, value, by), "_value", by)
-    return _ungroup(_quantiles_per_group(values, points), by)
+    extents = _extents(values)
+    if _has_large_group(extents):
+        return _ungroup(_search(values, extents, points), by)
+    found = _ranked(values).groupBy("_group", "n").agg(*_extent(), *_interpolate(points))
+    return _ungroup(found, by)
 
 
 def summarize(
@@ -56,13 +60,12 @@ def summarize_frequencies(
 ) -> DataFrame:
     """``summarize`` for a weighted table of values. It is read several times, so store it first."""
     values = _grouped_values(frequencies, value, by)
-    quartiles = _quantiles_per_group(values, QUARTILES)
     x = F.col("_value")
     inside = x.between(*fences(whis))
     squares = F.sum(F.col(WEIGHT) * F.pow(x - F.col("mean"), 2))
     summary = (
-        join_lookup(values, quartiles, ["_group"])
-        .groupBy(quartiles.columns)
+        _with_quartiles(values)
+        .groupBy(*_EXTENT, *QUARTILES)
         .agg(
             F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
             F.least(F.min(F.when(inside, x)), "q1").alias("whisker_low"),
@@ -80,7 +83,7 @@ def fences(whis: float = 1.5) -> tuple[Column, Column]:
 
 
 def _frequencies(df: DataFrame, value: ColumnOrName, by: Sequence[str]) -> DataFrame:
-    return checkpoint(tally(df, *by, finite(value).alias("_value")))
+    return scratch_table(tally(df, *by, finite(value).alias("_value")))
 
 
 def _grouped_values(frequencies: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -93,32 +96,45 @@ def _ungroup(per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     return per_group.select(*keys, "*").drop("_group")
 
 
-def _quantiles_per_group(values: DataFrame, points: Mapping[str, float]) -> DataFrame:
-    values_per_task = broadcast_limit(values.sparkSession) // _TASK_BYTES_PER_VALUE
-    groups = values.groupBy("_group")
-    extents = checkpoint(groups.agg(*_extent(), F.count("*").alias("_n_values")))
-    if extents.filter(F.col("_n_values") > values_per_task).isEmpty():
-        found = F.percentile("_value", [float(p) for p in points.values()], F.col(WEIGHT))
-        return groups.agg(*_extent(), *[found[i].alias(name) for i, name in enumerate(points)])
+def _with_quartiles(values: DataFrame) -> DataFrame:
+    """Put each group's extent and quartiles beside all of its values."""
+    extents = _extents(values)
+    if _has_large_group(extents):
+        return join_lookup(values, _search(values, extents, QUARTILES), ["_group"])
+    group = Window.partitionBy("_group")
+    return _ranked(values).select("*", *_extent(group), *_interpolate(QUARTILES, group))
 
-    ranks = {name: (F.col("n") - 1) * float(p) for name, p in points.items()}
-    whole_ranks = [rounded(rank) for rank in ranks.values() for rounded in (F.floor, F.ceil)]
-    wanted = extents.withColumn("_rank", F.explode(F.array_distinct(F.array(*whole_ranks))))
-    return (
-        _find_ranks(values, wanted, values_per_task)
-        .groupBy(_EXTENT)
-        .agg(*[_interpolate(rank).alias(name) for name, rank in ranks.items()])
+
+def _extents(values: DataFrame) -> DataFrame:
+    sizes = [F.sum(WEIGHT).alias("n"), F.count("*").alias("_n_values")]
+    return checkpoint(values.groupBy("_group").agg(*sizes, *_extent()))
+
+
+def _values_per_task(df: DataFrame) -> int:
+    return broadcast_limit(df.sparkSession) // _TASK_BYTES_PER_VALUE
+
+
+def _has_large_group(extents: DataFrame) -> bool:
+    return not extents.filter(F.col("_n_values") > _values_per_task(extents)).isEmpty()
+
+
+def _ranked(values: DataFrame) -> DataFrame:
+    """Add the group's rows ``n`` and the last ``_rank`` that each value takes among them."""
+    in_order = Window.partitionBy("_group").orderBy("_value")
+    so_far, overall = (
+        F.sum(WEIGHT).over(in_order.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
     )
+    return values.withColumns({"_rank": so_far - 1, "n": overall})
 
 
-def _extent() -> list[Column]:
-    n, low, high = F.sum(WEIGHT), F.min("_value"), F.max("_value")
-    # Keeping the mean within the range makes it exact for a constant group.
-    mean = F.greatest(low, F.least(high, F.sum(F.col(WEIGHT) * F.col("_value")) / n))
-    return [n.alias("n"), mean.alias("mean"), low.alias("min_value"), high.alias("max_value")]
+def _search(values: DataFrame, extents: DataFrame, points: Mapping[str, float]) -> DataFrame:
+    whole_ranks = [rounded(_rank_of(p)) for p in points.values() for rounded in (F.floor, F.ceil)]
+    wanted = extents.withColumn("_rank", F.explode(F.array_distinct(F.array(*whole_ranks))))
+    return _find_ranks(values, wanted).groupBy(_EXTENT).agg(*_interpolate(points))
 
 
-def _find_ranks(values: DataFrame, wanted: DataFrame, values_per_task: int) -> DataFrame:
+def _find_ranks(values: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the ``_value`` at each wanted ``_rank`` of a group.
 
     A search knows the range from ``_low`` to ``_high`` that holds its rank, the ``_n_values`` in
@@ -129,12 +145,12 @@ def _find_ranks(values: DataFrame, wanted: DataFrame, values_per_task: int) -> D
     )
     is_open = F.col("_low") < F.col("_high")
     while not searches.filter(is_open).isEmpty():
-        narrowed = _narrow(values, searches.filter(is_open), values_per_task)
+        narrowed = _narrow(values, searches.filter(is_open))
         searches = checkpoint(narrowed.unionByName(searches.filter(~is_open)))
     return searches.withColumnRenamed("_low", "_value")
 
 
-def _narrow(values: DataFrame, searches: DataFrame, values_per_task: int) -> DataFrame:
+def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:
     """Move each search on to the part of its range that holds its rank."""
     ranges = searches.groupBy("_group").agg(
         F.collect_set(F.struct("_low", "_high", "_n_values")).alias("_ranges")
@@ -142,7 +158,7 @@ def _narrow(values: DataFrame, searches: DataFrame, values_per_task: int) -> Dat
     x, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     # Halving keeps the widest range finite. In a range with few values, each is a part of its own.
     position = F.floor(F.try_divide(x / 2 - low / 2, high / 2 - low / 2) * _PARTS_PER_PASS)
-    part = F.coalesce(F.when(F.col("_n_values") > values_per_task, position), x)
+    part = F.coalesce(F.when(F.col("_n_values") > _values_per_task(values), position), x)
     in_order = Window.partitionBy("_group", "_low").orderBy("first")
     parts = (
         join_lookup(values, ranges, ["_group"])
@@ -167,9 +183,29 @@ def _narrow(values: DataFrame, searches: DataFrame, values_per_task: int) -> Dat
     )
 
 
-def _interpolate(rank: Column) -> Column:
-    below, above = (
-        F.min(F.when(F.col("_rank") == whole, F.col("_value")))
-        for whole in (F.floor(rank), F.ceil(rank))
-    )
-    return below + (above - below) * (rank - F.floor(rank))
+def _rank_of(point: float) -> Column:
+    return (F.col("n") - 1) * float(point)
+
+
+def _extent(window: WindowSpec | None = None) -> list[Column]:
+    x = F.col("_value")
+    totals = F.sum(WEIGHT), F.sum(F.col(WEIGHT) * x), F.min(x), F.max(x)
+    n, total, low, high = (_over(aggregate, window) for aggregate in totals)
+    # Keeping the mean within the range makes it exact for a constant group.
+    mean = F.greatest(low, F.least(high, total / n))
+    return [mean.alias("mean"), low.alias("min_value"), high.alias("max_value")]
+
+
+def _interpolate(points: Mapping[str, float], window: WindowSpec | None = None) -> list[Column]:
+    def value_at(whole_rank: Column) -> Column:
+        return _over(F.min(F.when(F.col("_rank") >= whole_rank, F.col("_value"))), window)
+
+    def between_values(rank: Column) -> Column:
+        below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
+        return below + (above - below) * (rank - F.floor(rank))
+
+    return [between_values(_rank_of(point)).alias(name) for name, point in points.items()]
+
+
+def _over(aggregate: Column, window: WindowSpec | None) -> Column:
+    return aggregate if window is None else aggregate.over(window)

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstand.functions import column, finite, literal_array, quoted, text_array
-from tapstand.functions.columns import ColumnOrName
 from tapstand.operators.cleaning import as_text
-from tapstand.operators.weights import count_rows, select_weighted, tally, weight_of, weight_sql
+from tapstand.operators.weights import count_rows, select_weighted, tally, weight_of
 from tapstand.sources.tables import small_table
 
 MAX_PIVOT_COLUMNS = 1000
@@ -61,21 +60,17 @@ def with_every_column(stacked: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stacked.unionByName(names, allowMissingColumns=True)
 
 
-def count_matches(
-    df: DataFrame, conditions: Mapping[str, str], label: str, by: Sequence[ColumnOrName] = ()
-) -> DataFrame:
-    """Count the rows that meet each of several named SQL conditions, in one aggregate.
+def count_matches(df: DataFrame, conditions: Mapping[str, Column], label: str) -> DataFrame:
+    """Count the rows that meet each of several named conditions, in one aggregate.
 
-    Gives a row per group and condition: its name in ``label``, its zero-based ``position``, the
-    matching rows ``n`` and all of the group's rows ``n_rows``.
+    Gives a row per condition: its name in ``label``, the matching rows ``n`` and all ``n_rows``.
     """
-    sums = ", ".join(f"sum(if({test}, {weight_sql(df)}, 0L))" for test in conditions.values())
-    wide = df.groupBy(*map(column, by)).agg(
-        count_rows(df).alias("n_rows"), F.expr(f"array({sums})").cast("array<long>").alias("_sums")
-    )
-    named = {label: literal_array(conditions)[F.col("position")], "n": F.coalesce("n", F.lit(0))}
-    long = wide.select("*", F.posexplode("_sums").alias("position", "n"))
-    return long.withColumns(named).drop("_sums")
+    counts = [
+        F.struct(F.lit(name).alias(label), count_rows(df, condition).alias("n"))
+        for name, condition in conditions.items()
+    ]
+    wide = df.agg(F.array(*counts).alias("_counts"), count_rows(df).alias("n_rows"))
+    return wide.select(F.inline("_counts"), "n_rows")
 
 
 def pivot_table(

@@ -9,7 +9,7 @@ from tapstand.operators import association, consistency, quality, segments
 from tapstand.operators.cleaning import fill_categorical
 from tapstand.operators.joins import join_labels_left, union_tagged
 from tapstand.operators.selection import nan_to_null
-from tapstand.operators.weights import tally, tally_sets
+from tapstand.operators.weights import tally_sets
 from tapstand.plans.inputs import STATUS, WaterPoints, as_status, recorded_on
 from tapstand.schema import (
     CATEGORICAL_FEATURES,
@@ -140,9 +140,7 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
         "without_id": ["form", LABEL],
         "features": ["form"],
     }
-    merged = checkpoint(tally(points.counted(forms=forms), KEY, "form", LABEL))
-    counts = {name: quality.duplicate_count(merged, cols) for name, cols in comparisons.items()}
-    return union_tagged(counts, "compared")
+    return quality.nested_duplicate_counts(points.counted(forms=forms), comparisons)
 
 
 def combination_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tapstand.operators.weights import WEIGHT, count_rows, tally
 from tapstand.plans.inputs import STATUS, WaterPoints, recorded_on
 from tapstand.schema import KEY, MEASURES, NUMERIC_FEATURES, STATUSES
 from tapstand.sources.outputs import Output
-from tapstand.sources.scratch import checkpoint
+from tapstand.sources.scratch import checkpoint, scratch_table
 
 CHARTED_MEASURES = [name for name in MEASURES if name != "construction_year"]
 
@@ -49,7 +49,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "log": F.when(F.col("column_name") == "amount_tsh", log_scale(filled)),
     }
     values = (
-        checkpoint(frequencies)
+        scratch_table(frequencies)
         .withColumns(variants)
         .unpivot(["column_name", WEIGHT], list(variants), "variant", "value")
     )

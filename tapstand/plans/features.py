@@ -10,25 +10,16 @@ from tapstand.operators.cleaning import NULL_TOKEN, sentinel_to_null, stringify
 from tapstand.operators.encoding import Vocabulary, encode_features
 from tapstand.operators.imputation import fill_with_medians, fit_medians
 from tapstand.operators.joins import join_labels, union_tagged
-from tapstand.operators.profiling import compare_frequencies
+from tapstand.operators.profiling import compare_frequencies, stored_frequencies
 from tapstand.operators.quality import require_complete
-from tapstand.operators.reshape import fill_frequencies, number_frequencies, text_frequencies
+from tapstand.operators.reshape import fill_frequencies
 from tapstand.operators.selection import split_features
 from tapstand.operators.skew import HotKeys
 from tapstand.operators.weights import WEIGHT
 from tapstand.plans.inputs import STATUS, WaterPoints, as_status
-from tapstand.schema import (
-    CATEGORICAL_FEATURES,
-    FEATURES,
-    KEY,
-    LABEL,
-    MEASURES,
-    NUMERIC_FEATURES,
-    PLACE_LEVELS,
-)
+from tapstand.schema import CATEGORICAL_FEATURES, FEATURES, KEY, LABEL, MEASURES, PLACE_LEVELS
 from tapstand.session import run_together
 from tapstand.sources.outputs import Output
-from tapstand.sources.scratch import checkpoint
 
 MANY_VALUED = ["funder", "installer", "wpt_name", "subvillage", "ward", "scheme_name"]
 IMPUTED = ["construction_year", "population", "gps_height"]
@@ -128,14 +119,8 @@ def _train_and_test(points: WaterPoints, cols: list[str]) -> DataFrame:
     return forms.select("dataset", KEY, *cols)
 
 
-def _feature_frequencies(points: WaterPoints) -> list[DataFrame]:
-    """Value frequencies, gaps included, of the numeric and of the categorical training features."""
-    merged = points.counted()
-    counts = {
-        "numbers": partial(checkpoint, number_frequencies(merged, NUMERIC_FEATURES)),
-        "texts": partial(checkpoint, text_frequencies(merged, CATEGORICAL_FEATURES)),
-    }
-    return list(run_together(merged.sparkSession, counts).values())
+def _feature_frequencies(points: WaterPoints) -> tuple[DataFrame, DataFrame]:
+    return stored_frequencies(points.counted().drop(KEY, LABEL))
 
 
 def _learn_codes(texts: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tapstand.plans.outcomes import CHARTED_CATEGORIES
 from tapstand.schema import CLASSES, KEY, LABEL, NUMERIC_FEATURES, STATUSES, VALUES
 from tapstand.session import run_together
 from tapstand.sources.outputs import Output
-from tapstand.sources.scratch import checkpoint
+from tapstand.sources.scratch import checkpoint, scratch_table
 
 FREE_TEXT = ["funder", "installer", "wpt_name", "subvillage", "scheme_name"]
 
@@ -43,7 +43,7 @@ def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     with Output.of_job(spark, "dataset_profile", output_dir).publish() as draft:
         scans = {
-            "numbers": partial(checkpoint, number_frequencies(by_status, numeric, [STATUS])),
+            "numbers": partial(scratch_table, number_frequencies(by_status, numeric, [STATUS])),
             "texts": partial(checkpoint, text_frequencies(by_status, charted, [STATUS])),
             "other_counts": partial(checkpoint, profiling.count_texts(joined, others)),
             "gaps": partial(draft.write, "missing_matrix", gaps),

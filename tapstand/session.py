@@ -13,13 +13,16 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
-_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# SQL settings that change how fast a job runs, and never what it returns.
+_SPEED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM does not compile longer methods, which wide rows can otherwise produce.
+    # The JVM does not compile longer methods, which makes forty columns several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+_SETTINGS = {
+    **_SPEED_SETTINGS,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows wide tables down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,6 +36,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tapstand").config(map=chosen).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the speed settings that its owner has not chosen."""
+    for name, value in not_yet_set(spark, _SPEED_SETTINGS).items():
+        spark.conf.set(name, value)
+
+
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session still has Spark's default."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -59,3 +59,7 @@ class Location:
     def remove(self) -> None:
         """Delete this folder with all that it holds."""
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """``remove`` once the application ends."""
+        self._system.deleteOnExit(self._path)

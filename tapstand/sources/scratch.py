@@ -41,9 +41,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a table once and keep it, partition by partition, in the shared folder."""
+    """Compute a table once and keep it, partition by partition, in the shared folder.
+
+    If it came out as a single partition, Spark is told so, and then groups it without shuffling.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    return stored.coalesce(1) if fits_one_task(stored) else stored
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """``checkpoint`` as Parquet, from which a long, narrow table is read many times faster.
+
+    Its files are removed when the application ends.
+    """
+    spark = df.sparkSession
+    own_folder = scratch_folder(spark, "table")
+    df.write.parquet(own_folder)
+    Location(spark, own_folder).remove_at_exit()
+    return spark.read.schema(df.schema).parquet(own_folder)
 
 
 @contextmanager
@@ -52,7 +68,8 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
 
     The files of this checkpoint are removed when the block ends.
     """
-    stored = checkpoint(df)
+    shared_folder(df.sparkSession)
+    stored = df.checkpoint()
     own_folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
     try:
         yield stored

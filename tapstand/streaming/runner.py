@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapstand.schema import TABLES
-from tapstand.session import temporary_settings
+from tapstand.session import not_yet_set, temporary_settings, tune
 from tapstand.sources.files import Location
 from tapstand.sources.outputs import Draft, Output
 from tapstand.sources.tables import input_path, read_table, spread_over_cores
@@ -32,6 +32,7 @@ _STATE_ON_DISK = {
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """``read_input`` as a stream of the table's files, in batches of bounded size."""
+    tune(spark)
     path = input_path(data_dir, name)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     source = input_path(data_dir, f"{{{name}}}") if Location(spark, path).is_file() else path
@@ -74,9 +75,8 @@ def publish_batches(
 
 def _drain(writer: DataStreamWriter, output: Output) -> None:
     spark = output.spark
-    unset = {k: v for k, v in _STATE_ON_DISK.items() if spark.conf.get(k, None) is None}
     # A stream keeps a copy of the settings that it was started with.
-    with temporary_settings(spark, unset):
+    with temporary_settings(spark, not_yet_set(spark, _STATE_ON_DISK)):
         progress = f"{output.folder}/_progress"
         query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
     try:
