@@ -64,3 +64,17 @@ def jobs() -> dict[str, Job]:
 def publishes(job: Job) -> bool:
     """Whether a job writes an output folder of its own."""
     return "output_dir" in inspect.signature(job).parameters
+
+
+def is_stream(job: Job) -> bool:
+    """Whether a job carries on from its last run."""
+    return job.__module__ == streams.__name__
+
+
+def options(job: Job) -> dict[str, object]:
+    """The parameters of a job that are plain values, with their defaults."""
+    return {
+        name: parameter.default
+        for name, parameter in inspect.signature(job).parameters.items()
+        if isinstance(parameter.default, int | float | str | tuple)
+    }

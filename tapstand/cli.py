@@ -1,12 +1,16 @@
-"""The command line: list the jobs, make the input tables, and run a job."""
+"""The command line: list and describe the jobs, make the input tables, and run a job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tapstand import catalog
 from tapstand.plans.importing import bucket_inputs, import_csv
-from tapstand.session import build_session
+from tapstand.session import build_session, size_shuffles
+from tapstand.sources.files import Location
 from tapstand.sources.outputs import Output
 
 _BUCKETS_HELP = "store forms and labels in this many buckets; aim for a few million forms in each"
@@ -25,6 +29,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    describer = commands.add_parser("describe", help="explain one job and its options")
+    describer.add_argument("job", choices=catalog.jobs(), metavar="job", help="a name from 'list'")
+    describer.set_defaults(command=_describe)
+
     importer = commands.add_parser("import-csv", help="turn CSV files into input tables")
     importer.add_argument("csv_dir", help="folder that holds the CSV files, at any depth")
     importer.add_argument("data_dir", help="new folder for the input tables")
@@ -41,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("job", choices=catalog.jobs(), metavar="job", help="a name from 'list'")
     runner.add_argument("data_dir", help="folder of input tables")
     runner.add_argument("--output", help="folder to publish the result in")
+    runner.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an option from 'describe'"
+    )
     runner.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     runner.set_defaults(command=_run)
     return parser
@@ -51,22 +62,33 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32}{job.__doc__.splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    job = catalog.jobs()[options.job]
+    print(inspect.getdoc(job))
+    for name, default in catalog.options(job).items():
+        values = default if isinstance(default, tuple) else [default]
+        print(f"  --set {name}={','.join(map(str, values))}")
+
+
 def _import(options: argparse.Namespace) -> None:
-    _print_sizes(import_csv(build_session(), options.csv_dir, options.data_dir, options.buckets))
+    spark = _session_for(options.csv_dir)
+    _print_sizes(import_csv(spark, options.csv_dir, options.data_dir, options.buckets))
 
 
 def _bucket(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session_for(options.source_dir)
     _print_sizes(bucket_inputs(spark, options.source_dir, options.data_dir, options.buckets))
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark = build_session()
     job = catalog.jobs()[options.job]
+    chosen = dict(_read_option(job, assignment) for assignment in options.set)
+    # A stream's state keeps its partitions for good, so the first files must not decide them.
+    spark = build_session() if catalog.is_stream(job) else _session_for(options.data_dir)
     if catalog.publishes(job):
-        result = job(spark, options.data_dir, options.output)
+        result = job(spark, options.data_dir, options.output, **chosen)
     else:
-        result = job(spark, options.data_dir)
+        result = job(spark, options.data_dir, **chosen)
         if options.output:
             with Output(spark, options.output).publish() as draft:
                 result = draft.write(options.job, result)
@@ -74,6 +96,34 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=40)
 
 
+def _session_for(input_dir: str) -> SparkSession:
+    spark = build_session()
+    folder = Location(spark, input_dir)
+    if not folder.exists():
+        raise SystemExit(f"there is no folder {input_dir}")
+    size_shuffles(spark, folder.size())
+    return spark
+
+
+def _read_option(job: catalog.Job, assignment: str) -> tuple[str, object]:
+    name, _, text = assignment.partition("=")
+    defaults = catalog.options(job)
+    if name not in defaults:
+        raise SystemExit(f"{job.__name__} has no option {name}; it has {list(defaults) or 'none'}")
+    try:
+        return name, _read_like(defaults[name], text)
+    except (KeyError, ValueError):
+        raise SystemExit(f"{name} takes a value like {defaults[name]}, not {text!r}") from None
+
+
+def _read_like(default: object, text: str) -> object:
+    if isinstance(default, tuple):
+        return tuple(_read_like(default[0], part) for part in text.split(","))
+    if isinstance(default, bool):
+        return {"true": True, "false": False}[text.lower()]
+    return type(default)(text)
+
+
 def _print_sizes(n_rows: dict[str, int]) -> None:
     for name, n in n_rows.items():
         print(f"{name}: {n} rows")

@@ -84,7 +84,7 @@ def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.dependency_conflicts(categories, KEY, FOLLOWS_FROM)
 
 
-def misplaced_points(spark: SparkSession, data_dir: str, max_km: float = 50) -> DataFrame:
+def misplaced_points(spark: SparkSession, data_dir: str, max_km: float = 50.0) -> DataFrame:
     """The water points over 50 km from the middle of their ward, as when a sign was dropped.
 
     Their coordinates are possible in themselves, so ``validate_survey`` lets them pass.

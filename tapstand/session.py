@@ -13,6 +13,12 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Parquet swells about tenfold as shuffled rows. Beyond the most partitions, tasks spill instead.
+_STORED_BYTES_PER_PARTITION = 32 * 1024 * 1024
+_MOST_PARTITIONS = 100_000
+
 # SQL settings that change how fast a job runs, and never what it returns.
 _SPEED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,6 +29,7 @@ _SPEED_SETTINGS = {
 _SETTINGS = {
     **_SPEED_SETTINGS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows wide tables down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,8 +45,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def tune(spark: SparkSession) -> None:
     """Give a session that was built elsewhere the speed settings that its owner has not chosen."""
-    for name, value in not_yet_set(spark, _SPEED_SETTINGS).items():
-        spark.conf.set(name, value)
+    _set_defaults(spark, _SPEED_SETTINGS)
+
+
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Fit the number of shuffle partitions to an input, unless the session's owner has set it."""
+    for_input = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    partitions = max(for_input, spark.sparkContext.defaultParallelism)
+    _set_defaults(spark, {_SHUFFLE_PARTITIONS: str(partitions)})
 
 
 def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
@@ -49,7 +62,7 @@ def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, s
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 @contextmanager
@@ -83,3 +96,8 @@ def run_together(spark: SparkSession, tasks: Mapping[K, Callable[[], T]]) -> dic
             for name, task in tasks.items()
         }
         return {name: future.result() for name, future in running.items()}
+
+
+def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in not_yet_set(spark, settings).items():
+        spark.conf.set(name, value)

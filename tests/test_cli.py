@@ -15,6 +15,31 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == catalog.jobs().keys()
 
 
+def test_a_job_is_described_with_its_options(capsys):
+    main(["describe", "grid_search"])
+    text = capsys.readouterr().out
+    assert text.startswith("Cross-validate") and "--set depths=3,6,9" in text
+
+
+def test_options_reach_the_job(spark, small_dir, tmp_path):
+    main(["run", "nearest_neighbour_status", small_dir, "--set", "k=1", "--output", str(tmp_path)])
+    votes = values(Output(spark, str(tmp_path)).read("nearest_neighbour_status"), "n_votes")
+    assert set(votes) == {1, None}
+
+
+@pytest.mark.parametrize(
+    "job, option, complaint",
+    [
+        ("preview", "n=3", "has no option n"),
+        ("grid_search", "depths=3,deep", "takes a value like"),
+        ("hypothesis_report", "zero_is_unknown=no", "takes a value like"),
+    ],
+)
+def test_a_wrong_option_stops_the_run_before_it_starts(job, option, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(["run", job, "unread", "--set", option])
+
+
 @pytest.mark.parametrize("layout", [[], ["--buckets", "2"]], ids=["plain", "bucketed"])
 def test_from_csv_files_to_published_results(spark, tmp_path, capsys, layout):
     csv_dir, data_dir, output_dir = (tmp_path / name for name in ("csv", "data", "output"))
