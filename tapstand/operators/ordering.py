@@ -84,19 +84,19 @@ def rank_rows(
     The table is sorted into range partitions and checkpointed. A row's number is its position in
     its partition plus the rows that its group has in earlier ones, so only counts meet in a task.
     """
-    ordered = _sort_into_slices(df, order, by)
-    if not fits_one_task(ordered):
-        ranked = _rank_across_slices(ordered.withColumn("_group", group_key(by)), name)
-    elif by:
-        ranked = number_rows(ordered, ["_row"], by, name)
-    else:
-        ranked = ordered.withColumn(name, F.col("_row") + 1)
+    ranked = _rank_sorted(_sort_into_slices(df, order, by), by, name)
     return ranked.select(*quoted(df.columns), F.col(name).cast("long"))
 
 
 def with_place(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """``rank_rows`` for reports, whose ``place`` is a 32-bit integer."""
-    return rank_rows(df, order, by).withColumn("place", F.col("place").cast("int"))
+    """``rank_rows`` for reports, which usually measure small. ``place`` is a 32-bit integer."""
+    stored = checkpoint(df)
+    if fits_one_task(stored):
+        ordered = _with_position(stored.sortWithinPartitions(*quoted(by), *map(column, order)))
+    else:
+        ordered = _sort_into_slices(stored, order, by)
+    ranked = _rank_sorted(ordered, by, "place")
+    return ranked.select(*quoted(df.columns), F.col("place").cast("int"))
 
 
 def with_previous(
@@ -142,8 +142,20 @@ def group_key(by: Sequence[str]) -> Column:
 
 def _sort_into_slices(df: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
     """Store the sorted table with each row's partition ``_slice`` and an increasing ``_row``."""
+    return checkpoint(_with_position(df.orderBy(*quoted(by), *map(column, order))))
+
+
+def _with_position(df: DataFrame) -> DataFrame:
     position = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return checkpoint(df.orderBy(*quoted(by), *map(column, order)).withColumns(position))
+    return df.withColumns(position)
+
+
+def _rank_sorted(ordered: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    if not fits_one_task(ordered):
+        return _rank_across_slices(ordered.withColumn("_group", group_key(by)), name)
+    if by:
+        return number_rows(ordered, ["_row"], by, name)
+    return ordered.withColumn(name, F.col("_row") + 1)
 
 
 def _rank_across_slices(ordered: DataFrame, name: str) -> DataFrame:

@@ -17,8 +17,9 @@ from tapstand.operators.cleaning import clean_data, sentinel_to_null
 from tapstand.operators.distributions import density_grid, histogram_by
 from tapstand.operators.joins import union_tagged
 from tapstand.operators.quantiles import quantiles
-from tapstand.operators.segments import count_by, filter_top, group_mean
-from tapstand.operators.weights import tally_sets
+from tapstand.operators.segments import filter_top, group_mean
+from tapstand.operators.selection import drop_null_keys
+from tapstand.operators.weights import WEIGHT, tally_sets
 from tapstand.plans.inputs import STATUS, WaterPoints
 from tapstand.session import run_together
 from tapstand.sources.outputs import Output
@@ -45,7 +46,8 @@ class Counts:
 
     def run(self, counts: DataFrame) -> DataFrame:
         kept = filter_top(counts, self.segment, self.top) if self.top else counts
-        return _long(count_by(kept, *self.columns()), column(self.segment), self.series)
+        grouped = drop_null_keys(kept, self.columns())
+        return _long(grouped, column(self.segment), self.series, value=WEIGHT)
 
 
 @dataclass(frozen=True)

@@ -33,9 +33,12 @@ def places_by_brute_force(scores, grouped):
 
 
 @pytest.mark.parametrize("by", [[], ["the group"]])
-def test_rank_rows(scores, any_size, by):
-    ranked = ordering.rank_rows(scores, [F.desc("score"), "id"], by)
-    assert rows(ranked) == places_by_brute_force(scores, bool(by))
+@pytest.mark.parametrize("rank", [ordering.rank_rows, ordering.with_place])
+def test_rank_rows(scores, any_size, by, rank):
+    ranked = rank(scores, [F.desc("score"), "id"], by)
+    expected = places_by_brute_force(scores, bool(by))
+    assert rows(ranked) == expected
+    assert rows(ranked.filter("id < 9").orderBy("id")) == [row for row in expected if row[0] < 9]
 
 
 @pytest.mark.parametrize("by", [[], ["the group"]])

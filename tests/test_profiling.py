@@ -60,8 +60,9 @@ def test_a_missing_matrix_with_buckets_of_one_shows_single_cells(pumps):
     assert values(matrix, "share_missing", "id_bucket") == [0, 1, 0, 0, 0, 1, 0, 0]
 
 
-def test_require_complete_names_the_columns_with_gaps(spark):
-    df = table(spark, "id int, x double", (1, 1.0), (2, math.nan))
+@pytest.mark.parametrize("gap", [None, math.nan])
+def test_require_complete_names_the_columns_with_gaps(spark, gap):
+    df = table(spark, "id int, x double", (1, 1.0), (2, gap))
     quality.require_complete(df.filter("id = 1"))
     with pytest.raises(DataCheckError, match="'x'"):
         quality.require_complete(df)
@@ -71,13 +72,21 @@ def test_gaps_survive_packing_beyond_one_word(spark):
     names = [f"c{i}" for i in range(70)]
     wide = spark.range(200).selectExpr([f"nullif(id % {i + 2}, 0) AS c{i}" for i in range(70)])
     restored = quality.unpack_gaps(quality.pack_gaps(wide, names), names)
-    assert rows(quality.missing_counts(restored)) == rows(quality.missing_counts(wide))
+    expected = sorted((name, 200, len(range(0, 200, i + 2))) for i, name in enumerate(names))
+    assert rows(quality.missing_counts(restored)) == rows(quality.missing_counts(wide)) == expected
 
 
 def test_null_equals_null_among_duplicates(pumps):
     assert rows(quality.duplicate_count(pumps, ["installer"])) == [(8, 5, 3)]
 
 
+def test_nested_comparisons_equal_separate_ones(pumps):
+    subsets = {"both": ["installer", "permit"], "one": ["permit"]}
+    apart = [(name, *quality.duplicate_count(pumps, c).first()) for name, c in subsets.items()]
+    assert rows(quality.nested_duplicate_counts(pumps, subsets)) == apart
+    assert apart == [("both", 8, 8, 0), ("one", 8, 3, 5)]
+
+
 def test_digests_tell_shifted_and_missing_text_apart(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("a", "null"), ("a,", "b"), ("a", ",b")]
     df = table(spark, "x string, y string", *pairs)
