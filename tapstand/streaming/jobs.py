@@ -21,7 +21,7 @@ from tapstand.plans.revisits import VISIT_ORDER
 from tapstand.schema import CLASSES, DATASETS, FEATURES, KEY, LABEL
 from tapstand.sources.deliveries import load_deliveries
 from tapstand.sources.outputs import Draft, Output
-from tapstand.streaming.runner import append_to_table, publish_batches, read_stream
+from tapstand.streaming.runner import append_to_table, publish_batches, read_back, read_stream
 from tapstand.streaming.state import add_to_totals, emit_once, track_latest
 
 
@@ -42,11 +42,23 @@ def stream_ingest_csv(
 def stream_join_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each water point to ``labelled`` once, when both its form and its label have come."""
+    """Append each water point to ``labelled`` once, when both its form and its label have come.
+
+    From the next run on, the stream's state holds only the id of such a point.
+    """
     output = Output.of_job(spark, "stream_join_labels", output_dir)
     forms = nan_to_null(read_stream(spark, data_dir, "train_values"))
-    matched = emit_once([forms, read_stream(spark, data_dir, "train_labels")], KEY)
-    publish_batches(matched, output, lambda rows, draft: draft.write("labelled", rows))
+    labels = read_stream(spark, data_dir, "train_labels")
+    emitted = read_back(output, "emitted", labels.select(KEY).schema)
+    matched = emit_once([forms, labels], KEY, emitted)
+
+    def write(rows: DataFrame, draft: Draft) -> None:
+        ids = draft.write("labelled", rows).select(KEY)
+        # An empty file would give every later run a batch of its own to read it in.
+        if not ids.isEmpty():
+            draft.write("emitted", ids)
+
+    publish_batches(matched, output, write)
     return output.read_appended("labelled", matched.schema)
 
 

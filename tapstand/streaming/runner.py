@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tapstand.schema import TABLES
 from tapstand.session import not_yet_set, temporary_settings, tune
@@ -20,6 +21,9 @@ BATCH_BYTES = "spark.tapstand.streamBatchBytes"
 
 _DEFAULT_BATCH_BYTES = 64 * 1024**3
 
+# By default Spark ignores an arriving file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 # Nothing is dropped for being late, so state grows with the number of keys and belongs on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,12 +40,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = Fa
     path = input_path(data_dir, name)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     source = input_path(data_dir, f"{{{name}}}") if Location(spark, path).is_file() else path
-    batch_bytes = spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    stream = reader.parquet(source)
+    stream = _read_files(spark, source, TABLES[name])
     return spread_over_cores(stream, path) if spread else stream
 
 
+def read_back(output: Output, name: str, schema: StructType) -> DataFrame:
+    """What earlier runs have written to a table of this output, as a stream.
+
+    That includes a stopped batch, which Spark finishes before it starts on anything new.
+    """
+    return _read_files(output.spark, f"{output.folder}/*/{name}", schema)
+
+
 def append_to_table(stream: DataFrame, output: Output, name: str) -> DataFrame:
     """Drain a stream into a Parquet table through Spark's file sink, and return the table."""
     path = f"{output.folder}/{name}"
@@ -73,6 +83,12 @@ def publish_batches(
         handle(output.spark.createDataFrame([], stream.schema), -1)
 
 
+def _read_files(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    batch_bytes = spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES))
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(schema).parquet(source)
+
+
 def _drain(writer: DataStreamWriter, output: Output) -> None:
     spark = output.spark
     # A stream keeps a copy of the settings that it was started with.

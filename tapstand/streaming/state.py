@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstand.functions import column, quoted
@@ -18,13 +18,18 @@ COMPACT_EVERY = 50
 _CHANGES, _SNAPSHOT = "latest_changes", "latest_snapshot"
 
 
-def emit_once(streams: Sequence[DataFrame], key: str) -> DataFrame:
+def emit_once(
+    streams: Sequence[DataFrame], key: str, emitted: DataFrame | None = None
+) -> DataFrame:
     """Emit each key once, with the columns of all streams, as soon as it has arrived on each.
 
     Rows of one stream with the same key must be copies. With one stream this drops repeats, and
     with two it is a join. ``dropDuplicates`` and stream joins shuffle every copy to its key's task;
     this is an aggregation, so copies collapse before the shuffle and a key is one row of state. The
     result must be written in update mode, and the clock must not be set back between batches.
+
+    ``emitted`` is a stream of the keys that the result has already given. The state lets go of
+    their columns and keeps only the key, which is enough to recognise a late copy.
     """
     sides = range(len(streams))
     arrivals = [
@@ -33,9 +38,18 @@ def emit_once(streams: Sequence[DataFrame], key: str) -> DataFrame:
             F.struct(*quoted(stream.drop(key).columns)).alias(f"_row{side}"),
             # In a stream this is the batch's start time, which a replay of the batch keeps.
             F.current_timestamp().alias(f"_seen{side}"),
+            F.lit(False).alias("_emitted"),
         )
         for side, stream in enumerate(streams)
     ]
+    if emitted is not None:
+        arrivals.append(emitted.select(column(key), F.lit(True).alias("_emitted")))
+
+    def until_emitted(row: str) -> Column:
+        # The empty row of an emitted key outranks a real one, and so clears it for good.
+        rank = F.when(F.col("_emitted"), 2).when(F.col(row).isNotNull(), 1)
+        return F.max_by(row, rank).alias(row)
+
     seen = [f"_seen{side}" for side in sides]
     remembered = (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), arrivals)
@@ -43,7 +57,7 @@ def emit_once(streams: Sequence[DataFrame], key: str) -> DataFrame:
         .agg(
             F.max(F.coalesce(*seen)).alias("_now"),
             F.array(*map(F.min, seen)).alias("_first_seen"),
-            *[F.first(f"_row{side}", ignorenulls=True).alias(f"_row{side}") for side in sides],
+            *[until_emitted(f"_row{side}") for side in sides],
         )
     )
     just_completed = remembered.dropna(subset=[f"_row{side}" for side in sides]).filter(

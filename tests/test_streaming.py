@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input arrives and wherever they are stopped."""
 
+import os
 from contextlib import contextmanager
 from functools import partial
 
@@ -66,6 +67,32 @@ def test_a_stream_may_start_before_any_file_has_arrived(spark, tmp_path):
     assert list(tmp_path.glob("output/_progress/state/**/*.changelog"))
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    run = partial(jobs.stream_quality_monitor, spark, str(tmp_path), str(tmp_path / "output"))
+    write_tables(tmp_path, {"resurveys": [visit(1, 0, 1, None)]})
+    run()
+    write_tables(tmp_path / "found", {"resurveys": [visit(2, 0, 1, None)]})
+    (old_file,) = tmp_path.glob("found/*/*.parquet")
+    os.utime(old_file, (1e9, 1e9))
+    old_file.rename(tmp_path / "resurveys.parquet" / old_file.name)
+    assert values(run(), "n_visits", "saved_on") == [2]
+
+
+def test_the_join_forgets_matched_forms_but_still_knows_their_copies(spark, tmp_path):
+    output = Output(spark, str(tmp_path / "output"))
+    run = partial(jobs.stream_join_labels, spark, str(tmp_path), output.folder)
+    delivery = {"train_values": [form(1), form(2)], "train_labels": [label(1, None)]}
+    for _ in range(3):
+        write_tables(tmp_path, delivery)
+        assert values(run(), "id") == [1]
+
+    state = spark.read.format("statestore").load(f"{output.folder}/_progress")
+    holds_form = state.selectExpr("key.id", "contains(to_json(value), 'basin')")
+    assert rows(holds_form) == [(1, False), (2, True)]
+    run()
+    assert output.current().number == 3
+
+
 def test_loaded_and_quarantined_lines_add_up_over_batches(spark, tmp_path):
     lines, data_dir = awkward()["csv_lines"], str(tmp_path / "data")
     for half in range(2):
