@@ -28,7 +28,8 @@ def sort_rows(
         if types[name] in ("float", "double"):
             key = F.nanvl(key, F.lit(None))
         order.append(key.asc_nulls_last() if upwards else key.desc_nulls_last())
-    return df.orderBy(order)
+    # Ties are ordered by where they come from, so that they can be split over tasks.
+    return df.orderBy(*order, F.spark_partition_id())
 
 
 def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:

@@ -17,18 +17,13 @@ from tapstand.sources.tables import small_table
 MAX_PIVOT_COLUMNS = 1000
 
 
-def stack_text(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Stack columns of any type as text."""
-    return _named(_text_cells(df, cols, keep), cols)
-
-
 def stack_numbers(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack numeric columns as doubles, with null for NaN and infinities."""
     return _named(_number_cells(df, cols, keep), cols)
 
 
 def text_frequencies(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``stack_text`` with equal rows collapsed map-side into their weight."""
+    """Stack columns of any type as text, with equal rows collapsed map-side into their weight."""
     return _named(tally(_text_cells(df, cols, by), "_position", "_value", *by), cols)
 
 

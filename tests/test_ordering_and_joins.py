@@ -65,6 +65,14 @@ def test_missing_values_sort_last(spark, ascending, expected):
     assert [row.id for row in found] == expected
 
 
+def test_a_sort_shares_a_third_of_tied_rows_among_tasks(spark, as_if_large):
+    df = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 7, id) AS id")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        placed = ordering.sort_rows(df, ["id"]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert placed["id"].to_pandas().is_monotonic_increasing
+    assert max(Counter(placed["task"].to_pylist()).values()) < 90_000 / 6
+
+
 def test_preview_gives_each_copy_a_place(spark):
     df = table(spark, f"id int, {WEIGHT} long", (3, 10**12), (1, 2), (None, 1), (2, 1))
     assert [row.id for row in ordering.preview(df, "id").collect()] == [1, 1, 2, 3, 3]
