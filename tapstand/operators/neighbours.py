@@ -100,7 +100,7 @@ def _cut_space(
     per_core = n_points // positions.sparkSession.sparkContext.defaultParallelism
     wanted_rows = min(max(per_core, _MIN_CELL_ROWS), _MAX_CELL_ROWS, max_task_rows)
     fraction = min(1.0, _MAX_SAMPLE_PER_CELL / wanted_rows, max_sample_rows / n_points)
-    drawn = positions.sample(fraction, seed=0).toArrow()
+    drawn = positions.sample(fraction=fraction, seed=0).toArrow()
     sample = np.column_stack(drawn.columns) if drawn.num_rows else np.zeros((1, drawn.num_columns))
     leaf_size = max(int(wanted_rows * fraction), _MIN_SAMPLE_PER_CELL, k)
     return KdTree(sample, leaf_size), min(n_points, int(leaf_size / fraction))

@@ -36,7 +36,8 @@ def find_hot_keys(
     At most a thousand are listed; any other holds under a thousandth of the table. The list only
     steers work, and a join gives the same rows with or without a key on it.
     """
-    counts = df.sample(fraction, seed=0).groupBy(column(key).alias("key")).count().dropna()
+    drawn = df.sample(fraction=fraction, seed=0)
+    counts = drawn.groupBy(column(key).alias("key")).count().dropna()
     hottest = counts.filter(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"), "key")
     return [row.key for row in hottest.take(_MAX_HOT_KEYS)]
 

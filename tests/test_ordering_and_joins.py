@@ -110,6 +110,11 @@ def test_salting_hot_keys_on_either_side_changes_no_row(spark, how):
     assert rows(salted_join(left, right, "k", how, hot)) == rows(left.join(right, "k", how))
 
 
+def test_the_search_for_hot_keys_draws_the_same_sample_every_time(spark):
+    search = partial(find_hot_keys, spark.range(500), "id", min_rows=1, fraction=0.2)
+    assert search() == search()
+
+
 @pytest.mark.parametrize("hot_side", [0, 1])
 def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_large, hot_side):
     sides = [spark.range(450_000, numPartitions=16)] * 2
