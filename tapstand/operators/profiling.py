@@ -39,10 +39,13 @@ def shape(df: DataFrame) -> DataFrame:
     return df.agg(count_rows(df).alias("n_rows"), F.lit(len(data_columns(df))).alias("n_columns"))
 
 
-def column_info(df: DataFrame) -> DataFrame:
-    """Each column's position from 1, name, type and number of values that are not missing."""
+def column_info(df: DataFrame, gaps: DataFrame | None = None) -> DataFrame:
+    """Each column's position from 1, name, type and number of values that are not missing.
+
+    If the table's packed ``gaps`` are given, they are counted in its place.
+    """
     return (
-        missing_counts(df)
+        missing_counts(df if gaps is None else gaps)
         .join(F.broadcast(column_types(df)), "column_name")
         .selectExpr("column_no", "column_name", "data_type", "n_rows - n_missing AS n_present")
     )

@@ -17,6 +17,7 @@ from tapstand.operators.selection import columns_of_kind, drop_null_keys, nan_to
 from tapstand.operators.weights import WEIGHT, count_rows, data_columns, tally, weight_of
 
 _BITS_PER_WORD = 63
+_GAPS_OF = "gaps_of"
 
 
 def missing_tests(df: DataFrame, cols: Sequence[str]) -> dict[str, str]:
@@ -46,22 +47,23 @@ def require_complete(df: DataFrame) -> None:
         raise DataCheckError(f"values are missing in {columns}")
 
 
-def missing_counts(
-    df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = ()
-) -> DataFrame:
+def missing_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_missing`` and ``n_rows`` per group and column. Zeros and empty text are not missing.
 
     Rows are counted by their pattern of gaps, and only the patterns are taken apart by column.
     """
-    cols = [name for name in data_columns(df) if name not in by] if cols is None else cols
-    words = _gap_words(df, cols)
-    word, bit = f"int(pos / {_BITS_PER_WORD})", f"pos % {_BITS_PER_WORD}"
-    is_gap = F.expr(f"bit_get(array({', '.join(words)})[{word}], {bit}) = 1")
-    cells = tally(df.withColumns(words), *by, *words).select(
-        "*", F.posexplode(literal_array(cols)).alias("pos", "column_name")
-    )
+    packed = pack_gaps(df, data_columns(df.drop(*by, *_packed_words(df))))
+    words = _packed_words(packed)
+    places = [
+        {"column_name": name, "_word": word, "_bit": bit}
+        for word, names in enumerate(words.values())
+        for bit, name in enumerate(names)
+    ]
+    per_column = literal_array(places, "struct<column_name: string, _word: int, _bit: int>")
+    cells = tally(packed, *by, *words).select("*", F.inline(per_column))
+    is_gap = F.bit_get(F.array(*words)[F.col("_word")], F.col("_bit")) == 1
     return (
-        (cells if by else with_every_column(cells, cols))
+        (cells if by else with_every_column(cells, [place["column_name"] for place in places]))
         .groupBy(*quoted(by), "column_name")
         .agg(count_rows(cells).alias("n_rows"), count_rows(cells, is_gap).alias("n_missing"))
     )
@@ -102,19 +104,15 @@ def missing_matrix(df: DataFrame, key: str, bucket_size: int = 1000) -> DataFram
 def pack_gaps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Shrink ``cols`` to one bit each, set where a value is missing.
 
-    A report on gaps needs nothing more, so a join before it can shuffle a few bytes per row.
+    ``missing_counts`` and the reports built on it take the result in place of the table, so a join
+    before them needs to shuffle only a few bytes per row.
     """
-    return df.withColumns(_gap_words(df, cols)).drop(*cols)
-
-
-def unpack_gaps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Restore packed columns as stand-ins: null where a value was missing, and true elsewhere."""
-    places = [divmod(position, _BITS_PER_WORD) for position in range(len(cols))]
-    stand_ins = [
-        f"if((_gaps{word} & {1 << bit}L) = 0, true, NULL) AS {quote(name)}"
-        for name, (word, bit) in zip(cols, places)
-    ]
-    return df.selectExpr(*stand_ins, "*").drop(*{f"_gaps{word}" for word, _ in places})
+    words = []
+    for number, names in enumerate(batched(cols, _BITS_PER_WORD), start=len(_packed_words(df))):
+        tests = missing_tests(df, names).values()
+        bits = " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
+        words.append(F.expr(bits).alias(f"_gaps{number}", metadata={_GAPS_OF: names}))
+    return df.select(*quoted(df.drop(*cols).columns), *words)
 
 
 def sentinel_counts(df: DataFrame, cols: Sequence[str], sentinel: float = 0) -> DataFrame:
@@ -214,10 +212,9 @@ def join_audit(df: DataFrame, labels: DataFrame, test: DataFrame, key: str = "id
     return per_key.selectExpr(*[f"coalesce({sql}, 0) AS {name}" for name, sql in totals.items()])
 
 
-def _gap_words(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
-    words = batched(missing_tests(df, cols).values(), _BITS_PER_WORD)
-    bits = [[f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(word)] for word in words]
-    return {f"_gaps{number}": F.expr(" | ".join(word)) for number, word in enumerate(bits)}
+def _packed_words(df: DataFrame) -> dict[str, list[str]]:
+    """The columns that ``pack_gaps`` made, each with the names that its bits stand for."""
+    return {f.name: f.metadata[_GAPS_OF] for f in df.schema if _GAPS_OF in f.metadata}
 
 
 def _all_equal(cols: Sequence[str], number: float) -> Column:

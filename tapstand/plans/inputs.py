@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapstand.functions import lowercase, parse_date, valid_age
 from tapstand.operators.joins import join_labels, join_labels_left, join_labels_weighted
 from tapstand.operators.ordering import one_per_key
-from tapstand.operators.quality import pack_gaps, unpack_gaps
+from tapstand.operators.quality import pack_gaps
 from tapstand.operators.skew import HotKeys, JoinKind, find_hot_keys
 from tapstand.schema import KEY, LABEL, STATUSES
 from tapstand.sources.files import Location
@@ -79,8 +79,7 @@ class WaterPoints:
 
     def gaps(self, how: JoinKind) -> DataFrame:
         """``counted`` with each feature reduced to missing or not, which is far cheaper to join."""
-        features = self.values.drop(KEY).columns
-        return unpack_gaps(self.counted(how, pack_gaps(self.values, features)), features)
+        return self.counted(how, pack_gaps(self.values, self.values.drop(KEY).columns))
 
     def examples(self) -> DataFrame:
         """One row per water point whose ``status`` is one of the three classes."""

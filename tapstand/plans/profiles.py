@@ -14,7 +14,7 @@ from tapstand.operators.joins import union_tagged
 from tapstand.operators.reshape import number_frequencies, text_frequencies
 from tapstand.operators.segments import crosstab_stacked, value_counts
 from tapstand.operators.selection import columns_of_kind, existing_columns, nan_to_null
-from tapstand.operators.weights import count_rows, data_columns, select_weighted, tally
+from tapstand.operators.weights import WEIGHT, count_rows, data_columns, select_weighted, tally
 from tapstand.plans.audits import ID_BUCKET_SIZE, OFTEN_ZERO
 from tapstand.plans.charts import CHARTED_MEASURES
 from tapstand.plans.inputs import STATUS, WaterPoints
@@ -79,7 +79,7 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         "test_values": points.test_values,
     }
     overviews = {name: _overview(table, table) for name, table in inputs.items()}
-    overviews["merged"] = _overview(points.merged(), points.gaps("inner"))
+    overviews["merged"] = _overview(points.counted().drop(WEIGHT), points.gaps("inner"))
     return union_tagged(overviews, "table_name")
 
 
@@ -91,7 +91,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, type and number of present values for each column of the merged table."""
     points = WaterPoints(spark, data_dir, as_stored=True)
-    return profiling.column_info(points.counted())
+    return profiling.column_info(points.counted(), points.gaps("inner"))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
