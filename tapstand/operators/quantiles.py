@@ -8,7 +8,7 @@ take about four passes.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstand.functions import finite
@@ -37,11 +37,7 @@ def quantiles(
     The quantile p is interpolated linearly at the zero-based rank ``p * (n - 1)``.
     """
     values = _grouped_values(_frequencies(df, value, by), "_value", by)
-    extents = _extents(values)
-    if _has_large_group(extents):
-        return _ungroup(_search(values, extents, points), by)
-    found = _ranked(values).groupBy("_group", "n").agg(*_extent(), *_interpolate(points))
-    return _ungroup(found, by)
+    return _ungroup(_quantiles_per_group(values, points), by)
 
 
 def summarize(
@@ -60,12 +56,13 @@ def summarize_frequencies(
 ) -> DataFrame:
     """``summarize`` for a weighted table of values. It is read several times, so store it first."""
     values = _grouped_values(frequencies, value, by)
+    quartiles = _quantiles_per_group(values, QUARTILES)
     x = F.col("_value")
     inside = x.between(*fences(whis))
     squares = F.sum(F.col(WEIGHT) * F.pow(x - F.col("mean"), 2))
     summary = (
-        _with_quartiles(values)
-        .groupBy(*_EXTENT, *QUARTILES)
+        join_lookup(values, quartiles, ["_group"])
+        .groupBy(quartiles.columns)
         .agg(
             F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
             F.least(F.min(F.when(inside, x)), "q1").alias("whisker_low"),
@@ -96,29 +93,31 @@ def _ungroup(per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     return per_group.select(*keys, "*").drop("_group")
 
 
-def _with_quartiles(values: DataFrame) -> DataFrame:
-    """Put each group's extent and quartiles beside all of its values."""
-    extents = _extents(values)
-    if _has_large_group(extents):
-        return join_lookup(values, _search(values, extents, QUARTILES), ["_group"])
-    group = Window.partitionBy("_group")
-    return _ranked(values).select("*", *_extent(group), *_interpolate(QUARTILES, group))
-
-
-def _extents(values: DataFrame) -> DataFrame:
+def _quantiles_per_group(values: DataFrame, points: Mapping[str, float]) -> DataFrame:
+    ranks = {name: (F.col("n") - 1) * float(p) for name, p in points.items()}
+    found = [_interpolate(rank).alias(name) for name, rank in ranks.items()]
     sizes = [F.sum(WEIGHT).alias("n"), F.count("*").alias("_n_values")]
-    return checkpoint(values.groupBy("_group").agg(*sizes, *_extent()))
+    extents = checkpoint(values.groupBy("_group").agg(*sizes, *_mean_and_range()))
+    if extents.filter(F.col("_n_values") > _values_per_task(values)).isEmpty():
+        return _sort_groups(values).groupBy("_group", "n").agg(*_mean_and_range(), *found)
+
+    whole_ranks = [rounded(rank) for rank in ranks.values() for rounded in (F.floor, F.ceil)]
+    wanted = extents.withColumn("_rank", F.explode(F.array_distinct(F.array(*whole_ranks))))
+    return _find_ranks(values, wanted).groupBy(_EXTENT).agg(*found)
 
 
-def _values_per_task(df: DataFrame) -> int:
-    return broadcast_limit(df.sparkSession) // _TASK_BYTES_PER_VALUE
+def _values_per_task(values: DataFrame) -> int:
+    return broadcast_limit(values.sparkSession) // _TASK_BYTES_PER_VALUE
 
 
-def _has_large_group(extents: DataFrame) -> bool:
-    return not extents.filter(F.col("_n_values") > _values_per_task(extents)).isEmpty()
+def _mean_and_range() -> list[Column]:
+    total, low, high = F.sum(F.col(WEIGHT) * F.col("_value")), F.min("_value"), F.max("_value")
+    # Keeping the mean within the range makes it exact for a constant group.
+    mean = F.greatest(low, F.least(high, total / F.sum(WEIGHT)))
+    return [mean.alias("mean"), low.alias("min_value"), high.alias("max_value")]
 
 
-def _ranked(values: DataFrame) -> DataFrame:
+def _sort_groups(values: DataFrame) -> DataFrame:
     """Add the group's rows ``n`` and the last ``_rank`` that each value takes among them."""
     in_order = Window.partitionBy("_group").orderBy("_value")
     so_far, overall = (
@@ -128,12 +127,6 @@ def _ranked(values: DataFrame) -> DataFrame:
     return values.withColumns({"_rank": so_far - 1, "n": overall})
 
 
-def _search(values: DataFrame, extents: DataFrame, points: Mapping[str, float]) -> DataFrame:
-    whole_ranks = [rounded(_rank_of(p)) for p in points.values() for rounded in (F.floor, F.ceil)]
-    wanted = extents.withColumn("_rank", F.explode(F.array_distinct(F.array(*whole_ranks))))
-    return _find_ranks(values, wanted).groupBy(_EXTENT).agg(*_interpolate(points))
-
-
 def _find_ranks(values: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the ``_value`` at each wanted ``_rank`` of a group.
 
@@ -183,29 +176,9 @@ def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def _rank_of(point: float) -> Column:
-    return (F.col("n") - 1) * float(point)
-
-
-def _extent(window: WindowSpec | None = None) -> list[Column]:
-    x = F.col("_value")
-    totals = F.sum(WEIGHT), F.sum(F.col(WEIGHT) * x), F.min(x), F.max(x)
-    n, total, low, high = (_over(aggregate, window) for aggregate in totals)
-    # Keeping the mean within the range makes it exact for a constant group.
-    mean = F.greatest(low, F.least(high, total / n))
-    return [mean.alias("mean"), low.alias("min_value"), high.alias("max_value")]
-
-
-def _interpolate(points: Mapping[str, float], window: WindowSpec | None = None) -> list[Column]:
-    def value_at(whole_rank: Column) -> Column:
-        return _over(F.min(F.when(F.col("_rank") >= whole_rank, F.col("_value"))), window)
-
-    def between_values(rank: Column) -> Column:
-        below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return below + (above - below) * (rank - F.floor(rank))
-
-    return [between_values(_rank_of(point)).alias(name) for name, point in points.items()]
-
-
-def _over(aggregate: Column, window: WindowSpec | None) -> Column:
-    return aggregate if window is None else aggregate.over(window)
+def _interpolate(rank: Column) -> Column:
+    below, above = (
+        F.min(F.when(F.col("_rank") >= whole, F.col("_value")))
+        for whole in (F.floor(rank), F.ceil(rank))
+    )
+    return below + (above - below) * (rank - F.floor(rank))
