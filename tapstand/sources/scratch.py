@@ -1,4 +1,7 @@
-"""Intermediate results that outlive a lost executor, and the size checks made on them."""
+"""Intermediate results that outlive a lost executor, and the size checks made on them.
+
+Each lies in a new folder of its own, which is removed when the application ends.
+"""
 
 import tempfile
 import uuid
@@ -45,16 +48,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
     If it came out as a single partition, Spark is told so, and then groups it without shuffling.
     """
-    shared_folder(df.sparkSession)
-    stored = df.checkpoint()
+    stored, own_folder = _write_checkpoint(df)
+    own_folder.remove_at_exit()
     return stored.coalesce(1) if fits_one_task(stored) else stored
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """``checkpoint`` as Parquet, from which a long, narrow table is read many times faster.
-
-    Its files are removed when the application ends.
-    """
+    """``checkpoint`` as Parquet, from which a long, narrow table is quicker to read again."""
     spark = df.sparkSession
     own_folder = scratch_folder(spark, "table")
     df.write.parquet(own_folder)
@@ -68,13 +68,11 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
 
     The files of this checkpoint are removed when the block ends.
     """
-    shared_folder(df.sparkSession)
-    stored = df.checkpoint()
-    own_folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    stored, own_folder = _write_checkpoint(df)
     try:
         yield stored
     finally:
-        Location(df.sparkSession, own_folder).remove()
+        own_folder.remove()
 
 
 def fits_one_task(stored: DataFrame) -> bool:
@@ -113,3 +111,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """
     stored = checkpoint(df)
     return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def _write_checkpoint(df: DataFrame) -> tuple[DataFrame, Location]:
+    shared_folder(df.sparkSession)
+    stored = df.checkpoint()
+    # Spark names the new folder, and only the JVM side of the table can tell which it is.
+    path = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return stored, Location(df.sparkSession, path)

@@ -1,9 +1,15 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from tapstand import catalog
 from tapstand.cli import main
 from tapstand.schema import VALUES
 from tapstand.sources.outputs import Output
+from tapstand.sources.scratch import CHECKPOINT_DIR
 from tapstand.sources.tables import read_input
 from tests.sample_tables import csv_line, form
 from tests.support import rows, values
@@ -61,3 +67,19 @@ def test_from_csv_files_to_published_results(spark, tmp_path, capsys, layout):
     assert values(read_input(spark, str(data_dir), "test_values"), "basin") == ["corrected"]
     main(["run", "predict_test_set", str(data_dir), "--output", str(output_dir)])
     assert values(Output(spark, str(output_dir / "delivery")).read("predictions"), "id") == [9]
+
+
+def test_a_finished_application_leaves_its_output_and_no_intermediate_files(single_dir, tmp_path):
+    shared, output_dir = tmp_path / "shared", tmp_path / "output"
+    shared.mkdir()
+    (shared / "notes.txt").write_text("mine")
+    submit = f"--master local[2] --conf {CHECKPOINT_DIR}={shared} pyspark-shell"
+    subprocess.run(
+        [sys.executable, "-m", "tapstand", "run", "box_stats", single_dir, "--output", output_dir],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": submit},
+        cwd=Path(catalog.__file__).parents[1],
+        check=True,
+        timeout=300,
+    )
+    assert [path.name for path in shared.rglob("*") if path.is_file()] == ["notes.txt"]
+    assert (shared / "tapstand").is_dir() and list(output_dir.glob("*/box_stats/*.parquet"))
