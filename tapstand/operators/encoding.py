@@ -38,7 +38,7 @@ def assign_codes(frequencies: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """Applies a ``fit_ordinal`` table to batch or streaming rows.
+    """Applies a stored ``fit_ordinal`` table to batch or streaming rows.
 
     The table is measured once, and each column then takes the cheapest safe route:
 

@@ -9,6 +9,7 @@ from tapstand.plans.features import learn_vocabulary
 from tapstand.plans.inputs import WaterPoints
 from tapstand.plans.outcomes import CHARTED_CATEGORIES
 from tapstand.schema import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES, ZERO_MEANS_UNKNOWN
+from tapstand.sources.scratch import scratch_table
 
 # Categories whose forms already offer "unknown" as an answer.
 MAY_BE_UNKNOWN = ["management", "payment", "water_quality", "source", "extraction_type"]
@@ -91,5 +92,5 @@ def stringify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of each test form as training codes, with -1 for what training never saw."""
-    vocabulary = learn_vocabulary(WaterPoints(spark, data_dir))
+    vocabulary = scratch_table(learn_vocabulary(WaterPoints(spark, data_dir)))
     return encoding.ordinal_encode(stringify(spark, data_dir), vocabulary, CATEGORICAL_FEATURES)

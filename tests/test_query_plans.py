@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tapstand.operators import ordering, profiling, quality, segments
+from tapstand.operators import encoding, ordering, profiling, quality, segments
 from tapstand.operators.joins import join_labels_weighted
 from tapstand.plans import audits, charts, ingest, outcomes, profiles
 from tapstand.plans.inputs import WaterPoints
@@ -75,6 +75,23 @@ def test_adaptive_execution_can_split_a_hot_id_that_nobody_named(spark, as_if_la
         assert "skew=true" in executed_plan(counts.filter("n > 1"))
 
 
+def test_adaptive_execution_can_split_a_hot_value_that_training_never_saw(spark, as_if_large):
+    vocabulary = encoding.fit_ordinal(spark.range(500).selectExpr("string(id) AS name"), ["name"])
+    later = spark.range(300_000, numPartitions=8).selectExpr(
+        "sha2(string(id), 256) AS id", "if(id % 3 = 0, 'unseen', string(id)) AS name"
+    )
+    with temporary_settings(spark, SKEW_SETTINGS):
+        coded = encoding.ordinal_encode(later, vocabulary, ["name"])
+        assert "skew=true" in executed_plan(coded.selectExpr("max(id)", "max(name)"))
+
+
+def test_the_check_for_nulls_is_pushed_down_to_parquet_footers(spark, small_dir, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    monkeypatch.setattr(frame, "count", lambda df: plans.append(executed_plan(df)))
+    quality.require_complete(WaterPoints(spark, small_dir).values.select("basin", "latitude"))
+    assert "PushedFilters: [Or(IsNull(basin),IsNull(latitude))]" in plans[0]
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):
     copies = spark.range(100, numPartitions=4).selectExpr("id % 3 AS id")
     below_shuffle = executed_plan(ordering.one_per_key(copies, "id")).split("Exchange")[1]
