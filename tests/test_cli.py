@@ -78,6 +78,8 @@ def test_a_finished_application_leaves_its_output_and_no_intermediate_files(sing
         [sys.executable, "-m", "tapstand", "run", "box_stats", single_dir, "--output", output_dir],
         env=os.environ | {"PYSPARK_SUBMIT_ARGS": submit},
         cwd=Path(catalog.__file__).parents[1],
+        # The JVM ends a moment after Python. Reading their shared output waits for both.
+        stdout=subprocess.PIPE,
         check=True,
         timeout=300,
     )
