@@ -45,8 +45,8 @@ _STEM_LETTERS = (4, 6)
 _HASH_BASE = 0x9E3779B97F4A7C15
 # A long text holds a stray match more easily, so length beyond this many words is a feature.
 _USUAL_WORDS = 256
-# The G statistic that an unrelated term exceeds once in a thousand times.
-_LEAST_EVIDENCE = 10.83
+# The G statistic that an unrelated term exceeds once in a hundred times.
+_LEAST_EVIDENCE = 6.63
 _STEPS = 500
 _FEATURES = "places array<int>, values array<float>"
 
