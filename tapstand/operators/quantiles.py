@@ -16,7 +16,7 @@ from tapstand.functions.columns import ColumnOrName
 from tapstand.operators.joins import join_lookup
 from tapstand.operators.ordering import group_key
 from tapstand.operators.weights import WEIGHT, count_rows, tally
-from tapstand.sources.scratch import broadcast_limit, checkpoint, scratch_table
+from tapstand.sources.scratch import broadcast_limit, checkpoint, successive_checkpoints, scratch_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -136,10 +136,10 @@ def _find_ranks(values: DataFrame, wanted: DataFrame) -> DataFrame:
     searches = wanted.withColumns(
         {"_low": F.col("min_value"), "_high": F.col("max_value"), "_below": F.lit(0)}
     )
-    is_open = F.col("_low") < F.col("_high")
+    is_open, advance = F.col("_low") < F.col("_high"), successive_checkpoints()
     while not searches.filter(is_open).isEmpty():
         narrowed = _narrow(values, searches.filter(is_open))
-        searches = checkpoint(narrowed.unionByName(searches.filter(~is_open)))
+        searches = advance(narrowed.unionByName(searches.filter(~is_open)))
     return searches.withColumnRenamed("_low", "_value")
 
 

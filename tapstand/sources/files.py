@@ -1,8 +1,19 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path names."""
 
+import hashlib
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's path below some folder, its bytes, and when it was last written."""
+
+    name: str
+    size: int
+    changed_at: int
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
@@ -31,14 +42,22 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def files(self) -> list[File]:
+        """The files at any depth under this folder, in order of name."""
+        root, found = self.full_path(), []
+        waiting = [self._path]
+        while waiting:
+            for entry in self._system.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    name = entry.getPath().toString()[len(root) + 1 :]
+                    found.append(File(name, entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
     def signature(self) -> str:
         """Text that changes when files at this location are added, removed or rewritten."""
-        summary = self._system.getContentSummary(self._path)
-        status = self._system.getFileStatus(self._path)
-        return (
-            f"{self.full_path()}: {summary.getFileCount()} files, "
-            f"{summary.getLength()} bytes, changed at {status.getModificationTime()}"
-        )
+        return f"{self.full_path()}: {hashlib.sha256(repr(self.files()).encode()).hexdigest()}"
 
     def create(self, text: str = "") -> None:
         """Write a small new file. An existing file is an error."""

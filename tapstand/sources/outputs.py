@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +30,8 @@ from tapstand.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
+STREAM_PROGRESS = "_progress"
+
 _VERSION_NAME = re.compile(r"(\d+)-[0-9a-f]{8}")
 _MARKER = "_PUBLISHED"
 _REPORT = "report.json"
@@ -122,6 +125,22 @@ class Output:
     def current(self) -> Version | None:
         return next(self.history(), None)
 
+    def expired(self, keep: int = 1) -> list[str]:
+        """The folders of runs, finished or stopped, from before the ``keep`` newest versions.
+
+        No job reads them again, so their owner may delete them. A stream's versions are its history,
+        and never expire.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        names = Location(self.spark, self.folder).children()
+        kept = list(islice(self.history(), keep))
+        if STREAM_PROGRESS in names or not kept:
+            return []
+        runs = filter(None, map(_VERSION_NAME.fullmatch, sorted(names)))
+        folders = [f"{self.folder}/{run[0]}" for run in runs if int(run[1]) <= kept[-1].number]
+        return [folder for folder in folders if folder != kept[-1].folder]
+
     def read(
         self, name: str, schema: StructType | None = None, file_format: str = "parquet"
     ) -> DataFrame:

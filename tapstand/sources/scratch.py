@@ -5,7 +5,7 @@ Each lies in a new folder of its own, which is removed when the application ends
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,18 +48,29 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
     If it came out as a single partition, Spark is told so, and then groups it without shuffling.
     """
-    stored, own_folder = _write_checkpoint(df)
-    own_folder.remove_at_exit()
-    return stored.coalesce(1) if fits_one_task(stored) else stored
+    return successive_checkpoints()(df)
+
+
+def successive_checkpoints() -> Callable[[DataFrame], DataFrame]:
+    """A ``checkpoint`` for loops, which removes each table's files once the next is written."""
+    superseded: list[Location] = []
+
+    def advance(df: DataFrame) -> DataFrame:
+        stored, own_folder = _write_checkpoint(df)
+        own_folder.remove_at_exit()
+        if superseded:
+            superseded.pop().remove()
+        superseded.append(own_folder)
+        return stored.coalesce(1) if fits_one_task(stored) else stored
+
+    return advance
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
     """``checkpoint`` as Parquet, from which a long, narrow table is quicker to read again."""
-    spark = df.sparkSession
-    own_folder = scratch_folder(spark, "table")
-    df.write.parquet(own_folder)
-    Location(spark, own_folder).remove_at_exit()
-    return spark.read.schema(df.schema).parquet(own_folder)
+    stored, own_folder = _write_table(df)
+    own_folder.remove_at_exit()
+    return stored
 
 
 @contextmanager
@@ -75,9 +86,29 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
         own_folder.remove()
 
 
+@contextmanager
+def staged_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``staged`` as Parquet, for a wide table of which each reader needs only some columns."""
+    stored, own_folder = _write_table(df)
+    try:
+        yield stored
+    finally:
+        own_folder.remove()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors within a ``with`` block. A lost part is computed again."""
+    try:
+        df.persist().count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def fits_one_task(stored: DataFrame) -> bool:
     """Whether Spark, having measured a checkpointed table, left it in a single partition."""
-    return stored.rdd.getNumPartitions() <= 1
+    return stored._jdf.queryExecution().toRdd().getNumPartitions() <= 1
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -119,3 +150,10 @@ def _write_checkpoint(df: DataFrame) -> tuple[DataFrame, Location]:
     # Spark names the new folder, and only the JVM side of the table can tell which it is.
     path = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
     return stored, Location(df.sparkSession, path)
+
+
+def _write_table(df: DataFrame) -> tuple[DataFrame, Location]:
+    spark = df.sparkSession
+    path = scratch_folder(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), Location(spark, path)

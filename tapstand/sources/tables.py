@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from tapstand.functions import quoted
 from tapstand.schema import TABLES
-from tapstand.session import tune
 from tapstand.sources.buckets import is_bucketed, read_bucketed
 from tapstand.sources.files import Location
 
@@ -46,7 +45,6 @@ def read_input(
 
     Ask for ``spread`` if each row is about to cost much more than shuffling it would.
     """
-    tune(spark)
     path = input_path(data_dir, name)
     if is_bucketed(spark, path):
         return read_bucketed(spark, path)

@@ -1,3 +1,5 @@
+import os
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,7 +8,7 @@ import pytest
 
 from tapstand.session import run_together, temporary_settings
 from tapstand.sources import scratch
-from tapstand.sources.outputs import Output
+from tapstand.sources.outputs import STREAM_PROGRESS, Output
 from tests.support import executed_plan, values
 
 
@@ -44,6 +46,42 @@ def test_a_stage_is_redone_only_for_other_input_or_settings(spark, tmp_path):
     assert output.publish_once([str(source)], runs.append, "b").number == 3
 
 
+def test_rewriting_a_nested_file_at_the_same_length_redoes_a_stage(spark, tmp_path):
+    nested = tmp_path / "input" / "region=1" / "part"
+    nested.parent.mkdir(parents=True)
+    output, runs = Output(spark, str(tmp_path / "output")), []
+    for second, text in enumerate(["old", "new"]):
+        nested.write_text(text)
+        os.utime(nested, (1e9 + second, 1e9 + second))
+        output.publish_once([str(tmp_path / "input")], runs.append)
+    assert len(runs) == 2
+
+
+def test_old_and_stopped_runs_are_listed_as_expired_but_a_streams_are_not(spark, tmp_path):
+    output, folders = Output(spark, str(tmp_path)), []
+    for stopped in (False, True, False, False, True):
+        with suppress(InterruptedError), output.publish() as draft:
+            folders.append(draft.folder)
+            draft.write("numbers", spark.range(1))
+            if stopped:
+                raise InterruptedError
+    assert output.expired(keep=2) == folders[:2]
+    assert output.expired() == sorted(folders[:3])
+    assert all(map(os.path.isdir, folders))
+    (tmp_path / STREAM_PROGRESS).mkdir()
+    assert output.expired() == []
+
+
+def test_a_loop_keeps_only_its_latest_checkpoint(spark):
+    advance = scratch.successive_checkpoints()
+    numbers = advance(spark.range(3))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    for _ in range(3):
+        numbers = advance(numbers.selectExpr("id + 1 AS id"))
+    assert values(numbers, "id") == [3, 4, 5] and len(set(folder.iterdir()) - before) == 1
+
+
 def test_checkpoints_cut_the_lineage_and_staged_ones_last_only_for_their_block(spark):
     kept = scratch.checkpoint(spark.range(5).distinct())
     assert "Aggregate" not in executed_plan(kept)

@@ -1,6 +1,6 @@
 import pytest
 
-from tapstand.session import shuffle_partitions, size_shuffles
+from tapstand.session import shuffle_partitions, size_shuffles, tune
 from tapstand.sources.tables import read_input
 
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -15,11 +15,17 @@ def untuned(spark):
     return session
 
 
-def test_reading_an_input_tunes_the_session_but_keeps_its_owners_choices(untuned, single_dir):
+def test_reading_an_input_leaves_the_session_as_it_was(untuned, single_dir):
+    before = untuned.conf.getAll
     read_input(untuned, single_dir, "train_values")
+    assert untuned.conf.getAll == before
+
+
+def test_tuning_a_session_keeps_its_owners_choices(untuned):
+    tune(untuned)
     assert untuned.conf.get(METHOD_LIMIT) == "8000"
     untuned.conf.set(METHOD_LIMIT, "12345")
-    read_input(untuned, single_dir, "train_values")
+    tune(untuned)
     assert untuned.conf.get(METHOD_LIMIT) == "12345"
 
 
