@@ -6,12 +6,14 @@ takes a logarithmic number of steps, and each step works on fewer edges than the
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapstand.sources.scratch import checkpoint
+from tapstand.operators.joins import join_stored
+from tapstand.sources.scratch import staged, successive_checkpoints
 
 LOCAL_EDGES = 200_000
 
@@ -21,16 +23,18 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
 
     Loops are ignored. Once at most ``local_edges`` edges are left, one task finishes them.
     """
-    edges = checkpoint(_simplify(edges))
-    steps = []
-    while edges.count() > local_edges:
-        steps.append(checkpoint(_choose_leaders(edges, seed=len(steps))))
-        edges = checkpoint(_simplify(_relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1])))
-
-    components = _finish_in_one_task(edges)
-    # Later steps are smaller, so following them backwards keeps every join as small as it can be.
-    for leaders in reversed(steps):
-        components = checkpoint(_relabel(leaders, "component", components))
+    advance, steps = successive_checkpoints(), []
+    edges = advance(_simplify(edges))
+    with ExitStack() as until_done:
+        while edges.count() > local_edges:
+            steps.append(until_done.enter_context(staged(_choose_leaders(edges, len(steps)))))
+            edges = advance(_relabel(edges, "a", steps[-1]))
+            edges = advance(_simplify(_relabel(edges, "b", steps[-1])))
+
+        components = advance(_finish_in_one_task(edges))
+        # Later steps are smaller, so going backwards keeps every join as small as it can be.
+        for leaders in reversed(steps):
+            components = advance(_relabel(leaders, "component", components))
     return components
 
 
@@ -45,7 +49,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(df: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
-    joined = df.join(leaders.toDF(name, "_leader"), name, "left")
+    """The rows of a hub differ in their other column, which spreads them over the tasks."""
+    joined = join_stored(df, leaders.toDF(name, "_leader"), [name], "left", F.xxhash64(*df.columns))
     return joined.withColumn(name, F.coalesce("_leader", name)).select(df.columns)
 
 

@@ -12,6 +12,8 @@ from tapstand.operators.skew import NO_HOT_KEYS, HotKeys, JoinKind, find_hot_key
 from tapstand.operators.weights import WEIGHT, data_columns, tally, weight_of
 from tapstand.sources.scratch import checkpoint, fits_broadcast, fits_one_task
 
+_CROWDED_ROWS = 20_000
+
 
 def join_labels(
     df: DataFrame, labels: DataFrame, key: str = "id", hot: HotKeys = NO_HOT_KEYS
@@ -52,13 +54,40 @@ def join_lookup(
     A lookup that measures small is broadcast. Otherwise ``df`` is sampled, and the keys on which
     its rows crowd are salted.
     """
-    stored = checkpoint(lookup)
+    return join_stored(df, checkpoint(lookup), on, how)
+
+
+def join_stored(
+    df: DataFrame,
+    stored: DataFrame,
+    on: Sequence[str],
+    how: JoinKind = "inner",
+    salt: Column | None = None,
+) -> DataFrame:
+    """``join_lookup`` for a table that is in files already. ``salt`` is as for ``salted_join``."""
     if fits_broadcast(stored):
         return df.join(F.broadcast(stored), list(on), how)
+    return join_crowded(df, stored, on, how, salt)
+
+
+def join_crowded(
+    df: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: JoinKind = "inner",
+    salt: Column | None = None,
+    expected: DataFrame | None = None,
+) -> DataFrame:
+    """Join a large lookup by shuffle, salting the keys on which a sample of ``df`` crowds.
+
+    ``expected`` is a short table of further keys to salt.
+    """
     digest = F.xxhash64(*quoted(on))
-    hot = HotKeys(left=find_hot_keys(df, digest))
-    left, right = df.withColumn("_digest", digest), stored.withColumn("_digest", digest)
-    return salted_join(left, right, ["_digest", *on], how, hot).drop("_digest")
+    crowded = find_hot_keys(df, digest, _CROWDED_ROWS)
+    if expected is not None:
+        crowded += [row[0] for row in expected.select(digest).collect()]
+    left, right = df.withColumn("_digest", digest), lookup.withColumn("_digest", digest)
+    return salted_join(left, right, ["_digest", *on], how, HotKeys(crowded), salt).drop("_digest")
 
 
 def filter_by_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

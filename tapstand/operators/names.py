@@ -1,17 +1,15 @@
 """Group the misspellings and case variants of hand-typed names."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstand.functions import column, plain_name
 from tapstand.operators.components import LOCAL_EDGES, connected_components
-from tapstand.operators.joins import with_group_totals
+from tapstand.operators.joins import join_stored, with_group_totals
 from tapstand.operators.selection import drop_null_keys
 from tapstand.operators.weights import WEIGHT, tally
 from tapstand.sources.scratch import checkpoint
 
-_DIGEST_LENGTH = 64
-
 
 def merge_name_variants(
     df: DataFrame, col: str, min_length: int = 6, local_edges: int = LOCAL_EDGES
@@ -23,11 +21,13 @@ def merge_name_variants(
     of links form a group, whose most used name is canonical, with ties to the smallest.
     """
     counts = tally(drop_null_keys(df, [col]), column(col).alias("name"))
-    names = checkpoint(counts.withColumn("node", plain_name("name")))
-    forms = names.select("node").filter(F.length("node") >= min_length).distinct()
-    components = connected_components(one_edit_links(forms, "node"), local_edges)
+    names = checkpoint(counts.withColumn("form", plain_name("name")))
+    links = one_edit_links(names.filter(F.length("form") >= min_length), "form")
+    components = connected_components(links, local_edges)
+    nodes = names.withColumn("node", _digest("form")).drop("form")
+    linked = join_stored(nodes, components, ["node"], "left", salt=F.col("name"))
     grouped = with_group_totals(
-        names.join(components, "node", "left").withColumn("group", F.coalesce("component", "node")),
+        linked.withColumn("group", F.coalesce("component", "node")),
         ["group"],
         most_used=F.min(F.struct(-F.col(WEIGHT), "name")),
         group_names=F.count("*"),
@@ -43,29 +43,43 @@ def merge_name_variants(
 
 
 def one_edit_links(df: DataFrame, col: str) -> DataFrame:
-    """Edges ``(a, b)`` that connect distinct texts exactly as all pairs one edit apart would.
+    """Edges ``(a, b)`` that connect texts' digests exactly as all pairs one edit apart would.
 
     Each text is filed under itself and under what remains when any one character is deleted. Texts
     that leave the same remainder at the same position differ by a replacement, and a remainder that
     is itself a text is a deletion away from all filed under it. Each is linked to just one of its
     file, so edges grow with the total length of the texts rather than with the number of pairs. A
     file cannot grow with the table: it holds at most one text per position and character.
+
+    No remainder is built. Its 128-bit hash is the exclusive or of its characters' hashes at their
+    places (Zobrist, 1970), which running totals give in time linear in the text's length.
     """
-    remainder = F.expr(
-        "if(position = 0, text, concat(left(text, position - 1), substr(text, position + 1)))"
-    )
-    filed = (
-        df.select(column(col).alias("text"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .withColumn("file", remainder)
-        # Long remainders travel as digests, so a long text doesn't shuffle its length squared.
-        .withColumn("file", F.expr(f"if(length(file) < {_DIGEST_LENGTH}, file, sha2(file, 256))"))
-    )
+    texts = df.groupBy(_digest(col).alias("node")).agg(F.first(column(col)).alias("text"))
+    # Position 0 deletes nothing, and so stands for the text itself.
+    letters = F.posexplode(F.array_prepend(F.split("text", ""), "")).alias("position", "letter")
+    position, whole_text = F.col("position"), Window.partitionBy("node")
+
+    def remainder_hash(seed: int) -> Column:
+        in_place, moved_up = (
+            F.when(F.col("letter") != "", F.xxhash64(F.lit(seed), "letter", place)).otherwise(0)
+            for place in (position, position - 1)
+        )
+        moved_back = F.bit_xor(in_place.bitwiseXOR(moved_up)).over(whole_text.orderBy(position))
+        without = F.bit_xor(moved_up).over(whole_text).bitwiseXOR(moved_back).bitwiseXOR(in_place)
+        return F.when(position > 0, without).otherwise(F.bit_xor(in_place).over(whole_text))
+
+    file = F.array(remainder_hash(1), remainder_hash(2)).alias("file")
+    filed = texts.select("node", letters).select("node", position, file)
     in_file = Window.partitionBy("file").orderBy("position")
-    shorter = F.first(F.when(F.col("position") == 0, F.col("text"))).over(in_file)
-    same_length = F.min("text").over(Window.partitionBy("file", "position"))
+    shorter = F.first(F.when(F.col("position") == 0, F.col("node"))).over(in_file)
+    same_length = F.min("node").over(Window.partitionBy("file", "position"))
     return (
         filed.withColumn("shorter", shorter)
-        .select(F.col("text").alias("a"), F.coalesce("shorter", same_length).alias("b"))
+        .select(F.col("node").alias("a"), F.coalesce("shorter", same_length).alias("b"))
         .filter("a != b")
     )
+
+
+def _digest(col: str) -> Column:
+    """A name's node in the graph, so that no shuffle carries a long name once per character."""
+    return F.unhex(F.sha2(column(col), 256))

@@ -16,6 +16,8 @@ from tapstand.session import shuffle_partitions
 JoinKind = Literal["inner", "left"]
 
 _MAX_HOT_KEYS = 1000
+# Salts are hashed to tasks, which is uneven unless there are a good many of them.
+_MIN_SALTS = 256
 
 
 class HotKeys(NamedTuple):
@@ -48,27 +50,32 @@ def salted_join(
     on: str | Sequence[str],
     how: JoinKind = "inner",
     hot: HotKeys = NO_HOT_KEYS,
+    salt: Column | None = None,
 ) -> DataFrame:
     """An equi-join that deals a hot key's rows out over all tasks, and copies their partners.
 
-    If ``on`` names several columns, ``hot`` lists values of the first.
+    If ``on`` names several columns, ``hot`` lists values of the first. Rows are dealt by the
+    partition that they come from. A ``salt`` that varies among the left rows deals those finer.
     """
     on = [on] if isinstance(on, str) else list(on)
     if not hot.left and not hot.right:
         return left.join(right, on, how)
 
     key, ways = on[0], shuffle_partitions(left.sparkSession)
+    # Unlike a random salt, the partition number is the same when a lost task is rerun.
+    by_left = by_right = F.spark_partition_id()
+    if salt is not None:
+        by_left, ways = F.hash(salt, by_left), max(ways, _MIN_SALTS)
 
-    def dealt(keys: Sequence) -> Column:
-        # Unlike a random salt, the partition number is the same when a lost task is rerun.
-        return F.when(column(key).isin(*keys), F.spark_partition_id() % ways).otherwise(0)
+    def dealt(keys: Sequence, by: Column) -> Column:
+        return F.when(column(key).isin(*keys), F.pmod(by, F.lit(ways))).otherwise(0)
 
     def copied(keys: Sequence) -> Column:
         last = F.when(column(key).isin(*keys), ways - 1).otherwise(0)
         return F.explode(F.sequence(F.lit(0), last))
 
-    left = left.withColumn("_salt", dealt(hot.left)).withColumn("_pepper", copied(hot.right))
-    right = right.withColumn("_pepper", dealt(hot.right)).withColumn("_salt", copied(hot.left))
+    left = left.withColumns({"_salt": dealt(hot.left, by_left), "_pepper": copied(hot.right)})
+    right = right.withColumns({"_pepper": dealt(hot.right, by_right), "_salt": copied(hot.left)})
     right = right.withColumn("_matched", F.lit(True)).hint("merge")
     joined = left.join(right, [*on, "_salt", "_pepper"], how)
     # A copy sent to a task that was dealt none of its partners is not an unmatched row.
