@@ -1,27 +1,21 @@
 """Turn categories and measures into model inputs, learning from training rows only."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapstand.functions import column, finite, literal_array, look_up_each, quote, quoted
+from tapstand.functions import column, finite, literal_array, quoted
 from tapstand.operators.cleaning import fill_numeric, stringify
-from tapstand.operators.ordering import rank_rows, top_rows
+from tapstand.operators.lookup import Lookup
+from tapstand.operators.ordering import rank_rows
 from tapstand.operators.reshape import text_frequencies
 from tapstand.operators.segments import top_values
 from tapstand.operators.selection import columns_of_kind
 from tapstand.operators.weights import WEIGHT
-from tapstand.session import run_together
-from tapstand.sources.scratch import broadcast_limit, row_bytes
 
 UNKNOWN_CODE = -1
 
-# How many values of a column, and how long at most, are written into the query plan itself.
-_INLINE_VALUES = 64
-_INLINE_VALUE_BYTES = 4096
-
 
 def fit_ordinal(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Learn a vocabulary: each column's non-null values, coded from 0 in code point order.
@@ -37,86 +31,19 @@ def assign_codes(frequencies: DataFrame) -> DataFrame:
     return ranked.selectExpr("column_name", "value", "place - 1 AS code", f"{WEIGHT} AS n_rows")
 
 
-class Vocabulary:
-    """Applies a stored ``fit_ordinal`` table to batch or streaming rows.
-
-    The table is measured once, and each column then takes the cheapest safe route:
-
-    * a handful of values become a lookup expression, with no join at all;
-    * columns are broadcast, smallest first, until together they reach the broadcast limit;
-    * the rest are joined by shuffle. Their most frequent values are looked up in place, and those
-      rows are salted, so that a placeholder filling a third of a column crowds no task.
-    """
-
-    def __init__(self, table: DataFrame):
-        self.table = table
-        sizes = table.groupBy("column_name").agg(
-            F.count("*").alias("n_values"), F.expr(f"sum({row_bytes(table.schema)}) AS n_bytes")
-        )
-        short = table.filter(F.octet_length("value") <= _INLINE_VALUE_BYTES)
-        frequent = top_rows(short, [F.desc("n_rows"), "code"], _INLINE_VALUES, ["column_name"])
-        found = run_together(table.sparkSession, {"sizes": sizes.collect, "top": frequent.collect})
-
-        self._inline: dict[str, list[Row]] = defaultdict(list)
-        for entry in sorted(found["top"], key=lambda row: row.place):
-            self._inline[entry.column_name].append(entry)
-
-        self._broadcast: set[str] = set()
-        self._shuffled: set[str] = set()
-        budget = broadcast_limit(table.sparkSession)
-        for name, n_values, n_bytes in sorted(found["sizes"], key=lambda row: row.n_bytes):
-            if n_values > len(self._inline[name]):
-                budget -= n_bytes
-                (self._broadcast if budget >= 0 else self._shuffled).add(name)
+class Vocabulary(Lookup):
+    """Applies a stored ``fit_ordinal`` table."""
 
     def encode(
         self, df: DataFrame, cols: Sequence[str], unknown: int | None = UNKNOWN_CODE
     ) -> DataFrame:
         """Replace text with its code, and unseen text and null with ``unknown``."""
-        coded = self._translate(df, cols, "value", "code")
+        coded = self.translate(df, cols, "code")
         return coded if unknown is None else fill_numeric(coded, cols, unknown)
 
     def decode(self, df: DataFrame, cols: Sequence[str]) -> DataFrame:
         """Replace codes with the text they stand for, or null."""
-        return self._translate(df, cols, "code", "value")
-
-    def _translate(self, df: DataFrame, cols: Sequence[str], source: str, target: str) -> DataFrame:
-        broadcast = [name for name in cols if name in self._broadcast]
-        shuffled = [name for name in cols if name in self._shuffled]
-        inline = [name for name in cols if name not in broadcast + shuffled]
-        # Shuffles come last, when most of the text in a row has already shrunk to numbers.
-        found = df.withColumn("_found", self._look_up(inline, source, target)).drop(*inline)
-        unpacked = [f"_found[{i}] AS {quote(name)}" for i, name in enumerate(inline)]
-        result = found.selectExpr("*", *unpacked).drop("_found")
-        for name in broadcast:
-            entries = F.broadcast(self._entries(name, source, target))
-            joined = result.join(entries, column(name) == F.col("_from"), "left")
-            result = joined.drop(name, "_from").withColumnRenamed("_to", name)
-        for name in shuffled:
-            result = self._salted_join(result, name, source, target)
-        return result.select(quoted(df.columns))
-
-    def _salted_join(self, df: DataFrame, name: str, source: str, target: str) -> DataFrame:
-        wanted = column(name).cast(self.table.schema[source].dataType)
-        is_settled = F.col("_found").isNotNull() | wanted.isNull()
-        # Settled rows are routed by where they come from, and the others by the value they seek.
-        route = F.when(is_settled, F.spark_partition_id()).otherwise(F.xxhash64(wanted))
-        rows = df.withColumn("_found", self._look_up([name], source, target)[0])
-        entries = self._entries(name, source, target).withColumn("_route", F.xxhash64("_from"))
-        return (
-            rows.withColumns({"_route": route, "_from": wanted})
-            .join(entries, ["_route", "_from"], "left")
-            .withColumn(name, F.coalesce("_found", "_to"))
-            .drop("_route", "_from", "_found", "_to")
-        )
-
-    def _entries(self, name: str, source: str, target: str) -> DataFrame:
-        of_column = self.table.filter(F.col("column_name") == name)
-        return of_column.selectExpr(f"{source} AS _from", f"{target} AS _to")
-
-    def _look_up(self, cols: Sequence[str], source: str, target: str) -> Column:
-        tables = {c: {str(row[source]): row[target] for row in self._inline[c]} for c in cols}
-        return look_up_each(tables, dict(self.table.dtypes)[target])
+        return self.translate(df, cols, "value", source="code")
 
 
 def ordinal_encode(
