@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tapstand import catalog
-from tapstand.plans.importing import bucket_inputs, import_csv
+from tapstand.plans.importing import bucket_inputs, make_input_tables
 from tapstand.session import build_session, size_shuffles
 from tapstand.sources.files import Location
 from tapstand.sources.outputs import Output
@@ -54,6 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     runner.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     runner.set_defaults(command=_run)
+
+    expirer = commands.add_parser("expired", help="list the old runs that an output can do without")
+    expirer.add_argument("output", help="folder in which a batch job has published")
+    expirer.add_argument("--keep", type=int, default=1, help="newest versions to keep (default 1)")
+    expirer.set_defaults(command=_expired)
     return parser
 
 
@@ -72,7 +77,7 @@ def _describe(options: argparse.Namespace) -> None:
 
 def _import(options: argparse.Namespace) -> None:
     spark = _session_for(options.csv_dir)
-    _print_sizes(import_csv(spark, options.csv_dir, options.data_dir, options.buckets))
+    _print_sizes(make_input_tables(spark, options.csv_dir, options.data_dir, options.buckets))
 
 
 def _bucket(options: argparse.Namespace) -> None:
@@ -96,6 +101,11 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=40)
 
 
+def _expired(options: argparse.Namespace) -> None:
+    for folder in Output(build_session(), options.output).expired(options.keep):
+        print(folder)
+
+
 def _session_for(input_dir: str) -> SparkSession:
     spark = build_session()
     folder = Location(spark, input_dir)

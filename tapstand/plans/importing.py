@@ -7,30 +7,60 @@ cost. Storing both tables in buckets pays for it once.
 from pyspark.sql import DataFrame, SparkSession
 
 from tapstand.errors import DataCheckError
+from tapstand.operators.joins import union_tagged
 from tapstand.operators.merging import latest_per_key
 from tapstand.plans.inputs import JOINED_TABLES, WaterPoints
 from tapstand.schema import DATASETS, KEY, TABLES
 from tapstand.sources.buckets import write_bucketed
-from tapstand.sources.csv_files import read_lines
-from tapstand.sources.deliveries import accepted_rows, check_dataset
+from tapstand.sources.csv_records import as_lines, check_headers, list_uploads, read_records
+from tapstand.sources.deliveries import load_deliveries, read_accepted
 from tapstand.sources.files import Location
+from tapstand.sources.outputs import Output
 from tapstand.sources.tables import input_path, read_input, write_table
 
 
-def import_csv(
+def import_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Import a folder of uploaded CSV files, accounting for every file and every record.
+
+    A file is read if its name tells one dataset and its header has just that dataset's columns, in
+    any order. Publishes the ``records`` as text, a typed table per dataset, rejected records in
+    ``quarantine``, ``unread_files`` with their reasons, and a ``ledger`` of outcomes per file, which
+    must add up to the file's records. Returns the accepted rows of all datasets.
+    """
+    uploads = list_uploads(spark, csv_dir, list(DATASETS))
+    well_named = [row.file_name for row in uploads.collect() if row.dataset]
+    with Output.of_job(spark, "import_csv", output_dir).publish() as draft:
+        records = draft.write("records", read_records(spark, csv_dir, well_named))
+        files = draft.write("files", check_headers(uploads, records, DATASETS))
+        unread = draft.write("unread_files", files.select("file_name", "reason").dropna())
+        draft.report(unread_files=dict(unread.groupBy("reason").count().collect()))
+
+        ledger = load_deliveries(as_lines(records, files), DATASETS, draft, "record_no")
+        counted = files.filter("reason IS NULL").join(ledger, "file_name", "left")
+        if wrong := counted.filter("NOT n_records <=> n_accepted + n_rejected + n_skipped").first():
+            raise DataCheckError(f"the records of {wrong.file_name} do not add up")
+
+    origin = "file_name string, record_no long"
+    typed = {name: read_accepted(draft, name, schema, origin) for name, schema in DATASETS.items()}
+    rows = union_tagged(typed, "dataset")
+    return rows.select("file_name", "record_no", *rows.drop("file_name", "record_no").columns)
+
+
+def make_input_tables(
     spark: SparkSession, csv_dir: str, data_dir: str, n_buckets: int | None = None
 ) -> dict[str, int]:
     """Write ``csv_lines`` and the three typed tables into a new folder, and count their rows.
 
-    The typed tables get each water point's last acceptable line. Repeated and bad lines remain in
-    ``csv_lines``, where the ``ingest`` jobs find them.
+    The typed tables get each water point's last acceptable record, with files in order of name. The
+    subfolder ``import`` has the full account that ``import_csv`` gives.
     """
-    n_rows = {"csv_lines": _store(read_lines(spark, csv_dir), data_dir, "csv_lines", n_buckets)}
-    lines = read_input(spark, data_dir, "csv_lines", spread=True)
+    output = Output(spark, data_dir).part("import")
+    import_csv(spark, csv_dir, output.folder)
+    imported = output.current()
+    tables = {"csv_lines": as_lines(imported.read("records"), imported.read("files"))}
     for name, schema in DATASETS.items():
-        accepted = accepted_rows(check_dataset(lines, name, schema), schema)
-        n_rows[name] = _store(last_delivered(accepted), data_dir, name, n_buckets)
-    return n_rows
+        tables[name] = last_delivered(read_accepted(imported, name, schema))
+    return {name: _store(table, data_dir, name, n_buckets) for name, table in tables.items()}
 
 
 def bucket_inputs(

@@ -1,29 +1,26 @@
-"""Read CSV files: one table at a time, or a whole folder of deliveries line by line."""
+"""Read CSV files that hold one table, strictly. ``csv_records`` reads folders of mixed uploads."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tapstand.functions import column, literal_array, quote, quoted, value_kind
 from tapstand.sources.csv_lines import blank_missing, narrowest_type, parse_as
-from tapstand.sources.scratch import broadcast_if_small, checkpoint
-
-# The first of these words that a file's name contains tells which dataset it holds.
-_DATASET_WORDS = {"label": "train_labels", "test": "test_values", "train": "train_values"}
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read CSV files with a header, treating ``NA``, ``None`` and the like as gaps.
 
     Without a schema, types are inferred from every row, and dates stay text. With one, columns are
-    matched by name and a value that does not fit fails the job. ``multi_line`` allows line breaks
-    inside quotes, at the price of one task per file.
+    matched by name. A value that does not fit fails the job, as do files whose headers differ, if
+    only in order. Turn ``multi_line`` off to split large files that have no quoted line breaks.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, mode="FAILFAST")
+    strictly = {"mode": "FAILFAST", "enforceSchema": False}
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, **strictly)
     texts = raw.withColumns({name: blank_missing(column(name)) for name in raw.columns})
     return texts.select([_parse_strictly(field) for field in schema or infer_schema(texts)])
 
@@ -44,39 +41,6 @@ def infer_schema(texts: DataFrame) -> StructType:
     return StructType.fromDDL(", ".join(fields))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``csv_lines`` table for all CSV files under a folder, numbered in file name order.
-
-    Large files are read in parallel blocks. Counting each block's lines gives every line its number
-    without a shuffle.
-    """
-    scanned = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
-    )
-    # A second scan might cut the files differently, for instance if executors have been added.
-    lines = checkpoint(scanned)
-    # These windows see one row per block, a list that Spark itself holds to plan the scan.
-    in_file = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
-    overall = F.sum("n").over(Window.orderBy("file_name", "block"))
-    shifts = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n"), F.max("row").alias("last"))
-        .withColumns({"in_file": in_file - F.col("last"), "overall": overall - F.col("last")})
-    )
-    base_name = F.lower(F.substring_index("file_name", "/", -1))
-    datasets = [F.when(base_name.contains(word), name) for word, name in _DATASET_WORDS.items()]
-    return lines.join(broadcast_if_small(shifts), ["file_name", "block"]).select(
-        (F.col("row") + F.col("overall")).alias("line_id"),
-        "file_name",
-        F.coalesce(*datasets, F.lit("other")).alias("dataset"),
-        (F.col("row") + F.col("in_file")).alias("line_no"),
-        "line",
-    )
-
-
 def _parse_strictly(field: StructField) -> Column:
     text = column(field.name)
     complaint = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), text)

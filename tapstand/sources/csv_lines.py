@@ -86,6 +86,22 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return _compute_once(matched, "fields", F.transform(texts, blank_missing)).drop("_raw")
 
 
+def reorder_fields(line: Column, places: Column) -> Column:
+    """A line with the fields at ``places``, counted from 0, in that order.
+
+    A line that is malformed or has another number of fields stays as it is, to be rejected later.
+    """
+
+    def rearranged(raw: Column) -> Column:
+        fits = (F.array_join(raw, ",") == line) & (F.size(raw) == F.size(places))
+        moved = F.transform(places, lambda place: F.get(raw, place.cast("int")))
+        return F.when(fits, F.array_join(moved, ",")).otherwise(line)
+
+    matches = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    in_order = places == F.sort_array(places)
+    return F.when(in_order, line).otherwise(F.transform(F.array(matches), rearranged)[0])
+
+
 def check_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
     """Add the typed columns of ``schema`` and a verdict to every line.
 

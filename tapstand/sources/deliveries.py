@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tapstand.errors import DataCheckError
 from tapstand.functions import quoted
@@ -33,13 +33,13 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def load_deliveries(
-    lines: DataFrame, datasets: Mapping[str, StructType], draft: Draft
+    lines: DataFrame, datasets: Mapping[str, StructType], draft: Draft, number: str = "line_no"
 ) -> DataFrame:
     """Write each dataset's typed table, ``quarantine`` and ``ledger``, and return the ledger.
 
     A dataset's table has a folder per outcome, so that a single pass can write all of its lines;
     ``read_accepted`` reads the good ones. The ledger counts outcomes per file, from what was
-    written, and must add up to the input.
+    written, and must add up to the input. ``number`` is the name under which ``line_no`` is written.
     """
     outcome = F.col("outcome")
 
@@ -48,11 +48,13 @@ def load_deliveries(
         rejection = F.when(outcome == REJECTED, F.struct(*_COMPLAINT)).alias("rejection")
         checked = check_dataset(lines, dataset, schema)
         typed = checked.select(*_ORIGIN, *quoted(schema.names), rejection, outcome)
+        typed = typed.withColumnRenamed("line_no", number)
         return draft.write(dataset, typed, partition_by=["outcome"]).drop(*schema.names)
 
     loaded = run_together(draft.spark, {dataset: partial(load, dataset) for dataset in datasets})
     written = reduce(DataFrame.unionByName, loaded.values())
-    quarantine = written.filter(outcome == REJECTED).select(*_ORIGIN, "rejection.*")
+    rejected = written.filter(outcome == REJECTED)
+    quarantine = rejected.select("line_id", "file_name", number, "rejection.*")
     counts = [F.count_if(outcome == o).alias(f"n_{o}") for o in (SKIPPED, ACCEPTED, REJECTED)]
     done = run_together(
         draft.spark,
@@ -69,7 +71,9 @@ def load_deliveries(
     return done["ledger"]
 
 
-def read_accepted(version: Version, dataset: str, schema: StructType) -> DataFrame:
-    """The accepted rows of a dataset that ``load_deliveries`` wrote."""
-    stored = [StructField("line_id", LongType()), *schema, StructField("outcome", StringType())]
-    return accepted_rows(version.read(dataset, StructType(stored)), schema)
+def read_accepted(
+    version: Version, dataset: str, schema: StructType, origin: str = "line_id long"
+) -> DataFrame:
+    """The accepted rows of a dataset that ``load_deliveries`` wrote, after the columns ``origin``."""
+    stored = StructType([*StructType.fromDDL(f"{origin}, outcome string"), *schema])
+    return version.read(dataset, stored).filter(F.col("outcome") == ACCEPTED).drop("outcome")

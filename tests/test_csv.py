@@ -5,10 +5,10 @@ import io
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from tapstand.session import temporary_settings
 from tapstand.sources import csv_files, csv_lines
 from tapstand.sources.tables import read_table, write_table
 from tests.sample_tables import ODD_TEXTS
@@ -108,17 +108,12 @@ def test_value_type_census_of_a_text_table(spark):
     assert rows(csv_files.value_type_census(texts)) == expected
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, any_size):
-    files = {"a/Test Set Values.csv": 300, "b/Training Set Labels.csv": 700, "b/notes.csv": 2}
-    for name, n_lines in files.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text("\r\n".join(map(str, range(1, n_lines + 1))), newline="")
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = sorted(csv_files.read_lines(spark, str(tmp_path)).collect())
-    assert all(row.line == str(row.line_no) for row in lines)
-    assert [row.line_id for row in lines] == list(range(1, 1003))
-    expected = ["test_values"] * 300 + ["train_labels"] * 700 + ["other"] * 2
-    assert [row.dataset for row in lines] == expected
+def test_read_csv_keeps_quoted_line_breaks_and_refuses_reordered_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name,population,gps_height\n"a\nb",20,1600\n')
+    assert rows(csv_files.read_csv(spark, str(tmp_path))) == [("a\nb", 20, 1600)]
+    (tmp_path / "b.csv").write_text("name,gps_height,population\nc,1600,20\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        csv_files.read_csv(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "tsv"])
