@@ -20,7 +20,7 @@ from tapstand.functions import column, literal_array
 from tapstand.models.encoder import ShareEncoder, Task
 from tapstand.session import run_together
 from tapstand.sources.files import Location
-from tapstand.sources.scratch import shared_folder, staged
+from tapstand.sources.scratch import cached, shared_folder
 
 SAMPLE_WEIGHT = "_sample_weight"
 
@@ -90,13 +90,14 @@ class Classifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the encoder and the models to a new folder."""
+        writes = {"encoder": partial(self.encoder.save, path)}
         if self.models:
-            PipelineModel(list(self.models)).save(f"{path}/mllib")
-        Location(spark, f"{path}/encoder.json").create(self.encoder.to_json())
+            writes["models"] = partial(PipelineModel(list(self.models)).save, f"{path}/mllib")
+        run_together(spark, writes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        encoder = ShareEncoder.from_json(Location(spark, f"{path}/encoder.json").read_text())
+        encoder = ShareEncoder.load(spark, path)
         if not Location(spark, f"{path}/mllib").exists():
             return cls(encoder)
         return cls(encoder, PipelineModel.load(f"{path}/mllib").stages)
@@ -140,7 +141,7 @@ def fit_classifier(
 ) -> Classifier:
     """Learn the encoding and the model from ``train`` alone."""
     encoder = ShareEncoder.fit(train, task)
-    with staged(encoder.transform(train, [task.target])) as encoded:
+    with cached(encoder.transform(train, [task.target])) as encoded:
         return fit_encoded(encoded, task.target, encoder, estimator, balanced)
 
 

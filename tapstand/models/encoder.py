@@ -2,34 +2,41 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapstand.functions import column, finite, literal_array, look_up_each, quoted
+from tapstand.functions import column, finite, literal_array, quote, quoted
 from tapstand.operators.cleaning import stringify
-from tapstand.operators.ordering import top_rows
+from tapstand.operators.lookup import Lookup
 from tapstand.operators.reshape import split_frequencies
 from tapstand.operators.selection import columns_of_kind, require_columns
 from tapstand.session import run_together
+from tapstand.sources.files import Location
+from tapstand.sources.scratch import scratch_table
+from tapstand.sources.tables import read_table, write_table
 
 MIN_CATEGORY_ROWS = 30
-MAX_CATEGORIES = 250
 
 _PRIOR_ROWS = 20
 
 
 @dataclass(frozen=True)
 class Task:
-    """What to learn: one of ``labels``, held in ``target``, from the columns ``features``."""
+    """What to learn: one of ``labels``, held in ``target``, from the columns ``features``.
+
+    A category with under ``min_category_rows`` rows counts as unseen, as its shares would give away
+    the labels of those few rows.
+    """
 
     features: Sequence[str]
     target: str
     labels: Sequence[str]
+    min_category_rows: int = MIN_CATEGORY_ROWS
 
 
 @dataclass
@@ -37,29 +44,25 @@ class ShareEncoder:
     """Describes a category by the class shares of its training rows, and fills numbers with means.
 
     Shares, unlike arbitrary codes, order categories in a way that both trees and linear models can
-    use. They are shrunk towards the overall shares (Micci-Barreca, 2001). A category that is rare,
-    unseen or beyond a column's most frequent gets the overall shares. That keeps names from leaking
-    their own labels, and keeps the encoder small enough to be an expression rather than a join.
+    use. They are shrunk towards the overall shares (Micci-Barreca, 2001), which are also what an
+    unseen category gets. ``counts`` is a stored table of any size, with the class counts of each
+    ``column_name`` and ``value``.
     """
 
     labels: list[str]
     class_sizes: list[int]
     means: dict[str, float]
-    shares: dict[str, dict[str, list[float]]]
+    categorical: list[str]
+    counts: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, task: Task, **limits: int) -> "ShareEncoder":
-        """Learn from all rows of ``train``. ``limits`` are those of ``fit_each``."""
-        return cls.fit_each(train, task, [F.lit(True)], **limits)[0]
+    def fit(cls, train: DataFrame, task: Task) -> "ShareEncoder":
+        """Learn from all rows of ``train``."""
+        return cls.fit_each(train, task, [F.lit(True)])[0]
 
     @classmethod
     def fit_each(
-        cls,
-        examples: DataFrame,
-        task: Task,
-        subsets: Sequence[Column],
-        min_rows: int = MIN_CATEGORY_ROWS,
-        max_categories: int = MAX_CATEGORIES,
+        cls, examples: DataFrame, task: Task, subsets: Sequence[Column]
     ) -> list["ShareEncoder"]:
         """One encoder per condition, each learned from its own rows only, in shared passes."""
         require_columns(examples, [*task.features, task.target])
@@ -76,30 +79,20 @@ class ShareEncoder:
                 for rows, in_class in zip(subsets, classes)
             ]
         )
-        counts = _count_categories(examples, categorical, classes).filter(F.col("n") >= min_rows)
-        order, group = [F.desc("n"), "value"], ["subset", "column_name"]
-        frequent = top_rows(counts, order, max_categories, group)
-        passes = {"totals": totals.first, "frequent": frequent.collect}
+        counts = _count_categories(examples, categorical, classes)
+        supported = counts.filter(F.col("n_rows") >= task.min_category_rows)
+        passes = {"totals": totals.first, "counts": partial(scratch_table, supported)}
         found = run_together(examples.sparkSession, passes)
-
-        encoders = [
+        return [
             cls(
                 labels=list(task.labels),
                 class_sizes=sizes,
                 means={name: mean or 0.0 for name, mean in zip(numeric, means)},
-                shares={name: {} for name in categorical},
+                categorical=categorical,
+                counts=found["counts"].filter(F.col("subset") == subset).drop("subset"),
             )
-            for sizes, means in found["totals"]
+            for subset, (sizes, means) in enumerate(found["totals"])
         ]
-        for row in sorted(found["frequent"], key=lambda row: row.place):
-            encoder = encoders[row.subset]
-            shrunk = [
-                (count + _PRIOR_ROWS * prior) / (row.n + _PRIOR_ROWS)
-                for count, prior in zip(row.counts, encoder.class_shares)
-            ]
-            # The shares sum to 1, so the first adds nothing.
-            encoder.shares[row.column_name][row.value] = shrunk[1:]
-        return encoders
 
     @property
     def class_shares(self) -> list[float]:
@@ -107,42 +100,60 @@ class ShareEncoder:
         total = sum(self.class_sizes)
         return [n / total if total else 1 / len(self.labels) for n in self.class_sizes]
 
+    @property
+    def shares(self) -> DataFrame:
+        """``counts`` as shrunk ``shares``. They sum to 1, so the first class's is left out."""
+        shrunk = [
+            (F.col("counts")[place] + _PRIOR_ROWS * prior) / (F.col("n_rows") + _PRIOR_ROWS)
+            for place, prior in enumerate(self.class_shares)
+        ]
+        return self.counts.withColumn("shares", F.array(*shrunk[1:])).drop("counts")
+
     @property
     def inputs(self) -> list[tuple[str, str]]:
         """The source column and the meaning of each position in the feature vector."""
         numbers = [(name, "value") for name in self.means]
-        shares = [(name, f"share of {label}") for name in self.shares for label in self.labels[1:]]
+        shares = [(c, f"share of {label}") for c in self.categorical for label in self.labels[1:]]
         return numbers + shares
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` and the vector ``features``. No row is dropped; streams work too."""
-        return stringify(df, list(self.shares)).select(*quoted(keep), self._vector)
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
+        """The columns ``keep`` and the vector ``features``. No row is dropped."""
+        numbers = F.array(*[F.coalesce(finite(c), F.lit(mean)) for c, mean in self.means.items()])
+        kept = F.struct(*quoted(keep), numbers.alias("_numbers")).alias("_kept")
+        texts = stringify(df.select(kept, *quoted(self.categorical)), self.categorical)
+        described = self._lookup.translate(texts, self.categorical, "shares")
+        overall = literal_array(self.class_shares[1:], "double")
+        parts = ["_kept._numbers", *[f"coalesce({quote(c)}, _overall)" for c in self.categorical]]
+        vector = array_to_vector(F.expr(f"concat({', '.join(parts)})")).alias("features")
+        unchanged = [f"_kept.{quote(name)}" for name in keep]
+        return described.withColumn("_overall", overall).select(*unchanged, vector)
+
+    def save(self, path: str) -> None:
+        """Write the encoder into a folder."""
+        write_table(self.counts, f"{path}/category_counts")
+        fields = ("labels", "class_sizes", "means", "categorical")
+        settings = json.dumps({name: getattr(self, name) for name in fields})
+        Location(self.counts.sparkSession, f"{path}/encoder.json").create(settings)
 
     @classmethod
-    def from_json(cls, text: str) -> "ShareEncoder":
-        return cls(**json.loads(text))
+    def load(cls, spark: SparkSession, path: str) -> "ShareEncoder":
+        settings = json.loads(Location(spark, f"{path}/encoder.json").read_text())
+        return cls(**settings, counts=read_table(spark, f"{path}/category_counts"))
 
     @cached_property
-    def _vector(self) -> Column:
-        numbers = F.array(*[F.coalesce(finite(c), F.lit(mean)) for c, mean in self.means.items()])
-        overall = literal_array(self.class_shares[1:], "double")
-        found = look_up_each(self.shares, "array<double>")
-        categories = F.flatten(F.transform(found, lambda shares: F.coalesce(shares, overall)))
-        return array_to_vector(F.concat(numbers, categories)).alias("features")
+    def _lookup(self) -> Lookup:
+        return Lookup(self.shares)
 
 
 def _count_categories(
     examples: DataFrame, cols: Sequence[str], classes: Sequence[Sequence[Column]]
 ) -> DataFrame:
-    """Per ``subset``, column and value: the ``counts`` of its classes and their sum ``n``."""
+    """Per ``subset``, column and value: the ``counts`` of its classes and their sum ``n_rows``."""
     names = [[f"_n{s}_{c}" for c in range(len(in_class))] for s, in_class in enumerate(classes)]
     parts = dict(zip(chain(*names), chain(*classes)))
     per_subset = ", ".join(
-        f"struct({s} AS subset, array({', '.join(counts)}) AS counts, {' + '.join(counts)} AS n)"
-        for s, counts in enumerate(names)
+        f"struct({s} AS subset, array({', '.join(own)}) AS counts, {' + '.join(own)} AS n_rows)"
+        for s, own in enumerate(names)
     )
     frequencies = split_frequencies(stringify(examples, cols), cols, parts)
     return frequencies.selectExpr("column_name", "value", f"inline(array({per_subset}))")

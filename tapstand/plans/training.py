@@ -2,6 +2,9 @@
 
 The ``fit_*`` jobs hold out a repeatable fifth of the examples, publish the model and a prediction
 for every example, and report the holdout's confusion matrix, precision, recall and F1.
+
+In every job, a category needs ``min_category_rows`` training rows for the model to tell it from an
+unseen one. There is no limit to the number of categories.
 """
 
 import math
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tapstand.models import classifiers, inspection, validation
 from tapstand.models.classifiers import FAMILIES, Classifier, fit_classifier, fit_encoded
-from tapstand.models.encoder import ShareEncoder, Task
+from tapstand.models.encoder import MIN_CATEGORY_ROWS, ShareEncoder, Task
 from tapstand.operators.evaluation import classification_report, confusion_matrix, overall_scores
 from tapstand.operators.ordering import number_rows
 from tapstand.operators.sampling import HOLDOUT, TRAIN, train_test_split
@@ -24,11 +27,9 @@ from tapstand.plans.inputs import STATUS, WaterPoints, pump_age
 from tapstand.schema import CLASSES, FEATURES, KEY, STATUSES
 from tapstand.session import run_together
 from tapstand.sources.outputs import Draft, Output
-from tapstand.sources.scratch import staged
+from tapstand.sources.scratch import cached, staged_table
 from tapstand.sources.tables import small_table
 
-STATUS_TASK = Task([*FEATURES, "pump_age"], STATUS, STATUSES)
-
 MODEL = "model"
 
 # The column that holds each class's predicted probability.
@@ -37,32 +38,61 @@ PROBABILITIES = {label: f"p_{name}" for name, label in CLASSES.items()}
 _IDENTITY = [KEY, STATUS, "subset"]
 
 
-def fit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
+) -> DataFrame:
     """Train the baseline, a three-class logistic regression."""
-    return _fit_job(spark, data_dir, output_dir, "fit_logistic", classifiers.logistic())
+    output = Output.of_job(spark, "fit_logistic", output_dir)
+    return _fit_job(data_dir, output, status_task(min_category_rows), classifiers.logistic())
 
 
-def fit_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
+) -> DataFrame:
     """Train a random forest."""
-    return _fit_job(spark, data_dir, output_dir, "fit_forest", classifiers.forest())
+    output = Output.of_job(spark, "fit_forest", output_dir)
+    return _fit_job(data_dir, output, status_task(min_category_rows), classifiers.forest())
 
 
-def fit_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_boosted(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
+) -> DataFrame:
     """Train gradient-boosted trees for the three classes."""
-    return _fit_job(spark, data_dir, output_dir, "fit_boosted", classifiers.boosted())
+    output = Output.of_job(spark, "fit_boosted", output_dir)
+    return _fit_job(data_dir, output, status_task(min_category_rows), classifiers.boosted())
 
 
-def fit_rebalanced(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_rebalanced(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
+) -> DataFrame:
     """Train with the classes weighted equally, trading accuracy for finding pumps to repair."""
-    estimator = classifiers.logistic()
-    return _fit_job(spark, data_dir, output_dir, "fit_rebalanced", estimator, balanced=True)
+    output, task = Output.of_job(spark, "fit_rebalanced", output_dir), status_task(min_category_rows)
+    return _fit_job(data_dir, output, task, classifiers.logistic(), balanced=True)
 
 
-def fit_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
+) -> DataFrame:
     """Train a decision tree. Each example gets its ``leaf_no``, which ``splits`` explains."""
     output = Output.of_job(spark, "fit_tree", output_dir)
+    task, estimator = status_task(min_category_rows), classifiers.tree(leafCol="leaf_no")
     with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
-        tree, predictions = fit_and_assess(examples, classifiers.tree(leafCol="leaf_no"), draft)
+        tree, predictions = fit_and_assess(examples, task, estimator, draft)
         draft.write("splits", inspection.tree_splits(spark, tree))
     # Examples of a single class need no tree, and all lie in one leaf.
     leaf = F.col("leaf_no") if tree.models else F.lit(0)
@@ -70,15 +100,19 @@ def fit_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def boosting_loss_curve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, iterations: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    iterations: int = 20,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
 ) -> DataFrame:
     """The training loss of boosted trees after each iteration, beside that of guessing the shares.
 
     Also publishes the curve as the tab-separated ``loss_log``.
     """
     with status_examples(WaterPoints(spark, data_dir)) as examples:
-        encoder = ShareEncoder.fit(examples, STATUS_TASK)
-        with staged(encoder.transform(examples, [STATUS])) as encoded:
+        encoder = ShareEncoder.fit(examples, status_task(min_category_rows))
+        with cached(encoder.transform(examples, [STATUS])) as encoded:
             estimator = classifiers.boosted(maxIter=iterations, maxDepth=3)
             model = fit_encoded(encoded, STATUS, encoder, estimator)
             if model.models:
@@ -93,18 +127,49 @@ def boosting_loss_curve(
     return logged.withColumns({"baseline_loss": F.lit(baseline), "n_examples": n_examples})
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The form's fields, ranked by how much a random forest relies on them."""
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    family: str = "forest",
+    min_category_rows: int = MIN_CATEGORY_ROWS,
+) -> DataFrame:
+    """The form's fields, ranked by how much a model, by default a forest, relies on them."""
+    task = Task(FEATURES, STATUS, STATUSES, min_category_rows)
     with status_examples(WaterPoints(spark, data_dir)) as examples:
-        forest = fit_classifier(examples, Task(FEATURES, STATUS, STATUSES), classifiers.forest())
-        return inspection.feature_importance(forest, examples)
+        fitted = fit_classifier(examples, task, FAMILIES[family]())
+        return inspection.feature_importance(fitted, examples)
 
 
-def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+def logistic_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
+) -> DataFrame:
+    """Explain the logistic baseline: how far each of the form's fields moves each status's score.
+
+    The model is fitted on all examples, and its ``coefficients`` are published.
+    """
+    output = Output.of_job(spark, "logistic_importance", output_dir)
+    with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
+        encoder = ShareEncoder.fit(examples, Task(FEATURES, STATUS, STATUSES, min_category_rows))
+        with cached(encoder.transform(examples, [STATUS])) as encoded:
+            fitted = fit_encoded(encoded, STATUS, encoder, classifiers.logistic())
+            weights = inspection.coefficients(spark, fitted)
+            draft.write("coefficients", weights.withColumnRenamed("label", STATUS))
+            return inspection.score_contributions(fitted, encoded).withColumnRenamed("label", STATUS)
+
+
+def cross_validate(
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = 5,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
+) -> DataFrame:
     """The logistic baseline's accuracy and macro F1 on each of five folds."""
-    candidates = {"logistic": classifiers.logistic()}
+    task, candidates = status_task(min_category_rows), {"logistic": classifiers.logistic()}
     with status_examples(WaterPoints(spark, data_dir)) as examples:
-        scores = validation.cross_validate(examples, STATUS_TASK, candidates, KEY, folds)
+        scores = validation.cross_validate(examples, task, candidates, KEY, folds)
     return scores.select(
         "fold_no",
         F.expr("sum(n) OVER (PARTITION BY model)").alias("n_examples"),
@@ -122,6 +187,7 @@ def grid_search(
     depths: Sequence[int] = (3, 6, 9),
     leaf_sizes: Sequence[int] = (1, 50),
     folds: int = 3,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
 ) -> DataFrame:
     """Cross-validate a tree's depth and leaf size, and publish the best refitted on all examples.
 
@@ -129,17 +195,17 @@ def grid_search(
     """
     grid = {f"depth {d}, leaf {n}": (d, n) for d, n in product(depths, leaf_sizes)}
     trees = {k: classifiers.tree(maxDepth=d, minInstancesPerNode=n) for k, (d, n) in grid.items()}
-    output = Output.of_job(spark, "grid_search", output_dir)
+    output, task = Output.of_job(spark, "grid_search", output_dir), status_task(min_category_rows)
     with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
         means = (
-            validation.cross_validate(examples, STATUS_TASK, trees, KEY, folds)
+            validation.cross_validate(examples, task, trees, KEY, folds)
             .groupBy("model")
             .agg(F.sum("n"), F.avg("accuracy"), F.avg("macro_f1").alias("f1"))
             .collect()
         )
         best = min(means, key=lambda row: (-row.f1, grid[row.model][0], -grid[row.model][1])).model
         draft.report(best=best)
-        fit_classifier(examples, STATUS_TASK, trees[best]).save(spark, draft.path(MODEL))
+        fit_classifier(examples, task, trees[best]).save(spark, draft.path(MODEL))
         scores = small_table(
             spark,
             [(*grid[name], *figures, name == best) for name, *figures in means],
@@ -149,21 +215,31 @@ def grid_search(
         return draft.write("scores", scores)
 
 
-def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_category_rows: int = MIN_CATEGORY_ROWS,
+) -> DataFrame:
     """Rank every model family, and always guessing the majority, by macro F1 on one holdout."""
     candidates = {name: family() for name, family in FAMILIES.items()} | {"majority": None}
-    output = Output.of_job(spark, "compare_models", output_dir)
+    output, task = Output.of_job(spark, "compare_models", output_dir), status_task(min_category_rows)
     with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
-        return draft.write("ranking", rank_candidates(examples, candidates, draft))
+        return draft.write("ranking", rank_candidates(examples, task, candidates, draft))
+
+
+def status_task(min_category_rows: int = MIN_CATEGORY_ROWS) -> Task:
+    """Learn the status from the form's fields and the pump's age."""
+    return Task([*FEATURES, "pump_age"], STATUS, STATUSES, min_category_rows)
 
 
 def status_examples(points: WaterPoints) -> AbstractContextManager[DataFrame]:
-    """The labelled water points with ``STATUS_TASK``'s features, staged for a ``with`` block."""
-    return staged(with_derived_features(points.examples()))
+    """The labelled water points with ``status_task``'s features, staged for a ``with`` block."""
+    return staged_table(with_derived_features(points.examples()))
 
 
 def with_derived_features(forms: DataFrame) -> DataFrame:
-    """Add what ``STATUS_TASK`` needs beyond the form's own fields."""
+    """Add what ``status_task`` needs beyond the form's own fields."""
     return forms.withColumn("pump_age", pump_age())
 
 
@@ -173,13 +249,13 @@ def probability_columns() -> list[Column]:
 
 
 def fit_and_assess(
-    examples: DataFrame, estimator: Estimator, draft: Draft, balanced: bool = False
+    examples: DataFrame, task: Task, estimator: Estimator, draft: Draft, balanced: bool = False
 ) -> tuple[Classifier, DataFrame]:
     """Fit on four fifths, save the model, write ``predictions`` for all and report the holdout."""
     split = train_test_split(examples, KEY)
     in_training = F.col("subset") == TRAIN
-    encoder = ShareEncoder.fit(split.filter(in_training), STATUS_TASK)
-    with staged(encoder.transform(split, _IDENTITY)) as encoded:
+    encoder = ShareEncoder.fit(split.filter(in_training), task)
+    with cached(encoder.transform(split, _IDENTITY)) as encoded:
         classifier = fit_encoded(encoded.filter(in_training), STATUS, encoder, estimator, balanced)
         steps = {
             "predictions": partial(_record_predictions, classifier.predict_encoded(encoded), draft),
@@ -188,13 +264,17 @@ def fit_and_assess(
         return classifier, run_together(draft.spark, steps)["predictions"]
 
 
+def try_on_holdout(examples: DataFrame, task: Task, candidates: validation.Candidates) -> DataFrame:
+    """Count each candidate's answers on a repeatable fifth, after fitting it on the rest."""
+    split = train_test_split(examples, KEY)
+    return validation.holdout_outcomes(split, task, candidates, F.col("subset") == HOLDOUT)
+
+
 def rank_candidates(
-    examples: DataFrame, candidates: validation.Candidates, draft: Draft
+    examples: DataFrame, task: Task, candidates: validation.Candidates, draft: Draft
 ) -> DataFrame:
     """Try candidates on the same holdout, report their scores, and rank them by macro F1."""
-    split = train_test_split(examples, KEY)
-    held_out = F.col("subset") == HOLDOUT
-    outcomes = validation.holdout_outcomes(split, STATUS_TASK, candidates, held_out)
+    outcomes = try_on_holdout(examples, task, candidates)
     report_scores(outcomes, draft, by=["model"])
     scores = overall_scores(outcomes, "actual", "predicted", STATUSES, by=["model"]).select(
         "model",
@@ -228,14 +308,9 @@ def _record_predictions(scored: DataFrame, draft: Draft) -> DataFrame:
 
 
 def _fit_job(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    job: str,
-    estimator: Estimator,
-    balanced: bool = False,
+    data_dir: str, output: Output, task: Task, estimator: Estimator, balanced: bool = False
 ) -> DataFrame:
-    output = Output.of_job(spark, job, output_dir)
-    with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
-        _, predictions = fit_and_assess(examples, estimator, draft, balanced)
+    points = WaterPoints(output.spark, data_dir)
+    with status_examples(points) as examples, output.publish() as draft:
+        _, predictions = fit_and_assess(examples, task, estimator, draft, balanced)
     return predictions

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -35,17 +36,48 @@ def examples(spark):
     )
 
 
+def learned(encoder):
+    return encoder.class_sizes, encoder.means, rows(encoder.shares)
+
+
 def test_rare_categories_cannot_leak_their_labels(examples):
     encoder = ShareEncoder.fit(examples, TASK)
-    assert encoder.shares["name"] == {}
-    assert encoder.shares["kind"]["nan"] == pytest.approx([20 / 3 / 220, (200 + 20 / 3) / 220])
+    shares = {(row.column_name, row.value): row.shares for row in encoder.shares.collect()}
+    assert {name for name, _ in shares} == {"kind"}
+    assert shares["kind", "nan"] == pytest.approx([20 / 3 / 220, (200 + 20 / 3) / 220])
     assert (encoder.class_sizes, encoder.means) == ([200] * 3, {"the size": 5, "constant": 1})
+    assert ShareEncoder.fit(examples, replace(TASK, min_category_rows=1)).shares.count() == 603
 
 
 def test_encoders_fitted_together_equal_those_fitted_apart(examples):
     subsets = [F.col("id") < 200, F.col("label") != "a", F.col("id") < 0]
-    apart = [ShareEncoder.fit(examples.filter(subset), TASK) for subset in subsets]
-    assert ShareEncoder.fit_each(examples, TASK, subsets) == apart
+    apart = [learned(ShareEncoder.fit(examples.filter(subset), TASK)) for subset in subsets]
+    assert list(map(learned, ShareEncoder.fit_each(examples, TASK, subsets))) == apart
+
+
+def test_the_last_of_a_thousand_wards_is_predicted_as_well_as_the_first(spark, tmp_path, any_size):
+    points = spark.range(30_000).selectExpr(
+        "string(id % 1000) AS ward",
+        "string(id % 97) AS funder",
+        "substr('abc', id % 1000 % 3 + 1, 1) AS label",
+    )
+    task = Task(["ward", "funder"], "label", TASK.labels)
+    fit_classifier(points, task, classifiers.tree()).save(spark, str(tmp_path))
+    answers = Classifier.load(spark, str(tmp_path)).predict(points, ["ward", "label"])
+    assert answers.filter("label = predicted").count() == 30_000
+
+
+def test_a_features_importance_is_the_deviation_of_its_contribution(spark, examples):
+    fitted = fit_classifier(examples, TASK, SMALL_MODELS["logistic"]())
+    encoded = fitted.encoder.transform(examples, [])
+    inputs = np.array([row.features.toArray() for row in encoded.collect()])
+    weights = fitted.models[0].coefficientMatrix.toArray()
+    for feature, label, importance, _ in inspection.score_contributions(fitted, encoded).collect():
+        own = [source == feature for source, _ in fitted.encoder.inputs]
+        parts = inputs[:, own] @ weights[:, own].T
+        expected = np.std(parts[:, "abc".index(label)] - parts.mean(axis=1))
+        assert importance == (0 if feature in ("constant", "name") else pytest.approx(expected))
+    assert inspection.coefficients(spark, fitted).count() == weights.size + 3
 
 
 @pytest.mark.parametrize("family", SMALL_MODELS)

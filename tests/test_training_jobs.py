@@ -10,7 +10,7 @@ from tapstand.plans.inputs import WaterPoints
 from tapstand.plans.inputs_sql import EXAMPLES
 from tapstand.schema import CLASSES, FAILED, FEATURES, FUNCTIONAL, NEEDS_REPAIR, STATUSES
 from tapstand.sources.outputs import Output
-from tests.support import duck, rows
+from tests.support import assert_matches_sql, duck, rows
 
 PROBABILITIES = [f"p_{name}" for name in CLASSES]
 
@@ -76,14 +76,45 @@ def test_boosting_lowers_the_loss_and_logs_it(spark, medium_dir, tmp_path):
     assert np.allclose(pd.read_csv(log, sep="\t").train_loss, curve.train_loss)
 
 
-def test_water_quantity_is_among_the_most_important_features(spark, medium_dir):
-    ranked = training.feature_importance(spark, medium_dir).toPandas().set_index("feature")
+@pytest.mark.parametrize("family", ["forest", "logistic"])
+def test_water_quantity_is_among_the_most_important_features(spark, medium_dir, family):
+    ranked = training.feature_importance(spark, medium_dir, family).toPandas().set_index("feature")
     assert sorted(ranked.index) == sorted(FEATURES)
     assert ranked.importance.sum() == pytest.approx(1) and ranked.importance["recorded_by"] == 0
     assert ranked.sort_values("place").importance.is_monotonic_decreasing
     assert ranked.place[["quantity", "quantity_group"]].min() <= 3
 
 
+def test_the_logistic_baseline_is_explained_status_by_status(spark, medium_dir, tmp_path):
+    ranked = training.logistic_importance(spark, medium_dir, str(tmp_path)).toPandas()
+    importance = ranked.pivot(index="feature", columns="status", values="importance")
+    assert importance.shape == (39, 3) and (importance.loc["recorded_by"] == 0).all()
+    assert (2 * importance.max(axis=1) <= importance.sum(axis=1) + 1e-9).all()
+    leading = ranked.feature[(ranked.status == FAILED) & (ranked.place <= 5)]
+    assert {"quantity", "quantity_group"} & set(leading)
+    published = Output(spark, str(tmp_path)).read("coefficients").toPandas()
+    assert set(published.feature.dropna()) == set(FEATURES)
+
+
+def test_the_backtest_scores_every_usable_visit_once(spark, medium_dir, tmp_path):
+    report = diagnostics.backtest_on_resurveys(spark, medium_dir, str(tmp_path))
+    expected = f"""
+        SELECT strftime(make_timestamp(epoch_us(saved_at)), '%Y-%m') AS saved_month,
+               id IN (SELECT id FROM {EXAMPLES}) AS is_known, lower(status_group) AS status,
+               count(DISTINCT visit_id) AS n_actual
+        FROM resurveys WHERE saved_at IS NOT NULL AND status IN {tuple(STATUSES)} GROUP BY 1, 2, 3"""
+    assert_matches_sql(report.select(report.columns[:4]).filter("n_actual > 0"), expected, medium_dir)
+
+    report = report.toPandas()
+    groups = report.groupby(["saved_month", "is_known"])
+    assert set(groups.size()) == {3} and groups.n_actual.sum().equals(groups.n_predicted.sum())
+    lead = report.n_correct.sum() - report.groupby("status").n_actual.sum().max()
+    assert lead >= 0.05 * report.n_actual.sum()
+    published = Output(spark, str(tmp_path)).current()
+    assert published.read("scored_visits").count() == report.n_actual.sum()
+    assert min(published.read_report().values()) > 0
+
+
 def test_every_example_is_in_one_of_five_similar_folds(spark, medium_dir):
     folds = training.cross_validate(spark, medium_dir).toPandas()
     assert sorted(folds.fold_no) == [1, 2, 3, 4, 5]
@@ -150,6 +181,12 @@ def test_prediction_resumes_from_the_saved_model(spark, medium_dir, tmp_path, mo
     monkeypatch.setattr(prediction, "train_status_model", stop)
     predicted = prediction.predict_test_set(spark, medium_dir, str(tmp_path))
 
+    trained = Output(spark, str(tmp_path / "training")).current()
+    n_examples = len(statuses_of(medium_dir))
+    assert sum(prediction.load_status_model(trained).encoder.class_sizes) == n_examples
+    n_held_out = sum(cell["n"] for cell in trained.read_report()["confusion_matrix"])
+    assert 0.15 < n_held_out / n_examples < 0.25
+
     forms = WaterPoints(spark, medium_dir).test_values
     answers = predicted.join(forms.select("id", "quantity"), "id").toPandas()
     assert len(answers) == forms.count()
