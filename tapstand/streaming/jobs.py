@@ -5,10 +5,13 @@ returns its stored result. None has a watermark: a row counts however late it co
 batching and order of arrival never change a result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstand.functions import flag, lowercase, utc_day
+from tapstand.models.encoder import MIN_CATEGORY_ROWS
 from tapstand.operators.cleaning import fill_categorical
 from tapstand.operators.encoding import Vocabulary, encode_features
 from tapstand.operators.quality import missing_cells
@@ -21,8 +24,8 @@ from tapstand.plans.revisits import VISIT_ORDER
 from tapstand.schema import CLASSES, DATASETS, FEATURES, KEY, LABEL
 from tapstand.sources.deliveries import load_deliveries
 from tapstand.sources.outputs import Draft, Output
-from tapstand.streaming.runner import append_to_table, publish_batches, read_back, read_stream
-from tapstand.streaming.state import add_to_totals, emit_once, track_latest
+from tapstand.streaming.runner import append_batches, publish_batches, read_stream
+from tapstand.streaming.state import add_to_totals, publish_each_key_once, publish_latest
 
 
 def stream_ingest_csv(
@@ -44,22 +47,13 @@ def stream_join_labels(
 ) -> DataFrame:
     """Append each water point to ``labelled`` once, when both its form and its label have come.
 
-    From the next run on, the stream's state holds only the id of such a point.
+    From the next batch on, the stream's state holds only the id of such a point.
     """
     output = Output.of_job(spark, "stream_join_labels", output_dir)
     forms = nan_to_null(read_stream(spark, data_dir, "train_values"))
     labels = read_stream(spark, data_dir, "train_labels")
-    emitted = read_back(output, "emitted", labels.select(KEY).schema)
-    matched = emit_once([forms, labels], KEY, emitted)
-
-    def write(rows: DataFrame, draft: Draft) -> None:
-        ids = draft.write("labelled", rows).select(KEY)
-        # An empty file would give every later run a batch of its own to read it in.
-        if not ids.isEmpty():
-            draft.write("emitted", ids)
-
-    publish_batches(matched, output, write)
-    return output.read_appended("labelled", matched.schema)
+    publish_each_key_once([forms, labels], KEY, output, "labelled")
+    return output.read_appended("labelled")
 
 
 def stream_status_scorecard(
@@ -71,8 +65,7 @@ def stream_status_scorecard(
         KEY, *VISIT_ORDER, "management", lowercase(LABEL).alias(STATUS)
     )
 
-    def write(batch: DataFrame, draft: Draft) -> None:
-        changes = track_latest(batch, KEY, VISIT_ORDER, output, draft)
+    def write(changes: DataFrame, draft: Draft) -> None:
         counts = class_counts(changes, ["management"], STATUS, CLASSES)
         totals = add_to_totals(counts, ["management"], "counts", output, draft)
         scorecard = totals.filter("n_labelled > 0").select(
@@ -83,7 +76,7 @@ def stream_status_scorecard(
         )
         draft.write("scorecard", scorecard)
 
-    publish_batches(visits, output, write)
+    publish_latest(visits, KEY, VISIT_ORDER, output, write)
     return output.read("scorecard")
 
 
@@ -103,13 +96,13 @@ def stream_quality_monitor(
         "n_bad_dates": (F.col("date_recorded").isNotNull() & recorded_on().isNull()).cast("int"),
     }
     checked = visits.withColumns({"saved_on": utc_day("saved_at"), **findings})
-    new_visits = emit_once([checked.select("visit_id", "saved_on", *findings)], "visit_id")
+    checked = checked.select("visit_id", "saved_on", *findings)
 
     def write(batch: DataFrame, draft: Draft) -> None:
         counts = batch.groupBy("saved_on").agg(*[F.sum(name).alias(name) for name in findings])
         add_to_totals(counts, ["saved_on"], "daily_quality", output, draft)
 
-    publish_batches(new_visits, output, write)
+    publish_each_key_once([checked], "visit_id", output, "checked_visits", write)
     return output.read("daily_quality")
 
 
@@ -123,23 +116,27 @@ def stream_encode(spark: SparkSession, data_dir: str, output_dir: str | None = N
     if training.current() is None:
         with training.publish() as draft:
             draft.write("vocabulary", learn_vocabulary(WaterPoints(spark, data_dir)))
-    vocabulary = Vocabulary(training.read("vocabulary"))
+    encode = partial(encode_features, vocabulary=Vocabulary(training.read("vocabulary")), keep=[KEY])
     forms = read_stream(spark, data_dir, "test_values", spread=True)
-    return append_to_table(encode_features(forms, vocabulary, keep=[KEY]), output, "encoded")
+    return append_batches(forms, output, "encoded", encode)
 
 
 def stream_predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "logistic"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = "logistic",
+    min_category_rows: int = MIN_CATEGORY_ROWS,
 ) -> DataFrame:
     """Append a predicted status for each arriving test form to ``predictions``.
 
-    The model is trained on the first run and then kept, so all rows are scored alike.
+    The model is fitted on all examples in the first run and then kept, so all rows are scored alike.
     """
     output = Output.of_job(spark, "stream_predict", output_dir)
     training = output.part("training")
     if training.current() is None:
         with training.publish() as draft:
-            train_status_model(data_dir, family, draft)
+            train_status_model(data_dir, family, min_category_rows, draft)
     classifier = load_status_model(training.current())
     forms = read_stream(spark, data_dir, "test_values", spread=True)
-    return append_to_table(score_forms(classifier, forms), output, "predictions")
+    return append_batches(forms, output, "predictions", partial(score_forms, classifier))

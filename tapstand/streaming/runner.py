@@ -1,6 +1,6 @@
 """Read an input table as a stream, and drain it into an output exactly once.
 
-Streams process whatever has arrived and then stop, so a scheduler can start them as often as
+Streams stop once no file is left waiting, so a scheduler can start them as often as
 results are needed. Their progress lives under the output folder; started again on the same folder,
 they carry on from there.
 """
@@ -8,14 +8,15 @@ they carry on from there.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tapstand.schema import TABLES
-from tapstand.session import not_yet_set, temporary_settings, tune
+from tapstand.session import not_yet_set, temporary_settings
 from tapstand.sources.files import Location
-from tapstand.sources.outputs import Draft, Output
-from tapstand.sources.tables import input_path, read_table, spread_over_cores
+from tapstand.sources.outputs import STREAM_PROGRESS, Draft, Output
+from tapstand.sources.tables import input_path, spread_over_cores
+
+BatchWriter = Callable[[DataFrame, Draft], object]
 
 BATCH_BYTES = "spark.tapstand.streamBatchBytes"
 
@@ -36,32 +37,25 @@ _STATE_ON_DISK = {
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """``read_input`` as a stream of the table's files, in batches of bounded size."""
-    tune(spark)
     path = input_path(data_dir, name)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     source = input_path(data_dir, f"{{{name}}}") if Location(spark, path).is_file() else path
-    stream = _read_files(spark, source, TABLES[name])
+    batch_bytes = spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES))
+    stream = _read_files(spark, source, TABLES[name], maxBytesPerTrigger=batch_bytes)
     return spread_over_cores(stream, path) if spread else stream
 
 
 def read_back(output: Output, name: str, schema: StructType) -> DataFrame:
-    """What earlier runs have written to a table of this output, as a stream.
+    """What earlier batches have written to a table of this output, as a stream.
 
-    That includes a stopped batch, which Spark finishes before it starts on anything new.
+    Spark looks for files after finishing one batch and before planning the next, and takes these
+    without a limit, so each batch has seen all that its predecessors wrote. That includes a stopped
+    batch, which Spark finishes before it starts on anything new.
     """
     return _read_files(output.spark, f"{output.folder}/*/{name}", schema)
 
 
-def append_to_table(stream: DataFrame, output: Output, name: str) -> DataFrame:
-    """Drain a stream into a Parquet table through Spark's file sink, and return the table."""
-    path = f"{output.folder}/{name}"
-    _drain(stream.writeStream.format("parquet").option("path", path), output)
-    return read_table(output.spark, path, stream.schema)
-
-
-def publish_batches(
-    stream: DataFrame, output: Output, write: Callable[[DataFrame, Draft], object]
-) -> None:
+def publish_batches(stream: DataFrame, output: Output, write: BatchWriter) -> None:
     """Drain a stream, publishing what ``write`` makes of each batch's new or changed rows.
 
     A batch is published under its own number, counted from 1. When Spark replays one after a stop,
@@ -78,24 +72,33 @@ def publish_batches(
         with output.publish(batch_id + 1) as draft:
             write(batch, draft)
 
-    _drain(stream.writeStream.outputMode("update").foreachBatch(handle), output)
+    _drain(stream, handle, output)
     if output.current() is None:
         handle(output.spark.createDataFrame([], stream.schema), -1)
 
 
-def _read_files(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    batch_bytes = spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+def append_batches(
+    stream: DataFrame, output: Output, name: str, transform: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append what ``transform`` makes of each batch to the table ``name``, and return all of it.
+
+    Unlike a stream, a batch can be measured and sampled, so ``transform`` may be any operator.
+    """
+    publish_batches(stream, output, lambda batch, draft: draft.write(name, transform(batch)))
+    return output.read_appended(name)
+
+
+def _read_files(spark: SparkSession, source: str, schema: StructType, **options: str) -> DataFrame:
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **options)
     return reader.schema(schema).parquet(source)
 
 
-def _drain(writer: DataStreamWriter, output: Output) -> None:
-    spark = output.spark
+def _drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: Output) -> None:
+    spark, writer = output.spark, stream.writeStream.outputMode("update").foreachBatch(handle)
     # A stream keeps a copy of the settings that it was started with.
     with temporary_settings(spark, not_yet_set(spark, _STATE_ON_DISK)):
-        progress = f"{output.folder}/_progress"
-        query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
+        query = writer.start(checkpointLocation=f"{output.folder}/{STREAM_PROGRESS}")
     try:
-        query.awaitTermination()
+        query.processAllAvailable()
     finally:
         query.stop()

@@ -1,4 +1,10 @@
-"""Remember keys across batches, without letting a much repeated key crowd one task."""
+"""Remember keys across batches, at a cost that follows the arrivals and not the history.
+
+State is kept by streaming aggregations, so copies of a key collapse before the shuffle, and a batch
+reads and writes the state of its own keys only. An aggregation cannot tell what it has emitted
+before. Each batch therefore writes a ``receipt`` of that, which the next batch reads back into the
+state along with its arrivals. Nothing depends on a clock.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,93 +13,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstand.functions import column, quoted
-from tapstand.operators.merging import latest_per_key
 from tapstand.operators.weights import WEIGHT
 from tapstand.sources.outputs import Draft, Output
-from tapstand.sources.scratch import fits_broadcast
-from tapstand.sources.tables import read_table
-
-COMPACT_EVERY = 50
-
-_CHANGES, _SNAPSHOT = "latest_changes", "latest_snapshot"
+from tapstand.streaming.runner import BatchWriter, publish_batches, read_back
 
+_RECEIPT = "receipt"
 
-def emit_once(
-    streams: Sequence[DataFrame], key: str, emitted: DataFrame | None = None
-) -> DataFrame:
-    """Emit each key once, with the columns of all streams, as soon as it has arrived on each.
-
-    Rows of one stream with the same key must be copies. With one stream this drops repeats, and
-    with two it is a join. ``dropDuplicates`` and stream joins shuffle every copy to its key's task;
-    this is an aggregation, so copies collapse before the shuffle and a key is one row of state. The
-    result must be written in update mode, and the clock must not be set back between batches.
 
-    ``emitted`` is a stream of the keys that the result has already given. The state lets go of
-    their columns and keeps only the key, which is enough to recognise a late copy.
+def publish_each_key_once(
+    streams: Sequence[DataFrame],
+    key: str,
+    output: Output,
+    name: str,
+    then: BatchWriter | None = None,
+) -> None:
+    """Append each key to ``name``, with the columns of all streams, once it has arrived on each.
+
+    Rows of one stream with the same key must be copies. With one stream this drops repeats, and with
+    two it is a join. ``then`` is given the rows that a batch has appended. The following batch lets
+    go of their columns, and keeps only the key, which is enough to recognise a late copy.
     """
-    sides = range(len(streams))
+    sides = [f"_row{number}" for number in range(len(streams))]
     arrivals = [
-        stream.select(
-            column(key),
-            F.struct(*quoted(stream.drop(key).columns)).alias(f"_row{side}"),
-            # In a stream this is the batch's start time, which a replay of the batch keeps.
-            F.current_timestamp().alias(f"_seen{side}"),
-            F.lit(False).alias("_emitted"),
-        )
-        for side, stream in enumerate(streams)
+        stream.select(column(key), F.struct(*quoted(stream.drop(key).columns)).alias(side))
+        for side, stream in zip(sides, streams)
     ]
-    if emitted is not None:
-        arrivals.append(emitted.select(column(key), F.lit(True).alias("_emitted")))
+    receipts = read_back(output, _RECEIPT, streams[0].select(column(key)).schema)
 
-    def until_emitted(row: str) -> Column:
-        # The empty row of an emitted key outranks a real one, and so clears it for good.
-        rank = F.when(F.col("_emitted"), 2).when(F.col(row).isNotNull(), 1)
-        return F.max_by(row, rank).alias(row)
+    def until_emitted(side: str) -> Column:
+        # The empty row of a receipt outranks a real one, and so clears it for good.
+        rank = F.when(F.col("_emitted"), 2).when(F.col(side).isNotNull(), 1)
+        return F.max_by(side, rank).alias(side)
 
-    seen = [f"_seen{side}" for side in sides]
-    remembered = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), arrivals)
+    completed = (
+        _stack([*arrivals, receipts.withColumn("_emitted", F.lit(True))])
         .groupBy(column(key))
-        .agg(
-            F.max(F.coalesce(*seen)).alias("_now"),
-            F.array(*map(F.min, seen)).alias("_first_seen"),
-            *[until_emitted(f"_row{side}") for side in sides],
-        )
-    )
-    just_completed = remembered.dropna(subset=[f"_row{side}" for side in sides]).filter(
-        F.array_max("_first_seen") == F.col("_now")
+        .agg(*map(until_emitted, sides))
+        .dropna(subset=sides)
+        .select(column(key), *[f"{side}.*" for side in sides])
     )
-    return just_completed.select(column(key), *[f"_row{side}.*" for side in sides])
 
+    def write(batch: DataFrame, draft: Draft) -> None:
+        appended = draft.write(name, batch)
+        _write_receipt(appended.select(column(key)), draft)
+        if then:
+            then(appended, draft)
 
-def track_latest(
-    batch: DataFrame,
-    key: str,
-    version: Sequence[str],
-    output: Output,
-    draft: Draft,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Record each key's row with the greatest ``version``, and return how that set changed.
+    publish_batches(completed, output, write)
+
+
+def publish_latest(
+    stream: DataFrame, key: str, version: Sequence[str], output: Output, write: BatchWriter
+) -> None:
+    """Follow each key's row with the greatest ``version``, and pass on how that set changes.
 
-    New winners have the row weight 1 and the rows they displace -1, so any count of the winners can
-    be updated by adding the same count of this result. A batch writes its own keys only; every
-    ``compact_every`` batches the log is folded into a snapshot, so that it stays short to read.
+    ``write`` gets new winners with the row weight 1 and the rows they displace with -1, so any count
+    of the winners is kept current by adding the same count of those changes.
     """
-    incoming = draft.write(_CHANGES, latest_per_key(batch, key, version))
-    paths = _log_since_snapshot(output)
-    if not paths:
-        return incoming.selectExpr("*", f"1L AS {WEIGHT}")
-
-    log = read_table(output.spark, paths, incoming.schema)
-    if len(paths) >= compact_every:
-        draft.write(_SNAPSHOT, latest_per_key(log.unionByName(incoming), key, version))
-    keys = incoming.select(column(key))
-    touched = log.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
-    before = latest_per_key(touched, key, version)
-    after = latest_per_key(before.unionByName(incoming), key, version)
-    withdrawn = before.selectExpr("*", f"-1L AS {WEIGHT}")
-    return after.selectExpr("*", f"1L AS {WEIGHT}").unionByName(withdrawn)
+    fields = quoted([*version, *stream.drop(key, *version).columns])
+    arrivals = stream.select(column(key), F.struct(*fields).alias("_latest"))
+    receipts = read_back(output, _RECEIPT, arrivals.schema).withColumnRenamed("_latest", "_counted")
+    displaced = (
+        _stack([arrivals, receipts])
+        .groupBy(column(key))
+        .agg(F.max("_latest").alias("_latest"), F.max("_counted").alias("_counted"))
+        .filter("NOT _latest <=> _counted")
+    )
+
+    def write_changes(batch: DataFrame, draft: Draft) -> None:
+        changed = draft.write("changes", batch)
+        _write_receipt(changed.drop("_counted"), draft)
+        both = f"stack(2, _latest, 1L, _counted, -1L) AS (_row, {WEIGHT})"
+        signed = changed.select(column(key), F.expr(both)).filter("_row IS NOT NULL")
+        write(signed.select(column(key), "_row.*", WEIGHT), draft)
+
+    publish_batches(displaced, output, write_changes)
 
 
 def add_to_totals(
@@ -108,10 +102,11 @@ def add_to_totals(
     return draft.write(name, both.groupBy(quoted(keys)).agg(*sums))
 
 
-def _log_since_snapshot(output: Output) -> list[str]:
-    paths = []
-    for version in output.history():
-        if version.has(_SNAPSHOT):
-            return [*paths, version.path(_SNAPSHOT)]
-        paths.append(version.path(_CHANGES))
-    return paths
+def _stack(streams: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
+
+def _write_receipt(rows: DataFrame, draft: Draft) -> None:
+    # Even an empty file would call for another batch to read it, and the stream would never rest.
+    if not rows.isEmpty():
+        draft.write(_RECEIPT, rows)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapstand.plans.ingest_sql import CSV_REJECTS_SQL, INGEST_SURVEY_CSV_SQL
+from tapstand.plans.inputs import WaterPoints
 from tapstand.plans.prediction import load_status_model, score_forms
 from tapstand.schema import VALUES
 from tapstand.session import temporary_settings
@@ -15,9 +16,9 @@ from tapstand.sources.outputs import Output
 from tapstand.sources.tables import read_input
 from tapstand.streaming import jobs, jobs_sql
 from tapstand.streaming.runner import BATCH_BYTES
-from tapstand.streaming.state import track_latest
+from tapstand.streaming.state import publish_latest
 from tests.sample_tables import awkward, form, label, visit, write_tables
-from tests.support import assert_matches_sql, rows, table, values
+from tests.support import assert_matches_sql, rows, values
 
 STATEFUL_JOBS = {
     "stream_ingest_csv": ["csv_lines"],
@@ -78,19 +79,23 @@ def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
     assert values(run(), "n_visits", "saved_on") == [2]
 
 
-def test_the_join_forgets_matched_forms_but_still_knows_their_copies(spark, tmp_path):
+def test_the_join_forgets_matched_forms_within_a_run_but_still_knows_their_copies(spark, tmp_path):
     output = Output(spark, str(tmp_path / "output"))
     run = partial(jobs.stream_join_labels, spark, str(tmp_path), output.folder)
-    delivery = {"train_values": [form(1), form(2)], "train_labels": [label(1, None)]}
-    for _ in range(3):
-        write_tables(tmp_path, delivery)
-        assert values(run(), "id") == [1]
+    for newcomer in (3, 4, 5):
+        labels = [label(1, None), label(newcomer, None)]
+        forms = [form(1), form(2), form(newcomer)]
+        write_tables(tmp_path, {"train_values": forms, "train_labels": labels})
+    with temporary_settings(spark, {BATCH_BYTES: "1"}):
+        assert values(run(), "id") == [1, 3, 4, 5]
 
     state = spark.read.format("statestore").load(f"{output.folder}/_progress")
-    holds_form = state.selectExpr("key.id", "contains(to_json(value), 'basin')")
-    assert rows(holds_form) == [(1, False), (2, True)]
+    holding = state.filter("contains(to_json(value), 'basin')")
+    assert state.count() == 5 and rows(holding.select("key.id")) == [(2,)]
     run()
-    assert output.current().number == 3
+    assert output.current().number == 4
+    write_tables(tmp_path, {"train_values": forms, "train_labels": labels})
+    assert values(run(), "id") == [1, 3, 4, 5]
 
 
 def test_loaded_and_quarantined_lines_add_up_over_batches(spark, tmp_path):
@@ -108,16 +113,23 @@ def test_loaded_and_quarantined_lines_add_up_over_batches(spark, tmp_path):
     assert_matches_sql(output.read_appended("quarantine").drop("line"), CSV_REJECTS_SQL, data_dir)
 
 
-def test_the_log_of_latest_rows_stays_right_across_snapshots(spark, tmp_path):
-    output, total = Output(spark, str(tmp_path)), 0
-    batches = [[(1, 5), (2, 1)], [(1, 3)], [(3, 4)], [(2, 7)], [(1, 5), (1, 6), (3, 2)]]
-    for batch in batches:
-        with output.publish() as draft:
-            arrived = table(spark, "id int, version int", *batch)
-            changes = track_latest(arrived, "id", ["version"], output, draft, compact_every=2)
-            total += sum(version * weight for _, version, weight in changes.collect())
-    assert total == 6 + 7 + 4
-    assert len(list(tmp_path.glob("*/latest_snapshot"))) == 2
+def test_a_batch_passes_on_only_the_winners_that_it_changes(spark, tmp_path):
+    output, changes = Output(spark, str(tmp_path / "output")), []
+    batches = [[(1, 5), (2, 1)], [(1, 3), (3, 4)], [(2, 7)], [(1, 5), (1, 6), (3, 2), (2, 7)]]
+    for second, batch in enumerate(batches):
+        path = tmp_path / f"{second}.csv"
+        path.write_text("\n".join(f"{key},{version}" for key, version in batch))
+        os.utime(path, (1e9 + second, 1e9 + second))
+    reader = spark.readStream.option("maxFilesPerTrigger", 1)
+    stream = reader.csv(f"{tmp_path}/*.csv", "id int, version int")
+    publish_latest(stream, "id", ["version"], output, lambda own, _: changes.append(rows(own)))
+    assert changes == [
+        [(1, 5, 1), (2, 1, 1)],
+        [(3, 4, 1)],
+        [(2, 1, -1), (2, 7, 1)],
+        [(1, 5, -1), (1, 6, 1)],
+        [],
+    ]
 
 
 def test_codes_keep_their_meaning_when_training_data_changes(spark, tmp_path):
@@ -138,5 +150,6 @@ def test_streamed_predictions_equal_the_saved_models_batch_predictions(spark, tm
         write_tables(data_dir, {"test_values": tables["test_values"][half::2]})
         streamed = jobs.stream_predict(spark, data_dir, output.folder)
     (trained,) = output.part("training").history()
-    batch = score_forms(load_status_model(trained), read_input(spark, data_dir, "test_values"))
-    assert rows(streamed) == rows(batch)
+    model = load_status_model(trained)
+    assert rows(streamed) == rows(score_forms(model, read_input(spark, data_dir, "test_values")))
+    assert sum(model.encoder.class_sizes) == WaterPoints(spark, data_dir).examples().count()
