@@ -11,6 +11,7 @@ from tapstand.operators.ordering import number_rows
 from tapstand.operators.quality import missing_counts
 from tapstand.operators.quantiles import summarize_frequencies
 from tapstand.operators.reshape import (
+    exact_number_frequencies,
     number_frequencies,
     text_frequencies,
     with_every_column,
@@ -189,7 +190,7 @@ def stored_frequencies(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Value frequencies, gaps included, of a table's numeric columns and of its others."""
     numeric, others = _numeric_and_others(df)
     counts = {
-        "numbers": partial(scratch_table, number_frequencies(df, numeric)),
+        "numbers": partial(scratch_table, exact_number_frequencies(df, numeric)),
         "texts": partial(scratch_table, text_frequencies(df, others)),
     }
     stored = run_together(df.sparkSession, counts)

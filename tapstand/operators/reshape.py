@@ -32,6 +32,22 @@ def number_frequencies(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
     return _named(tally(_number_cells(df, cols, by), "_position", "_value", *by), cols)
 
 
+def exact_number_frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``number_frequencies`` with a row for each stored value, even if several are one double."""
+    long_digits = [name for name, kind in df.dtypes if kind.startswith(("bigint", "decimal"))]
+    cells = [
+        F.struct(
+            finite(name).alias("number"),
+            (column(name) if name in long_digits else F.lit(None)).cast("string").alias("digits"),
+        )
+        for name in cols
+    ]
+    kind = "array<struct<number: double, digits: string>>"
+    stacked = _cells(df, F.array(*cells).cast(kind), []).select("*", "_value.*")
+    counted = tally(stacked, "_position", F.col("number").alias("_value"), "digits")
+    return _named(counted.drop("digits"), cols)
+
+
 def split_frequencies(
     df: DataFrame, cols: Sequence[str], parts: Mapping[str, Column]
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that turn the raw forms into tables fit for analysis."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapstand.errors import DataCheckError
@@ -40,8 +40,10 @@ def analysis_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     zeros found, and each column's distinct count and missing percentage afterwards.
     """
     points = WaterPoints(spark, data_dir, as_stored=True, spread=True)
+    zeros_before = Observation()
     table = (
         drop_columns(points.merged(), REDUNDANT)
+        .observe(zeros_before, *_zero_counts())
         .transform(nan_to_null)
         .transform(cleaning.fill_categorical, ["management"])
         .transform(cleaning.sentinel_to_null, ZERO_MEANS_UNKNOWN)
@@ -57,12 +59,11 @@ def analysis_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     with Output.of_job(spark, "analysis_table", output_dir).publish() as draft:
         written = draft.write("analysis_table", table)
         checks = {
-            "zeros_before": lambda: _count_zeros(points.counted()),
-            "zeros_after": lambda: _count_zeros(written),
+            "zeros_after": lambda: written.select(_zero_counts()).first().asDict(),
             "columns": lambda: _distinct_and_missing(written),
         }
         found = run_together(spark, checks)
-        draft.report(**found)
+        draft.report(zeros_before=zeros_before.get, **found)
         if any(found["zeros_after"].values()):
             raise DataCheckError(f"placeholder zeros remain: {found['zeros_after']}")
     return written
@@ -128,8 +129,8 @@ def merge_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.merge_name_variants(WaterPoints(spark, data_dir).values, "installer")
 
 
-def _count_zeros(df: DataFrame) -> dict[str, int]:
-    return dict(quality.sentinel_counts(df, ZERO_MEANS_UNKNOWN).drop("place").collect())
+def _zero_counts() -> list[Column]:
+    return [F.count_if(F.col(name) == 0).alias(name) for name in ZERO_MEANS_UNKNOWN]
 
 
 def _distinct_and_missing(df: DataFrame) -> dict[str, dict]:

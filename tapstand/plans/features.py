@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstand.operators import encoding
-from tapstand.operators.cleaning import NULL_TOKEN, sentinel_to_null, stringify
+from tapstand.operators.cleaning import NULL_TOKEN, fill_categorical, sentinel_to_null, stringify
 from tapstand.operators.encoding import Vocabulary, encode_features
 from tapstand.operators.imputation import fill_with_medians, fit_medians
-from tapstand.operators.joins import join_labels, union_tagged
+from tapstand.operators.joins import union_tagged
 from tapstand.operators.profiling import compare_frequencies, stored_frequencies
 from tapstand.operators.quality import require_complete
 from tapstand.operators.reshape import fill_frequencies
 from tapstand.operators.selection import split_features
-from tapstand.operators.skew import HotKeys
+from tapstand.operators.target_encoding import TargetEncoder
 from tapstand.operators.weights import WEIGHT
 from tapstand.plans.inputs import STATUS, WaterPoints, as_status
-from tapstand.schema import CATEGORICAL_FEATURES, FEATURES, KEY, LABEL, MEASURES, PLACE_LEVELS
+from tapstand.schema import (
+    CATEGORICAL_FEATURES,
+    CLASSES,
+    FEATURES,
+    KEY,
+    LABEL,
+    MEASURES,
+    PLACE_LEVELS,
+)
 from tapstand.session import run_together
 from tapstand.sources.outputs import Output
+from tapstand.sources.scratch import scratch_table, staged_table
 
 MANY_VALUED = ["funder", "installer", "wpt_name", "subvillage", "ward", "scheme_name"]
 IMPUTED = ["construction_year", "population", "gps_height"]
@@ -30,37 +39,44 @@ def prepare_features(
 ) -> DataFrame:
     """Publish fully numeric ``train_features`` and ``test_features``, with ``train_labels``.
 
-    Also publishes the ``vocabulary`` for reuse and the features' ``profile`` before and after.
-    Returns both feature tables, with the label beside each training row.
+    Also publishes the training features with their label as ``train_labelled``, the ``vocabulary``
+    for reuse, and the features' ``profile`` before and after. Returns the labelled training rows and
+    the test rows. Forms and labels are joined once, and the label travels with its row from there.
     """
-    numbers, texts = _feature_frequencies(WaterPoints(spark, data_dir))
     points = WaterPoints(spark, data_dir, spread=True)
-    train, labels = split_features(points.merged(), LABEL, KEY)
-
-    with Output.of_job(spark, "prepare_features", output_dir).publish() as draft:
-        vocabulary = Vocabulary(draft.write("vocabulary", _learn_codes(texts)))
-
-        def write_encoded(name: str, forms: DataFrame) -> DataFrame:
-            written = draft.write(name, encode_features(forms, vocabulary, keep=[KEY]))
-            require_complete(written)
-            return written
+    output = Output.of_job(spark, "prepare_features", output_dir)
+    with staged_table(points.merged()) as merged, output.publish() as draft:
+        numbers, texts = stored_frequencies(merged.drop(KEY, LABEL))
+        codes = draft.write("vocabulary", _learn_codes(texts))
+
+        def write_training(vocabulary: Vocabulary) -> DataFrame:
+            encoded = encode_features(merged, vocabulary, keep=[KEY, LABEL])
+            labelled = draft.write("train_labelled", encoded)
+            features, labels = split_features(labelled, LABEL, KEY)
+            draft.write_all({"train_features": features, "train_labels": labels})
+            require_complete(features)
+            return labelled
+
+        def write_test(vocabulary: Vocabulary) -> DataFrame:
+            encoded = encode_features(points.test_values, vocabulary, keep=[KEY])
+            features = draft.write("test_features", encoded)
+            require_complete(features)
+            return features
+
+        def write_features() -> dict[str, DataFrame]:
+            vocabulary, writers = Vocabulary(codes), {"train": write_training, "test": write_test}
+            return run_together(spark, {k: partial(w, vocabulary) for k, w in writers.items()})
 
         steps = {
-            "train": partial(write_encoded, "train_features", train),
-            "test": partial(write_encoded, "test_features", points.test_values),
-            "labels": partial(draft.write, "train_labels", labels),
-            "profile": lambda: draft.write("profile", _compare(numbers, texts, vocabulary.table)),
+            "features": write_features,
+            "profile": lambda: draft.write("profile", _compare(numbers, texts, codes)),
         }
-        written = run_together(spark, steps)
-
-    repeated = HotKeys(left=[*points.hot_ids.left, *points.hot_ids.right])
-    labelled = join_labels(written["train"], written["labels"].distinct(), KEY, repeated)
-    return union_tagged({"train": labelled, "test": written["test"]}, "dataset")
+        return union_tagged(run_together(spark, steps)["features"], "dataset")
 
 
 def profile_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's profile before and after ``prepare_features`` fills and encodes it."""
-    numbers, texts = _feature_frequencies(WaterPoints(spark, data_dir))
+    numbers, texts = stored_frequencies(WaterPoints(spark, data_dir).counted().drop(KEY, LABEL))
     return _compare(numbers, texts, _learn_codes(texts))
 
 
@@ -93,6 +109,31 @@ def collapse_rare(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.collapse_rare(_train_and_test(points, MANY_VALUED), common)
 
 
+def target_encode(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    smoothing: float = 10.0,
+    folds: int = 5,
+) -> DataFrame:
+    """The name and place columns of examples and test forms as smoothed shares of each status.
+
+    An example's fold is its id modulo ``folds``, and its shares come from the other folds, so its
+    own label cannot leak. Test forms get the shares of all examples, which are published as
+    ``shares`` for encoding new forms. A gap is the value ``missing``.
+    """
+    points = WaterPoints(spark, data_dir)
+    named = partial(fill_categorical, cols=MANY_VALUED, token="missing")
+    examples = scratch_table(named(points.examples().select(KEY, STATUS, *MANY_VALUED)))
+    fold = F.pmod(KEY, F.lit(folds))
+    encoder = TargetEncoder(examples, MANY_VALUED, STATUS, CLASSES, fold, folds, smoothing)
+    with Output.of_job(spark, "target_encode", output_dir).publish() as draft:
+        draft.write("shares", encoder.shares())
+    test = named(points.test_values.select(KEY, *MANY_VALUED))
+    forms = union_tagged({"train": examples, "test": test}, "dataset")
+    return encoder.transform(forms, F.when(F.col("dataset") == "train", fold))
+
+
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of training and test forms as z-scores of the training distribution."""
     points = WaterPoints(spark, data_dir)
@@ -119,10 +160,6 @@ def _train_and_test(points: WaterPoints, cols: list[str]) -> DataFrame:
     return forms.select("dataset", KEY, *cols)
 
 
-def _feature_frequencies(points: WaterPoints) -> tuple[DataFrame, DataFrame]:
-    return stored_frequencies(points.counted().drop(KEY, LABEL))
-
-
 def _learn_codes(texts: DataFrame) -> DataFrame:
     return encoding.assign_codes(fill_frequencies(texts, NULL_TOKEN))
 

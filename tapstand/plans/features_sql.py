@@ -1,8 +1,8 @@
 """The results of the ``features`` jobs, stated in DuckDB SQL."""
 
 from tapstand.plans.features import IMPUTED, MANY_VALUED
-from tapstand.plans.inputs_sql import AS_TEXT, FILLED, FINITE, MERGED, POINTS, cells, each
-from tapstand.schema import CATEGORICAL_FEATURES, FEATURES, MEASURES, NUMERIC_FEATURES
+from tapstand.plans.inputs_sql import AS_TEXT, EXAMPLES, FILLED, FINITE, MERGED, POINTS, cells, each
+from tapstand.schema import CATEGORICAL_FEATURES, CLASSES, FEATURES, MEASURES, NUMERIC_FEATURES
 
 TEXT_OR_NAN = f"coalesce({AS_TEXT}, 'nan')"
 
@@ -31,8 +31,15 @@ ENCODED_TEST_FORMS = f"""
 SELECT * EXCLUDE (dataset, status_group) FROM ({PREPARE_FEATURES_SQL}) WHERE dataset = 'test'
 """
 
+_OWN_DISTINCT_COUNTS = """
+SELECT '{c}' AS column_name, count(DISTINCT x) AS own_before,
+       count(DISTINCT coalesce(x, 0)) AS own_after
+FROM (SELECT if(isfinite({c}::DOUBLE), {c}, NULL) AS x FROM merged)"""
+
 PROFILE_COMPARE_SQL = f"""
-WITH stacked AS (
+WITH merged AS {MERGED},
+in_own_type AS ({each(_OWN_DISTINCT_COUNTS, NUMERIC_FEATURES, " UNION ALL ")}),
+stacked AS (
     SELECT id, column_name, NULL AS text, value AS before, coalesce(value, 0) AS after
     FROM {cells(MERGED, NUMERIC_FEATURES, FINITE)}
     UNION ALL
@@ -42,13 +49,14 @@ WITH stacked AS (
 SELECT column_name,
        count(id) - count(text) - count(before) AS missing_before,
        count(id) - count(after) AS missing_after,
-       count(DISTINCT text) + count(DISTINCT before) AS distinct_before,
-       count(DISTINCT after) AS distinct_after,
+       coalesce(max(own_before), count(DISTINCT text)) AS distinct_before,
+       coalesce(max(own_after), count(DISTINCT after)) AS distinct_after,
        {each("avg({c}) AS mean_{c}", ["before", "after"])},
        {each("stddev_samp({c}) AS std_{c}", ["before", "after"])},
        {each("quantile_cont({c}, 0.5) AS median_{c}", ["before", "after"])},
        {each("max({c}) AS max_{c}", ["before", "after"])}
 FROM (SELECT unnest({FEATURES}) AS column_name) LEFT JOIN stacked USING (column_name)
+LEFT JOIN in_own_type USING (column_name)
 GROUP BY column_name
 """
 
@@ -91,3 +99,24 @@ SELECT dataset, id, {each(_OWN_OR_MEDIAN + " AS {c}", IMPUTED)}
 FROM forms LEFT JOIN wards USING (region, lga, ward) LEFT JOIN lgas USING (region, lga)
 LEFT JOIN regions USING (region), country
 """
+
+_SMOOTHED_SHARE = """
+(count(*) FILTER (status = '{label}') OVER of_{c} + 10 * coalesce(
+    count(*) FILTER (status = '{label}') OVER others / nullif(count(status) OVER others, 0), 1 / 3))
+/ (count(status) OVER of_{c} + 10) AS {c}_{name}"""
+
+_SMOOTHED_SHARES = ", ".join(
+    _SMOOTHED_SHARE.format(c=feature, name=name, label=label)
+    for feature in MANY_VALUED
+    for name, label in CLASSES.items()
+)
+
+_OTHER_FOLDS = "ORDER BY fold ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"
+
+TARGET_ENCODE_SQL = f"""
+SELECT dataset, id, status, {_SMOOTHED_SHARES}
+FROM (SELECT 'train' AS dataset, (id % 5 + 5) % 5 AS fold, * FROM {EXAMPLES}
+      UNION ALL BY NAME SELECT 'test' AS dataset, -1 AS fold, * FROM test_values)
+WINDOW others AS ({_OTHER_FOLDS}),
+       {each(f"of_{{c}} AS (PARTITION BY coalesce({{c}}, 'missing') {_OTHER_FOLDS})", MANY_VALUED)}
+"""

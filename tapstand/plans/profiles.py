@@ -22,7 +22,7 @@ from tapstand.plans.outcomes import CHARTED_CATEGORIES
 from tapstand.schema import CLASSES, KEY, LABEL, NUMERIC_FEATURES, STATUSES, VALUES
 from tapstand.session import run_together
 from tapstand.sources.outputs import Output
-from tapstand.sources.scratch import checkpoint, scratch_table
+from tapstand.sources.scratch import checkpoint, scratch_table, staged_table
 
 FREE_TEXT = ["funder", "installer", "wpt_name", "subvillage", "scheme_name"]
 
@@ -30,18 +30,18 @@ FREE_TEXT = ["funder", "installer", "wpt_name", "subvillage", "scheme_name"]
 def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every column of the labelled forms, and publish the tables behind the usual charts.
 
-    The charted columns are boiled down once to value frequencies per status, which serve both the
-    ``profile`` and the charts. Columns that the input lacks are skipped.
+    Forms and labels are joined once. The charted columns are boiled down to value frequencies per
+    status, which serve both the ``profile`` and the charts. Columns that the input lacks are skipped.
     """
-    points = WaterPoints(spark, data_dir, as_stored=True)
-    joined = points.counted("left").drop(KEY)
-    numeric = columns_of_kind(joined, "numeric")
-    charted = existing_columns(joined, [*CHARTED_CATEGORIES, LABEL])
-    others = [name for name in data_columns(joined) if name not in numeric + charted]
-    by_status = joined.withColumn(STATUS, lowercase(LABEL))
-    gaps = quality.missing_matrix(points.gaps("left"), KEY, ID_BUCKET_SIZE)
-
-    with Output.of_job(spark, "dataset_profile", output_dir).publish() as draft:
+    points = WaterPoints(spark, data_dir, as_stored=True, spread=True)
+    output = Output.of_job(spark, "dataset_profile", output_dir)
+    with staged_table(points.counted("left")) as merged, output.publish() as draft:
+        joined = merged.drop(KEY)
+        numeric = columns_of_kind(joined, "numeric")
+        charted = existing_columns(joined, [*CHARTED_CATEGORIES, LABEL])
+        others = [name for name in data_columns(joined) if name not in numeric + charted]
+        by_status = joined.withColumn(STATUS, lowercase(LABEL))
+        gaps = quality.missing_matrix(merged, KEY, ID_BUCKET_SIZE)
         scans = {
             "numbers": partial(scratch_table, number_frequencies(by_status, numeric, [STATUS])),
             "texts": partial(checkpoint, text_frequencies(by_status, charted, [STATUS])),

@@ -4,6 +4,10 @@ import pytest
 
 from tapstand.operators import encoding
 from tapstand.operators.cleaning import stringify
+from tapstand.plans import features
+from tapstand.schema import FAILED, FUNCTIONAL
+from tapstand.sources.outputs import Output
+from tests.sample_tables import form, label, write_tables
 from tests.support import executed_plan, rows, table, values
 
 
@@ -55,3 +59,18 @@ def test_standardize_uses_the_population_deviation(spark):
     later = table(spark, schema, (1, 5.0, 2.1, 1.0), (2, math.nan, 0.1, None))
     scaled = encoding.standardize(later, encoding.fit_scales(train, train.columns[1:]))
     assert rows(scaled) == [(1, 3, 2, None), (2, None, 0, None)]
+
+
+def test_target_shares_come_from_the_other_folds(spark, tmp_path):
+    examples = {0: ("a", FUNCTIONAL), 5: ("a", FUNCTIONAL), -4: ("a", FAILED), 2: (None, FAILED)}
+    tables = {
+        "train_values": [form(i, ward=ward) for i, (ward, _) in examples.items()],
+        "train_labels": [label(i, status) for i, (_, status) in examples.items()],
+        "test_values": [form(10, ward="a"), form(11, ward="missing"), form(12, ward="unseen")],
+    }
+    output = Output(spark, str(tmp_path / "output"))
+    encoded = features.target_encode(spark, write_tables(tmp_path, tables), output.folder, 2.0)
+    by_id = [(2 + 4 / 3) / 4, 0, 2 / 3, 0, 3 / 5, 1 / 3, 1 / 2]
+    assert values(encoded, "ward_functional") == pytest.approx(by_id)
+    saved = output.read("shares").filter("column_name = 'ward'").selectExpr("value", "shares[0]")
+    assert dict(saved.collect()) == pytest.approx({"a": 3 / 5, "missing": 1 / 3, None: 1 / 2})

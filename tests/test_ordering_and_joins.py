@@ -11,7 +11,9 @@ from tapstand.operators import distributions, joins, ordering, profiling, qualit
 from tapstand.operators.merging import upsert
 from tapstand.operators.skew import HotKeys, find_hot_keys, salted_join
 from tapstand.operators.weights import WEIGHT, tally, tally_sets
+from tapstand.plans import views
 from tapstand.session import temporary_settings
+from tests.sample_tables import form, write_tables
 from tests.support import assert_same_rows, ordered, rows, table, values
 
 
@@ -182,3 +184,10 @@ def test_upsert_ignores_how_changes_are_split_or_repeated(spark):
         for changes in batches:
             merged = upsert(merged, changes, "id", ["version"])
         assert rows(merged) == expected
+
+
+def test_the_sorting_job_puts_the_most_people_first_and_unknown_numbers_last(spark, tmp_path):
+    served = {1: 50, 2: 0, 3: 900, 4: None, 5: 50, 6: 1}
+    forms = [form(point, population=people) for point, people in reversed(served.items())]
+    in_order = views.sort_rows(spark, write_tables(tmp_path, {"train_values": forms})).collect()
+    assert [row.id for row in in_order] == [3, 1, 5, 6, 2, 4]

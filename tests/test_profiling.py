@@ -153,3 +153,9 @@ def test_approx_top_values_lists_the_frequent_names(spark, medium_dir):
 def test_sketches_that_cannot_weigh_rows_say_so(pumps):
     with pytest.raises(ValueError, match="weights"):
         sketches.approx_quartiles(pumps.withColumn(WEIGHT, F.lit(2)), ["population"])
+
+
+def test_whole_numbers_that_are_one_double_count_as_two_values(spark):
+    df = table(spark, "n long", (2**53,), (2**53 + 1,), (2**53 + 1,))
+    compared = profiling.profile_compare(df, df.selectExpr("double(n) AS n")).first()
+    assert (compared.distinct_before, compared.distinct_after) == (2, 1)

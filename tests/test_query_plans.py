@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tapstand.operators import encoding, ordering, profiling, quality, segments
+from tapstand.operators import components, encoding, ordering, profiling, quality, segments
 from tapstand.operators.joins import join_labels_weighted
-from tapstand.plans import audits, charts, ingest, outcomes, profiles
+from tapstand.plans import audits, charts, cleaning, features, ingest, outcomes, profiles
 from tapstand.plans.inputs import WaterPoints
 from tapstand.session import temporary_settings
+from tapstand.sources.scratch import checkpoint
+from tapstand.streaming.jobs import stream_encode
+from tests.sample_tables import form, label, write_tables
 from tests.support import executed_plan
 
 # Thresholds low enough for a few megabytes to count as skew.
@@ -75,14 +79,78 @@ def test_adaptive_execution_can_split_a_hot_id_that_nobody_named(spark, as_if_la
         assert "skew=true" in executed_plan(counts.filter("n > 1"))
 
 
-def test_adaptive_execution_can_split_a_hot_value_that_training_never_saw(spark, as_if_large):
-    vocabulary = encoding.fit_ordinal(spark.range(500).selectExpr("string(id) AS name"), ["name"])
-    later = spark.range(300_000, numPartitions=8).selectExpr(
-        "sha2(string(id), 256) AS id", "if(id % 3 = 0, 'unseen', string(id)) AS name"
-    )
-    with temporary_settings(spark, SKEW_SETTINGS):
-        coded = encoding.ordinal_encode(later, vocabulary, ["name"])
-        assert "skew=true" in executed_plan(coded.selectExpr("max(id)", "max(name)"))
+@pytest.fixture
+def sixteen_tasks(spark, as_if_large):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        yield
+
+
+def assert_no_task_has_twice_the_mean(df, task):
+    sizes = [n for _, n in df.groupBy(task).count().collect()]
+    assert max(sizes) < 2 * sum(sizes) / 16
+
+
+def crowded_names(spark):
+    """A third of these rows have a name that is not among the first 500."""
+    name = "if(id % 3 = 0, 'unseen', string(id)) AS name"
+    return spark.range(150_000, numPartitions=2).selectExpr("id", name)
+
+
+@pytest.mark.parametrize("cols", [["a"], ["a", "b"]])
+def test_a_hot_value_that_training_never_saw_is_spread(spark, sixteen_tasks, cols):
+    names = dict.fromkeys(cols, F.col("id").cast("string"))
+    vocabulary = encoding.fit_ordinal(spark.range(500).withColumns(names), cols)
+    later = crowded_names(spark).withColumns(dict.fromkeys(cols, F.col("name")))
+    coded = encoding.ordinal_encode(later, vocabulary, cols).withColumn("task", F.spark_partition_id())
+    assert_no_task_has_twice_the_mean(coded.filter("a = -1"), "task")
+
+
+def test_a_stream_spreads_the_hot_values_of_each_batch(spark, sixteen_tasks, tmp_path):
+    forms = [form(i, installer=str(i)) for i in range(500)]
+    write_tables(tmp_path, {"train_values": forms, "train_labels": [label(i, "") for i in range(500)]})
+    arrived = crowded_names(spark).withColumnRenamed("name", "installer")
+    arrived.write.parquet(str(tmp_path / "test_values.parquet"))
+    encoded = stream_encode(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_no_task_has_twice_the_mean(encoded, "_metadata.file_name")
+
+
+def test_the_links_of_a_hub_name_are_spread(spark, sixteen_tasks):
+    edges = crowded_names(spark).selectExpr("string(id) AS a", "name AS b")
+    leaders = checkpoint(edges.selectExpr("b", "'leader'").distinct())
+    relabelled = components._relabel(edges, "b", leaders).withColumn("task", F.spark_partition_id())
+    assert_no_task_has_twice_the_mean(relabelled.filter("b = 'leader'"), "task")
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all tables that are written or checkpointed during a test."""
+    plans, table = [], spark.range(1)
+
+    def record(owner, method, table_of):
+        original = getattr(owner, method)
+
+        def recording(self, *args, **options):
+            plans.append(table_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(table), "checkpoint", lambda df: df)
+    for method in ("save", "parquet"):
+        record(type(table.write), method, lambda writer: writer._df)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "job, n_other_joins",
+    [(features.prepare_features, 4), (profiles.dataset_profile, 0), (cleaning.analysis_table, 0)],
+)
+def test_forms_meet_their_labels_once(spark, as_if_large, small_dir, stored_plans, job, n_other_joins):
+    result = job(spark, small_dir)
+    plans = "\n".join([*stored_plans, executed_plan(result)])
+    assert len(re.findall(r"Join \[id#", plans)) == plans.count("train_values.parquet") == 1
+    # However many vocabularies are large, a table takes one narrow and one wide join to encode.
+    assert len(re.findall(r"Join \[[^]]*(_cell|_combination)#", plans)) == n_other_joins
 
 
 def test_the_check_for_nulls_is_pushed_down_to_parquet_footers(spark, small_dir, monkeypatch):
