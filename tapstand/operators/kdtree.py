@@ -61,13 +61,15 @@ class KdTree:
         found = [self._nearest(chunk, k) for chunk in _chunks(queries)]
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
-    def _nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        # Any k points bound the search, and those stored around the query's own leaf do it well.
-        width = min(len(self.points), 4 * k + 12)
+    def bound(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """A distance within which each query has k points, going by those stored near its leaf."""
+        width, k = min(len(self.points), 4 * k + 12), min(len(self.points), k)
         first = np.minimum(self._start[self.leaf_of(queries)], len(self.points) - width)
         around = self.points[self._order[first[:, None] + np.arange(width)]]
-        bound = np.partition(_length(around - queries[:, None]), k - 1)[:, k - 1]
+        return np.partition(_length(around - queries[:, None]), k - 1)[:, k - 1]
 
+    def _nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        bound = self.bound(queries, k)
         query, leaf, gap = self._descend(queries, bound, self._boxes)
         closest_first = np.lexsort((gap, query))
         query, leaf, gap = query[closest_first], leaf[closest_first], gap[closest_first]

@@ -3,10 +3,9 @@
 1. Of several points at one position only the k lowest keys can ever win, so the rest are set aside.
 2. A sample of bounded size cuts space into cells with about equally many points. Crowded places
    get small cells, so no cluster overloads a task.
-3. A query's k-th nearest sample point bounds its true k-th distance. The query goes to every cell
-   within that distance, which is usually one or two.
-4. A task searches one cell. If the cell has too many queries or points, that side is dealt out over
-   several tasks and the other is copied to each.
+3. A task searches one cell, first for the queries that lie in it. If the cell has too many queries
+   or points, that side is dealt out over several tasks and the other is copied to each.
+4. Only a query whose k-th distance there crosses the cell's border goes on, to the cells it reaches.
 5. The best k of each query's candidates are kept.
 
 The sample only steers the work. The result is the same whichever rows it holds.
@@ -16,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -64,19 +63,26 @@ def nearest_neighbours(
     points = checkpoint(top_rows(points.dropna(subset=axes), ["neighbour"], k, axes).drop("place"))
 
     cells, cell_rows = _cut_space(points.select(axes), k, max_task_rows, max_sample_rows)
-    points = _route_points(points, axes, cells)
-    queries = checkpoint(_route_queries(queries, axes, cells, k))
-
+    shipped = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(cells))
+    points = _route_home(points, axes, shipped)
     task_rows = min(cell_rows, max_task_rows)
-    # One row per cell, and there are far fewer cells than sample rows.
-    parts = queries.groupBy("_cell").agg(
-        F.ceil(F.count("*") / task_rows).alias("_query_part"),
-        F.ceil(F.lit(cell_rows / task_rows)).alias("_point_part"),
-    )
-    queries = _share_out(queries, key, parts, dealt="_query_part", copied="_point_part")
-    points = _share_out(points, "neighbour", parts, dealt="_point_part", copied="_query_part")
-    candidates = _search_cells(queries, points, axes, key, k)
-    return top_rows(candidates, ["distance", "neighbour"], k, by=[key])
+
+    def search(routed: DataFrame) -> DataFrame:
+        # One row per cell, and there are far fewer cells than sample rows.
+        parts = routed.groupBy("_cell").agg(
+            F.ceil(F.count("*") / task_rows).alias("_query_part"),
+            F.ceil(F.lit(cell_rows / task_rows)).alias("_point_part"),
+        )
+        asking = _share_out(routed, key, parts, dealt="_query_part", copied="_point_part")
+        offered = _share_out(points, "neighbour", parts, dealt="_point_part", copied="_query_part")
+        return _search_cells(asking, offered, axes, key, k)
+
+    queries = checkpoint(_route_home(queries, axes, shipped))
+    order = ["distance", "neighbour"]
+    at_home = checkpoint(top_rows(search(queries), order, k, by=[key]))
+    radii = at_home.filter(F.col("place") == k).select(column(key), "distance")
+    forwarded = checkpoint(_route_onwards(queries.join(radii, key, "left"), axes, shipped, k))
+    return top_rows(at_home.drop("place").unionByName(search(forwarded)), order, k, by=[key])
 
 
 def majority_of_neighbours(neighbours: DataFrame, key: str, target: str) -> DataFrame:
@@ -106,31 +112,38 @@ def _cut_space(
     return KdTree(sample, leaf_size), min(n_points, int(leaf_size / fraction))
 
 
-def _route_points(points: DataFrame, axes: list[str], cells: KdTree) -> DataFrame:
+def _route_home(df: DataFrame, axes: list[str], shipped: Broadcast) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = cloudpickle.loads(shipped.value)
         for batch in batches:
             cell = cells.leaf_of(np.column_stack(batch.select(axes).columns))
             yield batch.append_column("_cell", pa.array(cell))
 
-    return points.mapInArrow(route, _with_cell(points))
+    return df.mapInArrow(route, StructType([*df.schema, StructField("_cell", LongType())]))
 
 
-def _route_queries(queries: DataFrame, axes: list[str], cells: KdTree, k: int) -> DataFrame:
-    # A sample of fewer than k points bounds nothing, but it also makes just one cell.
-    sample = KdTree(cells.points)
+def _route_onwards(queries: DataFrame, axes: list[str], shipped: Broadcast, k: int) -> DataFrame:
+    """A row for each other cell within a query's k-th ``distance``.
+
+    Where the home cell has under k points, the sample bounds that distance. A sample of under k
+    points bounds nothing, but it also makes just one cell.
+    """
+    schema = queries.drop("distance").schema
+    names = schema.names
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = cloudpickle.loads(shipped.value)
         for batch in batches:
             positions = np.column_stack(batch.select(axes).columns)
-            _, distances = sample.nearest(positions, k)
-            query, cell = cells.regions_within(positions, distances[:, -1])
-            yield batch.take(query).append_column("_cell", pa.array(cell))
-
-    return queries.mapInArrow(route, _with_cell(queries))
-
-
-def _with_cell(df: DataFrame) -> StructType:
-    return StructType([*df.schema, StructField("_cell", LongType())])
+            radius = np.array(batch["distance"])
+            unknown = np.isnan(radius)
+            radius[unknown] = cells.bound(positions[unknown], k)
+            query, cell = cells.regions_within(positions, radius)
+            abroad = cell != batch["_cell"].to_numpy()[query]
+            copies = batch.select(names).take(query[abroad])
+            yield copies.set_column(names.index("_cell"), "_cell", pa.array(cell[abroad]))
+
+    return queries.mapInArrow(route, schema)
 
 
 def _share_out(df: DataFrame, key: str, parts: DataFrame, dealt: str, copied: str) -> DataFrame:

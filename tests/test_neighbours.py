@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tapstand.operators import neighbours
 from tapstand.operators.kdtree import KdTree
 from tapstand.operators.neighbours import majority_of_neighbours, nearest_neighbours
 from tests.support import rows, table
@@ -40,8 +42,25 @@ def test_the_join_is_exact_however_space_is_cut(spark, task_rows, sample_rows):
     found = nearest_neighbours(
         located(spark, queries), located(spark, points), ["x", "y"], 5, "id", task_rows, sample_rows
     )
-    neighbours = [row.neighbour for row in found.orderBy("id", "place").collect()]
-    assert neighbours == nearest_by_brute_force(queries, points, 5).ravel().tolist()
+    keys = [row.neighbour for row in found.orderBy("id", "place").collect()]
+    assert keys == nearest_by_brute_force(queries, points, 5).ravel().tolist()
+
+
+def test_in_seven_dimensions_a_query_visits_few_cells(spark, monkeypatch):
+    route, n_forwarded = neighbours._route_onwards, []
+
+    def counting(*arguments):
+        n_forwarded.append((forwarded := route(*arguments)).count())
+        return forwarded
+
+    monkeypatch.setattr(neighbours, "_route_onwards", counting)
+    positions, axes = np.random.default_rng(4).normal(size=(60_000, 7)), list("abcdefg")
+    points = spark.createDataFrame(pa.table([np.arange(60_000), *positions.T], ["id", *axes]))
+    # A sample this small has as few points per cell as that of the largest tables.
+    found = nearest_neighbours(points.filter("id < 200"), points, axes, 5, "id", 1000, 2000)
+    keys = [row.neighbour for row in found.orderBy("id", "place").collect()]
+    assert keys == nearest_by_brute_force(positions[:200], positions, 5).ravel().tolist()
+    assert n_forwarded[0] / 200 < 15, n_forwarded
 
 
 def test_rows_without_a_position_take_no_part(spark):
@@ -54,5 +73,5 @@ def test_rows_without_a_position_take_no_part(spark):
 
 def test_a_tied_vote_goes_to_the_smallest_label(spark):
     votes = [(1, label, float(distance)) for distance, label in enumerate("cbbca")]
-    neighbours = table(spark, "id int, label string, distance double", *votes)
-    assert rows(majority_of_neighbours(neighbours, "id", "label")) == [(1, "b", 2, 4)]
+    voters = table(spark, "id int, label string, distance double", *votes)
+    assert rows(majority_of_neighbours(voters, "id", "label")) == [(1, "b", 2, 4)]
