@@ -5,35 +5,47 @@ from pyspark.sql import functions as F
 
 from tapstand.functions import earth_axes, is_located, lowercase, surface_km
 from tapstand.operators.cleaning import fill_categorical
+from tapstand.operators.consistency import far_from_group
 from tapstand.operators.joins import share_of_group
 from tapstand.operators.neighbours import nearest_neighbours
 from tapstand.operators.ordering import one_per_key, rank_rows, with_previous
 from tapstand.operators.segments import combination_counts
 from tapstand.plans.inputs import STATUS, WaterPoints, as_status
 from tapstand.plans.revisits import VISIT_ORDER
-from tapstand.schema import FAILED, KEY, LABEL, POSITION, STATUSES
+from tapstand.schema import FAILED, KEY, LABEL, PLACE_LEVELS, POSITION, STATUSES
 from tapstand.sources.scratch import checkpoint
 from tapstand.sources.tables import read_input
 
 
-def repair_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_priority(spark: SparkSession, data_dir: str, max_km: float = 50.0) -> DataFrame:
     """Rank the broken water points by how much walking their repair would save.
 
     ``person_km`` is the people served times the distance to the nearest point that still gives
-    water. Only broken points with a position and a known population can be ranked.
+    water: one that is neither broken nor dry. Only broken points with a position and a known
+    population are listed.
+
+    A point over ``max_km`` from the middle of its ward has a mistyped position. It is nobody's water
+    source, and if it is broken it is listed as ``is_misplaced``, without a distance or a place.
     """
+    described = [KEY, STATUS, "quantity", "population", *PLACE_LEVELS, *POSITION]
+    examples = WaterPoints(spark, data_dir).examples()
+    located = checkpoint(examples.filter(is_located(POSITION)).select(described))
+    strays = far_from_group(located, POSITION, PLACE_LEVELS, max_km)
+    flagged = located.join(strays.select(KEY, F.lit(True).alias("is_misplaced")), KEY, "left")
     axes = earth_axes(POSITION)
-    located = WaterPoints(spark, data_dir).examples().filter(is_located(POSITION)).withColumns(axes)
-    points = checkpoint(located.select(KEY, STATUS, "region", "population", *axes))
-    broken = points.filter((F.col(STATUS) == FAILED) & (F.col("population") > 0))
-    working = points.filter(F.col(STATUS) != FAILED).select(KEY, *axes)
-    nearest = nearest_neighbours(broken, working, list(axes), k=1, key=KEY)
+    points = checkpoint(flagged.fillna({"is_misplaced": False}).withColumns(axes))
+
+    is_trusted, is_broken = ~F.col("is_misplaced"), F.col(STATUS) == FAILED
+    broken = points.filter(is_broken & (F.col("population") > 0))
+    sources = points.filter(is_trusted & ~is_broken & ~F.col("quantity").eqNullSafe("dry"))
+    nearest = nearest_neighbours(broken.filter(is_trusted), sources.select(KEY, *axes), [*axes], 1)
     burdens = (
-        broken.select(KEY, "region", "population")
-        .join(nearest.select(KEY, surface_km("distance").alias("distance_km")), KEY)
+        broken.select(KEY, "region", "population", "is_misplaced")
+        .join(nearest.select(KEY, surface_km("distance").alias("distance_km")), KEY, "left")
         .withColumn("person_km", F.round(F.col("population") * F.col("distance_km"), 3))
     )
-    return rank_rows(burdens, [F.desc("person_km"), KEY])
+    ranked = rank_rows(burdens, [F.desc_nulls_last("person_km"), KEY])
+    return ranked.withColumn("place", F.when(F.col("person_km").isNotNull(), F.col("place")))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,26 @@ from tapstand.schema import STATUSES
 
 REPAIR_PRIORITY_SQL = f"""
 WITH located AS (SELECT * FROM {EXAMPLES} WHERE {LOCATED}),
+centres AS (
+    SELECT region, lga, ward, median(longitude) AS longitude, median(latitude) AS latitude
+    FROM located GROUP BY region, lga, ward HAVING count(*) >= 5),
+points AS (
+    SELECT located.*,
+           centres.latitude IS NOT NULL AND {haversine_km("located", "centres")} > 50 AS is_misplaced
+    FROM located LEFT JOIN centres USING (region, lga, ward)),
+walks AS (
+    SELECT broken.id, min({haversine_km("broken", "working")}) AS distance_km
+    FROM points broken, points working
+    WHERE broken.status = 'non functional' AND broken.population > 0 AND NOT broken.is_misplaced
+      AND working.status != 'non functional' AND working.quantity IS DISTINCT FROM 'dry'
+      AND NOT working.is_misplaced
+    GROUP BY 1),
 burdens AS (
-    SELECT broken.id, broken.region, broken.population,
-           min({haversine_km("broken", "working")}) AS distance_km,
-           round(broken.population * distance_km, 3) AS person_km
-    FROM located broken, located working
-    WHERE broken.status = 'non functional' AND broken.population > 0
-      AND working.status != 'non functional'
-    GROUP BY 1, 2, 3)
-SELECT *, row_number() OVER (ORDER BY person_km DESC, id) AS place FROM burdens
+    SELECT id, region, population, is_misplaced, distance_km,
+           round(population * distance_km, 3) AS person_km
+    FROM points LEFT JOIN walks USING (id) WHERE status = 'non functional' AND population > 0)
+SELECT *, if(person_km IS NULL, NULL, row_number() OVER (ORDER BY person_km DESC, id)) AS place
+FROM burdens
 """
 
 STATUS_TRANSITIONS_SQL = f"""

@@ -7,6 +7,7 @@ from tapstand.functions import cut, flag, lowercase
 from tapstand.models.odds import odds_ratios
 from tapstand.operators import association, joins, reshape, segments
 from tapstand.operators.cleaning import fill_categorical, sentinel_to_null
+from tapstand.operators.isotonic import rising_rates
 from tapstand.operators.selection import nan_to_null
 from tapstand.operators.weights import tally
 from tapstand.plans.inputs import POPULATION_BANDS, POPULATION_EDGES, STATUS, WaterPoints, pump_age
@@ -229,6 +230,22 @@ def failure_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds_ratios(examples, "failed", list(terms), ["quantity", "extraction_type_class"])
 
 
+def failure_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which technology lasts: the share of pumps failed at each age, per extraction group.
+
+    ``fitted_rate`` is the curve nearest to the observed ``failure_rate`` that never falls with age.
+    """
+    examples = WaterPoints(spark, data_dir).examples().withColumn("pump_age", pump_age().cast("int"))
+    keys = ["extraction_type_group", "pump_age"]
+    counts = (
+        examples.dropna(subset=keys)
+        .groupBy(keys)
+        .agg(F.count("*").alias("n"), F.count_if(F.col(STATUS) == FAILED).alias("n_failed"))
+        .withColumn("failure_rate", F.col("n_failed") / F.col("n"))
+    )
+    return rising_rates(counts, keys[:1], "pump_age", "n_failed", "n").drop("n_failed")
+
+
 def _managed(points: WaterPoints) -> DataFrame:
     """The merged table by status, with a missing management as ``unknown``."""
     return fill_categorical(points.by_status(), ["management"])

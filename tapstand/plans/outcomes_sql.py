@@ -1,4 +1,4 @@
-"""The results of the ``outcomes`` jobs that involve no fitting or resampling, in DuckDB SQL."""
+"""The results of the ``outcomes`` jobs that involve no solver or resampling, in DuckDB SQL."""
 
 from tapstand.plans.inputs_sql import (
     AS_TEXT,
@@ -195,3 +195,21 @@ SELECT feature, coalesce(sum(o), 0)::BIGINT AS n, count(DISTINCT value) AS n_val
 FROM (SELECT unnest({CATEGORICAL_FEATURES}) AS feature) LEFT JOIN grid USING (feature)
 GROUP BY feature
 """
+
+FAILURE_AGE_CURVE_SQL = f"""
+WITH steps AS (
+    SELECT extraction_type_group, {PUMP_AGE}::INTEGER AS pump_age, count(*) AS n,
+           {N_FAILED} AS n_failed
+    FROM {EXAMPLES} WHERE pump_age IS NOT NULL AND extraction_type_group IS NOT NULL GROUP BY 1, 2),
+spans AS (
+    SELECT extraction_type_group, a.pump_age AS youngest, b.pump_age,
+           sum(b.n_failed) OVER so_far / sum(b.n) OVER so_far AS rate
+    FROM steps a JOIN steps b USING (extraction_type_group) WHERE a.pump_age <= b.pump_age
+    WINDOW so_far AS (PARTITION BY extraction_type_group, a.pump_age ORDER BY b.pump_age)),
+floors AS (
+    SELECT *, min(rate) OVER (PARTITION BY extraction_type_group, youngest ORDER BY pump_age DESC)
+              AS lowest
+    FROM spans)
+SELECT extraction_type_group, pump_age, n, n_failed / n AS failure_rate, max(lowest) AS fitted_rate
+FROM steps JOIN floors USING (extraction_type_group, pump_age) GROUP BY ALL
+"""
