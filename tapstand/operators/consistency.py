@@ -45,7 +45,14 @@ def dependency_conflicts(df: DataFrame, key: str, follows_from: Mapping[str, str
 def far_from_group(
     df: DataFrame, position: tuple[str, str], by: Sequence[str], max_km: float, min_count: int = 5
 ) -> DataFrame:
-    """The rows more than ``max_km`` from their group's centre, with it and their ``distance_km``.
+    """The rows over ``max_km`` from their group's centre, with it and their ``distance_km``."""
+    return distance_from_group(df, position, by, min_count).filter(F.col("distance_km") > max_km)
+
+
+def distance_from_group(
+    df: DataFrame, position: tuple[str, str], by: Sequence[str], min_count: int = 5
+) -> DataFrame:
+    """The rows that can be judged, with their group's centre and their ``distance_km`` from it.
 
     The centre is the median longitude and latitude, which the strays themselves cannot drag away.
     Groups with fewer than ``min_count`` positions are not judged.
@@ -56,8 +63,5 @@ def far_from_group(
     judged = medians.filter(F.col("n") >= min_count)
     centre = ("centre_longitude", "centre_latitude")
     centres = pivot_table(judged, by, "column_name", "median", headings=position).toDF(*by, *centre)
-    return (
-        join_lookup(located, centres, by)
-        .select(*quoted(df.columns), *centre, distance_km(position, centre).alias("distance_km"))
-        .filter(F.col("distance_km") > max_km)
-    )
+    distance = distance_km(position, centre).alias("distance_km")
+    return join_lookup(located, centres, by).select(*quoted(df.columns), *centre, distance)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapstand.functions import earth_axes, is_located, lowercase, surface_km
 from tapstand.operators.cleaning import fill_categorical
-from tapstand.operators.consistency import far_from_group
+from tapstand.operators.consistency import distance_from_group
 from tapstand.operators.joins import share_of_group
 from tapstand.operators.neighbours import nearest_neighbours
 from tapstand.operators.ordering import one_per_key, rank_rows, with_previous
@@ -24,25 +24,31 @@ def repair_priority(spark: SparkSession, data_dir: str, max_km: float = 50.0) ->
     water: one that is neither broken nor dry. Only broken points with a position and a known
     population are listed.
 
-    A point over ``max_km`` from the middle of its ward has a mistyped position. It is nobody's water
-    source, and if it is broken it is listed as ``is_misplaced``, without a distance or a place.
+    A point over ``max_km`` from the middle of its ward has a mistyped position. It is nobody's
+    water source, and if it is broken it is listed as ``is_misplaced``, without a distance or a
+    place. So is a broken point that far from all water, if its ward is unknown or too small to
+    tell.
     """
     described = [KEY, STATUS, "quantity", "population", *PLACE_LEVELS, *POSITION]
     examples = WaterPoints(spark, data_dir).examples()
     located = checkpoint(examples.filter(is_located(POSITION)).select(described))
-    strays = far_from_group(located, POSITION, PLACE_LEVELS, max_km)
-    flagged = located.join(strays.select(KEY, F.lit(True).alias("is_misplaced")), KEY, "left")
+    from_centre = distance_from_group(located, POSITION, PLACE_LEVELS)
+    judged = from_centre.select(KEY, (F.col("distance_km") > max_km).alias("is_stray"))
     axes = earth_axes(POSITION)
-    points = checkpoint(flagged.fillna({"is_misplaced": False}).withColumns(axes))
+    points = checkpoint(located.join(judged, KEY, "left").withColumns(axes))
 
-    is_trusted, is_broken = ~F.col("is_misplaced"), F.col(STATUS) == FAILED
+    is_trusted, is_broken = F.expr("is_stray IS NOT TRUE"), F.col(STATUS) == FAILED
     broken = points.filter(is_broken & (F.col("population") > 0))
     sources = points.filter(is_trusted & ~is_broken & ~F.col("quantity").eqNullSafe("dry"))
     nearest = nearest_neighbours(broken.filter(is_trusted), sources.select(KEY, *axes), [*axes], 1)
+    walk = surface_km("distance")
+    is_misplaced = F.coalesce("is_stray", F.isnotnull("distance") & (walk > max_km))
     burdens = (
-        broken.select(KEY, "region", "population", "is_misplaced")
-        .join(nearest.select(KEY, surface_km("distance").alias("distance_km")), KEY, "left")
+        broken.join(nearest.select(KEY, "distance"), KEY, "left")
+        .select(KEY, "region", "population", is_misplaced.alias("is_misplaced"), "distance")
+        .withColumn("distance_km", F.when(F.expr("NOT is_misplaced AND isnotnull(distance)"), walk))
         .withColumn("person_km", F.round(F.col("population") * F.col("distance_km"), 3))
+        .drop("distance")
     )
     ranked = rank_rows(burdens, [F.desc_nulls_last("person_km"), KEY])
     return ranked.withColumn("place", F.when(F.col("person_km").isNotNull(), F.col("place")))

@@ -10,17 +10,18 @@ centres AS (
     FROM located GROUP BY region, lga, ward HAVING count(*) >= 5),
 points AS (
     SELECT located.*,
-           centres.latitude IS NOT NULL AND {haversine_km("located", "centres")} > 50 AS is_misplaced
+           if(centres.ward IS NULL, NULL, {haversine_km("located", "centres")} > 50) AS is_stray
     FROM located LEFT JOIN centres USING (region, lga, ward)),
 walks AS (
-    SELECT broken.id, min({haversine_km("broken", "working")}) AS distance_km
+    SELECT broken.id, min({haversine_km("broken", "working")}) AS walk
     FROM points broken, points working
-    WHERE broken.status = 'non functional' AND broken.population > 0 AND NOT broken.is_misplaced
+    WHERE broken.status = 'non functional' AND broken.population > 0
       AND working.status != 'non functional' AND working.quantity IS DISTINCT FROM 'dry'
-      AND NOT working.is_misplaced
+      AND broken.is_stray IS NOT TRUE AND working.is_stray IS NOT TRUE
     GROUP BY 1),
 burdens AS (
-    SELECT id, region, population, is_misplaced, distance_km,
+    SELECT id, region, population, coalesce(is_stray, walk > 50, false) AS is_misplaced,
+           if(is_misplaced, NULL, walk) AS distance_km,
            round(population * distance_km, 3) AS person_km
     FROM points LEFT JOIN walks USING (id) WHERE status = 'non functional' AND population > 0)
 SELECT *, if(person_km IS NULL, NULL, row_number() OVER (ORDER BY person_km DESC, id)) AS place

@@ -30,11 +30,12 @@ def test_mistyped_positions_and_dry_pumps_do_not_decide_the_ranking(spark, tmp_p
         (FUNCTIONAL, at(-2.52)),
         (FAILED, at(-2.41, population=10)),
         (FAILED, at(-2.02, population=0)),
+        (FAILED, at(2.01) | {"ward": None}),
     ]
     ranked = maintenance.repair_priority(spark, store(tmp_path, points))
-    expected = [(3, False, 2), (4, False, 1), (5, True, None), (7, False, 3)]
+    expected = [(3, False, 2), (4, False, 1), (5, True, None), (7, False, 3), (9, True, None)]
     assert rows(ranked.select("id", "is_misplaced", "place")) == expected
-    walks = [0.10 * KM_PER_DEGREE, 0.01 * KM_PER_DEGREE, None, 0.40 * KM_PER_DEGREE]
+    walks = [0.10 * KM_PER_DEGREE, 0.01 * KM_PER_DEGREE, None, 0.40 * KM_PER_DEGREE, None]
     assert values(ranked, "distance_km") == pytest.approx(walks, abs=0.001)
 
 
@@ -61,10 +62,10 @@ def test_transitions_follow_the_time_of_visits_and_skip_unusable_ones(spark, tmp
 
 
 def test_ages_at_which_failures_seem_to_fall_are_pooled(spark, tmp_path):
-    failed_by_year = {2020: [0, 0], 2019: [1, 0], 2018: [1, 1], 2017: [0, 0, 0, 0], 2010: [1], 0: [0]}
+    failures = {2020: [0, 0], 2019: [1, 0], 2018: [1, 1], 2017: [0, 0, 0, 0], 2010: [1], 0: [0]}
     points = [
         ([FUNCTIONAL, FAILED][failed], {"construction_year": year, "date_recorded": "2021-01-01"})
-        for year, outcomes_of_year in failed_by_year.items()
+        for year, outcomes_of_year in failures.items()
         for failed in outcomes_of_year
     ]
     curve = outcomes.failure_age_curve(spark, store(tmp_path, points))
