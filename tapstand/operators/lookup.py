@@ -81,7 +81,7 @@ class Lookup:
         self, df: DataFrame, original: DataFrame, cols: list[str], source: str, target: str
     ) -> DataFrame:
         entries = self._entries(cols, source, target)
-        usual = [f"{i}:{row[source]}" for i, name in enumerate(cols) for row in self._frequent[name]]
+        usual = [f"{i}:{row[source]}" for i, c in enumerate(cols) for row in self._frequent[c]]
         expected = df.sparkSession.range(1).select(F.explode(literal_array(usual)).alias("_cell"))
         if len(cols) == 1:
             keyed = df.withColumn("_cell", _cell_key(F.lit(0), column(cols[0]))).drop(*cols)

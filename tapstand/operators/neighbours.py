@@ -5,7 +5,7 @@
    get small cells, so no cluster overloads a task.
 3. A task searches one cell, first for the queries that lie in it. If the cell has too many queries
    or points, that side is dealt out over several tasks and the other is copied to each.
-4. Only a query whose k-th distance there crosses the cell's border goes on, to the cells it reaches.
+4. Only a query whose k-th distance there crosses the border goes on, to the cells it reaches.
 5. The best k of each query's candidates are kept.
 
 The sample only steers the work. The result is the same whichever rows it holds.

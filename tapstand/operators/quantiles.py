@@ -16,7 +16,12 @@ from tapstand.functions.columns import ColumnOrName
 from tapstand.operators.joins import join_lookup
 from tapstand.operators.ordering import group_key
 from tapstand.operators.weights import WEIGHT, count_rows, tally
-from tapstand.sources.scratch import broadcast_limit, checkpoint, successive_checkpoints, scratch_table
+from tapstand.sources.scratch import (
+    broadcast_limit,
+    checkpoint,
+    scratch_table,
+    successive_checkpoints,
+)
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

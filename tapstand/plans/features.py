@@ -40,8 +40,9 @@ def prepare_features(
     """Publish fully numeric ``train_features`` and ``test_features``, with ``train_labels``.
 
     Also publishes the training features with their label as ``train_labelled``, the ``vocabulary``
-    for reuse, and the features' ``profile`` before and after. Returns the labelled training rows and
-    the test rows. Forms and labels are joined once, and the label travels with its row from there.
+    for reuse, and the features' ``profile`` before and after. Returns the labelled training rows
+    and the test rows. Forms and labels are joined once, and the label travels with its row from
+    there.
     """
     points = WaterPoints(spark, data_dir, spread=True)
     output = Output.of_job(spark, "prepare_features", output_dir)

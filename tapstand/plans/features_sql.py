@@ -111,7 +111,8 @@ _SMOOTHED_SHARES = ", ".join(
     for name, label in CLASSES.items()
 )
 
-_OTHER_FOLDS = "ORDER BY fold ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"
+_OTHER_FOLDS = """
+ORDER BY fold ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"""
 
 TARGET_ENCODE_SQL = f"""
 SELECT dataset, id, status, {_SMOOTHED_SHARES}

@@ -24,8 +24,8 @@ def import_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None)
 
     A file is read if its name tells one dataset and its header has just that dataset's columns, in
     any order. Publishes the ``records`` as text, a typed table per dataset, rejected records in
-    ``quarantine``, ``unread_files`` with their reasons, and a ``ledger`` of outcomes per file, which
-    must add up to the file's records. Returns the accepted rows of all datasets.
+    ``quarantine``, ``unread_files`` with their reasons, and a ``ledger`` of outcomes per file,
+    which must add up to the file's records. Returns the accepted rows of all datasets.
     """
     uploads = list_uploads(spark, csv_dir, list(DATASETS))
     well_named = [row.file_name for row in uploads.collect() if row.dataset]

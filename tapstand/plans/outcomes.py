@@ -235,10 +235,11 @@ def failure_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``fitted_rate`` is the curve nearest to the observed ``failure_rate`` that never falls with age.
     """
-    examples = WaterPoints(spark, data_dir).examples().withColumn("pump_age", pump_age().cast("int"))
+    examples = WaterPoints(spark, data_dir).examples()
     keys = ["extraction_type_group", "pump_age"]
     counts = (
-        examples.dropna(subset=keys)
+        examples.withColumn("pump_age", pump_age().cast("int"))
+        .dropna(subset=keys)
         .groupBy(keys)
         .agg(F.count("*").alias("n"), F.count_if(F.col(STATUS) == FAILED).alias("n_failed"))
         .withColumn("failure_rate", F.col("n_failed") / F.col("n"))

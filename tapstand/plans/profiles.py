@@ -31,7 +31,8 @@ def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Profile every column of the labelled forms, and publish the tables behind the usual charts.
 
     Forms and labels are joined once. The charted columns are boiled down to value frequencies per
-    status, which serve both the ``profile`` and the charts. Columns that the input lacks are skipped.
+    status, which serve both the ``profile`` and the charts. Columns that the input lacks are
+    skipped.
     """
     points = WaterPoints(spark, data_dir, as_stored=True, spread=True)
     output = Output.of_job(spark, "dataset_profile", output_dir)

@@ -78,7 +78,8 @@ def fit_rebalanced(
     min_category_rows: int = MIN_CATEGORY_ROWS,
 ) -> DataFrame:
     """Train with the classes weighted equally, trading accuracy for finding pumps to repair."""
-    output, task = Output.of_job(spark, "fit_rebalanced", output_dir), status_task(min_category_rows)
+    output = Output.of_job(spark, "fit_rebalanced", output_dir)
+    task = status_task(min_category_rows)
     return _fit_job(data_dir, output, task, classifiers.logistic(), balanced=True)
 
 
@@ -157,7 +158,8 @@ def logistic_importance(
             fitted = fit_encoded(encoded, STATUS, encoder, classifiers.logistic())
             weights = inspection.coefficients(spark, fitted)
             draft.write("coefficients", weights.withColumnRenamed("label", STATUS))
-            return inspection.score_contributions(fitted, encoded).withColumnRenamed("label", STATUS)
+            ranked = inspection.score_contributions(fitted, encoded)
+    return ranked.withColumnRenamed("label", STATUS)
 
 
 def cross_validate(
@@ -195,7 +197,8 @@ def grid_search(
     """
     grid = {f"depth {d}, leaf {n}": (d, n) for d, n in product(depths, leaf_sizes)}
     trees = {k: classifiers.tree(maxDepth=d, minInstancesPerNode=n) for k, (d, n) in grid.items()}
-    output, task = Output.of_job(spark, "grid_search", output_dir), status_task(min_category_rows)
+    output = Output.of_job(spark, "grid_search", output_dir)
+    task = status_task(min_category_rows)
     with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
         means = (
             validation.cross_validate(examples, task, trees, KEY, folds)
@@ -223,7 +226,8 @@ def compare_models(
 ) -> DataFrame:
     """Rank every model family, and always guessing the majority, by macro F1 on one holdout."""
     candidates = {name: family() for name, family in FAMILIES.items()} | {"majority": None}
-    output, task = Output.of_job(spark, "compare_models", output_dir), status_task(min_category_rows)
+    output = Output.of_job(spark, "compare_models", output_dir)
+    task = status_task(min_category_rows)
     with status_examples(WaterPoints(spark, data_dir)) as examples, output.publish() as draft:
         return draft.write("ranking", rank_candidates(examples, task, candidates, draft))
 

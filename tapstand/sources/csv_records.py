@@ -1,8 +1,8 @@
 """Read a folder of uploaded CSV files as numbered records, and decide which files can be loaded.
 
-A line break inside quotes does not end a record, so Spark's CSV reader gives such a file to a single
-task. Here files are read in parallel blocks instead. A line ends a record if the quotes up to its
-end are even in number, which each block can tell from one count per earlier block.
+A line break inside quotes does not end a record, so Spark's CSV reader gives such a file to a
+single task. Here files are read in parallel blocks instead. A line ends a record if the quotes up
+to its end are even in number, which each block can tell from one count per earlier block.
 """
 
 import re
@@ -26,7 +26,7 @@ _RECORD = ["file_name", "record_no"]
 
 
 def list_uploads(spark: SparkSession, folder: str, datasets: Sequence[str]) -> DataFrame:
-    """Every file under a folder, with the ``dataset`` that its name gives, or a ``reason`` for none.
+    """Every file under a folder, with the ``dataset`` of its name or a ``reason`` for none.
 
     The name must end in ``.csv`` and hold all words of exactly one dataset, in any case and order.
     ``training`` counts as ``train``.
@@ -56,9 +56,9 @@ def read_records(
 ) -> DataFrame:
     """The named files' records: ``file_name``, ``record_no`` from 1, ``text`` and ``n_lines``.
 
-    The text has no line end, and quoted line breaks are unchanged. A quote that is not closed within
-    ``max_bytes`` would put the rest of a file into one row. Such a record shows only its first line,
-    which is malformed, and ``n_lines`` says how many went with it.
+    The text has no line end, and quoted line breaks are unchanged. A quote that is not closed
+    within ``max_bytes`` would put the rest of a file into one row. Such a record shows only its
+    first line, which is malformed, and ``n_lines`` says how many went with it.
     """
     pieces = _number_records(scratch_table(_read_lines(spark, folder, names)))
     whole = pieces.filter("is_whole").select(*_RECORD, "text", F.lit(1).alias("n_lines"))
@@ -86,7 +86,7 @@ def read_records(
 def check_headers(
     uploads: DataFrame, records: DataFrame, datasets: Mapping[str, StructType]
 ) -> DataFrame:
-    """Give ``list_uploads`` the reason ``wrong_header`` unless a file has just its dataset's columns.
+    """Give ``list_uploads`` the reason ``wrong_header`` unless a file has its dataset's columns.
 
     Also adds the ``places`` of those columns in the file, its ``n_records``, and the records of all
     files whose names come ``before`` it.
@@ -130,9 +130,10 @@ def _read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataF
     literal_paths = [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", f"{root}/{name}") for name in names]
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     after_root = len(re.sub(_SCHEME_AND_HOST, "", root)) + 2
+    name = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(after_root))
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(after_root)).alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("text"),
@@ -141,7 +142,7 @@ def _read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataF
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, and say if it ``is_first`` in that record or ``is_whole``."""
+    """Give each line its ``record_no``, and say if it ``is_first`` there or ``is_whole``."""
     in_block = Window.partitionBy("file_name", "block").orderBy("row")
     in_file = Window.partitionBy("file_name").orderBy("block")
 

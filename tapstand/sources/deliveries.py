@@ -39,7 +39,8 @@ def load_deliveries(
 
     A dataset's table has a folder per outcome, so that a single pass can write all of its lines;
     ``read_accepted`` reads the good ones. The ledger counts outcomes per file, from what was
-    written, and must add up to the input. ``number`` is the name under which ``line_no`` is written.
+    written, and must add up to the input. ``number`` is the name under which ``line_no`` is
+    written.
     """
     outcome = F.col("outcome")
 
@@ -74,6 +75,6 @@ def load_deliveries(
 def read_accepted(
     version: Version, dataset: str, schema: StructType, origin: str = "line_id long"
 ) -> DataFrame:
-    """The accepted rows of a dataset that ``load_deliveries`` wrote, after the columns ``origin``."""
+    """The accepted rows of a dataset that ``load_deliveries`` wrote, with their ``origin``."""
     stored = StructType([*StructType.fromDDL(f"{origin}, outcome string"), *schema])
     return version.read(dataset, stored).filter(F.col("outcome") == ACCEPTED).drop("outcome")

@@ -128,8 +128,8 @@ class Output:
     def expired(self, keep: int = 1) -> list[str]:
         """The folders of runs, finished or stopped, from before the ``keep`` newest versions.
 
-        No job reads them again, so their owner may delete them. A stream's versions are its history,
-        and never expire.
+        No job reads them again, so their owner may delete them. A stream's versions are its
+        history, and never expire.
         """
         if keep < 1:
             raise ValueError("the current version must be kept")

@@ -116,7 +116,8 @@ def stream_encode(spark: SparkSession, data_dir: str, output_dir: str | None = N
     if training.current() is None:
         with training.publish() as draft:
             draft.write("vocabulary", learn_vocabulary(WaterPoints(spark, data_dir)))
-    encode = partial(encode_features, vocabulary=Vocabulary(training.read("vocabulary")), keep=[KEY])
+    vocabulary = Vocabulary(training.read("vocabulary"))
+    encode = partial(encode_features, vocabulary=vocabulary, keep=[KEY])
     forms = read_stream(spark, data_dir, "test_values", spread=True)
     return append_batches(forms, output, "encoded", encode)
 
@@ -130,7 +131,7 @@ def stream_predict(
 ) -> DataFrame:
     """Append a predicted status for each arriving test form to ``predictions``.
 
-    The model is fitted on all examples in the first run and then kept, so all rows are scored alike.
+    The model is fitted on all examples in the first run and kept, so all rows are scored alike.
     """
     output = Output.of_job(spark, "stream_predict", output_dir)
     training = output.part("training")

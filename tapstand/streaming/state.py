@@ -29,9 +29,9 @@ def publish_each_key_once(
 ) -> None:
     """Append each key to ``name``, with the columns of all streams, once it has arrived on each.
 
-    Rows of one stream with the same key must be copies. With one stream this drops repeats, and with
-    two it is a join. ``then`` is given the rows that a batch has appended. The following batch lets
-    go of their columns, and keeps only the key, which is enough to recognise a late copy.
+    Rows of one stream with the same key must be copies. With one stream this drops repeats, and
+    with two it is a join. ``then`` is given the rows that a batch has appended. The following batch
+    lets go of their columns, and keeps only the key, which is enough to recognise a late copy.
     """
     sides = [f"_row{number}" for number in range(len(streams))]
     arrivals = [
@@ -67,8 +67,8 @@ def publish_latest(
 ) -> None:
     """Follow each key's row with the greatest ``version``, and pass on how that set changes.
 
-    ``write`` gets new winners with the row weight 1 and the rows they displace with -1, so any count
-    of the winners is kept current by adding the same count of those changes.
+    ``write`` gets new winners with the row weight 1 and the rows they displace with -1, so any
+    count of the winners is kept current by adding the same count of those changes.
     """
     fields = quoted([*version, *stream.drop(key, *version).columns])
     arrivals = stream.select(column(key), F.struct(*fields).alias("_latest"))

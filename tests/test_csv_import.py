@@ -76,7 +76,7 @@ def test_every_file_and_record_is_accounted_for(spark, tmp_path):
     }
     files["TRAIN_LABELS.CSV"] = '﻿"status_group","id"\nNA,7\n\nNA,7\nx,1.5\nx,\nx\nx,"cut\noff'
     files |= {"train_labels_old.csv": "id,status\n1,x\n", "train_labels_blank.csv": LABEL_HEADER}
-    files |= {"train_labels_twice.csv": "id,status_group,id\n", "test_values.csv": "", "notes": "hi"}
+    files |= {"train_labels_twice.csv": "id,status_group,id\n", "test_values.csv": "", "notes": "x"}
     output = Output(spark, str(tmp_path / "output"))
     imported = importing.import_csv(spark, upload(tmp_path / "in", files), output.folder)
 
@@ -104,7 +104,7 @@ def test_every_file_and_record_is_accounted_for(spark, tmp_path):
     ]
 
 
-def test_a_stopped_import_publishes_nothing_and_an_empty_folder_no_rows(spark, tmp_path, monkeypatch):
+def test_a_stopped_import_publishes_nothing_and_can_be_rerun(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 

@@ -101,13 +101,14 @@ def test_a_hot_value_that_training_never_saw_is_spread(spark, sixteen_tasks, col
     names = dict.fromkeys(cols, F.col("id").cast("string"))
     vocabulary = encoding.fit_ordinal(spark.range(500).withColumns(names), cols)
     later = crowded_names(spark).withColumns(dict.fromkeys(cols, F.col("name")))
-    coded = encoding.ordinal_encode(later, vocabulary, cols).withColumn("task", F.spark_partition_id())
-    assert_no_task_has_twice_the_mean(coded.filter("a = -1"), "task")
+    coded = encoding.ordinal_encode(later, vocabulary, cols).filter("a = -1")
+    assert_no_task_has_twice_the_mean(coded.withColumn("task", F.spark_partition_id()), "task")
 
 
 def test_a_stream_spreads_the_hot_values_of_each_batch(spark, sixteen_tasks, tmp_path):
     forms = [form(i, installer=str(i)) for i in range(500)]
-    write_tables(tmp_path, {"train_values": forms, "train_labels": [label(i, "") for i in range(500)]})
+    labels = [label(i, None) for i in range(500)]
+    write_tables(tmp_path, {"train_values": forms, "train_labels": labels})
     arrived = crowded_names(spark).withColumnRenamed("name", "installer")
     arrived.write.parquet(str(tmp_path / "test_values.parquet"))
     encoded = stream_encode(spark, str(tmp_path), str(tmp_path / "output"))
@@ -142,15 +143,15 @@ def stored_plans(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job, n_other_joins",
+    "job, n_lookups",
     [(features.prepare_features, 4), (profiles.dataset_profile, 0), (cleaning.analysis_table, 0)],
 )
-def test_forms_meet_their_labels_once(spark, as_if_large, small_dir, stored_plans, job, n_other_joins):
+def test_forms_meet_their_labels_once(spark, as_if_large, small_dir, stored_plans, job, n_lookups):
     result = job(spark, small_dir)
     plans = "\n".join([*stored_plans, executed_plan(result)])
     assert len(re.findall(r"Join \[id#", plans)) == plans.count("train_values.parquet") == 1
     # However many vocabularies are large, a table takes one narrow and one wide join to encode.
-    assert len(re.findall(r"Join \[[^]]*(_cell|_combination)#", plans)) == n_other_joins
+    assert len(re.findall(r"Join \[[^]]*(_cell|_combination)#", plans)) == n_lookups
 
 
 def test_the_check_for_nulls_is_pushed_down_to_parquet_footers(spark, small_dir, monkeypatch):

@@ -102,8 +102,10 @@ def test_the_backtest_scores_every_usable_visit_once(spark, medium_dir, tmp_path
         SELECT strftime(make_timestamp(epoch_us(saved_at)), '%Y-%m') AS saved_month,
                id IN (SELECT id FROM {EXAMPLES}) AS is_known, lower(status_group) AS status,
                count(DISTINCT visit_id) AS n_actual
-        FROM resurveys WHERE saved_at IS NOT NULL AND status IN {tuple(STATUSES)} GROUP BY 1, 2, 3"""
-    assert_matches_sql(report.select(report.columns[:4]).filter("n_actual > 0"), expected, medium_dir)
+        FROM resurveys WHERE saved_at IS NOT NULL AND status IN {tuple(STATUSES)}
+        GROUP BY 1, 2, 3"""
+    visits = report.select(report.columns[:4]).filter("n_actual > 0")
+    assert_matches_sql(visits, expected, medium_dir)
 
     report = report.toPandas()
     groups = report.groupby(["saved_month", "is_known"])
