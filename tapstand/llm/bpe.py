@@ -23,7 +23,7 @@ from tapstand.llm.batches import offsets_of, per_text, runs
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
 _IDS_PER_SLICE = 1 << 20
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
@@ -71,9 +71,10 @@ def encode(
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
 
     def encode_slice(texts: pa.Array) -> pa.Array:
-        data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-        text_edges = offsets_of(pc.binary_length(texts).to_numpy())
-        words = _cut_into_words(data, text_edges).dictionary_encode()
+        data, text_edges = _joined(texts)
+        is_edge = _word_boundaries(data)
+        is_edge[text_edges] = True
+        words = _cut(data, np.flatnonzero(is_edge)).dictionary_encode()
         ids = _encode_words(tokenizer, words.dictionary, token_sizes).take(words.indices).flatten()
         token_edges = offsets_of(token_sizes[ids.to_numpy()])
         row_edges = np.searchsorted(token_edges, text_edges).astype(np.int32)
@@ -86,7 +87,7 @@ def encode(
 
 
 def decode(df: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:
-    """Add the ``decoded_bytes`` of each list of ids, and their whole characters as ``decoded_text``.
+    """Add the ``decoded_bytes`` of each list of ids, and its whole characters as ``decoded_text``.
 
     A window of tokens may start or end inside a character. Those bytes are left out of the text and
     given as ``split_head`` and ``split_tail``, to be joined with the neighbouring window's. Other
@@ -124,24 +125,37 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.BinaryArray:
     return pa.array([token.translate(to_byte).encode("latin-1") for token in spelled], pa.binary())
 
 
-def _cut_into_words(data: np.ndarray, text_edges: np.ndarray) -> pa.Array:
-    """Cut wherever a space or line break follows a visible ASCII character.
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and the offsets of the texts among them."""
+    edges = offsets_of(pc.binary_length(texts).to_numpy())
+    return np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, edges[-1]), edges
+
+
+def _cut(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+
+
+def _word_boundaries(data: np.ndarray) -> np.ndarray:
+    """Mark the offsets at which a space or line break follows a visible ASCII character.
 
     No match of the split pattern crosses such a place, so each distinct word is encoded just once.
     """
     before, after = data[:-1], data[1:]
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:-1] = ((after == 0x20) | (after == 0x0A)) & (before > 0x20) & (before < 0x7F)
-    is_edge[text_edges] = True
-    edges = np.flatnonzero(is_edge)
-    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    is_boundary = np.zeros(len(data) + 1, bool)
+    is_boundary[1:-1] = ((after == 0x20) | (after == 0x0A)) & (before > 0x20) & (before < 0x7F)
+    return is_boundary
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array, token_sizes: np.ndarray) -> pa.ListArray:
-    groups = batched(words.to_pylist(), _WORDS_PER_CALL)
-    encoded = (tokenizer.encode(group, is_pretokenized=True).ids for group in groups)
+    """Words that would be cut apart again anyway are passed as one text, which is twice as fast."""
+    # Spark has given this task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    data, word_edges = _joined(words)
+    stays_cut = ~_word_boundaries(data)[word_edges]
+    stays_cut[::_WORDS_PER_CALL] = True
+    texts = _cut(data, word_edges[stays_cut]).to_pylist()
+    encoded = (tokenizer.encode_batch_fast([text])[0].ids for text in texts)
     ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-    word_edges = offsets_of(pc.binary_length(words).to_numpy())
     firsts = np.searchsorted(offsets_of(token_sizes[ids]), word_edges)
     return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 
