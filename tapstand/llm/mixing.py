@@ -11,6 +11,7 @@ period is worked out step by step, and every block finds its slot from it by ari
 
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tapstand.llm.tables import attach
 from tapstand.operators.ordering import rank_rows
 
 Weights = Mapping[str | None, float]
+Blocks = Mapping[str | None, int]
 
 BLOCK_ROWS = 8
 MAX_SOURCES = 4096
@@ -28,18 +30,18 @@ PERIOD_TICKETS = 4096
 
 def count_blocks(
     df: DataFrame, source: str = "source", key: str = "doc_id", block_rows: int = BLOCK_ROWS
-) -> dict[str | None, int]:
+) -> Blocks:
     """How many blocks each source has. More than ``MAX_SOURCES`` sources are an error."""
     sizes = _records(df, source, key).groupBy("source").count().take(MAX_SOURCES + 1)
     _check_number_of_sources(sizes)
     return {name: math.ceil(n_rows / block_rows) for name, n_rows in sizes}
 
 
-def flattened_weights(blocks: Weights, most_times_mean: float = 2.0) -> dict[str | None, float]:
+def flattened_weights(blocks: Blocks, most_times_mean: float = 2.0) -> Blocks:
     """Weigh sources by their size, but none above a multiple of the mean size.
 
-    A mix of as many slots as these weights add up to uses the smaller sources once in full, and
-    keeps a dominant one from crowding them out.
+    A mix of ``slots_for`` these weights uses the smaller sources once in full, and keeps a dominant
+    one from crowding them out.
     """
     ceiling = math.ceil(most_times_mean * sum(blocks.values()) / max(len(blocks), 1))
     return {name: min(size, ceiling) for name, size in blocks.items()}
@@ -48,17 +50,25 @@ def flattened_weights(blocks: Weights, most_times_mean: float = 2.0) -> dict[str
 def tickets_for(weights: Weights) -> dict[str | None, int]:
     """Positive weights as whole numbers, in order of name with the null source first.
 
-    Whole weights that add up to at most ``PERIOD_TICKETS`` are kept. Others are scaled to that
-    total and rounded, to one ticket at least.
+    Proportions are exact if ``PERIOD_TICKETS`` tickets can express them. Otherwise weights are
+    scaled to that total and rounded up, so that no source is starved.
     """
     _check_number_of_sources(weights)
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("source weights must be finite and not negative")
-    total = sum(weights.values())
-    are_tickets = total <= PERIOD_TICKETS and all(w == int(w) for w in weights.values())
-    scale = 1 if are_tickets else PERIOD_TICKETS / total
-    names = sorted(weights, key=lambda name: (name is not None, name))
-    return {name: max(1, round(weights[name] * scale)) for name in names if weights[name]}
+    names = sorted(filter(weights.get, weights), key=lambda name: (name is not None, name))
+    as_written = [Fraction(str(weights[name])) for name in names]
+    total = sum(as_written)
+    shares = [weight / total for weight in as_written]
+    period = min(math.lcm(*(share.denominator for share in shares)), PERIOD_TICKETS)
+    return {name: math.ceil(share * period) for name, share in zip(names, shares)}
+
+
+def slots_for(blocks: Blocks) -> int:
+    """How long a mix weighted by these numbers of blocks must be to hold all of them."""
+    tickets = tickets_for(blocks)
+    period = sum(tickets.values())
+    return max((-(-blocks[name] * period // held) for name, held in tickets.items()), default=0)
 
 
 def mix_sources(
@@ -71,12 +81,12 @@ def mix_sources(
 ) -> DataFrame:
     """Add each row's ``block`` in its source, that block's ``release``, ``deadline`` and ``slot``.
 
-    Read in order of ``slot``, the rows follow the weights. Every row is kept: once a source has run
-    out its slots stay empty, and the others go on in their own proportions. Equal deadlines go to
-    the source whose name comes first.
+    Read in order of ``slot``, each source has the ``share`` that ``tickets_for`` gives its weight.
+    Every row is kept: once a source has run out its slots stay empty, and the others go on in their
+    own proportions. Equal deadlines go to the source whose name comes first.
 
     Null is a source and a key like any other. Rows that repeat a source and key count once and
-    share their block. A source without weight gets nulls. The four columns replace any of the same
+    share their block. A source without weight gets nulls. The five columns replace any of the same
     name. Only sources and keys are sorted, in range partitions, so no task handles a whole source.
     """
     tickets = tickets_for(weights)
@@ -91,6 +101,7 @@ def mix_sources(
     schedule = blocks.select(
         "source",
         "key",
+        (held / period).alias("share"),
         block.alias("block"),
         _release(block, held, period).alias("release"),
         _deadline(block, held, period).alias("deadline"),

@@ -35,7 +35,7 @@ def test_blocks_follow_deadlines_and_stay_within_one_of_their_share(spark, weigh
     total = sum(weights.values())
     shares = {name: Fraction(weight, total) for name, weight in weights.items()}
     documents = corpus(spark, {name: 3 * 2 * weight for name, weight in weights.items()})
-    mixed = mixing.mix_sources(documents, weights, block_rows=2).drop("doc_id")
+    mixed = mixing.mix_sources(documents, weights, block_rows=2).drop("doc_id", "share")
     stream = [tuple(row) for row in mixed.orderBy("slot").collect()]
     assert stream[::2] == stream[1::2] == list(earliest_deadline_first(shares, 3 * total))
 
@@ -48,7 +48,7 @@ def test_blocks_follow_deadlines_and_stay_within_one_of_their_share(spark, weigh
 
 def test_a_source_that_runs_out_leaves_its_slots_empty(spark):
     mixed = mixing.mix_sources(corpus(spark, {"a": 4, "b": 1}), {"a": 1, "b": 1}, block_rows=1)
-    assert rows(mixed.select("slot", "source")) == [(0, "a"), (1, "b"), (2, "a"), (4, "a"), (6, "a")]
+    assert rows(mixed.select("slot", "source")) == list(zip([0, 1, 2, 4, 6], "abaaa"))
 
 
 def test_the_order_depends_on_the_seed_and_not_on_partitioning(spark, as_if_large):
@@ -72,7 +72,7 @@ def test_no_rows_and_no_weights(spark):
     nothing = corpus(spark, {})
     assert mixing.flattened_weights(mixing.count_blocks(nothing)) == {}
     assert mixing.mix_sources(nothing, {"a": 1}).collect() == []
-    assert rows(mixing.mix_sources(corpus(spark, {"a": 1}), {})) == [(0, "a", *[None] * 4)]
+    assert rows(mixing.mix_sources(corpus(spark, {"a": 1}), {})) == [(0, "a", *[None] * 5)]
 
 
 def test_a_dominant_source_is_weighed_down(spark):
@@ -82,12 +82,20 @@ def test_a_dominant_source_is_weighed_down(spark):
 
 
 def test_fractions_become_tickets_and_bad_weights_are_refused():
+    assert mixing.tickets_for({"a": 0.7, "b": 0.2, "c": 0.1}) == {"a": 7, "b": 2, "c": 1}
     assert mixing.tickets_for({"b": 0.75, "a": 0.25, "c": 1e-9}) == {"a": 1024, "b": 3072, "c": 1}
     for weights in ({"a": -1}, dict.fromkeys(map(str, range(mixing.MAX_SOURCES + 1)), 1)):
         with pytest.raises(ValueError):
             mixing.tickets_for(weights)
 
 
+def test_rounded_tickets_cut_no_source_short(spark):
+    sizes = {"a": 6001, "b": 2999, "c": 3, "d": 1}
+    mixed = mixing.mix_sources(corpus(spark, sizes), sizes, block_rows=1).toPandas()
+    assert mixed.slot.is_unique and mixed.slot.max() < mixing.slots_for(sizes) < 1.001 * len(mixed)
+    assert ((mixed.block + 1 - mixed.share * (mixed.slot + 1)).abs() < 1).all()
+
+
 def test_the_job_schedules_every_document(spark, small_dir):
     stream = jobs.source_schedule(spark, small_dir).toPandas()
     assert len(stream) == stream.doc_id.nunique() == 200
