@@ -12,7 +12,11 @@ which blocks of it to compute:
    and discards pairs whose overlap is too small for their sizes. It returns a row per document,
    never per pair.
 
-Documents with equal sets take part once. Shingles are compared by 64-bit hashes.
+Documents with equal sets take part once. Where only the groups are wanted, a large bucket is first
+dealt twice into small hands. That connects a crowd of near copies at linear cost, after which the
+block of the crowd against itself can add nothing and is left out.
+
+Shingles are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -21,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstand.functions import column
@@ -29,7 +33,7 @@ from tapstand.llm.batches import list_array, offsets_of, per_slice, per_text, wh
 from tapstand.llm.incidence import overlaps, smallest_reachable
 from tapstand.llm.shingles import shingle_sets
 from tapstand.operators.components import connected_components
-from tapstand.operators.joins import join_lookup, with_group_totals
+from tapstand.operators.joins import join_lookup, join_stored, with_group_totals
 from tapstand.operators.ordering import one_per_key
 from tapstand.sources.scratch import scratch_table
 
@@ -49,6 +53,7 @@ class JaccardRule:
 
     width: int = 5
     percent: int = 80
+    hand_documents: int = 48
     block_documents: int = 1024
     block_shingles: int = 1 << 20
     common_shingles: int = 1 << 18
@@ -65,16 +70,22 @@ class JaccardRule:
 
 
 def jaccard_join(
-    df: DataFrame, key: str = "doc_id", text: str = "text", rule: JaccardRule = JaccardRule()
+    df: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    rule: JaccardRule = JaccardRule(),
+    count_links: bool = True,
 ) -> DataFrame:
-    """One row per integer key: ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per integer key: ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
+
+    ``component_id`` is the smallest key that links lead to, and is exact either way. ``n_links``
+    counts the other documents linked directly, which takes time in the square of a group's size.
 
-    ``component_id`` is the smallest key that links lead to, and ``n_links`` counts the other
-    documents linked directly. A null text, or one without words, has no shingles and no links.
-    Rows that share a key must be copies, and count as one document. Rows without a key take no
-    part, and other columns are not read.
+    A null text, or one without words, has no shingles and no links. Rows that share a key must be
+    copies, and count as one document. Rows without a key take no part. Other columns are not read.
     """
-    return _join(df, key, text, rule).drop("n_rows").withColumnRenamed("id", key)
+    found = _join(df, key, text, rule, count_links).drop("n_rows").withColumnRenamed("id", key)
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -84,7 +95,7 @@ def drop_near_duplicates(
 
     Columns are unchanged. Rows without a key or without words are in no group, so they stay.
     """
-    found = _join(df, key, text, rule).filter("component_id != id OR n_rows > 1")
+    found = _join(df, key, text, rule, count_links=False).filter("component_id != id OR n_rows > 1")
     verdicts = found.select("id", F.expr("component_id = id AS is_first"))
     records = df.select(column(key).cast("long").alias("id"), F.struct("*").alias("record"))
     judged = join_lookup(records, verdicts, ["id"], "left")
@@ -92,16 +103,23 @@ def drop_near_duplicates(
     return judged.filter("is_first IS NULL").unionByName(repeated).select("record.*")
 
 
-def _join(df: DataFrame, key: str, text: str, rule: JaccardRule) -> DataFrame:
+def _join(df: DataFrame, key: str, text: str, rule: JaccardRule, count_links: bool) -> DataFrame:
     documents = df.select(column(key).cast("long").alias("id"), whole_text(text).alias("text"))
     documents = documents.dropna(subset="id")
     profiles = scratch_table(_profile(documents, _common_shingles(documents, rule), rule))
     classes = scratch_table(_group_equal_sets(profiles))
-    members = _bucket_members(profiles, classes.filter("id = first AND size > 0"))
-    links = scratch_table(_multiply(_tiles(documents, scratch_table(members), rule), rule))
-
-    components = connected_components(links.selectExpr("id AS a", "root AS b"))
-    components = with_group_totals(components, ["component"], smallest=F.min("node"))
+    members = _bucket_members(profiles, classes.filter("id = first AND size > 0"), rule)
+    sets = scratch_table(_whole_sets(documents, members, rule))
+
+    if count_links:
+        unfinished = members.withColumn("settled", F.lit(False))
+        links = _multiply(sets, _cut_blocks(unfinished, rule), rule)
+    else:
+        links = _multiply(sets, _deal_hands(members), rule)
+        unfinished = _open_buckets(members.filter("n_hands > 1"), _connect(links))
+        links = links.unionByName(_multiply(sets, _cut_blocks(unfinished, rule), rule))
+
+    components = with_group_totals(_connect(links), ["component"], smallest=F.min("node"))
     linked = links.groupBy(F.col("id").alias("node")).agg(F.sum("n_links").alias("n_links"))
     linked = linked.join(components, "node").selectExpr("node AS first", "smallest", "n_links")
     return join_lookup(classes, linked, ["first"], "left").selectExpr(
@@ -181,8 +199,8 @@ def _group_equal_sets(profiles: DataFrame) -> DataFrame:
     return classes.withColumns(alone).drop("digest")
 
 
-def _bucket_members(profiles: DataFrame, distinct: DataFrame) -> DataFrame:
-    """A row for each ``bucket`` in which one of the ``distinct`` sets could find a partner."""
+def _bucket_members(profiles: DataFrame, distinct: DataFrame, rule: JaccardRule) -> DataFrame:
+    """A stored row for each ``bucket`` in which one of the ``distinct`` sets may have a link."""
     holders = Window.partitionBy("shingle")
     shared = (
         profiles.select("id", F.explode("rare").alias("shingle"))
@@ -194,42 +212,81 @@ def _bucket_members(profiles: DataFrame, distinct: DataFrame) -> DataFrame:
     needed = F.slice("led", 1, F.greatest(F.size("led") - F.col("spare"), F.lit(0)).cast("int"))
     buckets = F.array_union("buckets", F.coalesce(needed, F.array()))
     joined = distinct.join(shared, "id", "left")
-    return joined.select("id", "size", "copies", F.explode(buckets).alias("bucket"))
+    members = joined.select("id", "size", "copies", F.explode(buckets).alias("bucket"))
+    n_hands = _parts_filled(F.lit(True), rule.hand_documents, rule.block_shingles)
+    sized = with_group_totals(members, ["bucket"], n_members=F.count("*"), n_hands=n_hands)
+    return scratch_table(sized.filter("n_members > 1"))
 
 
-def _tiles(documents: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Each member's whole set, once for every pair of blocks of which its own block is one."""
-    fill = F.greatest(F.count("*") / rule.block_documents, F.sum("size") / rule.block_shingles)
-    sizes = members.groupBy("bucket").agg(F.ceil(fill).alias("n_blocks"), F.count("*").alias("n"))
-    seats = (
-        join_lookup(members, sizes.filter("n > 1").drop("n"), ["bucket"])
-        .groupBy("id", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "n_blocks"))).alias("seats"))
-    )
+def _parts_filled(chosen: Column, most_documents: int, most_shingles: int) -> Column:
+    """Aggregate: how many parts of at most these sizes the chosen members fill, unrounded."""
+    room_taken = F.greatest(F.lit(1 / most_documents), F.col("size") / most_shingles)
+    return F.sum(F.when(chosen, room_taken).otherwise(0))
 
-    def whole_sets(texts: pa.Array) -> pa.Array:
+
+def _whole_sets(documents: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame:
+    def as_lists(texts: pa.Array) -> pa.Array:
         return list_array(shingle_sets(texts, rule.width), pa.int64())
 
-    seated = one_per_key(join_lookup(documents, seats, ["id"]), "id")
-    return (
-        seated.withColumn("shingles", per_text(whole_sets, "text", "array<long>"))
-        .select("*", F.posexplode("seats").alias("place", "seat"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "seat.n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("seat.n_blocks") - 1)))
-        .selectExpr(
-            "seat.bucket",
-            "least(block, other) AS low",
-            "greatest(block, other) AS high",
-            "block",
-            "id",
-            "copies",
-            "shingles",
-            "slice(seats.bucket, 1, place) AS earlier",
-        )
+    wanted = join_lookup(documents, members.select("id", "copies").distinct(), ["id"])
+    shingles = per_text(as_lists, "text", "array<long>").alias("shingles")
+    return one_per_key(wanted, "id").select("id", "copies", shingles)
+
+
+def _deal_hands(members: DataFrame) -> DataFrame:
+    """Seat the members of a small bucket together, and each of a larger one in two random hands."""
+    n_hands = F.ceil("n_hands")
+
+    def hand(deal: Column) -> Column:
+        number = deal * n_hands + F.pmod(F.xxhash64("id", "bucket", deal), n_hands)
+        return _tile(number, number)
+
+    tiles = F.transform(F.sequence(F.lit(0), (n_hands > 1).cast("int")), hand)
+    return members.withColumns({"tiles": tiles, "is_complete": n_hands == 1})
+
+
+def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that are not yet one component. The largest one's are ``settled``."""
+    labelled = join_stored(members, components.toDF("id", "component"), ["id"], "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+    largest = F.max(F.struct("count", "component"))["component"]
+    split = (
+        labelled.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.when(F.count("*") > 1, largest).alias("largest"))
+        .dropna()
+    )
+    settled = F.col("component") == F.col("largest")
+    return join_lookup(labelled, split, ["bucket"]).withColumn("settled", settled)
+
+
+def _cut_blocks(members: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Seat members so that any two of a bucket meet in one tile, unless both are ``settled``."""
+    settled, n_open, n_settled = map(F.col, ["settled", "n_open", "n_settled"])
+    limits = rule.block_documents, rule.block_shingles
+    counts = members.groupBy("bucket").agg(
+        F.ceil(_parts_filled(~settled, *limits)).alias("n_open"),
+        F.ceil(_parts_filled(settled, *limits)).alias("n_settled"),
     )
+    draw = F.xxhash64("id")
+    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    others = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
+    tiles = F.transform(others, lambda other: _tile(block, other))
+    seats = {"tiles": tiles, "is_complete": F.lit(True)}
+    return join_lookup(members, counts, ["bucket"]).withColumns(seats)
 
 
-def _multiply(tiles: DataFrame, rule: JaccardRule) -> DataFrame:
+def _tile(block: Column, other: Column) -> Column:
+    low, high = F.least(block, other), F.greatest(block, other)
+    return F.struct(low.alias("low"), high.alias("high"), block.alias("block"))
+
+
+def _connect(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("id AS a", "root AS b"))
+
+
+def _multiply(sets: DataFrame, seats: DataFrame, rule: JaccardRule) -> DataFrame:
     """For each tile, its linked documents with their links there and a ``root`` that they reach."""
 
     def multiply(tile: pa.Table) -> pa.Table:
@@ -254,5 +311,12 @@ def _multiply(tiles: DataFrame, rule: JaccardRule) -> DataFrame:
         found = pa.table({"id": ids, "root": roots, "n_links": n_links.astype(np.int64)})
         return found.filter(n_links > 0)
 
-    per_tile = tiles.groupBy("bucket", "low", "high")
-    return per_tile.applyInArrow(multiply, "id long, root long, n_links long")
+    all_seats = F.collect_list(F.struct("bucket", "is_complete", "tiles")).alias("seats")
+    earlier = F.filter("seats", lambda seat: seat.is_complete & (seat.bucket < F.col("bucket")))
+    return scratch_table(
+        sets.join(seats.groupBy("id").agg(all_seats), "id")
+        .select("*", F.inline("seats"))
+        .select(*sets.columns, "bucket", earlier.bucket.alias("earlier"), F.inline("tiles"))
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(multiply, "id long, root long, n_links long")
+    )

@@ -58,7 +58,8 @@ def embedding_neighbours(
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard index of 0.8 or more."""
-    return jaccard.jaccard_join(read_corpus(spark, data_dir, "documents", spread=True))
+    documents = read_corpus(spark, data_dir, "documents", spread=True)
+    return jaccard.jaccard_join(documents, count_links=False)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

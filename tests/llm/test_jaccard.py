@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapstand.llm import jobs
+from tapstand.llm import jaccard, jobs
 from tapstand.llm.incidence import overlaps, smallest_reachable
 from tapstand.llm.jaccard import JaccardRule, drop_near_duplicates, jaccard_join
 from tests.llm.texts import ODD_TEXTS, prose, sample
@@ -52,7 +52,7 @@ def drifting_copies():
     "changes",
     [
         {},
-        {"block_documents": 4, "common_shingles": 30},
+        {"hand_documents": 2, "block_documents": 4, "common_shingles": 30},
         {"block_shingles": 500, "common_shingles": 0},
         {"width": 2, "percent": 50},
         {"width": 1, "percent": 100},
@@ -60,13 +60,31 @@ def drifting_copies():
 )
 def test_the_join_is_exact_however_it_is_blocked(spark, changes):
     documents, rule = drifting_copies(), replace(JaccardRule(), **changes)
-    found = jaccard_join(table(spark, SCHEMA, *documents), rule=rule)
-    assert rows(found) == join_by_brute_force(documents, rule)
+    df, expected = table(spark, SCHEMA, *documents), join_by_brute_force(documents, rule)
+    assert rows(jaccard_join(df, rule=rule)) == expected
+    assert rows(jaccard_join(df, rule=rule, count_links=False)) == [row[:3] for row in expected]
 
 
 def test_the_join_is_exact_without_broadcasts(spark, as_if_large):
-    documents = drifting_copies()
-    assert rows(jaccard_join(table(spark, SCHEMA, *documents))) == join_by_brute_force(documents)
+    documents, rule = drifting_copies(), JaccardRule(hand_documents=5)
+    found = jaccard_join(table(spark, SCHEMA, *documents), rule=rule, count_links=False)
+    assert rows(found) == [row[:3] for row in join_by_brute_force(documents)]
+
+
+def test_a_crowd_of_near_copies_costs_a_few_seats_each(spark, monkeypatch):
+    multiply, n_seats, words = jaccard._multiply, [], prose("ka", 120).split()
+
+    def counting(sets, seats, rule):
+        n_seats.append(seats.selectExpr("explode(tiles)").count())
+        return multiply(sets, seats, rule)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    crowd = [" ".join([*words[: i % 120], str(i), *words[i % 120 :]]) for i in range(6000)]
+    df = table(spark, SCHEMA, *enumerate([*crowd, " ".join(words[:80])]))
+    found = jaccard_join(df, rule=JaccardRule(block_documents=50), count_links=False)
+    assert rows(found.groupBy("component_id").count()) == [(0, 6000), (6000, 1)]
+    # Multiplying all 120 blocks of one bucket would take 120 seats each.
+    assert sum(n_seats) < 15 * 6000, n_seats
 
 
 def test_exactly_four_fifths_link_and_links_form_chains(spark):
@@ -121,4 +139,4 @@ def test_a_shuffled_chain_is_one_component():
 
 def test_the_job_agrees_with_brute_force(spark, small_dir):
     expected = join_by_brute_force(sample(small_dir, "documents")[["doc_id", "text"]].values)
-    assert rows(jobs.near_duplicate_groups(spark, small_dir)) == expected
+    assert rows(jobs.near_duplicate_groups(spark, small_dir)) == [row[:3] for row in expected]
