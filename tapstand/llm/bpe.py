@@ -23,6 +23,15 @@ from tapstand.llm.batches import offsets_of, per_text, runs
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+_IDS = {"token_ids": "array<int>"}
+_OFFSETS = {"token_starts": "array<int>", "token_ends": "array<int>"}
+_DECODED = {
+    "decoded_bytes": "binary",
+    "decoded_text": "string",
+    "split_head": "binary",
+    "split_tail": "binary",
+}
+
 _WORDS_PER_CALL = 256
 _IDS_PER_SLICE = 1 << 20
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -67,23 +76,9 @@ def encode(
     Offsets count code points from 0, ends excluded. Tokens that share a character each cover all of
     it. Null and empty texts have no tokens. New columns replace any of the same name.
     """
-    token_sizes = pc.binary_length(_token_bytes(tokenizer)).to_numpy()
-    names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
-
-    def encode_slice(texts: pa.Array) -> pa.Array:
-        data, text_edges = _joined(texts)
-        is_edge = _word_boundaries(data)
-        is_edge[text_edges] = True
-        words = _cut(data, np.flatnonzero(is_edge)).dictionary_encode()
-        ids = _encode_words(tokenizer, words.dictionary, token_sizes).take(words.indices).flatten()
-        token_edges = offsets_of(token_sizes[ids.to_numpy()])
-        row_edges = np.searchsorted(token_edges, text_edges).astype(np.int32)
-        spans = _character_spans(data, token_edges, row_edges) if offsets else []
-        lists = [pa.ListArray.from_arrays(row_edges, values) for values in [ids, *spans]]
-        return pa.StructArray.from_arrays(lists, names)
-
-    encoded = per_text(encode_slice, text, ", ".join(f"{name} array<int>" for name in names))
-    return df.withColumns({name: encoded[name] for name in names})
+    codec, kinds = _Codec(tokenizer), _IDS | (_OFFSETS if offsets else {})
+    found = per_text(lambda texts: _struct(codec.encode(texts, offsets), kinds), text, _ddl(kinds))
+    return df.withColumns({name: found[name] for name in kinds})
 
 
 def decode(df: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:
@@ -94,35 +89,81 @@ def decode(df: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataF
     broken characters, and null or unknown ids, become U+FFFD. A null list is empty. New columns
     replace any of the same name.
     """
-    known = _token_bytes(tokenizer)
-    tokens = pa.concat_arrays([known, pa.array(["\N{REPLACEMENT CHARACTER}".encode()])])
-    kinds = {"decoded_bytes": "binary", "decoded_text": "string"}
-    kinds |= {"split_head": "binary", "split_tail": "binary"}
-
-    def decode_slice(rows: pa.ListArray, sizes: np.ndarray) -> pa.Array:
-        flat = rows.flatten().fill_null(-1).to_numpy()
-        pieces = tokens.take(np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1))
-        per_row = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), pieces)
-        joined = pc.binary_join(per_row, b"")
-        parts = zip(*map(_whole_characters, joined.to_pylist()))
-        return pa.StructArray.from_arrays([joined, *map(pa.array, parts)], list(kinds))
+    codec = _Codec(tokenizer)
 
     def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for run in runs(sizes, _IDS_PER_SLICE):
-                yield decode_slice(batch[run], sizes[run])
+            for run in runs(pc.list_value_length(batch).to_numpy(), _IDS_PER_SLICE):
+                yield _struct(codec.decode(batch[run]), _DECODED)
+
+    decoded = F.arrow_udf(decode_all, _ddl(_DECODED))(F.coalesce(column(ids), F.array()))
+    return df.withColumns({name: decoded[name] for name in _DECODED})
+
+
+def round_trip(
+    df: DataFrame, tokenizer: Tokenizer, text: str = "text", offsets: bool = True
+) -> DataFrame:
+    """``encode`` and then ``decode``, to verify the ids. One Python worker per task does both."""
+    codec, kinds = _Codec(tokenizer), _IDS | (_OFFSETS if offsets else {}) | _DECODED
 
-    decoded = F.arrow_udf(decode_all, ", ".join(map(" ".join, kinds.items())))(column(ids))
-    return df.withColumns({name: decoded[name] for name in kinds})
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoded = codec.encode(texts, offsets)
+        return _struct(encoded + codec.decode(encoded[0]), kinds)
 
+    found = per_text(there_and_back, text, _ddl(kinds))
+    return df.withColumns({name: found[name] for name in kinds})
 
-def _token_bytes(tokenizer: Tokenizer) -> pa.BinaryArray:
-    """The bytes of each token id, by the reverse of the byte table."""
-    to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
-    tokens = {rank: token for token, rank in tokenizer.get_vocab().items()}
-    spelled = (tokens.get(rank, "") for rank in range(max(tokens) + 1))
-    return pa.array([token.translate(to_byte).encode("latin-1") for token in spelled], pa.binary())
+
+class _Codec:
+    """Encodes and decodes slices of a batch."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
+        by_rank = {rank: token for token, rank in tokenizer.get_vocab().items()}
+        spelled = (by_rank.get(rank, "") for rank in range(max(by_rank) + 1))
+        tokens = [token.translate(to_byte).encode("latin-1") for token in spelled]
+        self.tokenizer = tokenizer
+        self.token_bytes = pa.array([*tokens, "\N{REPLACEMENT CHARACTER}".encode()])
+        self.token_sizes = np.array(list(map(len, tokens)), np.int32)
+
+    def encode(self, texts: pa.Array, offsets: bool) -> list[pa.Array]:
+        data, text_edges = _joined(texts)
+        is_edge = _word_boundaries(data)
+        is_edge[text_edges] = True
+        words = _cut(data, np.flatnonzero(is_edge)).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices).flatten()
+        token_edges = offsets_of(self.token_sizes[ids.to_numpy()])
+        row_edges = np.searchsorted(token_edges, text_edges).astype(np.int32)
+        spans = _character_spans(data, token_edges, row_edges) if offsets else []
+        return [pa.ListArray.from_arrays(row_edges, values) for values in [ids, *spans]]
+
+    def decode(self, rows: pa.ListArray) -> list[pa.Array]:
+        ids, unknown = rows.flatten().fill_null(-1).to_numpy(), len(self.token_sizes)
+        pieces = self.token_bytes.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        row_edges = offsets_of(pc.list_value_length(rows).to_numpy()).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(row_edges, pieces), b"")
+        return [joined, *map(pa.array, zip(*map(_whole_characters, joined.to_pylist())))]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words that would be cut apart again anyway go in as one text, which is twice as fast."""
+        # Spark has given this task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        data, word_edges = _joined(words)
+        stays_cut = ~_word_boundaries(data)[word_edges]
+        stays_cut[::_WORDS_PER_CALL] = True
+        texts = _cut(data, word_edges[stays_cut]).to_pylist()
+        encoded = (self.tokenizer.encode_batch_fast([text])[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        firsts = np.searchsorted(offsets_of(self.token_sizes[ids]), word_edges)
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+
+
+def _ddl(kinds: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+
+
+def _struct(columns: list[pa.Array], kinds: dict[str, str]) -> pa.StructArray:
+    return pa.StructArray.from_arrays(columns, list(kinds))
 
 
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,20 +187,6 @@ def _word_boundaries(data: np.ndarray) -> np.ndarray:
     return is_boundary
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array, token_sizes: np.ndarray) -> pa.ListArray:
-    """Words that would be cut apart again anyway are passed as one text, which is twice as fast."""
-    # Spark has given this task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    data, word_edges = _joined(words)
-    stays_cut = ~_word_boundaries(data)[word_edges]
-    stays_cut[::_WORDS_PER_CALL] = True
-    texts = _cut(data, word_edges[stays_cut]).to_pylist()
-    encoded = (tokenizer.encode_batch_fast([text])[0].ids for text in texts)
-    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-    firsts = np.searchsorted(offsets_of(token_sizes[ids]), word_edges)
-    return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
-
-
 def _character_spans(
     data: np.ndarray, token_edges: np.ndarray, row_edges: np.ndarray
 ) -> list[np.ndarray]:

@@ -19,12 +19,12 @@ log = logging.getLogger(__name__)
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its slot in a stream in which no source weighs over twice the mean.
 
-    ``in_mix`` marks the part of the stream that all sources last through, and so is on target.
+    ``in_mix`` marks the part of the stream that is on target. The rest is a large source's surplus.
     """
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "source")
     weights = mixing.flattened_weights(mixing.count_blocks(documents))
     scheduled = mixing.mix_sources(documents, weights)
-    return scheduled.withColumn("in_mix", F.col("slot") < sum(weights.values()))
+    return scheduled.withColumn("in_mix", F.col("slot") < mixing.slots_for(weights))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +75,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a fifth of the labels held out of training."""
     documents = read_corpus(spark, data_dir, "documents", spread=True)
     held_out = _fold(5) == 0
-    model = toxicity.fit_toxicity(documents, read_corpus(spark, data_dir, "labels").filter(~held_out))
+    labels = read_corpus(spark, data_dir, "labels").filter(~held_out)
+    model = toxicity.fit_toxicity(documents, labels)
     return toxicity.score_toxicity(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -97,12 +98,13 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
     return sharding.assign_shards(described, n_shards).withColumn("grown_shard", grown)
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, ranks_path: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again, and return digests of the ids and of the bytes."""
-    tokenizer = bpe.load_tokenizer(ranks_path)
-    encoded = bpe.encode(read_corpus(spark, data_dir, "documents", spread=True), tokenizer)
+    documents = read_corpus(spark, data_dir, "documents", spread=True)
     spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(documents, bpe.load_tokenizer(ranks_path)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled_ids, 256).alias("ids_sha256"),
