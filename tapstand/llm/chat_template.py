@@ -14,8 +14,9 @@ class ChatTemplate:
     """A turn is ``opening``, the role, ``separator``, the text and ``closing``.
 
     Inside roles and texts, these markers and the ``reserved`` strings are broken by a backslash
-    after their first character, so that no text can pose as a turn. A string that was broken in this
-    way already gets one more backslash, which makes the escape reversible. All else is unchanged.
+    after their first character, so that no text can pose as a turn. A string that was broken in
+    this way already gets one more backslash, which makes the escape reversible. All else is
+    unchanged.
     """
 
     opening: str = "<|turn|>"

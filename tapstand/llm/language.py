@@ -75,7 +75,7 @@ class Level(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The ``levels`` by language and order, and the bits per character that each language allows."""
+    """The ``levels`` by language and order, and the bits per symbol that each language allows."""
 
     levels: dict[tuple[str, int], Level]
     limits: dict[str, float] = field(default_factory=dict)
@@ -254,7 +254,9 @@ def _estimate(counts: DataFrame, max_grams: int) -> LanguageModels:
     return LanguageModels(levels)
 
 
-def _limits(trial: LanguageModels, held_out: DataFrame, false_rejections: float) -> dict[str, float]:
+def _limits(
+    trial: LanguageModels, held_out: DataFrame, false_rejections: float
+) -> dict[str, float]:
     recognised = identify_language(held_out, trial).filter("lang = lang_pred AND NOT rejected")
     bits = F.col("cross_entropy") - _SHORT_TEXT_BITS / F.sqrt("n_symbols")
     limit = F.greatest(

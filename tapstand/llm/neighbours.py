@@ -4,8 +4,8 @@ Items and queries are sorted along several curves, in range partitions. A query'
 items within a window of places around it on any curve. They are reranked by exact inner product on
 the original vectors, and the best of all windows are merged.
 
-How wide a window must be depends on the data, so it is measured: a few queries are answered by brute
-force, and the window is made just wide enough to hold the wanted share of their neighbours.
+How wide a window must be depends on the data, so it is measured: a few queries are answered by
+brute force, and the window is made just wide enough to hold the wanted share of their neighbours.
 Clustered embeddings need narrow windows. Vectors without structure need nearly a full scan.
 """
 

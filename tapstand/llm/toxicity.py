@@ -100,8 +100,9 @@ def fit_toxicity(
     """Fit the classifier on the whole texts of up to ``max_examples`` labelled keys, drawn by hash.
 
     Spark picks the ``max_terms`` terms that go most clearly with toxic texts and counts them. Only
-    those counts leave the cluster. ``fairness`` is the cost of a squared change of logit per mention
-    of a group, and ``sparsity`` the cost of a unit of weight, both against one example's log loss.
+    those counts leave the cluster. ``fairness`` is the cost of a squared change of logit per
+    mention of a group, and ``sparsity`` the cost of a unit of weight, both against one example's
+    log loss.
 
     Null keys and labels teach nothing, a key with both labels counts as toxic, and equal examples
     count once. The empty text is always a clean example, so without labels nothing is toxic.

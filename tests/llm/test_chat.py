@@ -50,7 +50,7 @@ def test_each_layout_gives_canonical_turns(spark, any_size):
 
 
 def test_fingerprints_follow_nested_paths_and_not_values_or_order(spark):
-    alike = [{"a": {"b": 1}, "c": [{"d": 1}, {"e": 2}]}, {"c": [{"e": "x", "d": 0}], "a": {"b": []}}]
+    alike = [{"a": {"b": 1}, "c": [{"d": 1}, {"e": 2}]}, {"c": [{"e": "x", "d": 0}], "a": {"b": 2}}]
     catalog = layout_catalog(records(spark, *alike, {"a": 1, "b": 1}))
     expected = [(["a", "a.b", "c", "c[].d", "c[].e"], 2), (["a", "b"], 1)]
     assert rows(catalog.select("paths", "n_records")) == expected

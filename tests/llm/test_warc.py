@@ -87,7 +87,8 @@ def test_a_damaged_file_keeps_its_earlier_records_and_says_so(spark, tmp_path):
     first = FOREIGN_ARCHIVE[: FOREIGN_ARCHIVE.rindex(b"WARC/1.0")]
     torn = gzip.compress(first) + gzip.compress(first)[:30]
     records = read_files(spark, tmp_path, cut=FOREIGN_ARCHIVE[:-6], junk=first + b"junk", torn=torn)
-    assert rows(records.select("record_no", F.isnull("error"))) == [(0, True)] * 3 + [(1, False)] * 3
+    is_sound = records.select("record_no", F.isnull("error"))
+    assert rows(is_sound) == [(0, True)] * 3 + [(1, False)] * 3
 
 
 def test_a_huge_record_is_written_and_read_in_little_memory():
