@@ -64,6 +64,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: ColumnOrName, kind:
         for texts in batches:
             for run in runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield compute(texts[run])
+        _release_memory()
 
     return F.arrow_udf(apply, kind)(whole_text(text))
 
@@ -77,5 +78,11 @@ def per_slice(
         for batch in batches:
             for run in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 yield from compute(batch[run]).to_batches()
+        _release_memory()
 
     return df.mapInArrow(apply, schema)
+
+
+def _release_memory() -> None:
+    """Spark keeps idle workers for later tasks, and Arrow would let each keep its freed buffers."""
+    pa.default_memory_pool().release_unused()
