@@ -2,13 +2,19 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given.
+
+    python corpus_pipeline.py corpus/ out/
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstand.llm import bpe, jaccard, language, mixing, toxicity
 from tapstand.llm.tables import read_corpus
+from tapstand.session import build_session, size_shuffles
+from tapstand.sources.files import Location
 from tapstand.sources.outputs import Output
 
 
@@ -33,29 +39,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources so that none weighs more than twice the mean source.
 
-    The mix ends when the other sources do, which leaves out the surplus of a dominant one. Rows come
-    in the order of the mix. Null is a source like any other.
+    The mix ends when the other sources do, which leaves out the surplus of a dominant one. Rows
+    come in the order of the mix. Null is a source like any other.
     """
     weights = mixing.flattened_weights(mixing.count_blocks(docs))
     scheduled = mixing.mix_sources(_wrapped(docs, "doc_id", "source"), weights)
-    mixed = scheduled.filter(F.col("slot") < sum(weights.values()))
+    mixed = scheduled.filter(F.col("slot") < mixing.slots_for(weights))
     return mixed.orderBy("slot", "doc_id").select("document.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as ``token_ids``, and decode them to tell whether it ``round_trips``.
 
-    Spark reads files in an order of its own, so sort by ``stream_file`` and ``stream_row`` to follow
-    the mix. They are null if the documents are not read from files. A null text has no tokens.
+    Spark reads files in an order of its own, so sort by ``stream_file`` and ``stream_row`` to
+    follow the mix. They are null if the documents are not read from files. A null text has no
+    tokens.
     """
     stored = F.lit(None).cast("struct<file_name: string, row_index: long>")
     if docs.inputFiles():
         stored = docs.metadataColumn("_metadata")
     place = stored.file_name.alias("stream_file"), stored.row_index.alias("stream_row")
     texts = docs.select("doc_id", "lang", "source", *place, "text")
-    tokenizer = bpe.load_tokenizer()
-    decoded = bpe.decode(bpe.encode(texts, tokenizer, offsets=False), tokenizer)
-    return decoded.select(
+    return bpe.round_trip(texts, bpe.load_tokenizer(), offsets=False).select(
         *texts.drop("text").columns,
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -82,6 +87,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder to publish each stage's table in")
+    options, spark = parser.parse_args(), build_session()
+    size_shuffles(spark, Location(spark, options.data_dir).size())
+    run(spark, options.data_dir, options.output_dir)
+    print(Output(spark, options.output_dir).current().read_report())
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The ``needed`` columns beside the whole ``document``, whose own columns nothing replaces."""
     return docs.select(*needed, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
