@@ -268,17 +268,12 @@ def fit_and_assess(
         return classifier, run_together(draft.spark, steps)["predictions"]
 
 
-def try_on_holdout(examples: DataFrame, task: Task, candidates: validation.Candidates) -> DataFrame:
-    """Count each candidate's answers on a repeatable fifth, after fitting it on the rest."""
-    split = train_test_split(examples, KEY)
-    return validation.holdout_outcomes(split, task, candidates, F.col("subset") == HOLDOUT)
-
-
 def rank_candidates(
     examples: DataFrame, task: Task, candidates: validation.Candidates, draft: Draft
 ) -> DataFrame:
     """Try candidates on the same holdout, report their scores, and rank them by macro F1."""
-    outcomes = try_on_holdout(examples, task, candidates)
+    split = train_test_split(examples, KEY)
+    outcomes = validation.holdout_outcomes(split, task, candidates, F.col("subset") == HOLDOUT)
     report_scores(outcomes, draft, by=["model"])
     scores = overall_scores(outcomes, "actual", "predicted", STATUSES, by=["model"]).select(
         "model",
