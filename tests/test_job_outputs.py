@@ -5,7 +5,7 @@ import pytest
 
 from tapstand.errors import DataCheckError
 from tapstand.models.classifiers import Classifier
-from tapstand.models.encoder import ShareEncoder
+from tapstand.models.encoder import ShareEncoder, Task
 from tapstand.operators import profiling
 from tapstand.plans import (
     audits,
@@ -177,7 +177,8 @@ def test_later_merges_keep_newer_visits_and_survive_a_stop(spark, tiny_dir, outp
 
 
 def test_two_predictions_for_one_id_are_not_delivered(spark, tiny_dir, output):
-    guess = Classifier(ShareEncoder(STATUSES, [2, 1, 1], {"population": 0.0}, {}))
+    points = WaterPoints(spark, tiny_dir)
+    guess = Classifier(ShareEncoder.fit(points.examples(), Task(["basin"], "status", STATUSES)))
     with pytest.raises(DataCheckError, match="exactly one"):
-        prediction.deliver_predictions(guess, WaterPoints(spark, tiny_dir).values, output)
+        prediction.deliver_predictions(guess, points.values, output)
     assert output.current() is None
