@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapstand.functions.columns import ColumnOrName, column
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 PASSAGE_CHARS = 1 << 19
 
 _END_OF_WORD = re.compile(r"(?<=\S)[ \n]")
@@ -64,7 +64,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: ColumnOrName, kind:
         for texts in batches:
             for run in runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield compute(texts[run])
-        _release_memory()
+                _release_memory()
 
     return F.arrow_udf(apply, kind)(whole_text(text))
 
@@ -78,7 +78,7 @@ def per_slice(
         for batch in batches:
             for run in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 yield from compute(batch[run]).to_batches()
-        _release_memory()
+                _release_memory()
 
     return df.mapInArrow(apply, schema)
 
