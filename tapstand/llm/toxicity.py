@@ -47,7 +47,8 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _USUAL_WORDS = 256
 # The G statistic that an unrelated term exceeds once in a hundred times.
 _LEAST_EVIDENCE = 6.63
-_STEPS = 500
+_STEPS_PER_PHASE = (60, 120, 500)
+_PART_ROWS = 4096
 _FEATURES = "places array<int>, values array<float>"
 
 
@@ -67,10 +68,16 @@ class _Matrix(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, features: pa.Table) -> "_Matrix":
-        rows = pc.list_parent_indices(features["places"].combine_chunks()).to_numpy()
+    def of(cls, features: pa.RecordBatch | pa.Table) -> "_Matrix":
+        sizes = pc.list_value_length(features["places"]).to_numpy()
+        rows = np.repeat(np.arange(len(features), dtype=np.int32), sizes)
         places, values = (pc.list_flatten(features[n]).to_numpy() for n in ("places", "values"))
-        return cls(len(features), rows, places.astype(np.intp), values.astype(float))
+        return cls(len(features), rows, places, values)
+
+    def only(self, is_kept: np.ndarray) -> "_Matrix":
+        """The entries in some of the places."""
+        kept = np.flatnonzero(is_kept[self.places])
+        return _Matrix(self.n_rows, self.rows[kept], self.places[kept], self.values[kept])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.places], self.n_rows)
@@ -84,6 +91,10 @@ class _Matrix(NamedTuple):
         return size.transposed_times(per_row * size.times(np.ones(width)), width)
 
 
+# Features and labels, in parts small enough to multiply without large temporaries.
+_Examples = list[tuple[_Matrix, np.ndarray]]
+
+
 def fit_toxicity(
     df: DataFrame,
     labels: DataFrame,
@@ -110,12 +121,10 @@ def fit_toxicity(
     examples = scratch_table(_draw_examples(df, labels, key, text, label, max_examples))
     terms = _choose_terms(examples, max_terms)
     described = examples.withColumn("features", _features_of("text", terms))
-    features = described.select("toxic", "features.*", F.xxhash64("text").alias("order")).toArrow()
-    features = features.sort_by([("order", "ascending"), ("toxic", "ascending")])
+    features = described.select("toxic", "features.*").toArrow().combine_chunks()
     changes = _counterfactual_changes(examples, terms, identity_terms).toArrow()
     weights = _minimise(
-        _Matrix.of(features),
-        features["toxic"].to_numpy(),
+        [(_Matrix.of(part), part["toxic"].to_numpy()) for part in features.to_batches(_PART_ROWS)],
         _Matrix.of(changes),
         fairness * changes["mentions"].to_numpy(),
         np.append(np.full(len(terms), sparsity), [0, 0]),
@@ -241,6 +250,7 @@ def _counterfactual_changes(
         for group in identity_terms
         for name in group
     }
+    any_name = rf"(?:^|\PL)(?:{'|'.join(map(re.escape, stand_ins))})(?:\PL|$)"
 
     def entries(sentences: list[str]) -> list[Counter]:
         matrix, found = _features(pa.array(sentences), terms, table), [Counter() for _ in sentences]
@@ -249,8 +259,9 @@ def _counterfactual_changes(
         return found
 
     def swap(batch: pa.RecordBatch) -> pa.Table:
-        mentions = Counter()
-        for sentence in batch["text"].to_pylist():
+        mentions, texts = Counter(), batch["text"]
+        naming = texts.filter(pc.match_substring_regex(texts, any_name, ignore_case=True))
+        for sentence in pc.split_pattern_regex(naming, r"[.!?\n]+").flatten().to_pylist():
             words = re.findall(r"[^\W\d_]+", sentence.lower())
             for name in stand_ins.keys() & words:
                 others = [name, *stand_ins[name]]
@@ -264,32 +275,35 @@ def _counterfactual_changes(
         kinds = {"places": pa.list_(pa.int32()), "values": pa.list_(pa.float32())}
         return pa.Table.from_pylist(rows, pa.schema({**kinds, "mentions": pa.float64()}))
 
-    def names_a_group(texts: pa.Array) -> pa.Array:
-        pattern = rf"(?:^|\PL)(?:{'|'.join(map(re.escape, stand_ins))})(?:\PL|$)"
-        return pc.match_substring_regex(texts, pattern, ignore_case=True)
-
-    naming = examples.filter(per_text(names_a_group, "text", "boolean"))
-    sentences = naming.select(F.explode(F.split("text", r"[.!?\n]+")).alias("text"))
-    changes = per_slice(swap, sentences, f"{_FEATURES}, mentions double")
+    changes = per_slice(swap, examples, f"{_FEATURES}, mentions double")
     return changes.groupBy("places", "values").agg(F.sum("mentions").alias("mentions"))
 
 
 def _minimise(
-    examples: _Matrix, toxic: np.ndarray, changes: _Matrix, prices: np.ndarray, costs: np.ndarray
+    examples: _Examples, changes: _Matrix, prices: np.ndarray, costs: np.ndarray
 ) -> np.ndarray:
     """Minimise log loss, ``prices`` times squared logit changes, and ``costs`` times weights.
 
     This is projected gradient descent with Nesterov's momentum. Only the constant may be negative.
+    Each phase sets aside the terms whose weight is zero and has no wish to grow.
     """
     width = len(costs)
-    curvature = examples.curvature(0.25, width) + changes.curvature(2 * prices, width) + 1e-9
     least = np.append(np.zeros(width - 1), -np.inf)
-    weights = ahead = np.zeros(width)
-    for step in range(_STEPS):
-        slope = examples.transposed_times(_sigmoid(examples.times(ahead)) - toxic, width)
-        slope = slope + changes.transposed_times(2 * prices * changes.times(ahead), width) + costs
-        before, weights = weights, np.maximum(ahead - slope / curvature, least)
-        ahead = weights + step / (step + 3) * (weights - before)
+
+    def slope(parts: _Examples, pairs: _Matrix, at: np.ndarray) -> np.ndarray:
+        misfit = sum(x.transposed_times(_sigmoid(x.times(at)) - y, width) for x, y in parts)
+        return misfit + pairs.transposed_times(2 * prices * pairs.times(at), width) + costs
+
+    n_clean, n_toxic = 1 + sum(np.bincount(y, minlength=2) for _, y in examples)
+    weights = np.append(np.zeros(width - 1), np.log(n_toxic / n_clean))
+    for n_steps in _STEPS_PER_PHASE:
+        is_live = (weights != least) | (costs == 0) | (slope(examples, changes, weights) < 0)
+        parts, pairs = [(x.only(is_live), y) for x, y in examples], changes.only(is_live)
+        curvature = sum(x.curvature(0.25, width) for x, _ in parts)
+        pace, ahead = is_live / (curvature + pairs.curvature(2 * prices, width) + 1e-9), weights
+        for step in range(n_steps):
+            before, weights = weights, np.maximum(ahead - pace * slope(parts, pairs, ahead), least)
+            ahead = weights + step / (step + 3) * (weights - before)
     return weights
 
 
