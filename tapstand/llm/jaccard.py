@@ -12,9 +12,11 @@ which blocks of it to compute:
    and discards pairs whose overlap is too small for their sizes. It returns a row per document,
    never per pair.
 
-Documents with equal sets take part once. Where only the groups are wanted, a large bucket is first
-dealt twice into small hands. That connects a crowd of near copies at linear cost, after which the
-block of the crowd against itself can add nothing and is left out.
+Three kinds of crowd would make a bucket's product quadratic, and none does. Documents with equal
+sets take part once. Documents that share a common passage, but have too much besides to link, are
+not multiplied with each other (Xiao and others, 2008). And where only the groups are wanted, a
+large bucket is first dealt twice into small hands. That connects near copies at linear cost, after
+which their product with each other can add nothing.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -35,13 +37,20 @@ from tapstand.llm.shingles import shingle_sets
 from tapstand.operators.components import connected_components
 from tapstand.operators.joins import join_lookup, join_stored, with_group_totals
 from tapstand.operators.ordering import one_per_key
-from tapstand.sources.scratch import scratch_table
+from tapstand.sources.scratch import scratch_table, staged_table
 
 # Asking for more shared shingles lengthens the prefixes, and lets fewer chance matches through.
 _LEAST_SHARED = 3
 _ONE_MORE_SHARED_PER = 16
 
-_PROFILE = "id long, size long, digest binary, rare array<long>, buckets array<long>, spare long"
+# Marks on a bucket's members. Two members that share a mark need not meet.
+_SETTLED, _DISTANT = 1, 2
+_N_MARKINGS = 4
+
+_PROFILE = (
+    "id long, size long, digest binary, rare array<long>, spare long, "
+    "buckets array<long>, n_close int"
+)
 
 
 @dataclass(frozen=True)
@@ -68,6 +77,10 @@ class JaccardRule:
         shared = min(least_overlap, _LEAST_SHARED + least_overlap // _ONE_MORE_SHARED_PER)
         return size - least_overlap + shared, shared
 
+    def close_prefix(self, size: int) -> int:
+        """Among how many first shingles the smaller of two linked sets has a shared one."""
+        return size * (100 - self.percent) // (100 + self.percent) + 1
+
 
 def jaccard_join(
     df: DataFrame,
@@ -106,14 +119,13 @@ def drop_near_duplicates(
 def _join(df: DataFrame, key: str, text: str, rule: JaccardRule, count_links: bool) -> DataFrame:
     documents = df.select(column(key).cast("long").alias("id"), whole_text(text).alias("text"))
     documents = documents.dropna(subset="id")
-    profiles = scratch_table(_profile(documents, _common_shingles(documents, rule), rule))
-    classes = scratch_table(_group_equal_sets(profiles))
-    members = _bucket_members(profiles, classes.filter("id = first AND size > 0"), rule)
+    with staged_table(_profile(documents, _common_shingles(documents, rule), rule)) as profiles:
+        classes = scratch_table(_group_equal_sets(profiles))
+        members = _bucket_members(profiles, classes.filter("id = first AND size > 0"), rule)
     sets = scratch_table(_whole_sets(documents, members, rule))
 
     if count_links:
-        unfinished = members.withColumn("settled", F.lit(False))
-        links = _multiply(sets, _cut_blocks(unfinished, rule), rule)
+        links = _multiply(sets, _cut_blocks(members, rule), rule)
     else:
         links = _multiply(sets, _deal_hands(members), rule)
         unfinished = _open_buckets(members.filter("n_hands > 1"), _connect(links))
@@ -159,7 +171,8 @@ def _profile(documents: DataFrame, common: pa.Table, rule: JaccardRule) -> DataF
 
     The prefix comes as its ``rare`` shingles, and as the ``buckets`` of its common ones. A partner
     shares several of them and one is enough to meet, so the last few are left out. ``spare`` says
-    how many of the rare ones may still go, once it is known which of them are most frequent.
+    how many of the rare ones may still go, once it is known which of them are most frequent. The
+    buckets that come from the ``close_prefix`` are also listed as ``close``.
     """
     listed, holders = common["shingle"].to_numpy(), common["holder"].to_numpy()
 
@@ -167,30 +180,33 @@ def _profile(documents: DataFrame, common: pa.Table, rule: JaccardRule) -> DataF
         sets = shingle_sets(batch["text"], rule.width)
         sizes = [len(own) for own in sets]
         ranks = pc.index_in(np.concatenate(sets), pa.array(listed)).fill_null(-1).to_numpy()
-        rare, buckets, spare = [], [], []
+        rare, spare, buckets, n_close = [], [], [], []
         for own, own_ranks in zip(sets, np.split(ranks, offsets_of(sizes)[1:-1])):
             length, shared = rule.prefix(len(own))
             rare.append(own[own_ranks < 0][:length])
             n_needed = length - len(rare[-1]) - (shared - 1)
             buckets.append(holders[np.sort(own_ranks[own_ranks >= 0])[: max(n_needed, 0)]])
             spare.append(max(-n_needed, 0))
+            n_close.append(max(rule.close_prefix(len(own)) - len(rare[-1]), 0))
         columns = {
             "id": batch["id"],
             "size": sizes,
             "digest": [xxhash.xxh3_128_digest(own) for own in sets],
             "rare": list_array(rare, pa.int64()),
-            "buckets": list_array(buckets, pa.int64()),
             "spare": spare,
+            "buckets": list_array(buckets, pa.int64()),
+            "n_close": pa.array(n_close, pa.int32()),
         }
         return pa.table(columns)
 
+    close = F.array_distinct(F.slice("buckets", 1, "n_close"))
     profiles = per_slice(describe, documents, _PROFILE)
-    return profiles.withColumn("buckets", F.array_distinct("buckets"))
+    return profiles.withColumns({"buckets": F.array_distinct("buckets"), "close": close})
 
 
 def _group_equal_sets(profiles: DataFrame) -> DataFrame:
     """One row per id, with the ``first`` id that has the same set and the number of ``copies``."""
-    alike = [F.first(name).alias(name) for name in ("size", "digest", "buckets", "spare")]
+    alike = [F.first(name).alias(name) for name in ("size", "digest", "spare", "buckets", "close")]
     documents = profiles.groupBy("id").agg(*alike, F.count("*").alias("n_rows"))
     groups = documents.filter("size > 0").groupBy("digest")
     repeated = groups.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
@@ -210,12 +226,22 @@ def _bucket_members(profiles: DataFrame, distinct: DataFrame, rule: JaccardRule)
         .agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "holder"))).holder.alias("led"))
     )
     needed = F.slice("led", 1, F.greatest(F.size("led") - F.col("spare"), F.lit(0)).cast("int"))
-    buckets = F.array_union("buckets", F.coalesce(needed, F.array()))
-    joined = distinct.join(shared, "id", "left")
-    members = joined.select("id", "size", "copies", F.explode(buckets).alias("bucket"))
-    n_hands = _parts_filled(F.lit(True), rule.hand_documents, rule.block_shingles)
-    sized = with_group_totals(members, ["bucket"], n_members=F.count("*"), n_hands=n_hands)
-    return scratch_table(sized.filter("n_members > 1"))
+    is_close = F.array_contains("led", F.col("bucket")) | F.array_contains("close", F.col("bucket"))
+    marks = F.when(is_close, 0).otherwise(_DISTANT).alias("marks")
+    members = (
+        distinct.join(shared, "id", "left")
+        .withColumn("led", F.array_distinct(F.coalesce(needed, F.array())))
+        .withColumn("bucket", F.explode(F.array_union("buckets", "led")))
+        .select("id", "size", "copies", "bucket", marks)
+    )
+    sized = with_group_totals(
+        members,
+        ["bucket"],
+        n_members=F.count("*"),
+        n_close=F.count_if(F.col("marks") == 0),
+        n_hands=_parts_filled(F.lit(True), rule.hand_documents, rule.block_shingles),
+    )
+    return scratch_table(sized.filter("n_members > 1 AND n_close > 0"))
 
 
 def _parts_filled(chosen: Column, most_documents: int, most_shingles: int) -> Column:
@@ -246,7 +272,7 @@ def _deal_hands(members: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that are not yet one component. The largest one's are ``settled``."""
+    """The members of buckets that are not yet one component. The largest one's are settled."""
     labelled = join_stored(members, components.toDF("id", "component"), ["id"], "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     largest = F.max(F.struct("count", "component"))["component"]
@@ -257,21 +283,30 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.when(F.count("*") > 1, largest).alias("largest"))
         .dropna()
     )
-    settled = F.col("component") == F.col("largest")
-    return join_lookup(labelled, split, ["bucket"]).withColumn("settled", settled)
+    settled = F.when(F.col("component") == F.col("largest"), _SETTLED).otherwise(0)
+    return join_lookup(labelled, split, ["bucket"]).withColumn("marks", F.col("marks") + settled)
 
 
 def _cut_blocks(members: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Seat members so that any two of a bucket meet in one tile, unless both are ``settled``."""
-    settled, n_open, n_settled = map(F.col, ["settled", "n_open", "n_settled"])
-    limits = rule.block_documents, rule.block_shingles
-    counts = members.groupBy("bucket").agg(
-        F.ceil(_parts_filled(~settled, *limits)).alias("n_open"),
-        F.ceil(_parts_filled(settled, *limits)).alias("n_settled"),
+    """Seat members so that any two of a bucket meet in one tile, unless they share a mark."""
+    marks, n_blocks, markings = F.col("marks"), F.col("n_blocks"), range(_N_MARKINGS)
+    hands, blocks = (
+        [_parts_filled(marks == marking, limit, rule.block_shingles) for marking in markings]
+        for limit in (rule.hand_documents, rule.block_documents)
     )
-    draw = F.xxhash64("id")
-    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-    others = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
+
+    def count_blocks(marking: int) -> Column:
+        """A few partners are cheap to copy, so blocks shrink to their size, for more tasks."""
+        partners = sum(hands[other] for other in markings if not other & marking)
+        return F.ceil(F.greatest(blocks[marking], hands[marking] / F.greatest(partners, F.lit(1))))
+
+    def blocks_to_meet(n: Column, marking: Column) -> Column:
+        numbers = F.sequence(marking, n * _N_MARKINGS - 1, F.lit(_N_MARKINGS))
+        return F.when((n > 0) & (marks.bitwiseAND(marking) == 0), numbers).otherwise(F.array())
+
+    counts = members.groupBy("bucket").agg(F.array(*map(count_blocks, markings)).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("id"), n_blocks[marks]) * _N_MARKINGS + marks
+    others = F.flatten(F.transform(n_blocks, blocks_to_meet))
     tiles = F.transform(others, lambda other: _tile(block, other))
     seats = {"tiles": tiles, "is_complete": F.lit(True)}
     return join_lookup(members, counts, ["bucket"]).withColumns(seats)
@@ -291,14 +326,15 @@ def _multiply(sets: DataFrame, seats: DataFrame, rule: JaccardRule) -> DataFrame
 
     def multiply(tile: pa.Table) -> pa.Table:
         ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
-        sets, earlier = (tile[name].combine_chunks() for name in ("shingles", "earlier"))
+        sets, earlier, close = (tile[n].combine_chunks() for n in ("shingles", "earlier", "close"))
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
         # A pair that meets in several buckets belongs to the first of them.
-        is_link = overlaps(earlier.take(left), earlier.take(right)) == 0
-        if low == high:
-            is_link = np.triu(is_link, 1)
+        is_link = (left[:, None] < right) | (low != high)
+        if len(close.flatten()):
+            is_link &= overlaps(close.take(left), earlier.take(right)) == 0
+            is_link &= overlaps(earlier.take(left), close.take(right)) == 0
         if is_link.any():
             sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
             overlap = overlaps(sets.take(left), sets.take(right))
@@ -311,12 +347,14 @@ def _multiply(sets: DataFrame, seats: DataFrame, rule: JaccardRule) -> DataFrame
         found = pa.table({"id": ids, "root": roots, "n_links": n_links.astype(np.int64)})
         return found.filter(n_links > 0)
 
-    all_seats = F.collect_list(F.struct("bucket", "is_complete", "tiles")).alias("seats")
+    all_seats = F.collect_list(F.struct("bucket", "marks", "is_complete", "tiles")).alias("seats")
     earlier = F.filter("seats", lambda seat: seat.is_complete & (seat.bucket < F.col("bucket")))
+    close = F.filter(earlier, lambda seat: seat.marks.bitwiseAND(_DISTANT) == 0)
+    met_before = earlier.bucket.alias("earlier"), close.bucket.alias("close")
     return scratch_table(
-        sets.join(seats.groupBy("id").agg(all_seats), "id")
+        join_lookup(sets, seats.groupBy("id").agg(all_seats), ["id"])
         .select("*", F.inline("seats"))
-        .select(*sets.columns, "bucket", earlier.bucket.alias("earlier"), F.inline("tiles"))
+        .select(*sets.columns, "bucket", *met_before, F.inline("tiles"))
         .groupBy("bucket", "low", "high")
         .applyInArrow(multiply, "id long, root long, n_links long")
     )

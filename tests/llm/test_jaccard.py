@@ -71,20 +71,50 @@ def test_the_join_is_exact_without_broadcasts(spark, as_if_large):
     assert rows(found) == [row[:3] for row in join_by_brute_force(documents)]
 
 
-def test_a_crowd_of_near_copies_costs_a_few_seats_each(spark, monkeypatch):
-    multiply, n_seats, words = jaccard._multiply, [], prose("ka", 120).split()
+@pytest.fixture
+def n_seats(monkeypatch):
+    """How many sets each multiplication during a test sends to its tiles."""
+    multiply, counts = jaccard._multiply, []
 
     def counting(sets, seats, rule):
-        n_seats.append(seats.selectExpr("explode(tiles)").count())
+        counts.append(seats.selectExpr("explode(tiles)").count())
         return multiply(sets, seats, rule)
 
     monkeypatch.setattr(jaccard, "_multiply", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_costs_a_few_seats_each(spark, n_seats):
+    words = prose("ka", 120).split()
     crowd = [" ".join([*words[: i % 120], str(i), *words[i % 120 :]]) for i in range(6000)]
     df = table(spark, SCHEMA, *enumerate([*crowd, " ".join(words[:80])]))
     found = jaccard_join(df, rule=JaccardRule(block_documents=50), count_links=False)
     assert rows(found.groupBy("component_id").count()) == [(0, 6000), (6000, 1)]
     # Multiplying all 120 blocks of one bucket would take 120 seats each.
-    assert sum(n_seats) < 15 * 6000, n_seats
+    assert sum(n_seats) < 15 * 6000
+
+
+def with_notice(numbers_of_words):
+    notice = prose("el", 104)
+    return [
+        (i, " ".join([notice, *(f"{i}.{word}" for word in range(n))]))
+        for i, n in enumerate(numbers_of_words)
+    ]
+
+
+def test_a_crowd_that_shares_a_passage_without_linking_costs_a_few_seats_each(spark, n_seats):
+    df = table(spark, SCHEMA, *with_notice([9, 9, 16, *[20] * 6000]))
+    found = jaccard_join(df, rule=JaccardRule(block_documents=50))
+    assert rows(found.filter("n_links > 0")) == [(0, 109, 0, 2), (1, 109, 0, 2), (2, 116, 0, 2)]
+    assert sum(n_seats) < 2 * 6000
+
+
+def test_links_through_a_common_passage_are_found_up_to_the_bound(spark):
+    documents = with_notice([*range(3, 30)] * 2)
+    df, expected = table(spark, SCHEMA, *documents), join_by_brute_force(documents)
+    rule = JaccardRule(hand_documents=2, block_documents=5)
+    assert rows(jaccard_join(df, rule=rule)) == expected
+    assert rows(jaccard_join(df, rule=rule, count_links=False)) == [row[:3] for row in expected]
 
 
 def test_exactly_four_fifths_link_and_links_form_chains(spark):
