@@ -89,3 +89,8 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def drop_unlabelled(df: DataFrame, target: str) -> DataFrame:
     """Drop rows without a label."""
     return drop_null_keys(df, [target])
+
+
+def compute_once(df: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a costly column through a generator, so that later filters don't each get a copy."""
+    return df.withColumn(name, F.explode(F.array(expression)))

@@ -19,6 +19,7 @@ from tapstand.functions import (
     quote,
     value_kind,
 )
+from tapstand.operators.selection import compute_once
 from tapstand.sources.tables import small_table
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -79,11 +80,11 @@ def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``: the unquoted texts with null for gaps, or null if the line is malformed."""
     line, raw = F.col("line"), F.col("_raw")
     matches = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
-    matched = _compute_once(lines, "_raw", F.when(~line.rlike(_PLAIN_LINE), matches))
+    matched = compute_once(lines, "_raw", F.when(~line.rlike(_PLAIN_LINE), matches))
     # Matching stops at the first flaw, so only a well-formed line is covered in full.
     well_formed = (F.array_join(raw, ",") == line) & ~line.rlike(_CONTROL)
     texts = F.when(raw.isNull(), F.split(line, ",")).when(well_formed, F.transform(raw, _unquote))
-    return _compute_once(matched, "fields", F.transform(texts, blank_missing)).drop("_raw")
+    return compute_once(matched, "fields", F.transform(texts, blank_missing)).drop("_raw")
 
 
 def reorder_fields(line: Column, places: Column) -> Column:
@@ -128,7 +129,7 @@ def check_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
         .when(F.col("_misfit").isNotNull(), "bad_value")
     )
     parsed = split_fields(lines).selectExpr("*", *texts).withColumns(typed)
-    parsed = _compute_once(parsed, "_misfit", F.coalesce(*misfits, F.lit(None).cast("string")))
+    parsed = compute_once(parsed, "_misfit", F.coalesce(*misfits, F.lit(None).cast("string")))
     verdict = {
         "column_name": F.when(F.col("reason") == "bad_value", F.col("_misfit")),
         "outcome": F.when(is_skipped(), SKIPPED)
@@ -202,8 +203,3 @@ def _column_list(lines: DataFrame, datasets: Mapping[str, StructType]) -> DataFr
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _compute_once(df: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters don't each get a copy."""
-    return df.withColumn(name, F.explode(F.array(expression)))
