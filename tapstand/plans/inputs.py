@@ -1,5 +1,6 @@
 """The input tables, and the views of them that many jobs share."""
 
+from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tapstand.operators.quality import pack_gaps
 from tapstand.operators.skew import HotKeys, JoinKind, find_hot_keys
 from tapstand.schema import KEY, LABEL, STATUSES
 from tapstand.sources.files import Location
-from tapstand.sources.scratch import broadcast_limit
+from tapstand.sources.scratch import broadcast_limit, staged_table
 from tapstand.sources.tables import input_path, read_input
 
 STATUS = "status"
@@ -86,6 +87,10 @@ class WaterPoints:
         known = as_status(self.distinct_labels()).filter(F.col(STATUS).isin(STATUSES))
         return join_labels(self.distinct_forms(), known, KEY)
 
+    def joined_once(self, merged: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Stage a merged table for several readers, unless it is small and quick to join again."""
+        return staged_table(merged) if self._join_is_large() else nullcontext(merged)
+
     @cached_property
     def _repeats_are_few(self) -> bool:
         """Whether a sample shows no id with hundreds of copies.

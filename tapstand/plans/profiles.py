@@ -22,7 +22,7 @@ from tapstand.plans.outcomes import CHARTED_CATEGORIES
 from tapstand.schema import CLASSES, KEY, LABEL, NUMERIC_FEATURES, STATUSES, VALUES
 from tapstand.session import run_together
 from tapstand.sources.outputs import Output
-from tapstand.sources.scratch import checkpoint, scratch_table, staged_table
+from tapstand.sources.scratch import checkpoint, scratch_table
 
 FREE_TEXT = ["funder", "installer", "wpt_name", "subvillage", "scheme_name"]
 
@@ -34,9 +34,9 @@ def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
     status, which serve both the ``profile`` and the charts. Columns that the input lacks are
     skipped.
     """
-    points = WaterPoints(spark, data_dir, as_stored=True, spread=True)
+    points = WaterPoints(spark, data_dir, as_stored=True)
     output = Output.of_job(spark, "dataset_profile", output_dir)
-    with staged_table(points.counted("left")) as merged, output.publish() as draft:
+    with points.joined_once(points.counted("left")) as merged, output.publish() as draft:
         joined = merged.drop(KEY)
         numeric = columns_of_kind(joined, "numeric")
         charted = existing_columns(joined, [*CHARTED_CATEGORIES, LABEL])
