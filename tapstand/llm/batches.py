@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstand.functions.columns import ColumnOrName, column
+from tapstand.operators.selection import compute_once
 
 SLICE_BYTES = 2 << 20
 PASSAGE_CHARS = 1 << 19
@@ -69,6 +70,13 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: ColumnOrName, kind:
     return F.arrow_udf(apply, kind)(whole_text(text))
 
 
+def with_fields(df: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
+    """Add a costly struct's fields as columns. Even filters on them compute it only once."""
+    first, *others = names
+    fields = {name: column(first)[name] for name in [first, *others]}
+    return compute_once(df, first, struct).withColumns(fields)
+
+
 def per_slice(
     compute: Callable[[pa.RecordBatch], pa.Table], df: DataFrame, schema: str
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tapstand.functions import column
-from tapstand.llm.batches import offsets_of, per_text, runs
+from tapstand.llm.batches import offsets_of, per_text, runs, with_fields
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -78,7 +78,7 @@ def encode(
     """
     codec, kinds = _Codec(tokenizer), _IDS | (_OFFSETS if offsets else {})
     found = per_text(lambda texts: _struct(codec.encode(texts, offsets), kinds), text, _ddl(kinds))
-    return df.withColumns({name: found[name] for name in kinds})
+    return with_fields(df, found, kinds)
 
 
 def decode(df: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:
@@ -97,7 +97,7 @@ def decode(df: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataF
                 yield _struct(codec.decode(batch[run]), _DECODED)
 
     decoded = F.arrow_udf(decode_all, _ddl(_DECODED))(F.coalesce(column(ids), F.array()))
-    return df.withColumns({name: decoded[name] for name in _DECODED})
+    return with_fields(df, decoded, _DECODED)
 
 
 def round_trip(
@@ -111,7 +111,7 @@ def round_trip(
         return _struct(encoded + codec.decode(encoded[0]), kinds)
 
     found = per_text(there_and_back, text, _ddl(kinds))
-    return df.withColumns({name: found[name] for name in kinds})
+    return with_fields(df, found, kinds)
 
 
 class _Codec:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstand.functions.columns import column, literal_array
-from tapstand.llm.batches import passages, per_text, whole_text
+from tapstand.llm.batches import passages, per_text, whole_text, with_fields
 from tapstand.llm.letters import SYMBOL_BITS, spell, symbol_table
 from tapstand.session import run_together
 from tapstand.sources.scratch import scratch_table
@@ -174,7 +174,7 @@ def identify_language(df: DataFrame, models: LanguageModels, text: str = "text")
         return pa.StructArray.from_arrays(columns, list(_FIELDS))
 
     found = per_text(identify, text, ", ".join(map(" ".join, _FIELDS.items())))
-    return df.withColumns({name: found[name] for name in _FIELDS})
+    return with_fields(df, found, _FIELDS)
 
 
 def _grams(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

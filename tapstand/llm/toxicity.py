@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tapstand.functions import column
 from tapstand.llm.batches import passages, per_slice, per_text, whole_text
 from tapstand.llm.letters import GAP, spell, symbol_table
+from tapstand.operators.selection import compute_once
 from tapstand.sources.scratch import scratch_table
 
 MAX_EXAMPLES = 40_000
@@ -143,7 +144,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(_sigmoid(_features(texts, model.terms, table).times(model.weights)))
 
-    return df.withColumn("toxicity", per_text(score, text, "double"))
+    return compute_once(df, "toxicity", per_text(score, text, "double"))
 
 
 def _terms(pieces: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -106,9 +106,10 @@ def test_without_examples_nothing_can_be_named_or_rejected(spark):
     assert (row.lang_pred, row.score, row.rejected) == ("und", 0, False)
 
 
-def test_scoring_needs_no_rows_and_no_shuffle(spark, models):
+def test_scoring_needs_no_rows_no_shuffle_and_one_pass_under_a_filter(spark, models):
     assert identify(spark, models) == []
-    plan = executed_plan(identify_language(spark.range(3).selectExpr("string(id) text"), models))
+    found = identify_language(spark.range(3).selectExpr("string(id) AS text"), models)
+    plan = executed_plan(found.filter("NOT rejected"))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
