@@ -130,6 +130,9 @@ def canonical_turns(df: DataFrame, record: str = "record", layouts: Layouts = LA
     extra fields don't affect the layout. A record that is null, is not JSON or fits no layout keeps
     its row, with null for layout and turns. New columns replace any of the same name. Records are
     shuffled only if the catalog is too large to broadcast.
+
+    Spark's JSON parser also refuses a string of over 20 million characters, with the same result.
+    Give such a text as a list of parts.
     """
     catalog = layout_catalog(df, record, layouts).select("fingerprint", "layout")
     parsed = df.withColumn("turns", F.try_parse_json(column(record)))
