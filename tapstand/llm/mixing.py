@@ -5,27 +5,30 @@ Each source is shuffled and cut into blocks. With a share ``w``, its block ``k``
 with the earliest deadline. After any number of slots ``t``, a source that still has blocks has then
 had more than ``w * t - 1`` and fewer than ``w * t + 1`` of them.
 
-Shares are whole numbers of tickets, so the schedule repeats once all tickets are used. Only one
-period is worked out step by step, and every block finds its slot from it by arithmetic.
+Shares are whole numbers of tickets, so the schedule repeats once all tickets are used. One period
+is worked out in parallel frames, and every block finds its slot from it by a join.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapstand.functions.columns import column, literal_array
+from tapstand.functions.columns import column
+from tapstand.llm import pfair
 from tapstand.llm.tables import attach
+from tapstand.operators.joins import join_lookup
 from tapstand.operators.ordering import rank_rows
+from tapstand.sources.tables import small_table
 
 Weights = Mapping[str | None, float]
 Blocks = Mapping[str | None, int]
 
 BLOCK_ROWS = 8
 MAX_SOURCES = 4096
-PERIOD_TICKETS = 4096
+LEAST_RESOLUTION = 4096
 
 
 def count_blocks(
@@ -47,11 +50,11 @@ def flattened_weights(blocks: Blocks, most_times_mean: float = 2.0) -> Blocks:
     return {name: min(size, ceiling) for name, size in blocks.items()}
 
 
-def tickets_for(weights: Weights) -> dict[str | None, int]:
+def tickets_for(weights: Weights, n_blocks: int = 0) -> dict[str | None, int]:
     """Positive weights as whole numbers, in order of name with the null source first.
 
-    Proportions are exact if ``PERIOD_TICKETS`` tickets can express them. Otherwise weights are
-    scaled to that total and rounded up, so that no source is starved.
+    Proportions are exact if a mix of ``n_blocks``, or of ``LEAST_RESOLUTION``, can express them.
+    Finer ones are rounded up to whole blocks of such a mix, so that no source is starved.
     """
     _check_number_of_sources(weights)
     if not all(0 <= weight < math.inf for weight in weights.values()):
@@ -60,15 +63,14 @@ def tickets_for(weights: Weights) -> dict[str | None, int]:
     as_written = [Fraction(str(weights[name])) for name in names]
     total = sum(as_written)
     shares = [weight / total for weight in as_written]
-    period = min(math.lcm(*(share.denominator for share in shares)), PERIOD_TICKETS)
+    exact_period = math.lcm(*(share.denominator for share in shares))
+    period = min(exact_period, max(n_blocks, LEAST_RESOLUTION))
     return {name: math.ceil(share * period) for name, share in zip(names, shares)}
 
 
 def slots_for(blocks: Blocks) -> int:
-    """How long a mix weighted by these numbers of blocks must be to hold all of them."""
-    tickets = tickets_for(blocks)
-    period = sum(tickets.values())
-    return max((-(-blocks[name] * period // held) for name, held in tickets.items()), default=0)
+    """After how many slots a mix weighted by these numbers of blocks holds exactly them."""
+    return sum(blocks.values())
 
 
 def mix_sources(
@@ -89,63 +91,32 @@ def mix_sources(
     share their block. A source without weight gets nulls. The five columns replace any of the same
     name. Only sources and keys are sorted, in range partitions, so no task handles a whole source.
     """
-    tickets = tickets_for(weights)
-    period = F.lit(sum(tickets.values()))
     shuffled = [F.xxhash64(F.lit(seed), "key"), "key"]
     ranked = rank_rows(_records(df, source, key), shuffled, ["source"])
-    turns = F.broadcast(_one_period(df.sparkSession, tickets))
-    blocks = ranked.join(turns, F.col("source").eqNullSafe(F.col("owner")))
-
-    block, held = _div(F.col("place") - 1, F.lit(block_rows)), F.size("slots")
-    slot = _div(block, held) * period + F.get("slots", (block % held).cast("int"))
-    schedule = blocks.select(
+    tickets = tickets_for(weights, ranked.filter((F.col("place") - 1) % block_rows == 0).count())
+    holders = [(name, number, held) for number, (name, held) in enumerate(tickets.items())]
+    holders = small_table(df.sparkSession, holders, "owner string, number int, held long")
+
+    block, held, period = F.col("block"), F.col("held"), sum(tickets.values())
+    blocks = (
+        ranked.join(F.broadcast(holders), F.col("source").eqNullSafe(F.col("owner")))
+        .withColumn("block", pfair.quotient(F.col("place") - 1, block_rows))
+        .withColumn("ticket", block % held)
+    )
+    turns = pfair.one_period(df.sparkSession, list(tickets.values()))
+    turns = turns.withColumnRenamed("block", "ticket")
+    schedule = join_lookup(blocks, turns, ["number", "ticket"]).select(
         "source",
         "key",
         (held / period).alias("share"),
-        block.alias("block"),
-        _release(block, held, period).alias("release"),
-        _deadline(block, held, period).alias("deadline"),
-        slot.alias("slot"),
+        block,
+        pfair.release(block, held, period).alias("release"),
+        pfair.deadline(block, held, period).alias("deadline"),
+        (pfair.quotient(block, held) * period + F.col("slot")).alias("slot"),
     )
     return attach(df, schedule, _identity(source, key))
 
 
-def _one_period(spark: SparkSession, tickets: Mapping[str | None, int]) -> DataFrame:
-    """One row per source: its name as ``owner`` and its ``slots`` in the first period."""
-    held, period = literal_array(tickets.values(), "long"), F.lit(sum(tickets.values()))
-
-    def serve(slots: Column, now: Column) -> Column:
-        def claim(own: Column, number: Column) -> Column:
-            block = F.size(own).cast("long")
-            due = F.struct(_deadline(block, held[number], period), number.alias("number"))
-            return F.when(_release(block, held[number], period) <= now, due)
-
-        def award(so_far: Column, winner: Column) -> Column:
-            return F.transform(
-                so_far, lambda own, n: F.when(n == winner, F.array_append(own, now)).otherwise(own)
-            )
-
-        # Folding over a single winner finds it once per slot, rather than once per source.
-        return F.aggregate(F.array(F.array_min(F.transform(slots, claim)).number), slots, award)
-
-    nothing_yet = literal_array([[]] * len(tickets), "array<int>")
-    slots = F.aggregate(F.sequence(F.lit(0), period - 1), nothing_yet, serve)
-    table = F.arrays_zip(literal_array(tickets).alias("owner"), slots.alias("slots"))
-    return spark.range(1, numPartitions=1).select(F.inline(table))
-
-
-def _release(block: Column, tickets: Column, period: Column) -> Column:
-    return _div(block * period, tickets)
-
-
-def _deadline(block: Column, tickets: Column, period: Column) -> Column:
-    return _div((block + 1) * period + tickets - 1, tickets)
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
 def _identity(source: str, key: str) -> dict[str, Column]:
     return {"source": column(source).cast("string"), "key": column(key)}
 

@@ -1,11 +1,13 @@
 import math
+import random
 import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from tapstand.llm import jobs, mixing
+from tapstand.llm import jobs, mixing, pfair
 from tests.support import executed_plan, rows, table
 
 SCHEMA = "doc_id long, source string"
@@ -46,6 +48,23 @@ def test_blocks_follow_deadlines_and_stay_within_one_of_their_share(spark, weigh
         assert all(abs(served[s] - share * (slot + 1)) < 1 for s, share in shares.items())
 
 
+@pytest.mark.parametrize("seed, frame_slots", list(enumerate([1, 2, 7, 16, 50, 256])))
+def test_frames_filled_apart_equal_the_sequential_schedule(spark, seed, frame_slots):
+    chance = random.Random(seed)
+    tickets = [chance.randint(1, chance.choice([2, 30, 400])) for _ in range(3 + 4 * seed)]
+    shares = {number: Fraction(held, sum(tickets)) for number, held in enumerate(tickets)}
+    in_sequence = earliest_deadline_first(shares, sum(tickets))
+    expected = [(number, block, slot) for number, block, *_, slot in in_sequence]
+    assert pfair.one_period(spark, tickets, frame_slots).orderBy("slot").collect() == expected
+
+
+def test_windows_are_exact_where_slots_times_tickets_outgrow_64_bits(spark):
+    block, held, period = 10**11 + 7, 3 * 10**11 + 1, 10**12 + 39
+    ends = [end(F.lit(block), F.lit(held), period) for end in (pfair.release, pfair.deadline)]
+    expected = block * period // held, -(-(block + 1) * period // held)
+    assert spark.range(1).select(ends).first() == expected
+
+
 def test_a_source_that_runs_out_leaves_its_slots_empty(spark):
     mixed = mixing.mix_sources(corpus(spark, {"a": 4, "b": 1}), {"a": 1, "b": 1}, block_rows=1)
     assert rows(mixed.select("slot", "source")) == list(zip([0, 1, 2, 4, 6], "abaaa"))
@@ -89,11 +108,13 @@ def test_fractions_become_tickets_and_bad_weights_are_refused():
             mixing.tickets_for(weights)
 
 
-def test_rounded_tickets_cut_no_source_short(spark):
+def test_a_long_mix_meets_its_weights_exactly_however_small_a_source_is(spark, any_size):
     sizes = {"a": 6001, "b": 2999, "c": 3, "d": 1}
     mixed = mixing.mix_sources(corpus(spark, sizes), sizes, block_rows=1).toPandas()
-    assert mixed.slot.is_unique and mixed.slot.max() < mixing.slots_for(sizes) < 1.001 * len(mixed)
-    assert ((mixed.block + 1 - mixed.share * (mixed.slot + 1)).abs() < 1).all()
+    target = mixed.source.map(sizes) / len(mixed)
+    assert sorted(mixed.slot) == list(range(mixing.slots_for(sizes)))
+    assert (mixed.share == target).all()
+    assert ((mixed.block + 1 - target * (mixed.slot + 1)).abs() < 1).all()
 
 
 def test_the_job_schedules_every_document(spark, small_dir):
