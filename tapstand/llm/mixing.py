@@ -13,15 +13,14 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapstand.functions.columns import column
+from tapstand.functions.columns import column, literal_array
 from tapstand.llm import pfair
 from tapstand.llm.tables import attach
 from tapstand.operators.joins import join_lookup
 from tapstand.operators.ordering import rank_rows
-from tapstand.sources.tables import small_table
 
 Weights = Mapping[str | None, float]
 Blocks = Mapping[str | None, int]
@@ -94,8 +93,7 @@ def mix_sources(
     shuffled = [F.xxhash64(F.lit(seed), "key"), "key"]
     ranked = rank_rows(_records(df, source, key), shuffled, ["source"])
     tickets = tickets_for(weights, ranked.filter((F.col("place") - 1) % block_rows == 0).count())
-    holders = [(name, number, held) for number, (name, held) in enumerate(tickets.items())]
-    holders = small_table(df.sparkSession, holders, "owner string, number int, held long")
+    holders = _holders(df.sparkSession, tickets)
 
     block, held, period = F.col("block"), F.col("held"), sum(tickets.values())
     blocks = (
@@ -117,6 +115,13 @@ def mix_sources(
     return attach(df, schedule, _identity(source, key))
 
 
+def _holders(spark: SparkSession, tickets: Mapping[str | None, int]) -> DataFrame:
+    """One row per source: its name as ``owner``, its ``number`` and the tickets ``held``."""
+    rows = [{"owner": name, "number": n, "held": tickets[name]} for n, name in enumerate(tickets)]
+    listed = literal_array(rows, "struct<owner: string, number: int, held: long>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def _identity(source: str, key: str) -> dict[str, Column]:
     return {"source": column(source).cast("string"), "key": column(key)}
 
