@@ -1,103 +1,45 @@
-"""Identify languages with interpolated Kneser-Ney character models (Chen and Goodman, 1998).
+"""Identify languages with a Kneser-Ney character model for each.
 
-Spark counts the character 4-grams of all labelled text and derives the lower orders, discounts and
-context totals. Each language's model is a few sorted arrays of n-gram hashes with their values. A
-text gets the language under which it takes the fewest bits per character, and is rejected if that
-is still more than held-out texts of the language take.
+Spark counts the character 4-grams of all labelled text. A text gets the language under whose model
+it takes the fewest bits per character, and is rejected if that is still more than held-out texts of
+the language take.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstand.functions.columns import column, literal_array
-from tapstand.llm.batches import passages, per_text, whole_text, with_fields
-from tapstand.llm.letters import SYMBOL_BITS, spell, symbol_table
+from tapstand.llm.batches import passages, per_slice, per_text, whole_text, with_fields
+from tapstand.llm.kneser_ney import ORDER, CharacterModels, distinct, estimate, price_grams
+from tapstand.llm.letters import spell, symbol_table
+from tapstand.llm.tables import attach
+from tapstand.operators.joins import join_stored
+from tapstand.operators.selection import compute_once
 from tapstand.session import run_together
 from tapstand.sources.scratch import scratch_table
 
 UNDETERMINED = "und"
-ORDER = 4
-MAX_GRAMS = 1_000_000
+BROADCAST_GRAMS = 1_000_000
 
-# An n-gram is its symbols packed into 64 bits, the last one lowest. These keep the last n.
-_SUFFIX_MASKS = [(1 << SYMBOL_BITS * n) - 1 for n in range(ORDER)] + [-1]
-# Multiplying by an odd number permutes 64-bit values, so no two n-grams share a hash.
-_HASH_FACTOR = 0x2545F4914F6CDD1D
 _CALIBRATION_ONE_IN = 10
 # A few odd characters weigh more in a short text, so it is allowed this over its length's root.
 _SHORT_TEXT_BITS = 12.0
 # However alike the held-out texts were, a text this near to their median is accepted.
 _LEAST_MARGIN_BITS = 1.5
 
-_FIELDS = {
-    "lang_pred": "string",
-    "score": "double",
-    "cross_entropy": "double",
-    "n_symbols": "long",
-    "rejected": "boolean",
-}
-
-
-class SortedHashes(NamedTuple):
-    """Values by n-gram, found by binary search."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, values: np.ndarray) -> "SortedHashes":
-        hashes = grams * _HASH_FACTOR
-        order = np.argsort(hashes)
-        return cls(hashes[order], values[order])
-
-    def find(self, wanted: "SortedHashes", default: float) -> np.ndarray:
-        """Look up n-grams whose own values say where in the result each belongs."""
-        places = np.searchsorted(self.hashes[:-1], wanted.hashes)
-        found = np.empty(len(places), np.float32)
-        is_known = self.hashes[places] == wanted.hashes
-        found[wanted.values] = np.where(is_known, self.values[places], default)
-        return found
-
-
-class Level(NamedTuple):
-    """One order of one language: discounted probabilities, and what each context leaves over."""
-
-    discounted: SortedHashes
-    left_over: SortedHashes
-
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The ``levels`` by language and order, and the bits per symbol that each language allows."""
-
-    levels: dict[tuple[str, int], Level]
-    limits: dict[str, float] = field(default_factory=dict)
-
-    @property
-    def languages(self) -> list[str]:
-        return sorted({language for language, _ in self.levels})
-
-    def probabilities(self, grams: np.ndarray, order: int = ORDER) -> Iterator[np.ndarray]:
-        """For one language after another, the chance of each n-gram's last symbol."""
-        if order == 0:
-            yield from (np.full(len(grams), 0.5**SYMBOL_BITS) for _ in self.languages)
-            return
-        shorter, suffix_of = _distinct(grams & _SUFFIX_MASKS[order - 1])
-        wanted = SortedHashes.of(grams, np.arange(len(grams)))
-        contexts = SortedHashes.of(grams >> SYMBOL_BITS, np.arange(len(grams)))
-        for language, lower in zip(self.languages, self.probabilities(shorter, order - 1)):
-            chances = lower[suffix_of]
-            if level := self.levels.get((language, order)):
-                chances *= level.left_over.find(contexts, 1.0)
-                chances += level.discounted.find(wanted, 0.0)
-            yield chances
+    """The models of the ``characters``, and the bits per symbol that each language allows."""
+
+    characters: CharacterModels
+    limits: dict[str, float | None] = field(default_factory=dict)
 
 
 def fit_languages(
@@ -105,16 +47,16 @@ def fit_languages(
     text: str = "text",
     lang: str = "lang",
     false_rejections: float = 0.001,
-    max_grams: int = MAX_GRAMS,
+    broadcast_grams: int = BROADCAST_GRAMS,
 ) -> LanguageModels:
-    """Learn a model for each language from every whole text that has one.
+    """Learn a model for each language from every n-gram of every whole text that has one.
 
     A tenth of the texts is first held out, to find limits that reject at most the share
     ``false_rejections`` of them. The models returned are then estimated from all counts. A language
     without held-out text gets the loosest limit of the others, or none.
 
-    The models travel to every executor, so together they store the ``max_grams`` most used n-grams,
-    at up to 24 bytes each. The probability of any others passes to the next lower order.
+    ``broadcast_grams`` bounds what travels to every executor, at up to 24 bytes each. Larger models
+    are applied partly by joins, with the same results.
     """
     examples = df.select(column(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
@@ -122,19 +64,19 @@ def fit_languages(
     counts = scratch_table(_count_grams(examples))
 
     def calibrate() -> dict[str, float]:
-        trial = _estimate(counts.selectExpr("lang", "gram", "n - n_held_out AS n"), max_grams)
-        return _limits(trial, examples.filter("held_out"), false_rejections)
+        trial = estimate(counts.selectExpr("lang", "gram", "n - n_held_out AS n"), broadcast_grams)
+        return _limits(LanguageModels(trial), examples.filter("held_out"), false_rejections)
 
     done = run_together(
-        df.sparkSession, {"limits": calibrate, "models": lambda: _estimate(counts, max_grams)}
+        df.sparkSession, {"limits": calibrate, "models": lambda: estimate(counts, broadcast_grams)}
     )
     models, limits = done["models"], done["limits"]
-    loosest = max(limits.values(), default=np.inf)
-    return replace(models, limits={name: limits.get(name, loosest) for name in models.languages})
+    loosest = max(limits.values(), default=None)
+    return LanguageModels(models, {name: limits.get(name, loosest) for name in models.languages})
 
 
 def identify_language(df: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
-    """Add the likeliest language of each whole text, without a shuffle.
+    """Add the likeliest language of each whole text. Models that were broadcast need no shuffle.
 
     ``lang_pred`` has the lowest ``cross_entropy``, in bits for each of the ``n_symbols`` letters
     and word ends; ties go to the first name. ``score``, from 0 to 1, is its share of the likelihood
@@ -142,39 +84,90 @@ def identify_language(df: DataFrame, models: LanguageModels, text: str = "text")
     this language fits badly. These columns replace any of the same name.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected. If no language was
-    learned, other texts are ``und`` too, but not rejected.
+    learned, other texts are ``und`` too, but not rejected. Repeated texts get the same answer.
     """
-    table, languages = symbol_table(), models.languages
-    names = np.array(languages or [UNDETERMINED])
-    limits = np.array([models.limits.get(name, np.inf) for name in names])
-
-    def identify(texts: pa.Array) -> pa.Array:
-        bits, n_symbols = np.zeros((len(names), len(texts))), np.zeros(len(texts), np.int64)
+    # Until the verdict replaces them, two of its columns hold what it is made from.
+    characters, measured = models.characters, F.col("lang_pred")
+    bits = measured.bits
+    if characters.table is not None:
+        rare = _bits_of_rare_grams(df, characters, text).toDF("digest", "score")
+        df = attach(df, rare, {"digest": _digest(text)})
+        bits = F.coalesce(F.zip_with(bits, "score", lambda common, other: common + other), bits)
+    verdict = _verdict(bits, measured.n_symbols, measured.has_letter, models)
+    fields = F.struct(*[value.alias(name) for name, value in verdict.items()])
+    return with_fields(compute_once(df, "lang_pred", _measure(characters, text)), fields, verdict)
+
+
+def _measure(models: CharacterModels, text: str) -> Column:
+    """A text's length and its ``bits`` in each language, as far as the arrays can price it."""
+    table, arrays, width = symbol_table(), models.arrays, len(models.languages)
+
+    def measure(texts: pa.Array) -> pa.Array:
+        bits, n_symbols = np.zeros((width, len(texts))), np.zeros(len(texts), np.int64)
         for rows, pieces in passages(texts):
             grams, edges = _grams(pieces, table)
             np.add.at(n_symbols, rows, np.diff(edges))
             filled = np.flatnonzero(np.diff(edges))
-            distinct, which = _distinct(grams)
-            for own, chances in zip(bits, models.probabilities(distinct)):
-                costs = (-np.log2(chances)).take(which)
-                np.add.at(own, rows[filled], np.add.reduceat(costs, edges[filled]))
-
-        lengths = np.maximum(n_symbols, 1)
-        best, entropy = bits.argmin(axis=0), bits.min(axis=0) / lengths
-        score = 1 / np.exp2((bits.min(axis=0) - bits) / np.sqrt(lengths)).sum(axis=0)
-        fits = entropy - _SHORT_TEXT_BITS / np.sqrt(lengths) <= limits[best]
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        columns = [
-            pa.array(np.where(has_letter, names[best], UNDETERMINED)),
-            score * (has_letter & bool(languages)),
-            pa.array(entropy, mask=~(has_letter & bool(languages))),
-            n_symbols,
-            ~(has_letter & fits),
-        ]
-        return pa.StructArray.from_arrays(columns, list(_FIELDS))
-
-    found = per_text(identify, text, ", ".join(map(" ".join, _FIELDS.items())))
-    return with_fields(df, found, _FIELDS)
+            kinds, which = distinct(grams)
+            for own, prices in zip(bits, arrays.bits(kinds)):
+                np.add.at(own, rows[filled], np.add.reduceat(prices.take(which), edges[filled]))
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * width
+        per_language = pa.ListArray.from_arrays(offsets, bits.T.ravel())
+        columns = [per_language, n_symbols, pc.match_substring_regex(texts, r"\p{L}")]
+        return pa.StructArray.from_arrays(columns, ["bits", "n_symbols", "has_letter"])
+
+    return per_text(measure, text, "bits array<double>, n_symbols long, has_letter boolean")
+
+
+def _bits_of_rare_grams(df: DataFrame, models: CharacterModels, text: str) -> DataFrame:
+    """For each distinct text's digest, the bits of the n-grams that the arrays do not list."""
+    table, arrays = symbol_table(), models.arrays
+
+    def unlisted(batch: pa.RecordBatch) -> pa.Table:
+        found = []
+        for rows, pieces in passages(batch["text"]):
+            grams, edges = _grams(pieces, table)
+            kinds, which = distinct(grams)
+            is_rare = ~arrays.locate(kinds)[1][which]
+            owners = np.repeat(rows, np.diff(edges))
+            found.append(pa.table({"row": owners[is_rare], "gram": grams[is_rare]}))
+        uses = pa.concat_tables(found).group_by(["row", "gram"], use_threads=False)
+        uses = uses.aggregate([([], "count_all")])
+        digests = pc.take(batch["digest"], uses["row"])
+        return pa.table({"digest": digests, "gram": uses["gram"], "n": uses["count_all"]})
+
+    texts = df.select(_digest(text).alias("digest"), whole_text(text).alias("text"))
+    uses = scratch_table(per_slice(unlisted, texts, "digest binary, gram long, n long").distinct())
+    prices = scratch_table(price_grams(uses, models.table, models.languages))
+    totals = [F.sum(F.col("n") * F.col("bits")[place]) for place in range(len(models.languages))]
+    priced = join_stored(uses, prices, ["gram"], salt=F.col("digest"))
+    return priced.groupBy("digest").agg(F.array(*totals))
+
+
+def _verdict(
+    bits: Column, n_symbols: Column, has_letter: Column, models: LanguageModels
+) -> dict[str, Column]:
+    languages, length = models.characters.languages, F.greatest(n_symbols, F.lit(1))
+    least = F.when(has_letter, F.array_min(bits))
+    best = (F.array_position(bits, least) - 1).cast("int")
+    limit = F.get(literal_array(map(models.limits.get, languages), "double"), best)
+    fits_badly = least / length - _SHORT_TEXT_BITS / F.sqrt(length) > limit
+
+    def add_likelihood(total: Column, own: Column) -> Column:
+        return total + 2 ** ((least - own) / F.sqrt(length))
+
+    share = F.try_divide(F.lit(1), F.aggregate(bits, F.lit(0.0), add_likelihood))
+    return {
+        "lang_pred": F.coalesce(F.get(literal_array(languages), best), F.lit(UNDETERMINED)),
+        "score": F.coalesce(share, F.lit(0.0)),
+        "cross_entropy": least / length,
+        "n_symbols": n_symbols,
+        "rejected": F.coalesce(fits_badly, ~has_letter),
+    }
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(whole_text(text), 256))
 
 
 def _grams(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,11 +182,6 @@ def _grams(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return history.view("<i8").ravel(), edges
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    coded = pa.array(values).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-
-
 def _count_grams(examples: DataFrame) -> DataFrame:
     table = symbol_table()
 
@@ -217,43 +205,6 @@ def _count_grams(examples: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), held_out)
 
 
-def _kneser_ney_counts(counts: DataFrame) -> DataFrame:
-    """Every order's ``count``: uses for the highest, and distinct preceding symbols below it."""
-    masks, order = literal_array(_SUFFIX_MASKS, "long"), F.col("order")
-    orders = F.explode(F.sequence(F.lit(1), F.lit(ORDER)))
-    suffix, extended = (F.col("gram").bitwiseAND(F.get(masks, n)) for n in (order, order + 1))
-    grams = (
-        counts.filter("n > 0")
-        .withColumn("order", orders)
-        .groupBy("lang", "order", suffix.alias("suffix"))
-        .agg(F.sum("n").alias("uses"), F.count_distinct(extended).alias("count"))
-        .withColumn("count", F.when(order == ORDER, F.col("uses")).otherwise(F.col("count")))
-    )
-    # A context has at most one row per symbol of the alphabet.
-    context = Window.partitionBy("lang", "order", F.shiftright("suffix", SYMBOL_BITS))
-    return grams.withColumn("total", F.sum("count").over(context))
-
-
-def _estimate(counts: DataFrame, max_grams: int) -> LanguageModels:
-    grams = scratch_table(_kneser_ney_counts(counts))
-    once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    per_level = grams.groupBy("lang", "order").agg(once / (once + 2 * twice))
-    discounts = {(lang, order): discount for lang, order, discount in per_level.collect()}
-    stored = grams.orderBy(F.desc("uses"), "order", "lang", "suffix").limit(max_grams)
-
-    levels = {}
-    for level, rows in stored.drop("uses").toArrow().to_pandas().groupby(["lang", "order"]):
-        suffixes = rows["suffix"].to_numpy()
-        discounted = ((rows["count"] - discounts[level]) / rows["total"]).to_numpy()
-        contexts, context_of = _distinct(suffixes >> SYMBOL_BITS)
-        left_over = 1 - np.bincount(context_of, discounted)
-        levels[level] = Level(
-            SortedHashes.of(suffixes, discounted.astype(np.float32)),
-            SortedHashes.of(contexts, left_over.clip(np.finfo(float).eps).astype(np.float32)),
-        )
-    return LanguageModels(levels)
-
-
 def _limits(
     trial: LanguageModels, held_out: DataFrame, false_rejections: float
 ) -> dict[str, float]:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapstand.llm import jobs
-from tapstand.llm.language import ORDER, fit_languages, identify_language
-from tests.llm.texts import prose, sample
+from tapstand.llm.kneser_ney import ORDER, price_grams
+from tapstand.llm.language import fit_languages, identify_language
+from tests.llm.texts import ODD_TEXTS, prose, sample
 from tests.support import executed_plan, table
 
 TRAINING = [(lang, prose(lang, 40, seed)) for lang in ("el", "ka") for seed in range(80)]
@@ -65,14 +66,39 @@ def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark, models):
         assert row.cross_entropy == pytest.approx(min(expected.values()), rel=1e-5)
 
 
-@pytest.mark.parametrize("max_grams", [60, 10**6])
-def test_chances_after_any_context_sum_to_one_however_few_grams_are_stored(spark, max_grams):
-    fitted = fit_languages(labelled(spark, TRAINING), max_grams=max_grams)
-    assert sum(len(level.discounted.hashes) for level in fitted.levels.values()) <= max_grams
-    for context in ("kak", "sch", "zzz"):
-        grams = (int.from_bytes(context.encode("utf-16-be")) << 16) + np.arange(2**16)
-        totals = [chances.sum() for chances in fitted.probabilities(grams)]
-        assert totals == pytest.approx([1, 1], abs=1e-5)
+def every_gram_after(context):
+    return (int.from_bytes(context.encode("utf-16-be")) << 16) + np.arange(2**16)
+
+
+@pytest.fixture(scope="module")
+def stored_models(spark):
+    return fit_languages(labelled(spark, TRAINING), broadcast_grams=60)
+
+
+@pytest.mark.parametrize("context", ["kak", "sch", "zzz"])
+def test_chances_after_any_context_sum_to_one(spark, models, stored_models, context):
+    grams, stored = every_gram_after(context), stored_models.characters
+    in_arrays = np.array(list(models.characters.arrays.bits(grams)))
+    assert np.exp2(-in_arrays).sum(axis=1) == pytest.approx([1, 1], abs=1e-5)
+
+    asked = spark.range(int(grams[0]), int(grams[-1]) + 1).toDF("gram")
+    by_join = price_grams(asked, stored.table, stored.languages).toArrow().sort_by("gram")
+    assert np.allclose(by_join["bits"].to_pylist(), in_arrays.T, rtol=1e-5)
+
+
+def test_models_too_large_to_broadcast_give_the_same_verdicts(
+    spark, models, stored_models, any_size
+):
+    texts = [prose(lang, n, -n) for lang in ("el", "ka", "ou") for n in (1, 30, 30, 3000)]
+    texts += [*ODD_TEXTS, "한국어 𐌰𐌱𐌲𐌳𐌴", f"{prose('el', 1000)} " * 200]
+    assert stored_models.characters.arrays.prices.values.size <= 60
+    assert stored_models.limits == pytest.approx(models.limits, rel=1e-5)
+    for found, expected in zip(*(identify(spark, own, *texts) for own in (stored_models, models))):
+        assert list(found) == [
+            pytest.approx(value, rel=1e-5) if isinstance(value, float) else value
+            for value in expected
+        ]
+    assert identify(spark, stored_models) == []
 
 
 def test_unknown_languages_are_rejected_and_known_ones_kept(spark, models):
