@@ -52,7 +52,8 @@ def embedding_neighbours(
     items = read_corpus(spark, data_dir, "embeddings")
     queries = items.filter(F.col("vec_id") % query_every == 0)
     search = neighbours.nearest_neighbours(items, queries, k)
-    log.info("windows of %d places had a recall of %.3f", search.reach, search.probe_recall)
+    windows = search.n_curves, search.reach, search.probe_recall
+    log.info("%d curves, searched %d places to either side, had a recall of %.3f", *windows)
     return search.neighbours.withColumnRenamed("item_id", "vec_id")
 
 

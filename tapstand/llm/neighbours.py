@@ -6,6 +6,7 @@ the original vectors, and the best of all windows are merged.
 
 How wide a window must be depends on the data, so it is measured: a few queries are answered by
 brute force, and the window is made just wide enough to hold the wanted share of their neighbours.
+Each curve costs a shuffle of all vectors, so only as many are used as pay by narrowing the window.
 Clustered embeddings need narrow windows. Vectors without structure need nearly a full scan.
 """
 
@@ -22,13 +23,17 @@ from pyspark.sql import functions as F
 
 from tapstand.functions import column
 from tapstand.llm.hilbert import Curves, onto_sphere
+from tapstand.operators.joins import join_stored
 from tapstand.operators.ordering import one_per_key, running_totals, top_rows
 from tapstand.sources.scratch import scratch_table
 
 _HITS = "query_id long, item_id long, score double"
 _SCORES_AT_ONCE = 1 << 21
+_LEAST_SEGMENT_ROWS = 1024
 # Matrix products round differently from place to place, by less than this share of their terms.
 _ROUNDING = 1e-12
+# Shuffling and sorting a vector takes roughly as long as this many inner products.
+_PRODUCTS_PER_COPY = 500
 
 
 @dataclass(frozen=True)
@@ -36,11 +41,13 @@ class CurveSettings:
     """How the index is built.
 
     The curves are fitted on ``sample_rows`` items, and the window on ``probe_queries`` queries.
-    A task holds at most ``segment_values`` components of items at a time.
+    Between ``least_curves`` and ``n_curves`` of the curves are searched. A task holds at most
+    ``segment_values`` components of items at a time.
     """
 
     target_recall: float = 0.97
     n_curves: int = 6
+    least_curves: int = 2
     least_reach: int = 64
     sample_rows: int = 4096
     probe_queries: int = 256
@@ -49,9 +56,10 @@ class CurveSettings:
 
 
 class Search(NamedTuple):
-    """The ``neighbours``, the places searched to either side, and the recall of the probes."""
+    """The ``neighbours``, how many curves were searched how far, and the recall of the probes."""
 
     neighbours: DataFrame
+    n_curves: int
     reach: int
     probe_recall: float
 
@@ -77,27 +85,33 @@ def nearest_neighbours(
     points = scratch_table(sides[0].unionByName(sides[1]))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     longest_item = F.max(F.when(~F.col("is_query"), length))
-    width, longest, asked = points.agg(
-        F.max(F.size("vector")), longest_item, F.bool_or("is_query")
+    width, longest, n_queries, n_points = points.agg(
+        F.max(F.size("vector")), longest_item, F.count_if("is_query"), F.count("*")
     ).first()
-    if longest is None or not asked:
+    if longest is None or not n_queries:
         nothing = points.selectExpr("id AS query_id", "id AS item_id", "0D AS score").limit(0)
-        return Search(_best(nothing, k), 0, 1.0)
+        return Search(_best(nothing, k), 0, 0, 1.0)
 
     places = scratch_table(_place_on_curves(points, width, longest, settings))
-    gaps = _gaps_to_true_neighbours(points, places, k, width, settings.probe_queries)
-    needed = int(np.quantile(gaps, settings.target_recall, method="higher"))
-    reach = max(needed, settings.least_reach, k + 1)
-    placed = points.join(places, ["id", "is_query"])
-    hits = _search_windows(placed, k, width, reach, max(settings.segment_values // width, 1))
-    return Search(_best(hits.distinct(), k), reach, float(np.mean(gaps <= reach)))
+    gaps = _gaps_to_true_neighbours(points, places, k, width, settings)
+    n_curves, reach = _cheapest_windows(gaps, k, n_points / n_queries, settings)
+    used = places.withColumn("places", F.slice("places", 1, n_curves))
+    placed = join_stored(points, used, ["id", "is_query"])
+    per_core = n_points * n_curves // points.sparkSession.sparkContext.defaultParallelism
+    segment_rows = min(max(per_core, _LEAST_SEGMENT_ROWS), max(settings.segment_values // width, 1))
+    hits = _search_windows(placed, k, width, reach, segment_rows)
+    recall = float(np.mean(gaps[:, n_curves - 1] <= reach))
+    return Search(_best(hits.distinct(), k), n_curves, reach, recall)
 
 
 def _usable(df: DataFrame, key: str, vector: str, is_query: bool) -> DataFrame:
     points = df.select(column(key).cast("long").alias("id"), column(vector).alias("vector"))
     is_finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
     usable = points.filter(F.isnotnull("id") & is_finite & F.exists("vector", lambda x: x != 0))
-    return one_per_key(usable, "id", ["vector"]).withColumn("is_query", F.lit(is_query))
+    # Looking for repeats shuffles only the keys, whereas dropping them shuffles the vectors.
+    if not points.groupBy("id").count().dropna().filter("count > 1").isEmpty():
+        usable = one_per_key(usable, "id", ["vector"])
+    return usable.withColumn("is_query", F.lit(is_query))
 
 
 def _draw(points: DataFrame, n_rows: int) -> pa.Table:
@@ -132,10 +146,10 @@ def _place_on_curves(
 
 
 def _gaps_to_true_neighbours(
-    points: DataFrame, places: DataFrame, k: int, width: int, n_probes: int
+    points: DataFrame, places: DataFrame, k: int, width: int, settings: CurveSettings
 ) -> np.ndarray:
-    """How many places lie between a probe and each true neighbour, on the curve kindest to them."""
-    probes = _draw(points.filter("is_query"), n_probes)
+    """The places between a probe and each true neighbour, on the kindest of 1, 2, ... curves."""
+    probes = _draw(points.filter("is_query"), settings.probe_queries)
     ids, matrix = probes["id"].to_numpy(), _matrix(probes["vector"], width)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +160,20 @@ def _gaps_to_true_neighbours(
     for side, chosen in (("query", "is_query"), ("item", "NOT is_query")):
         own = places.filter(chosen).selectExpr(f"id AS {side}_id", f"places AS {side}_places")
         pairs = own.join(F.broadcast(pairs), f"{side}_id")
-    gap = F.array_min(F.zip_with("query_places", "item_places", lambda a, b: F.abs(a - b)))
-    return np.array([row[0] for row in pairs.select(gap).collect()] or [0])
+    gaps = pairs.select(F.zip_with("query_places", "item_places", lambda a, b: F.abs(a - b)))
+    per_curve = [row[0] for row in gaps.collect()] or [[0] * settings.n_curves]
+    return np.minimum.accumulate(per_curve, axis=1)
+
+
+def _cheapest_windows(
+    gaps: np.ndarray, k: int, points_per_query: float, settings: CurveSettings
+) -> tuple[int, int]:
+    """The number of curves and the reach that give the wanted recall for the least work."""
+    needed = np.quantile(gaps, settings.target_recall, axis=0, method="higher")
+    reaches = np.maximum(needed, max(settings.least_reach, k + 1)).tolist()
+    choices = list(enumerate(reaches, start=1))[min(settings.least_curves, len(reaches)) - 1 :]
+    copying = _PRODUCTS_PER_COPY * points_per_query
+    return min(choices, key=lambda choice: choice[0] * (2 * choice[1] + copying))
 
 
 def _search_windows(

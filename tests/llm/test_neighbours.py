@@ -53,6 +53,7 @@ def test_windows_widen_for_unclustered_vectors_of_unequal_length(spark):
     items = table(spark, SCHEMA, *enumerate(vectors.tolist()))
     search = nearest_neighbours(items, items.filter("vec_id % 4 = 0"), 5)
     assert recall(search.neighbours.collect(), vectors, range(0, 2000, 4), 5) >= 0.93
+    assert search.n_curves == CurveSettings().least_curves
 
 
 def test_among_many_copies_the_smallest_keys_win(spark):
