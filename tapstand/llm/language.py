@@ -30,8 +30,8 @@ BROADCAST_GRAMS = 1_000_000
 _CALIBRATION_ONE_IN = 10
 # A few odd characters weigh more in a short text, so it is allowed this over its length's root.
 _SHORT_TEXT_BITS = 12.0
-# However alike the held-out texts were, a text this near to their median is accepted.
-_LEAST_MARGIN_BITS = 1.5
+# Too few held-out texts miss the rare costly ones, so the limit gets this over their count's root.
+_FEW_TEXTS_BITS = 1.5
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,9 @@ def fit_languages(
     """Learn a model for each language from every n-gram of every whole text that has one.
 
     A tenth of the texts is first held out, to find limits that reject at most the share
-    ``false_rejections`` of them. The models returned are then estimated from all counts. A language
-    without held-out text gets the loosest limit of the others, or none.
+    ``false_rejections`` of them. The models returned are then estimated from all counts. Only a
+    language with too few held-out texts to show that share gets a margin, which shrinks with their
+    number. One without any gets the whole margin on the loosest limit of the others, or no limit.
 
     ``broadcast_grams`` bounds what travels to every executor, at up to 24 bytes each. Larger models
     are applied partly by joins, with the same results.
@@ -71,7 +72,7 @@ def fit_languages(
         df.sparkSession, {"limits": calibrate, "models": lambda: estimate(counts, broadcast_grams)}
     )
     models, limits = done["models"], done["limits"]
-    loosest = max(limits.values(), default=None)
+    loosest = max(limits.values()) + _FEW_TEXTS_BITS if limits else None
     return LanguageModels(models, {name: limits.get(name, loosest) for name in models.languages})
 
 
@@ -210,8 +211,10 @@ def _limits(
 ) -> dict[str, float]:
     recognised = identify_language(held_out, trial).filter("lang = lang_pred AND NOT rejected")
     bits = F.col("cross_entropy") - _SHORT_TEXT_BITS / F.sqrt("n_symbols")
+    # The allowance of short texts must not pull the limit below what an ordinary long one takes.
     limit = F.greatest(
-        F.percentile_approx(bits, 1 - false_rejections),
-        F.percentile_approx("cross_entropy", 0.5) + _LEAST_MARGIN_BITS,
+        F.percentile_approx(bits, 1 - false_rejections), F.percentile_approx("cross_entropy", 0.5)
     )
-    return dict(recognised.groupBy("lang").agg(limit).collect())
+    n_texts = F.count("*")
+    margin = F.when(n_texts * false_rejections < 1, _FEW_TEXTS_BITS / F.sqrt(n_texts)).otherwise(0)
+    return dict(recognised.groupBy("lang").agg(limit + margin).collect())

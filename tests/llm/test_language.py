@@ -1,6 +1,8 @@
 import math
+import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tapstand.llm import jobs
 from tapstand.llm.kneser_ney import ORDER, price_grams
 from tapstand.llm.language import fit_languages, identify_language
+from tapstand.llm.tables import read_corpus
 from tests.llm.texts import ODD_TEXTS, prose, sample
 from tests.support import executed_plan, table
 
@@ -109,6 +112,28 @@ def test_unknown_languages_are_rejected_and_known_ones_kept(spark, models):
     assert [row.lang_pred for row in found[:8]] == ["el"] * 4 + ["ka"] * 4
 
 
+@pytest.mark.parametrize("unlabelled", ["de", "en", "es", "fr"])
+def test_a_language_left_unlabelled_is_rejected(spark, large_dir, unlabelled):
+    documents = read_corpus(spark, large_dir, "documents", spread=True)
+    documents = documents.withColumn("label", F.nullif("lang", F.lit(unlabelled)))
+    found = identify_language(documents, fit_languages(documents, lang="label"))
+    found = found.select("lang", "n_symbols", "rejected").toPandas()
+    unknown, known = found[found.lang == unlabelled], found[found.lang != unlabelled]
+    assert unknown.rejected.mean() > 0.96 and known.rejected.mean() < 0.002
+    assert unknown[unknown.n_symbols >= 500].rejected.mean() > 0.99
+
+
+def test_enough_held_out_texts_set_the_share_of_new_ones_that_is_rejected(spark):
+    def noisy(seed):
+        """Made up for the test: every third text ends in up to 300 random letters."""
+        letters = random.Random(seed).choices(ascii_lowercase, k=seed % 300 * (seed % 3 == 0))
+        return "ka", f"{prose('ka', 300, seed)} {''.join(letters)}"
+
+    known, new = (labelled(spark, map(noisy, range(i, i + 3000))) for i in (0, 3000))
+    found = identify_language(new, fit_languages(known, false_rejections=0.05))
+    assert found.filter("rejected").count() / 3000 == pytest.approx(0.05, abs=0.03)
+
+
 def test_texts_without_letters_are_undetermined(spark, models):
     found = identify(spark, models, None, "", " \n", "12 + 3!", "́")
     assert {(row.lang_pred, row.score, row.rejected) for row in found} == {("und", 0, True)}
