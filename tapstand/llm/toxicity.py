@@ -10,7 +10,7 @@ kind words cannot hide abusive ones.
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstand.functions import column
-from tapstand.llm.batches import passages, per_slice, per_text, whole_text
+from tapstand.llm.batches import list_array, passages, per_slice, per_text, whole_text
 from tapstand.llm.letters import GAP, spell, symbol_table
 from tapstand.operators.selection import compute_once
 from tapstand.sources.scratch import scratch_table
 
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 2048
+LOCAL_COUNTS = 8_000_000
 THRESHOLD = 0.5
 
 # Neutral names for groups of people. Those of one line can stand in for each other in a sentence.
@@ -92,8 +92,43 @@ class _Matrix(NamedTuple):
         return size.transposed_times(per_row * size.times(np.ones(width)), width)
 
 
-# Features and labels, in parts small enough to multiply without large temporaries.
-_Examples = list[tuple[_Matrix, np.ndarray]]
+_Summand = Callable[[_Matrix, np.ndarray], np.ndarray]
+
+
+class _LocalExamples(NamedTuple):
+    """Features and labels, in parts small enough to multiply without large temporaries."""
+
+    parts: list[tuple[_Matrix, np.ndarray]]
+
+    def only(self, is_kept: np.ndarray) -> "_LocalExamples":
+        return _LocalExamples([(x.only(is_kept), y) for x, y in self.parts])
+
+    def total(self, summand: _Summand) -> np.ndarray:
+        return sum(summand(x, y) for x, y in self.parts)
+
+
+class _StoredExamples(NamedTuple):
+    """Features and labels that stay in the cluster. Each task returns only its sum."""
+
+    table: DataFrame
+    is_kept: np.ndarray
+
+    def only(self, is_kept: np.ndarray) -> "_StoredExamples":
+        return _StoredExamples(self.table, self.is_kept & is_kept)
+
+    def total(self, summand: _Summand) -> np.ndarray:
+        is_kept = self.is_kept
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = sum(summand(_Matrix.of(b).only(is_kept), b["toxic"].to_numpy()) for b in batches)
+            if np.ndim(own):
+                yield pa.record_batch({"sums": list_array([own], pa.float64())})
+
+        sums = self.table.mapInArrow(add_up, "sums array<double>").toArrow()["sums"]
+        return sum(own.values.to_numpy() for own in sums)
+
+
+_Examples = _LocalExamples | _StoredExamples
 
 
 def fit_toxicity(
@@ -107,25 +142,25 @@ def fit_toxicity(
     fairness: float = 1.0,
     sparsity: float = 1.0,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    local_counts: int = LOCAL_COUNTS,
 ) -> ToxicityModel:
     """Fit the classifier on the whole texts of up to ``max_examples`` labelled keys, drawn by hash.
 
-    Spark picks the ``max_terms`` terms that go most clearly with toxic texts and counts them. Only
-    those counts leave the cluster. ``fairness`` is the cost of a squared change of logit per
-    mention of a group, and ``sparsity`` the cost of a unit of weight, both against one example's
-    log loss.
+    Spark counts every term that goes clearly with toxic texts, and only the fit prunes them.
+    ``fairness`` is the cost of a squared change of logit per mention of a group, and ``sparsity``
+    the cost of a unit of weight, both against one example's log loss.
+
+    ``local_counts`` bounds the counts that leave the cluster, at about 32 bytes each. With more,
+    every step of the fit is a Spark job, which is slower and gives the same model.
 
     Null keys and labels teach nothing, a key with both labels counts as toxic, and equal examples
     count once. The empty text is always a clean example, so without labels nothing is toxic.
     """
     examples = scratch_table(_draw_examples(df, labels, key, text, label, max_examples))
-    terms = _choose_terms(examples, max_terms)
-    described = examples.withColumn("features", _features_of("text", terms))
-    features = described.select("toxic", "features.*").toArrow().combine_chunks()
+    terms = _choose_terms(examples)
     changes = _counterfactual_changes(examples, terms, identity_terms).toArrow()
     weights = _minimise(
-        [(_Matrix.of(part), part["toxic"].to_numpy()) for part in features.to_batches(_PART_ROWS)],
+        _count_terms(examples, terms, local_counts),
         _Matrix.of(changes),
         fairness * changes["mentions"].to_numpy(),
         np.append(np.full(len(terms), sparsity), [0, 0]),
@@ -211,7 +246,7 @@ def _draw_examples(
     return examples.union(df.sparkSession.sql("SELECT '', 0")).distinct()
 
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _choose_terms(examples: DataFrame) -> np.ndarray:
     """The terms that are commoner in toxic texts, by the G statistic (Dunning, 1993)."""
     table = symbol_table()
 
@@ -236,9 +271,20 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     apart = evidence(toxic, texts) + evidence(all_toxic - toxic, all_texts - texts)
     statistic = 2 * (apart - evidence(all_toxic, all_texts))
     leans_toxic = (toxic > 1) & (toxic * all_texts > all_toxic * texts)
-    ranked = partial.groupBy("term").agg(F.when(leans_toxic, statistic).alias("g"))
-    best = ranked.filter(F.col("g") > _LEAST_EVIDENCE).orderBy(F.desc("g"), "term")
-    return np.array([row.term for row in best.take(max_terms)], np.int64)
+    tested = partial.groupBy("term").agg(F.when(leans_toxic, statistic).alias("g"))
+    passed = tested.filter(F.col("g") > _LEAST_EVIDENCE).select("term")
+    return np.sort(passed.toArrow()["term"].to_numpy())
+
+
+def _count_terms(examples: DataFrame, terms: np.ndarray, local_counts: int) -> _Examples:
+    """The examples' features, fetched from the cluster only if they measure small enough."""
+    described = examples.withColumn("features", _features_of("text", terms))
+    features = scratch_table(described.select("toxic", "features.*"))
+    (n_counts,) = features.agg(F.sum(F.size("places"))).first()
+    if n_counts > local_counts:
+        return _StoredExamples(features, np.ones(len(terms) + 2, bool))
+    parts = features.toArrow().combine_chunks().to_batches(_PART_ROWS)
+    return _LocalExamples([(_Matrix.of(part), part["toxic"].to_numpy()) for part in parts])
 
 
 def _counterfactual_changes(
@@ -292,15 +338,15 @@ def _minimise(
     least = np.append(np.zeros(width - 1), -np.inf)
 
     def slope(parts: _Examples, pairs: _Matrix, at: np.ndarray) -> np.ndarray:
-        misfit = sum(x.transposed_times(_sigmoid(x.times(at)) - y, width) for x, y in parts)
+        misfit = parts.total(lambda x, y: x.transposed_times(_sigmoid(x.times(at)) - y, width))
         return misfit + pairs.transposed_times(2 * prices * pairs.times(at), width) + costs
 
-    n_clean, n_toxic = 1 + sum(np.bincount(y, minlength=2) for _, y in examples)
+    n_clean, n_toxic = 1 + examples.total(lambda _, y: np.bincount(y, minlength=2))
     weights = np.append(np.zeros(width - 1), np.log(n_toxic / n_clean))
     for n_steps in _STEPS_PER_PHASE:
         is_live = (weights != least) | (costs == 0) | (slope(examples, changes, weights) < 0)
-        parts, pairs = [(x.only(is_live), y) for x, y in examples], changes.only(is_live)
-        curvature = sum(x.curvature(0.25, width) for x, _ in parts)
+        parts, pairs = examples.only(is_live), changes.only(is_live)
+        curvature = parts.total(lambda x, _: x.curvature(0.25, width))
         pace, ahead = is_live / (curvature + pairs.curvature(2 * prices, width) + 1e-9), weights
         for step in range(n_steps):
             before, weights = weights, np.maximum(ahead - pace * slope(parts, pairs, ahead), least)

@@ -1,9 +1,11 @@
 """All sentences and labels here are made up for the tests, and the insults are invented words."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
-from tapstand.llm import jobs
+from tapstand.llm import jobs, toxicity
 from tapstand.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.texts import ODD_TEXTS, prose, sample
 from tests.support import table, values
@@ -71,6 +73,26 @@ def test_the_bound_on_examples_holds_and_copies_count_once(spark, model):
     assert repeated.weights == pytest.approx(model.weights)
 
 
+def test_rare_insults_are_learned_beside_thousands_of_commoner_terms(spark):
+    words = ["".join(letters) for letters in product("bdfgjpvwxz", repeat=4)]
+    common, rare = [" ".join(words[i : i + 30]) for i in range(0, 2400, 30)], ["grobnik", "snarfle"]
+    abuse = common * 12 + rare * 8
+    texts = [f"{prose('ka', 6, i)} {text}" for i, text in enumerate(abuse + [""] * 3000)]
+    model = fit(spark, [(text, int(i < len(abuse))) for i, text in enumerate(texts)])
+    clean, *abusive = scores(spark, model, prose("ka", 6, -1), *rare, *common)
+    assert clean < 0.5 < min(abusive)
+
+
+def test_counts_too_many_to_fetch_give_the_same_model(spark, monkeypatch):
+    # Each step is a Spark job, and the two routes must agree after any number of them.
+    monkeypatch.setattr(toxicity, "_STEPS_PER_PHASE", (4, 4, 4))
+    fetched = fit(spark, biased_examples())
+    monkeypatch.delattr(toxicity, "_LocalExamples")
+    stored = fit(spark, biased_examples(), local_counts=100)
+    assert stored.terms.tolist() == fetched.terms.tolist() != []
+    assert stored.weights == pytest.approx(fetched.weights)
+
+
 def test_the_job_finds_held_out_toxic_documents(spark, large_dir):
     found = jobs.document_toxicity(spark, large_dir).toPandas()
     assert len(found) == len(sample(large_dir, "documents"))
