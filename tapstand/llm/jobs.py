@@ -58,9 +58,12 @@ def embedding_neighbours(
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents whose sets of five-word shingles have a Jaccard index of 0.8 or more."""
+    """Group documents whose sets of five-word shingles have a Jaccard index of 0.8 or more.
+
+    ``n_links`` counts the other documents that are so similar to each one.
+    """
     documents = read_corpus(spark, data_dir, "documents", spread=True)
-    return jaccard.jaccard_join(documents, count_links=False)
+    return jaccard.jaccard_join(documents)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,4 +169,6 @@ def test_a_shuffled_chain_is_one_component():
 
 def test_the_job_agrees_with_brute_force(spark, small_dir):
     expected = join_by_brute_force(sample(small_dir, "documents")[["doc_id", "text"]].values)
-    assert rows(jobs.near_duplicate_groups(spark, small_dir)) == [row[:3] for row in expected]
+    found = jobs.near_duplicate_groups(spark, small_dir)
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert rows(found) == expected and any(n_links for *_, n_links in expected)
