@@ -86,7 +86,11 @@ def join_crowded(
     crowded = find_hot_keys(df, digest, _CROWDED_ROWS)
     if expected is not None:
         crowded += [row[0] for row in expected.select(digest).collect()]
-    left, right = df.withColumn("_digest", digest), lookup.withColumn("_digest", digest)
+    if not crowded:
+        return df.join(lookup, list(on), how)
+    # Digests don't compress, so only the crowded keys take theirs through the shuffle.
+    mark = F.when(digest.isin(crowded), digest).otherwise(0)
+    left, right = df.withColumn("_digest", mark), lookup.withColumn("_digest", mark)
     return salted_join(left, right, ["_digest", *on], how, HotKeys(crowded), salt).drop("_digest")
 
 

@@ -17,6 +17,9 @@ from tapstand.sources.scratch import broadcast_limit, row_bytes
 _INLINE_VALUES = 64
 _INLINE_VALUE_BYTES = 4096
 
+# Among a trillion combinations of values, two share so many digest bytes with a chance of 1e-15.
+_COMBINATION_BYTES = 16
+
 
 class Lookup:
     """A stored table with a row per ``column_name`` and ``value``, and the value's ``n_rows``.
@@ -59,18 +62,36 @@ class Lookup:
         broadcast = [name for name in cols if name in self._broadcast]
         shuffled = [name for name in cols if name in self._shuffled]
         inline = [name for name in cols if name not in broadcast + shuffled]
-        tables = {c: {str(row[source]): row[target] for row in self._frequent[c]} for c in inline}
-        found = look_up_each(tables, dict(self.table.dtypes)[target])
-        result = _unpack(df.withColumn("_found", found), inline)
-        if broadcast:
-            result = self._by_broadcast(result, broadcast, source, target)
-        # The shuffle comes last, when most of the text in a row has already shrunk to numbers.
-        if shuffled:
-            result = self._by_shuffle(result, df, shuffled, source, target)
-        return result.select(quoted(df.columns))
+        kind = self.table.schema[target].dataType
+        if not shuffled:
+            result = _unpack(df.withColumn("_found", self._inline(inline, source, target)), inline)
+            return self._by_broadcast(result, broadcast, source, target).select(quoted(df.columns))
+
+        # Rows cross the shuffle as narrow as they can be. An inline value travels as its one-byte
+        # place, and a broadcast one is translated beforehand only if that makes it a number.
+        places = {c: {str(r[source]): i for i, r in enumerate(self._frequent[c])} for c in inline}
+        early, late = (broadcast, []) if isinstance(kind, NumericType) else ([], broadcast)
+        result = df.withColumn("_places", look_up_each(places, "tinyint")).drop(*inline)
+        result = self._by_broadcast(result, early, source, target)
+        result = self._by_shuffle(result, df, shuffled, source, target)
+        result = self._by_broadcast(result, late, source, target)
+        answers = {
+            name: F.get(
+                literal_array([row[target] for row in self._frequent[name]], kind.simpleString()),
+                F.col("_places")[position].cast("int"),
+            )
+            for position, name in enumerate(inline)
+        }
+        return result.withColumns(answers).select(quoted(df.columns))
+
+    def _inline(self, cols: list[str], source: str, target: str) -> Column:
+        tables = {c: {str(row[source]): row[target] for row in self._frequent[c]} for c in cols}
+        return look_up_each(tables, dict(self.table.dtypes)[target])
 
     def _by_broadcast(self, df: DataFrame, cols: list[str], source: str, target: str) -> DataFrame:
         """Every join has the same right side, so Spark builds and sends it once."""
+        if not cols:
+            return df
         entries = F.broadcast(self._entries(cols, source, target))
         for place, name in enumerate(cols):
             keyed = df.withColumn("_cell", _cell_key(F.lit(place), column(name))).drop(name)
@@ -89,11 +110,13 @@ class Lookup:
             return joined.withColumnRenamed("_to", cols[0])
 
         # Rows that agree in all these columns need the same answers, so they need no key either.
-        combination = F.unhex(F.sha2(F.to_json(text_array(cols)), 256)).alias("_combination")
+        digest = F.unhex(F.sha2(F.to_json(text_array(cols)), 256))
+        combination = F.substring(digest, 1, _COMBINATION_BYTES).alias("_combination")
         cells = original.select(combination, F.posexplode(text_array(cols)))
-        cells = cells.withColumn("_cell", _cell_key(F.col("pos"), F.col("col"))).drop("col")
+        cells = cells.select("_combination", _cell_key(F.col("pos"), F.col("col")).alias("_cell"))
         matched = join_crowded(cells, entries, ["_cell"], "inner", F.col("_combination"), expected)
-        answers = [F.max(F.when(F.col("pos") == i, F.col("_to"))) for i in range(len(cols))]
+        place = F.substring_index("_cell", ":", 1)
+        answers = [F.max(F.when(place == str(i), F.col("_to"))) for i in range(len(cols))]
         found = matched.groupBy("_combination").agg(F.array(*answers).alias("_found"))
         keyed = df.select("*", combination).drop(*cols)
         return _unpack(join_crowded(keyed, found, ["_combination"], "left", _row_hash(keyed)), cols)

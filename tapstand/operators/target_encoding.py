@@ -5,7 +5,6 @@ rows of the other folds. Every category is kept, however rare.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +33,26 @@ class TargetEncoder:
         smoothing: float,
     ):
         self.cols, self.classes, self.smoothing = list(cols), list(classes), smoothing
+        self.n_folds = n_folds
         names = [[f"_n{f}_{c}" for f in range(n_folds)] for c in range(len(classes))]
         parts = {
             own[number]: (fold == number) & (column(target) == label)
             for own, label in zip(names, classes.values())
             for number in range(n_folds)
         }
+        # Most counts are a single digit, so as text they take a sixth of the room of arrays.
         self._counts = scratch_table(
             split_frequencies(train, cols, parts).select(
                 "column_name",
                 "value",
                 F.expr(" + ".join(parts)).alias("n_rows"),
-                F.array(*[F.array(*own) for own in names]).alias("counts"),
+                F.concat_ws(",", *parts).alias("counts"),
             )
         )
         of_any_column = self._counts.filter(F.col("column_name") == cols[0])
-        sums = [[F.sum(F.col("counts")[c][f]) for f in range(n_folds)] for c in range(len(classes))]
-        totals = of_any_column.select([F.array(*own) for own in sums]).first()
-        self._totals = literal_array([[n or 0 for n in own] for own in totals], "array<long>")
+        counts = of_any_column.select(_numbers("counts").alias("counts"))
+        totals = counts.select([F.sum(F.col("counts")[i]) for i in range(len(parts))]).first()
+        self._totals = literal_array([n or 0 for n in totals], "long")
 
     def shares(self) -> DataFrame:
         """For each ``column_name`` and ``value``, its ``n_rows`` and ``shares`` from all folds.
@@ -63,40 +64,49 @@ class TargetEncoder:
             self._counts.sparkSession.range(1).select(*unseen), allowMissingColumns=True
         )
         no_fold = F.lit(None).cast("int")
-        shares = self._smoothed(F.col("counts"), self._overall(no_fold), no_fold)
+        rows = self._as_evidence(rows, ["counts"], no_fold)
+        shares = F.array(*self._smoothed(F.col("counts"), self._overall(no_fold)))
         return rows.select("column_name", "value", "n_rows", shares.alias("shares"))
 
     def transform(self, df: DataFrame, fold: Column) -> DataFrame:
         """Replace each column with one per class, from all folds but a row's own, if it has one."""
         kept, own = quoted(df.drop(*self.cols).columns), F.col("_fold")
         marked = df.withColumn("_fold", fold.cast("int"))
-        smoothed = {c: self._smoothed(column(c), F.col("_overall"), own) for c in self.cols}
-        pairs = product(self.cols, enumerate(self.classes))
-        return (
-            Lookup(self._counts)
-            .translate(marked, self.cols, "counts")
-            .withColumn("_overall", self._overall(own))
-            .withColumns(smoothed)
-            .select(*kept, *[column(c)[i].alias(f"{c}_{name}") for c, (i, name) in pairs])
-        )
+        counted = Lookup(self._counts).translate(marked, self.cols, "counts")
+        shares = [
+            share.alias(f"{c}_{name}")
+            for c in self.cols
+            for name, share in zip(self.classes, self._smoothed(column(c), F.col("_overall")))
+        ]
+        described = self._as_evidence(counted, self.cols, own)
+        return described.withColumn("_overall", self._overall(own)).select(*kept, *shares)
 
     def _overall(self, fold: Column) -> Column:
         evidence, equal = self._evidence(self._totals, fold), F.lit(1 / len(self.classes))
         return F.array(*[F.coalesce(F.try_divide(n, sum(evidence)), equal) for n in evidence])
 
-    def _smoothed(self, counts: Column, overall: Column, fold: Column) -> Column:
-        evidence = self._evidence(counts, fold)
+    def _smoothed(self, per_class: Column, overall: Column) -> list[Column]:
+        evidence = [per_class[i] for i in range(len(self.classes))]
         weight = sum(evidence) + self.smoothing
-        shares = [
+        return [
             F.coalesce(F.try_divide(n + self.smoothing * overall[i], weight), overall[i])
             for i, n in enumerate(evidence)
         ]
-        return F.array(*shares)
+
+    def _as_evidence(self, df: DataFrame, cols: Sequence[str], fold: Column) -> DataFrame:
+        """Replace stored counts with the array of their ``_evidence``."""
+        parsed = df.withColumns({c: _numbers(c) for c in cols})
+        return parsed.withColumns({c: F.array(*self._evidence(column(c), fold)) for c in cols})
 
     def _evidence(self, counts: Column, fold: Column) -> list[Column]:
-        """Each class's rows outside the given fold."""
+        """Each class's rows outside the given fold. ``counts`` lists the folds class by class."""
+        own = F.when(fold.between(0, self.n_folds - 1), fold)
         return [
-            F.aggregate(counts[i], F.lit(0).cast("long"), lambda total, n: total + n)
-            - F.coalesce(F.get(counts[i], fold), F.lit(0))
-            for i in range(len(self.classes))
+            sum(counts[first + number] for number in range(self.n_folds))
+            - F.coalesce(F.get(counts, first + own), F.lit(0))
+            for first in range(0, len(self.classes) * self.n_folds, self.n_folds)
         ]
+
+
+def _numbers(name: str) -> Column:
+    return F.split(column(name), ",").cast("array<long>")
