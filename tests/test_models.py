@@ -126,6 +126,32 @@ def test_held_out_rows_teach_the_model_nothing(examples):
     assert sum(n for _, _, predicted, n in answers.collect() if predicted != "c") == 200
 
 
+@pytest.mark.parametrize("used", ["true", "label = 'b'"])
+def test_trees_of_several_depths_take_one_fit_and_score_as_apart(examples, monkeypatch, used):
+    blurred = {
+        "the size": F.expr("`the size` + pmod(hash(id), 14)"),
+        "label": F.expr("if(id % 7 = 0, 'a', label)"),
+    }
+    noisy, held_out = examples.withColumns(blurred).filter(used), F.expr("id % 5 = 0")
+    trees = {
+        f"{depth} {leaf}": classifiers.tree(maxDepth=depth, minInstancesPerNode=leaf)
+        for depth, leaf in [(0, 1), (2, 1), (6, 1), (1, 50), (4, 50)]
+    }
+    encoder = ShareEncoder.fit(noisy.filter(~held_out), TASK)
+
+    def outcomes_of(candidates):
+        return rows(validation.holdout_outcomes(noisy, TASK, candidates, held_out, encoder))
+
+    def recording_fit(train, target, encoder, estimator):
+        depths.append(estimator.getMaxDepth())
+        return classifiers.fit_encoded(train, target, encoder, estimator)
+
+    depths, apart = [], [row for name in trees for row in outcomes_of({name: trees[name]})]
+    monkeypatch.setattr(validation, "fit_encoded", recording_fit)
+    assert sorted(outcomes_of(trees)) == sorted(apart)
+    assert sorted(depths) == [4, 6]
+
+
 def test_the_loss_curve_is_the_loss_of_models_stopped_early(examples):
     noisy = examples.withColumn("label", F.expr("if(id % 7 = 0, 'a', label)"))
     expected = []
