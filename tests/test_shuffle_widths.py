@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tapstand.operators import encoding
 from tapstand.operators.target_encoding import TargetEncoder
 from tapstand.session import temporary_settings
-from tapstand.sources.scratch import BROADCAST_BYTES
+from tapstand.sources.scratch import BROADCAST_BYTES, scratch_table
+from tests.support import rows
 
 N_ROWS = 3000
 
@@ -46,3 +48,12 @@ def test_target_counts_cross_the_shuffle_compactly(names):
     fold, classes = F.pmod("id", F.lit(5)), {"a": "0", "b": "1", "c": "2"}
     encoder = TargetEncoder(names, ["name", "village", "ward"], "kind", classes, fold, 5, 10.0)
     assert bytes_per_row(lambda df: encoder.transform(df, fold), names) < 500
+
+
+def test_short_vocabularies_cross_the_shuffle_as_a_byte_each(names):
+    wide = names.withColumns({f"kind{n}": F.expr(f"string(id % {n})") for n in range(2, 22)})
+    cols = wide.columns[1:]
+    vocabulary = encoding.Vocabulary(scratch_table(encoding.fit_ordinal(wide, cols)))
+    assert bytes_per_row(lambda df: vocabulary.encode(df, cols), wide) < 450
+    coded = scratch_table(vocabulary.encode(wide, cols))
+    assert rows(vocabulary.decode(coded, cols)) == rows(wide)
