@@ -44,6 +44,11 @@ class WaterPoints:
     def test_values(self) -> DataFrame:
         return self._read("test_values")
 
+    @cached_property
+    def n_rows(self) -> int:
+        """The number of forms or that of label rows, whichever is greater."""
+        return max(ids.count() for ids in self._id_columns())
+
     @cached_property
     def hot_ids(self) -> HotKeys:
         """The ids with very many copies among the forms, and those among the labels."""

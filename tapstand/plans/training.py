@@ -242,12 +242,12 @@ def status_task(min_category_rows: int = MIN_CATEGORY_ROWS) -> Task:
 
 def status_examples(points: WaterPoints) -> AbstractContextManager[DataFrame]:
     """The labelled water points with ``status_task``'s features, staged for a ``with`` block."""
-    return staged_examples(points.examples())
+    return staged_examples(points.examples(), points.n_rows)
 
 
-def staged_examples(labelled: DataFrame) -> AbstractContextManager[DataFrame]:
+def staged_examples(labelled: DataFrame, source_rows: int = 0) -> AbstractContextManager[DataFrame]:
     """``status_examples`` for any labelled forms. More forms make more tasks, not larger ones."""
-    return staged_in_pieces(with_derived_features(labelled), _TASK_EXAMPLES)
+    return staged_in_pieces(with_derived_features(labelled), _TASK_EXAMPLES, source_rows)
 
 
 def with_derived_features(forms: DataFrame) -> DataFrame:

@@ -99,15 +99,18 @@ def staged_table(df: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged_in_pieces(df: DataFrame, task_rows: int) -> Iterator[DataFrame]:
+def staged_in_pieces(df: DataFrame, task_rows: int, source_rows: int = 0) -> Iterator[DataFrame]:
     """``staged_table`` for rows that swell once read: each task gets about ``task_rows`` at most.
 
     Spark sizes tasks by stored bytes, and cannot split a Parquet row group. So the files are kept
     that short, and within the block the session plans enough tasks to read them one by one.
+    The joins that make ``df`` are split as finely, given the ``source_rows`` that go into them.
     """
-    stored, own_folder = _write_table(df, maxRecordsPerFile=task_rows)
+    spark = df.sparkSession
+    with at_least_tasks(spark, math.ceil(source_rows / task_rows)):
+        stored, own_folder = _write_table(df, maxRecordsPerFile=task_rows)
     try:
-        with at_least_tasks(df.sparkSession, math.ceil(stored.count() / task_rows)):
+        with at_least_tasks(spark, math.ceil(stored.count() / task_rows)):
             yield stored
     finally:
         own_folder.remove()

@@ -24,6 +24,21 @@ def test_no_task_holds_more_than_its_bound_of_vectors(spark, tmp_path, monkeypat
     assert (sum(sizes), max(sizes)) == (1200, 100)
 
 
+def test_the_join_that_makes_the_examples_is_split_too(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "_TASK_EXAMPLES", 100)
+    monkeypatch.setattr(
+        training, "with_derived_features", lambda df: df.withColumn("task", F.spark_partition_id())
+    )
+    tables = {
+        "train_values": [form(i) for i in range(1200)],
+        "train_labels": [label(i, STATUSES[i % 3]) for i in range(1200)],
+    }
+    with training.status_examples(WaterPoints(spark, write_tables(tmp_path, tables))) as examples:
+        sizes = [n for _, n in examples.groupBy("task").count().collect()]
+    assert (sum(sizes), len(sizes)) == (1200, 12)
+    assert max(sizes) < 150
+
+
 @pytest.mark.parametrize("n_tasks", [0, 1, 500])
 def test_task_counts_are_never_lowered_and_are_put_back(spark, n_tasks):
     usual = shuffle_partitions(spark)
