@@ -13,6 +13,9 @@ from tapstand.operators.ordering import top_rows
 from tapstand.session import run_together
 from tapstand.sources.scratch import broadcast_limit, row_bytes
 
+# A stored table may carry this column, with another number in each row.
+ROW_KEY = "_row_key"
+
 # How many values of a column, and how long at most, are written into the query plan itself.
 _INLINE_VALUES = 64
 _INLINE_VALUE_BYTES = 4096
@@ -31,7 +34,8 @@ class Lookup:
     * the rest are stacked as narrow cells and joined by shuffle, with crowded values salted.
       However many columns go this way, the wide rows are shuffled once.
 
-    The last route reads its rows more than once, so they should come from files.
+    The last route reads its rows more than once, so they should come from files. Its cells find
+    their way back by ``ROW_KEY`` if the rows have one, and otherwise by a far longer digest.
     """
 
     def __init__(self, table: DataFrame):
@@ -111,7 +115,8 @@ class Lookup:
 
         # Rows that agree in all these columns need the same answers, so they need no key either.
         digest = F.unhex(F.sha2(F.to_json(text_array(cols)), 256))
-        combination = F.substring(digest, 1, _COMBINATION_BYTES).alias("_combination")
+        digest = F.substring(digest, 1, _COMBINATION_BYTES)
+        combination = (F.col(ROW_KEY) if ROW_KEY in df.columns else digest).alias("_combination")
         cells = original.select(combination, F.posexplode(text_array(cols)))
         cells = cells.select("_combination", _cell_key(F.col("pos"), F.col("col")).alias("_cell"))
         matched = join_crowded(cells, entries, ["_cell"], "inner", F.col("_combination"), expected)

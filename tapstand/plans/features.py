@@ -10,6 +10,7 @@ from tapstand.operators.cleaning import NULL_TOKEN, fill_categorical, sentinel_t
 from tapstand.operators.encoding import Vocabulary, encode_features
 from tapstand.operators.imputation import fill_with_medians, fit_medians
 from tapstand.operators.joins import union_tagged
+from tapstand.operators.lookup import ROW_KEY
 from tapstand.operators.profiling import compare_frequencies, stored_frequencies
 from tapstand.operators.quality import require_complete
 from tapstand.operators.reshape import fill_frequencies
@@ -28,11 +29,14 @@ from tapstand.schema import (
 )
 from tapstand.session import run_together
 from tapstand.sources.outputs import Output
-from tapstand.sources.scratch import scratch_table, staged_table
+from tapstand.sources.scratch import scratch_table, staged_in_pieces
 
 MANY_VALUED = ["funder", "installer", "wpt_name", "subvillage", "ward", "scheme_name"]
 IMPUTED = ["construction_year", "population", "gps_height"]
 
+# A task can count and sort this many forms in memory, without spilling them to disk.
+_TASK_FORMS = 400_000
+
 
 def prepare_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -46,12 +50,13 @@ def prepare_features(
     """
     points = WaterPoints(spark, data_dir, spread=True)
     output = Output.of_job(spark, "prepare_features", output_dir)
-    with staged_table(points.merged()) as merged, output.publish() as draft:
-        numbers, texts = stored_frequencies(merged.drop(KEY, LABEL))
+    keyed = points.merged_compactly().withColumn(ROW_KEY, F.monotonically_increasing_id())
+    with staged_in_pieces(keyed, _TASK_FORMS, points.n_rows) as merged, output.publish() as draft:
+        numbers, texts = stored_frequencies(merged.drop(KEY, LABEL, ROW_KEY))
         codes = draft.write("vocabulary", _learn_codes(texts))
 
         def write_training(vocabulary: Vocabulary) -> DataFrame:
-            encoded = encode_features(merged, vocabulary, keep=[KEY, LABEL])
+            encoded = encode_features(merged, vocabulary, keep=[KEY, LABEL, ROW_KEY]).drop(ROW_KEY)
             labelled = draft.write("train_labelled", encoded)
             features, labels = split_features(labelled, LABEL, KEY)
             draft.write_all({"train_features": features, "train_labels": labels})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapstand.functions import lowercase, parse_date, valid_age
 from tapstand.operators.joins import join_labels, join_labels_left, join_labels_weighted
 from tapstand.operators.ordering import one_per_key
+from tapstand.operators.packing import Packing
 from tapstand.operators.quality import pack_gaps
 from tapstand.operators.skew import HotKeys, JoinKind, find_hot_keys
 from tapstand.schema import KEY, LABEL, STATUSES
@@ -69,6 +70,14 @@ class WaterPoints:
         join = join_labels_left if how == "left" else join_labels
         return join(self.values, self.labels, KEY, self.hot_ids)
 
+    def merged_compactly(self) -> DataFrame:
+        """``merged`` for readers of every column. Large tables cross the join packed."""
+        if not self._join_is_large():
+            return self.merged()
+        packing = Packing.fit(self._read("train_values", spread=False).drop(KEY))
+        joined = join_labels(packing.pack(self.values), self.labels, KEY, self.hot_ids)
+        return packing.unpack(joined).select(*self.values.columns, *self.labels.drop(KEY).columns)
+
     def counted(self, how: JoinKind = "inner", forms: DataFrame | None = None) -> DataFrame:
         """The merged table for counting, in which repeated labels may be row weights.
 

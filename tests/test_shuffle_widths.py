@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapstand.operators import encoding
+from tapstand.operators.lookup import ROW_KEY
+from tapstand.operators.packing import Packing
 from tapstand.operators.target_encoding import TargetEncoder
+from tapstand.plans.inputs import WaterPoints
 from tapstand.session import temporary_settings
 from tapstand.sources.scratch import BROADCAST_BYTES, scratch_table
-from tests.support import rows
+from tests.sample_tables import form, label, write_tables
+from tests.support import rows, table
 
 N_ROWS = 3000
 
@@ -57,3 +61,32 @@ def test_short_vocabularies_cross_the_shuffle_as_a_byte_each(names):
     assert bytes_per_row(lambda df: vocabulary.encode(df, cols), wide) < 450
     coded = scratch_table(vocabulary.encode(wide, cols))
     assert rows(vocabulary.decode(coded, cols)) == rows(wide)
+
+
+def test_keyed_rows_get_the_same_codes_for_fewer_bytes(names):
+    cols, keyed = names.columns[1:], names.withColumn(ROW_KEY, F.col("id"))
+    vocabulary = encoding.Vocabulary(scratch_table(encoding.fit_ordinal(names, cols)))
+    by_key, by_digest = (vocabulary.encode(df, cols).drop(ROW_KEY) for df in (keyed, names))
+    assert rows(by_key) == rows(by_digest)
+    assert shuffled_bytes(by_key) < shuffled_bytes(by_digest) - 50 * N_ROWS
+
+
+def test_forms_cross_the_label_join_in_half_their_bytes(spark, as_if_large, tmp_path):
+    tables = {
+        "train_values": [form(i % 300, wpt_name=str(i)) for i in range(320)],
+        "train_labels": [label(i % 290, "functional" if i % 7 else None) for i in range(300)],
+    }
+    points = WaterPoints(spark, write_tables(tmp_path, tables))
+    compact, plain = points.merged_compactly(), points.merged()
+    assert (compact.dtypes, rows(compact)) == (plain.dtypes, rows(plain))
+    assert shuffled_bytes(compact) < shuffled_bytes(plain) / 2
+
+
+def test_packing_restores_gaps_and_values_that_it_has_not_seen(spark):
+    schema = "id long, `a.b c` string, note string"
+    usual = [(1, "x", ""), (2, None, "é")]
+    packing = Packing.fit(table(spark, schema, *usual))
+    assert packing.usual == {"a.b c": ["x"], "note": ["", "é"]}
+    df = table(spark, schema, *usual, (3, "y", None), (4, "x", "long " * 100), (None, None, None))
+    for chosen in (packing, Packing.fit(df.limit(0)), Packing.fit(df.select("id"))):
+        assert rows(chosen.unpack(scratch_table(chosen.pack(df)))) == rows(df)
