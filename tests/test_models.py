@@ -1,5 +1,6 @@
 import math
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tapstand.models import classifiers, inspection, validation
 from tapstand.models.classifiers import Classifier, fit_classifier
-from tapstand.models.encoder import ShareEncoder, Task
+from tapstand.models.encoder import ShareEncoder, Task, transformed_by_each
+from tapstand.operators.lookup import Lookup
 from tapstand.plans import outcomes
 from tapstand.plans.inputs_sql import EXAMPLES, PUMP_AGE
 from tests.support import duck, rows, table, values
@@ -194,3 +196,27 @@ def test_odds_ratios_agree_with_newtons_method(spark, request, tables):
 
 def test_there_are_no_odds_ratios_for_a_single_outcome(spark, single_dir):
     assert outcomes.failure_odds_ratios(spark, single_dir).collect() == []
+
+
+def test_a_shared_lookup_gives_each_encoder_its_own_vectors(examples, any_size):
+    sparse = {
+        "name": F.expr("string(id % 199)"),
+        "village": F.expr("string(id DIV 3)"),
+        "the size": F.expr("if(id % 7 = 0, NULL, if(id % 7 = 1, double('NaN'), id / 3))"),
+    }
+    varied = examples.withColumns(sparse)
+    task = replace(TASK, features=[*TASK.features, "village"], min_category_rows=3)
+    encoders = ShareEncoder.fit_each(varied, task, [F.col("id") % 5 != fold for fold in (0, 1)])
+    with transformed_by_each(encoders, varied, ["id"]) as shared:
+        for encoder, vectors in zip(encoders, shared, strict=True):
+            assert sorted(vectors.collect()) == sorted(encoder.transform(varied, ["id"]).collect())
+
+
+def test_the_folds_of_a_lone_candidate_look_categories_up_once(examples):
+    noisy = examples.withColumn("label", F.expr("if(hash(id) % 4 = 0, 'a', label)"))
+    lone = {"logistic": classifiers.logistic(maxIter=5)}
+    with mock.patch("tapstand.models.encoder.Lookup", wraps=Lookup) as lookups:
+        scores = validation.cross_validate(noisy, TASK, lone, "id", 3)
+    assert lookups.call_count == 1
+    among_others = validation.cross_validate(noisy, TASK, lone | {"majority": None}, "id", 3)
+    assert rows(scores) == rows(among_others.filter("model = 'logistic'"))

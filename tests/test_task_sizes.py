@@ -39,6 +39,14 @@ def test_the_join_that_makes_the_examples_is_split_too(spark, as_if_large, tmp_p
     assert max(sizes) < 150
 
 
+def test_staged_examples_are_read_with_the_speed_settings(spark, single_dir):
+    session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(setting)
+    with training.status_examples(WaterPoints(session, single_dir)):
+        assert session.conf.get(setting) == "8000"
+    assert session.conf.get(setting, None) is None
+
+
 @pytest.mark.parametrize("n_tasks", [0, 1, 500])
 def test_task_counts_are_never_lowered_and_are_put_back(spark, n_tasks):
     usual = shuffle_partitions(spark)
