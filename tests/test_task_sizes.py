@@ -4,11 +4,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapstand.models.encoder import ShareEncoder, Task
-from tapstand.plans import training
+from tapstand.plans import diagnostics, training
 from tapstand.plans.inputs import STATUS, WaterPoints
 from tapstand.schema import STATUSES
 from tapstand.session import at_least_tasks, shuffle_partitions
-from tests.sample_tables import form, label, write_tables
+from tapstand.sources.outputs import Output
+from tests.sample_tables import form, label, visit, write_tables
+
+
+@pytest.fixture
+def many_to_score(as_if_large, tmp_path_factory, monkeypatch):
+    """1,200 forms and visits to score at 100 a task, in wards that are looked up by shuffle."""
+    monkeypatch.setattr("tapstand.session._TASK_ROWS", 100, raising=False)
+    tables = {
+        "train_values": [form(i, ward=str(i)) for i in range(100)],
+        "train_labels": [label(i, STATUSES[0]) for i in range(100)],
+        "test_values": [form(100 + i, ward=str(i)) for i in range(1200)],
+        "resurveys": [visit(i, i, i, STATUSES[i % 3], ward=str(i)) for i in range(1200)],
+    }
+    return write_tables(tmp_path_factory.mktemp("many_to_score"), tables)
+
+
+def assert_written_by_small_tasks(written):
+    sizes = [n for _, n in written.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1200
+    assert max(sizes) < 150
 
 
 def test_no_task_holds_more_than_its_bound_of_vectors(spark, tmp_path, monkeypatch):
@@ -39,6 +59,11 @@ def test_the_join_that_makes_the_examples_is_split_too(spark, as_if_large, tmp_p
     assert max(sizes) < 150
 
 
+def test_more_visits_are_scored_by_more_tasks(spark, many_to_score, tmp_path):
+    diagnostics.backtest_on_resurveys(spark, many_to_score, str(tmp_path), min_category_rows=1)
+    assert_written_by_small_tasks(Output(spark, str(tmp_path)).read("scored_visits"))
+
+
 def test_staged_examples_are_read_with_the_speed_settings(spark, single_dir):
     session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
     session.conf.unset(setting)
