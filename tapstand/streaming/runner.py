@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapstand.schema import TABLES
-from tapstand.session import not_yet_set, temporary_settings
+from tapstand.session import not_yet_set, tasks_for, temporary_settings
 from tapstand.sources.files import Location
 from tapstand.sources.outputs import STREAM_PROGRESS, Draft, Output
 from tapstand.sources.tables import input_path, spread_over_cores
@@ -83,8 +83,14 @@ def append_batches(
     """Append what ``transform`` makes of each batch to the table ``name``, and return all of it.
 
     Unlike a stream, a batch can be measured and sampled, so ``transform`` may be any operator.
+    Its shuffles are split by the size of the batch.
     """
-    publish_batches(stream, output, lambda batch, draft: draft.write(name, transform(batch)))
+
+    def append(batch: DataFrame, draft: Draft) -> None:
+        with tasks_for(batch):
+            draft.write(name, transform(batch))
+
+    publish_batches(stream, output, append)
     return output.read_appended(name)
 
 

@@ -9,6 +9,7 @@ from tapstand.plans.inputs import STATUS, WaterPoints
 from tapstand.schema import STATUSES
 from tapstand.session import at_least_tasks, shuffle_partitions
 from tapstand.sources.outputs import Output
+from tapstand.streaming.jobs import stream_predict
 from tests.sample_tables import form, label, visit, write_tables
 
 
@@ -64,6 +65,10 @@ def test_more_visits_are_scored_by_more_tasks(spark, many_to_score, tmp_path):
     assert_written_by_small_tasks(Output(spark, str(tmp_path)).read("scored_visits"))
 
 
+def test_a_larger_batch_is_scored_by_more_tasks(spark, many_to_score):
+    assert_written_by_small_tasks(stream_predict(spark, many_to_score, min_category_rows=1))
+
+
 def test_staged_examples_are_read_with_the_speed_settings(spark, single_dir):
     session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
     session.conf.unset(setting)
