@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapstand.models.encoder import ShareEncoder, Task
 from tapstand.plans import diagnostics, training
 from tapstand.plans.inputs import STATUS, WaterPoints
+from tapstand.plans.prediction import predict_test_set
 from tapstand.schema import STATUSES
 from tapstand.session import at_least_tasks, shuffle_partitions
 from tapstand.sources.outputs import Output
@@ -69,6 +70,10 @@ def test_a_larger_batch_is_scored_by_more_tasks(spark, many_to_score):
     assert_written_by_small_tasks(stream_predict(spark, many_to_score, min_category_rows=1))
 
 
+def test_more_test_forms_are_scored_by_more_tasks(spark, many_to_score):
+    assert_written_by_small_tasks(predict_test_set(spark, many_to_score, min_category_rows=1))
+
+
 def test_staged_examples_are_read_with_the_speed_settings(spark, single_dir):
     session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
     session.conf.unset(setting)
