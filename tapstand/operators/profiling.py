@@ -170,14 +170,13 @@ def compare_frequencies(
     columns = [("before", name) for name in before] + [("after", name) for name in after]
     parts = small_table(numbers.sparkSession, columns, "stage string, column_name string")
     parts = parts.withColumns({"n_missing": F.lit(0), "n_distinct": F.lit(0)})
-    summary = summarize_frequencies(numbers, "value", keys)
-    parts = parts.unionByName(summary, allowMissingColumns=True)
-    for frequencies in (numbers, texts):
-        counts = frequencies.groupBy(keys).agg(
-            count_rows(frequencies, F.col("value").isNull()).alias("n_missing"),
-            F.count("value").alias("n_distinct"),
-        )
-        parts = parts.unionByName(counts, allowMissingColumns=True)
+    summary = summarize_frequencies(numbers, "value", keys, count_gaps=True)
+    text_counts = texts.groupBy(keys).agg(
+        count_rows(texts, F.col("value").isNull()).alias("n_missing"),
+        F.count("value").alias("n_distinct"),
+    )
+    for part in (summary.withColumnRenamed("n_values", "n_distinct"), text_counts):
+        parts = parts.unionByName(part, allowMissingColumns=True)
     side_by_side = [
         F.expr(f"max(if(stage = '{stage}', {source}, NULL)) AS {name}_{stage}")
         for name, source in _COMPARED.items()

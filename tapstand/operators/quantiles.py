@@ -57,22 +57,31 @@ def summarize(
 
 
 def summarize_frequencies(
-    frequencies: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1.5
+    frequencies: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    whis: float = 1.5,
+    count_gaps: bool = False,
 ) -> DataFrame:
-    """``summarize`` for a weighted table of values. It is read several times, so store it first."""
-    values = _grouped_values(frequencies, value, by)
-    quartiles = _quantiles_per_group(values, QUARTILES)
-    x = F.col("_value")
+    """``summarize`` for a weighted table of values. It is read several times, so store it first.
+
+    With ``count_gaps``, the last reading also counts each group's finite entries ``n_values`` and
+    the rows ``n_missing`` of its others, and a group that has only gaps is kept.
+    """
+    values, x = _grouped_values(frequencies, value, by, count_gaps), F.col("_value")
+    quartiles = _quantiles_per_group(values.filter(x.isNotNull()), QUARTILES)
     inside = x.between(*fences(whis))
     squares = F.sum(F.col(WEIGHT) * F.pow(x - F.col("mean"), 2))
+    counts = [F.count(x).alias("n_values"), count_rows(values, x.isNull()).alias("n_missing")]
     summary = (
-        join_lookup(values, quartiles, ["_group"])
+        join_lookup(values, quartiles, ["_group"], "left" if count_gaps else "inner")
         .groupBy(quartiles.columns)
         .agg(
             F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
             F.least(F.min(F.when(inside, x)), "q1").alias("whisker_low"),
             F.greatest(F.max(F.when(inside, x)), "q3").alias("whisker_high"),
             count_rows(values, ~inside).alias("n_outliers"),
+            *(counts if count_gaps else []),
         )
     )
     return _ungroup(summary, by)
@@ -88,9 +97,11 @@ def _frequencies(df: DataFrame, value: ColumnOrName, by: Sequence[str]) -> DataF
     return scratch_table(tally(df, *by, finite(value).alias("_value")))
 
 
-def _grouped_values(frequencies: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def _grouped_values(
+    frequencies: DataFrame, value: str, by: Sequence[str], keep_gaps: bool = False
+) -> DataFrame:
     keyed = frequencies.select(group_key(by).alias("_group"), finite(value).alias("_value"), WEIGHT)
-    return keyed.filter(F.col("_value").isNotNull())
+    return keyed if keep_gaps else keyed.filter(F.col("_value").isNotNull())
 
 
 def _ungroup(per_group: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -29,7 +29,7 @@ from tapstand.schema import (
 )
 from tapstand.session import run_together
 from tapstand.sources.outputs import Output
-from tapstand.sources.scratch import scratch_table, staged_in_pieces
+from tapstand.sources.scratch import checkpoint, scratch_table, staged_in_pieces
 
 MANY_VALUED = ["funder", "installer", "wpt_name", "subvillage", "ward", "scheme_name"]
 IMPUTED = ["construction_year", "population", "gps_height"]
@@ -171,11 +171,18 @@ def _learn_codes(texts: DataFrame) -> DataFrame:
 
 
 def _compare(numbers: DataFrame, texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Filling and encoding map value to value, so their effect follows from the frequencies."""
-    filled = fill_frequencies(numbers, 0.0)
+    """Filling and encoding map value to value, so their effect follows from the frequencies.
+
+    Filling changes at most two rows per column, those of its gaps and its zeros. They are set
+    aside once, and a single reading of the other numbers then serves both stages.
+    """
+    changed = checkpoint(numbers.filter("value IS NULL OR value = 0").repartition(1))
+    filled = fill_frequencies(changed, 0.0)
     codes = vocabulary.selectExpr("column_name", "double(code) AS value", f"n_rows AS {WEIGHT}")
+    in_one = union_tagged({"before": changed, "after": filled.unionByName(codes)}, "stage")
+    both = F.explode(F.lit(["before", "after"]))
     return compare_frequencies(
-        numbers=union_tagged({"before": numbers, "after": filled.unionByName(codes)}, "stage"),
+        numbers=numbers.filter("value != 0").withColumn("stage", both).unionByName(in_one),
         texts=union_tagged({"before": texts}, "stage"),
         before=FEATURES,
         after=FEATURES,

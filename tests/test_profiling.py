@@ -8,8 +8,9 @@ from tapstand.errors import DataCheckError
 from tapstand.operators import profiling, quality, sketches
 from tapstand.operators.cleaning import clean_data
 from tapstand.operators.weights import WEIGHT
-from tapstand.plans import profiles
+from tapstand.plans import features, profiles
 from tapstand.plans.inputs_sql import NAN_AS_NULL
+from tests.sample_tables import form, label, write_tables
 from tests.support import assert_same_rows, duck, rows, table, values
 
 
@@ -47,6 +48,23 @@ def test_profile_compare_lines_up_both_tables(pumps):
     ]
 
 
+def test_the_feature_profile_counts_gaps_zeros_and_repeated_ids(spark, any_size, tmp_path):
+    amounts = [(1, None), (1, None), (2, math.nan), (3, -0.0), (4, -2.0), (5, 8.0)]
+    tables = {
+        "train_values": [
+            form(i, amount_tsh=amount, population=None, gps_height=i if i > 1 else None)
+            for i, amount in amounts
+        ],
+        "train_labels": [label(i, None) for i in (1, 2, 3, 4, 5, 5)],
+    }
+    compared = features.profile_compare(spark, write_tables(tmp_path, tables))
+    figures = [f"{x}_{at}" for x in ("missing", "distinct", "median") for at in ("before", "after")]
+    found = {name: own for name, *own in compared.select("column_name", *figures).collect()}
+    assert found["amount_tsh"] == [3, 0, 3, 3, 4, 0]
+    assert found["gps_height"] == [2, 0, 4, 5, 4, 3]
+    assert found["population"] == [7, 0, 0, 1, None, 0]
+
+
 def test_missing_report_and_totals(pumps):
     df = pumps.select("id", "status", "permit", "installer")
     expected = [("installer", 2, 25.0, 1), ("permit", 2, 25.0, 2), ("status", 1, 12.5, 3)]

@@ -154,6 +154,17 @@ def test_forms_meet_their_labels_once(spark, as_if_large, small_dir, stored_plan
     assert len(re.findall(r"Join \[[^]]*(_cell|_combination)#", plans)) == n_lookups
 
 
+def scans_of_number_frequencies(plan):
+    return len(re.findall(r"ReadSchema: struct<column_name:string,value:double", plan))
+
+
+def test_one_reading_of_the_numbers_serves_before_and_after(
+    spark, any_size, small_dir, stored_plans
+):
+    features.prepare_features(spark, small_dir)
+    assert max(map(scans_of_number_frequencies, stored_plans)) == 1
+
+
 def test_the_check_for_nulls_is_pushed_down_to_parquet_footers(spark, small_dir, monkeypatch):
     plans, frame = [], type(spark.range(1))
     monkeypatch.setattr(frame, "count", lambda df: plans.append(executed_plan(df)))
