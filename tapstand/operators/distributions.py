@@ -96,10 +96,14 @@ def box_stats(
 
 
 def box_stats_of_frequencies(
-    frequencies: DataFrame, keys: Sequence[str], whis: float = 1.5
+    frequencies: DataFrame, keys: Sequence[str], whis: float = 1.5, summary: DataFrame | None = None
 ) -> DataFrame:
-    """``box_stats`` for each group of a stored table with one weighted row per ``value``."""
-    summary = summarize_frequencies(frequencies, "value", keys, whis)
+    """``box_stats`` for each group of a stored table with one weighted row per ``value``.
+
+    If the groups' ``summary`` for the same ``whis`` is given, the table is not searched again.
+    """
+    if summary is None:
+        summary = summarize_frequencies(frequencies, "value", keys, whis)
     return summary.select(*quoted(keys), *BOX_STATISTICS)
 
 

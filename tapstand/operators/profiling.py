@@ -100,17 +100,22 @@ def describe_all(df: DataFrame, key: str | None = None) -> DataFrame:
     return describe_counted(described, numbers, count_texts(described, others))
 
 
-def describe_counted(df: DataFrame, numbers: DataFrame, text_counts: DataFrame) -> DataFrame:
+def describe_counted(
+    df: DataFrame, numbers: DataFrame, text_counts: DataFrame, summary: DataFrame | None = None
+) -> DataFrame:
     """``describe_all`` from stored ``number_frequencies`` and the other columns' ``count_texts``.
 
-    Only the schema of ``df`` is read.
+    Only the schema of ``df`` is read. If the numbers' ``summary`` by column is given, with its gaps
+    counted, they are not searched again.
     """
-    number_counts = _per_column(numbers, columns_of_kind(df, "numeric")).agg(*_presence(numbers))
-    counts = text_counts.unionByName(number_counts, allowMissingColumns=True)
-    summary = summarize_frequencies(numbers, "value", ["column_name"])
+    if summary is None:
+        summary = summarize_frequencies(numbers, "value", ["column_name"], count_gaps=True)
+    of_numbers = summary.withColumnRenamed("n", "n_present")
+    figures = text_counts.unionByName(of_numbers, allowMissingColumns=True)
     return (
-        counts.join(F.broadcast(column_types(df)), "column_name")
-        .join(F.broadcast(summary), "column_name", "left")
+        column_types(df)
+        .join(F.broadcast(figures), "column_name", "left")
+        .fillna(0, ["n_present", "n_missing"])
         .select(
             "column_name",
             "column_no",

@@ -11,6 +11,7 @@ from tapstand.functions import lowercase
 from tapstand.operators import ordering, profiling, quality, sketches
 from tapstand.operators.distributions import box_stats_of_frequencies, histogram_stacked
 from tapstand.operators.joins import union_tagged
+from tapstand.operators.quantiles import summarize_frequencies
 from tapstand.operators.reshape import number_frequencies, text_frequencies
 from tapstand.operators.segments import crosstab_stacked, value_counts
 from tapstand.operators.selection import columns_of_kind, existing_columns, nan_to_null
@@ -26,6 +27,9 @@ from tapstand.sources.scratch import checkpoint, scratch_table
 
 FREE_TEXT = ["funder", "installer", "wpt_name", "subvillage", "scheme_name"]
 
+# The parts of a numeric column that are summarized besides its three status classes.
+_WHOLE, _ZEROS = "whole", "zeros"
+
 
 def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every column of the labelled forms, and publish the tables behind the usual charts.
@@ -54,9 +58,11 @@ def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
         numbers, texts = found["numbers"], found["texts"]
         charted_counts = profiling.count_frequencies(tally(texts, "column_name", "value"), charted)
         text_counts = charted_counts.unionByName(found["other_counts"])
+        summary = _summarize_parts(numbers)
+        whole = summary.filter(F.col(STATUS) == _WHOLE)
         builders = {
-            "profile": partial(profiling.describe_counted, joined, numbers, text_counts),
-            **_chart_builders(numbers, texts),
+            "profile": partial(profiling.describe_counted, joined, numbers, text_counts, whole),
+            **_chart_builders(numbers, texts, summary),
         }
         profile = draft.build_all(builders)["profile"]
 
@@ -135,20 +141,38 @@ def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_values(WaterPoints(spark, data_dir).values, FREE_TEXT)
 
 
-def _chart_builders(numbers: DataFrame, texts: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _summarize_parts(numbers: DataFrame) -> DataFrame:
+    """Summarize the numbers for the profile and for the charts in the same passes.
+
+    ``status`` names the part of a column that a row describes: the whole column, its zeros or, of
+    a charted measure, the other values of one class. That makes five rows per column at most.
+    """
+    value, status = F.col("value"), F.col(STATUS)
+    has_box = F.col("column_name").isin(CHARTED_MEASURES) & status.isin(STATUSES)
+    own_part = F.when(value == 0, _ZEROS).when(has_box & value.isNotNull(), status)
+    parts = numbers.withColumn(STATUS, F.explode(F.array(F.lit(_WHOLE), own_part)))
+    parts, keys = parts.filter(status.isNotNull()), ["column_name", STATUS]
+    return checkpoint(summarize_frequencies(parts, "value", keys, count_gaps=True))
+
+
+def _chart_builders(
+    numbers: DataFrame, texts: DataFrame, summary: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
     def only(frequencies: DataFrame, cols: list[str]) -> DataFrame:
         return frequencies.filter(F.col("column_name").isin(cols))
 
     labels = select_weighted(only(texts, [LABEL]), F.col("value").alias(LABEL))
-    zeros = count_rows(numbers, F.col("value") == 0).alias("n_zero")
+    sizes = only(summary, OFTEN_ZERO).withColumnRenamed("n", WEIGHT)
+    zeros = count_rows(sizes, F.col(STATUS) == _ZEROS).alias("n_zero")
     measures = only(numbers, CHARTED_MEASURES).filter("value != 0")
-    classified = measures.filter(F.col(STATUS).isin(STATUSES))
+    classified, of_classes = (df.filter(F.col(STATUS).isin(STATUSES)) for df in (measures, summary))
+    box_keys = ["column_name", STATUS]
     categories = only(texts, CHARTED_CATEGORIES)
     return {
         "class_balance": lambda: value_counts(labels, LABEL),
-        "zero_counts": lambda: only(numbers, OFTEN_ZERO).groupBy("column_name").agg(zeros),
+        "zero_counts": lambda: sizes.groupBy("column_name").agg(zeros),
         "histograms": lambda: histogram_stacked(measures),
-        "box_stats": lambda: box_stats_of_frequencies(classified, ["column_name", STATUS]),
+        "box_stats": lambda: box_stats_of_frequencies(classified, box_keys, summary=of_classes),
         "status_by_category": lambda: crosstab_stacked(categories, STATUS, CLASSES, "functional"),
     }
 

@@ -68,6 +68,31 @@ def test_the_profile_comes_with_the_tables_behind_its_charts(spark, small_dir, o
         assert_matches_sql(output.read(name), sql, small_dir)
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "single_dir", "empty_dir"])
+def test_the_charts_of_numbers_hold_on_odd_rows(spark, any_size, request, tables, output):
+    data_dir = request.getfixturevalue(tables)
+    profiles.dataset_profile(spark, data_dir, output.folder)
+    assert_matches_sql(output.read("histograms"), charts_sql.HISTOGRAM_SQL, data_dir)
+    assert_matches_sql(output.read("box_stats"), charts_sql.BOX_STATS_BY_SQL, data_dir)
+
+
+def test_rows_without_a_class_count_in_all_but_the_box_plots(spark, any_size, tmp_path, output):
+    people = [(1, 0), (1, 0), (2, 10), (3, 20), (4, 110), (5, None), (6, 0)]
+    tables = {
+        "train_values": [form(i, population=n, gps_height=None, amount_tsh=0.0) for i, n in people],
+        "train_labels": [label(2, None), *[label(i, "Functional") for i in (1, 3, 3)]],
+        "test_values": [],
+    }
+    profiles.dataset_profile(spark, write_tables(tmp_path / "data", tables), output.folder)
+    zeros = dict(output.read("zero_counts").collect())
+    assert [zeros[name] for name in ("population", "gps_height", "amount_tsh")] == [3, 0, 8]
+    chosen = "column_name IN ('population', 'gps_height', 'amount_tsh')"
+    bins = output.read("histograms").filter(chosen)
+    assert rows(bins.selectExpr("min(bin_low)", "max(bin_high)", "sum(n)")) == [(10, 110, 4)]
+    boxes = output.read("box_stats").filter(chosen)
+    assert rows(boxes.select("status", "n", "median")) == [("functional", 2, 20)]
+
+
 def test_the_profile_skips_columns_that_the_input_lacks(spark, tiny_dir, tmp_path, output):
     without_columns(tmp_path, "basin", "longitude")
     assert profiles.dataset_profile(spark, tiny_dir, output.folder).count() == 38

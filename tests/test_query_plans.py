@@ -165,6 +165,12 @@ def test_one_reading_of_the_numbers_serves_before_and_after(
     assert max(map(scans_of_number_frequencies, stored_plans)) == 1
 
 
+def test_the_profile_and_its_charts_share_their_passes(spark, small_dir, stored_plans):
+    profiles.dataset_profile(spark, small_dir)
+    # The groups are measured, sorted and summed up, and then the histograms are counted.
+    assert sum(map(scans_of_number_frequencies, stored_plans)) == 4
+
+
 def test_the_check_for_nulls_is_pushed_down_to_parquet_footers(spark, small_dir, monkeypatch):
     plans, frame = [], type(spark.range(1))
     monkeypatch.setattr(frame, "count", lambda df: plans.append(executed_plan(df)))
