target_encode: work out sums once, while the counts are written

Symptom: target_encode went back to its stored class counts for sums that the counting pass already had at hand.
Evidence: On 1M forms it scanned the 1.06M counts six times, twice only to total and measure them. The last stage took 66 task seconds, parsing and summing 90 fold counts per form in a method too long for the JVM to compile.
Fix: The counting pass now yields the totals, the lookup's sizes and each value's out-of-fold counts. A form picks its three numbers per column in one short loop, and the shares stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1972 -> 1747 s, shuffle 6.35 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.90 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 512 -> 545 MB; at 6 GB of input CPU 11564 -> 8594 s, shuffle 45.87 -> 48.79 GB, spill 2.24 -> 2.24 GB, read 17.50 -> 17.47 GB, longest task 39 -> 45 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2285 -> 1405 s, shuffle 6.27 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.01 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 545 -> 545 MB.

@@ -36,16 +36,19 @@ class Lookup:
 
     The last route reads its rows more than once, so they should come from files. Its cells find
     their way back by ``ROW_KEY`` if the rows have one, and otherwise by a far longer digest.
+
+    If the table's ``column_sizes`` were observed as it was written, ``sizes`` spares it a scan.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, sizes: Sequence[Row] | None = None):
         self.table = table
-        sizes = table.groupBy("column_name").agg(
+        measured = table.groupBy("column_name").agg(
             F.count("*").alias("n_values"), F.expr(f"sum({row_bytes(table.schema)}) AS n_bytes")
         )
         short = table.filter(F.octet_length("value") <= _INLINE_VALUE_BYTES)
         frequent = top_rows(short, [F.desc("n_rows"), "value"], _INLINE_VALUES, ["column_name"])
-        found = run_together(table.sparkSession, {"sizes": sizes.collect, "top": frequent.collect})
+        steps = {"sizes": lambda: sizes or measured.collect(), "top": frequent.collect}
+        found = run_together(table.sparkSession, steps)
 
         self._frequent: dict[str, list[Row]] = defaultdict(list)
         for entry in sorted(found["top"], key=lambda row: row.place):
@@ -149,6 +152,20 @@ class Lookup:
         return wanted.select(_cell_key(place, F.col(source)), target).toDF("_cell", "_to")
 
 
+def column_sizes(table: DataFrame, cols: Sequence[str]) -> Column:
+    """Aggregate: the ``n_values`` and ``n_bytes`` that each of ``cols`` has in a lookup table."""
+
+    def size(name: str) -> Column:
+        own_bytes = F.when(F.col("column_name") == name, F.expr(row_bytes(table.schema)))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(own_bytes).alias("n_values"),
+            F.coalesce(F.sum(own_bytes), F.lit(0)).alias("n_bytes"),
+        )
+
+    return F.array(*map(size, cols))
+
+
 def _cell_key(place: Column, value: Column) -> Column:
     return F.concat(place.cast("string"), F.lit(":"), value.cast("string"))
 

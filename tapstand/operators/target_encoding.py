@@ -6,11 +6,11 @@ rows of the other folds. Every category is kept, however rare.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tapstand.functions import column, literal_array, quoted
-from tapstand.operators.lookup import Lookup
+from tapstand.functions import column, literal_array, quoted, text_array
+from tapstand.operators.lookup import Lookup, column_sizes
 from tapstand.operators.reshape import split_frequencies
 from tapstand.sources.scratch import scratch_table
 
@@ -40,19 +40,18 @@ class TargetEncoder:
             for own, label in zip(names, classes.values())
             for number in range(n_folds)
         }
-        # Most counts are a single digit, so as text they take a sixth of the room of arrays.
-        self._counts = scratch_table(
-            split_frequencies(train, cols, parts).select(
-                "column_name",
-                "value",
-                F.expr(" + ".join(parts)).alias("n_rows"),
-                F.concat_ws(",", *parts).alias("counts"),
-            )
+        counted = split_frequencies(train, cols, parts).withColumns(
+            {"n_rows": F.expr(" + ".join(parts)), "counts": _outside_each_fold(names)}
         )
-        of_any_column = self._counts.filter(F.col("column_name") == cols[0])
-        counts = of_any_column.select(_numbers("counts").alias("counts"))
-        totals = counts.select([F.sum(F.col("counts")[i]) for i in range(len(parts))]).first()
-        self._totals = literal_array([n or 0 for n in totals], "long")
+        stored = ["column_name", "value", "n_rows", "counts"]
+        of_any_column = F.col("column_name") == cols[0]
+        totals = [F.sum(F.when(of_any_column, F.col(name))).alias(name) for name in parts]
+        sizes = column_sizes(counted.select(stored), cols).alias("sizes")
+        measured = Observation()
+        self._counts = scratch_table(counted.observe(measured, sizes, *totals).select(stored))
+        found = measured.get
+        self._sizes = found["sizes"]
+        self._totals = [[found[name] or 0 for name in own] for own in names]
 
     def shares(self) -> DataFrame:
         """For each ``column_name`` and ``value``, its ``n_rows`` and ``shares`` from all folds.
@@ -63,27 +62,36 @@ class TargetEncoder:
         rows = self._counts.dropna(subset="value").unionByName(
             self._counts.sparkSession.range(1).select(*unseen), allowMissingColumns=True
         )
-        no_fold = F.lit(None).cast("int")
-        rows = self._as_evidence(rows, ["counts"], no_fold)
+        no_fold = F.lit(self.n_folds)
+        rows = rows.withColumn("counts", self._evidence(F.col("counts"), no_fold))
         shares = F.array(*self._smoothed(F.col("counts"), self._overall(no_fold)))
         return rows.select("column_name", "value", "n_rows", shares.alias("shares"))
 
     def transform(self, df: DataFrame, fold: Column) -> DataFrame:
         """Replace each column with one per class, from all folds but a row's own, if it has one."""
-        kept, own = quoted(df.drop(*self.cols).columns), F.col("_fold")
-        marked = df.withColumn("_fold", fold.cast("int"))
-        counted = Lookup(self._counts).translate(marked, self.cols, "counts")
+        kept, own, fold = quoted(df.drop(*self.cols).columns), F.col("_fold"), fold.cast("int")
+        is_known = fold.between(0, self.n_folds - 1)
+        marked = df.withColumn("_fold", F.when(is_known, fold).otherwise(self.n_folds))
+        counted = Lookup(self._counts, self._sizes).translate(marked, self.cols, "counts")
+
+        # Written out for every column, the arithmetic would be too long for the JVM to compile.
+        evidence = self._as_evidence(self.cols, own)
+        smoothed = F.transform(evidence, lambda n: F.array(*self._smoothed(n, F.col("_overall"))))
+        described = counted.withColumn("_overall", self._overall(own))
         shares = [
-            share.alias(f"{c}_{name}")
-            for c in self.cols
-            for name, share in zip(self.classes, self._smoothed(column(c), F.col("_overall")))
+            F.col("_shares")[place][number].alias(f"{c}_{name}")
+            for place, c in enumerate(self.cols)
+            for number, name in enumerate(self.classes)
         ]
-        described = self._as_evidence(counted, self.cols, own)
-        return described.withColumn("_overall", self._overall(own)).select(*kept, *shares)
+        return described.withColumn("_shares", smoothed).select(*kept, *shares)
 
     def _overall(self, fold: Column) -> Column:
-        evidence, equal = self._evidence(self._totals, fold), F.lit(1 / len(self.classes))
-        return F.array(*[F.coalesce(F.try_divide(n, sum(evidence)), equal) for n in evidence])
+        outside = [[sum(own) - own[f] for own in self._totals] for f in range(self.n_folds)]
+        shares = [
+            [n / sum(evidence) if any(evidence) else 1 / len(evidence) for n in evidence]
+            for evidence in [*outside, [sum(own) for own in self._totals]]
+        ]
+        return literal_array(shares, "array<double>")[fold]
 
     def _smoothed(self, per_class: Column, overall: Column) -> list[Column]:
         evidence = [per_class[i] for i in range(len(self.classes))]
@@ -93,20 +101,33 @@ class TargetEncoder:
             for i, n in enumerate(evidence)
         ]
 
-    def _as_evidence(self, df: DataFrame, cols: Sequence[str], fold: Column) -> DataFrame:
-        """Replace stored counts with the array of their ``_evidence``."""
-        parsed = df.withColumns({c: _numbers(c) for c in cols})
-        return parsed.withColumns({c: F.array(*self._evidence(column(c), fold)) for c in cols})
+    def _as_evidence(self, cols: Sequence[str], fold: Column) -> Column:
+        """An array with the ``_evidence`` of each column's stored counts."""
+        return F.transform(text_array(cols), lambda counts: self._evidence(counts, fold))
 
-    def _evidence(self, counts: Column, fold: Column) -> list[Column]:
-        """Each class's rows outside the given fold. ``counts`` lists the folds class by class."""
-        own = F.when(fold.between(0, self.n_folds - 1), fold)
-        return [
-            sum(counts[first + number] for number in range(self.n_folds))
-            - F.coalesce(F.get(counts, first + own), F.lit(0))
-            for first in range(0, len(self.classes) * self.n_folds, self.n_folds)
-        ]
+    def _evidence(self, counts: Column, fold: Column) -> Column:
+        """Each class's rows outside the given fold. The fold ``n_folds`` leaves none out."""
+        # ``split_part`` would compile a regular expression for every cell.
+        up_to_own = F.call_function("substring_index", counts, F.lit(";"), fold + 1)
+        own = F.substring_index(up_to_own, ";", -1)
+        return _numbers(F.when(own != "", own).otherwise(F.substring_index(counts, ";", -1)))
+
+
+def _outside_each_fold(names: Sequence[Sequence[str]]) -> Column:
+    """A value's rows per class outside each fold, and then in all, as in ``;0,0,2;1,0,0;1,0,2``.
+
+    ``names`` lists the folds' counts class by class. A fold without the value is left blank, as
+    all rows lie outside it. Most counts are a single digit, so text is far smaller than arrays.
+    """
+    counts = [[F.col(name) for name in own] for own in names]
+    totals = [sum(own) for own in counts]
+
+    def outside(in_fold: Sequence[Column]) -> Column:
+        others = F.concat_ws(",", *[total - n for total, n in zip(totals, in_fold)])
+        return F.when(sum(in_fold) > 0, others).otherwise("")
+
+    return F.concat_ws(";", *map(outside, zip(*counts)), F.concat_ws(",", *totals))
 
 
-def _numbers(name: str) -> Column:
-    return F.split(column(name), ",").cast("array<long>")
+def _numbers(text: Column) -> Column:
+    return F.split(text, ",").cast("array<long>")

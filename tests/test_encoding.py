@@ -1,9 +1,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapstand.operators import encoding
 from tapstand.operators.cleaning import stringify
+from tapstand.operators.target_encoding import TargetEncoder
+from tapstand.operators.weights import WEIGHT
 from tapstand.plans import features
 from tapstand.schema import FAILED, FUNCTIONAL
 from tapstand.sources.outputs import Output
@@ -74,3 +77,13 @@ def test_target_shares_come_from_the_other_folds(spark, tmp_path):
     assert values(encoded, "ward_functional") == pytest.approx(by_id)
     saved = output.read("shares").filter("column_name = 'ward'").selectExpr("value", "shares[0]")
     assert dict(saved.collect()) == pytest.approx({"a": 3 / 5, "missing": 1 / 3, None: 1 / 2})
+
+
+def test_a_fold_without_the_value_or_out_of_range_sees_all_its_rows(spark, any_size):
+    schema = f"name string, status string, fold int, {WEIGHT} long"
+    train = table(spark, schema, ("a;b,", "x", 0, 12), ("a;b,", "y", 2, 4), (None, "y", 1, 4))
+    encoder = TargetEncoder(train, ["name"], "status", {"x": "x", "y": "y"}, F.col("fold"), 3, 0.0)
+    cells = [(name, fold) for name in ("a;b,", None) for fold in (0, 1, 2, 3, -1, None)]
+    later = table(spark, "id int, name string, fold int", *[(i, *c) for i, c in enumerate(cells)])
+    of_value, overall = [0, 0.75, 1, 0.75, 0.75, 0.75], [0, 0.75, 0.75, 0.6, 0.6, 0.6]
+    assert values(encoder.transform(later, F.col("fold")), "name_x") == of_value + overall

@@ -171,6 +171,32 @@ def test_the_profile_and_its_charts_share_their_passes(spark, small_dir, stored_
     assert sum(map(scans_of_number_frequencies, stored_plans)) == 4
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch):
+    """The plans of all tables that are collected during a test."""
+    plans, frame = [], type(spark.range(1))
+    original = frame.collect
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return original(df)
+
+    monkeypatch.setattr(frame, "collect", recording)
+    return plans
+
+
+def test_target_counts_are_totalled_and_measured_as_written(spark, small_dir, collected_plans):
+    features.target_encode(spark, small_dir)
+    assert "\n".join(collected_plans).count("FileScan") == 1
+
+
+def test_target_shares_take_code_that_the_jvm_compiles(spark, any_size, small_dir, capsys):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        features.target_encode(spark, small_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_the_check_for_nulls_is_pushed_down_to_parquet_footers(spark, small_dir, monkeypatch):
     plans, frame = [], type(spark.range(1))
     monkeypatch.setattr(frame, "count", lambda df: plans.append(executed_plan(df)))
